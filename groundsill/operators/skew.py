@@ -1,0 +1,111 @@
+"""Joins, group totals and numbering that hold up when one key has a large share of all rows.
+
+Most skewed joins need nothing from here, as adaptive execution splits a partition that has too many
+bytes. It can only do so between two plain shuffles, which is why callers materialise an aggregate
+before they join it back to its rows.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from groundsill.sources.tables import FOOTPRINT
+from groundsill.workspace import task_count
+
+# The profile of a join has at most this many rows for each stratum, which bounds its broadcast.
+_BUCKETS = 1 << 16
+
+# A key is split until a part has about this many rows of either side, and this many pairs.
+ROWS_PER_PART = 50_000
+PAIRS_PER_PART = 1_000_000
+_MAX_SALTS = 4096
+
+_BROADCAST_KEYS = 1_000_000
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count materialised rows of fixed width, and mark them for broadcast only if they are few."""
+    return F.broadcast(keys) if keys.count() <= _BROADCAST_KEYS else keys.hint("merge")
+
+
+def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str], strata: Sequence[str] = ()) -> DataFrame:
+    """An inner equi-join that first counts the keys on both sides.
+
+    A key with too many rows, or too many pairs, is cut into a grid of parts: each side picks one
+    salt of its own and is repeated over the other side's salts, so every pair meets exactly once.
+    Adaptive execution can't do this, as it sees the bytes that go into a join and not the pairs.
+    Rows that the counts show to have no partner are mostly dropped before the shuffle.
+
+    ``strata`` are columns of ``on`` with a few dozen values at most, which are profiled apart.
+    Both sides are read twice, the first time only their keys, so they must be deterministic.
+    """
+    bucket = F.expr(f"pmod(hash({', '.join(on)}), {_BUCKETS}) AS _bucket")
+    keys = left.selectExpr(*on, "1 AS _side").unionByName(right.selectExpr(*on, "0 AS _side"))
+
+    def salts(own: str, other: str) -> str:
+        part = f"least({ROWS_PER_PART}, greatest(sqrt({PAIRS_PER_PART}), {PAIRS_PER_PART} / {other}))"
+        return f"int(least({_MAX_SALTS}, max(ceil({own} / {part}))))"
+
+    profile = F.broadcast(
+        keys.groupBy(*on)
+        .agg(F.expr("sum(_side) AS _n_left"), F.expr("sum(1 - _side) AS _n_right"))
+        .where("_n_left > 0 AND _n_right > 0")
+        .groupBy(*strata, bucket)
+        .agg(F.expr(f"{salts('_n_left', '_n_right')} AS _lefts"), F.expr(f"{salts('_n_right', '_n_left')} AS _rights"))
+    )
+
+    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
+        row = ", ".join(f"`{name}`" for name in rows.columns)
+        return (
+            rows.select("*", bucket)
+            .join(profile, [*strata, "_bucket"])
+            .selectExpr(
+                "* EXCEPT (_bucket, _lefts, _rights)",
+                f"if({own}s = 1, 0, pmod(hash({row}), {own}s)) AS {own}",
+                f"explode(sequence(0, {other}s - 1)) AS {other}",
+            )
+        )
+
+    partners = salted(right, "_right", "_left").hint("merge")
+    return salted(left, "_left", "_right").join(partners, [*on, "_left", "_right"]).drop("_left", "_right")
+
+
+def with_group_leader(members: DataFrame, group: str, at_least: int = 1) -> DataFrame:
+    """Add to every footprint the least ``(file, idx)`` of its group as ``leader``, and the size as ``n_members``.
+
+    Groups smaller than ``at_least`` are left out. A group is never in one task: its members are
+    salted, and only the salts' partial results meet.
+    """
+    key = ", ".join(FOOTPRINT)
+    salted = members.withColumn("_salt", F.expr(f"pmod(hash({key}), {4 * task_count(members.sparkSession)})"))
+    whole = Window.partitionBy(group)
+    totals = (
+        salted.groupBy(group, "_salt")
+        .agg(F.expr(f"min(struct({key})) AS leader"), F.expr("count(*) AS n_members"))
+        .withColumns({"leader": F.min("leader").over(whole), "n_members": F.sum("n_members").over(whole)})
+        .where(F.col("n_members") >= at_least)
+    )
+    return salted.join(totals, [group, "_salt"]).drop("_salt")
+
+
+def with_running_number(rows: DataFrame, group: str, order: str, chunk: Column, name: str) -> DataFrame:
+    """Number each group's rows from 1 by ``order``, keeping one of the rows that are equal in both.
+
+    ``chunk`` must never fall as ``order`` rises. Rows are numbered within their chunk, and only the
+    chunks' sizes are added up per group, so a huge group is numbered by many tasks.
+    """
+    chunked = rows.withColumn("_chunk", chunk)
+    earlier = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        chunked.groupBy(group, "_chunk")
+        .agg(F.count_distinct(order).alias("_size"))
+        .select(group, "_chunk", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    )
+    within = f"OVER (PARTITION BY {group}, _chunk ORDER BY {order})"
+    return (
+        chunked.selectExpr("*", f"dense_rank() {within} AS _rank", f"lag({order}) {within} <=> {order} AS _repeat")
+        .where("NOT _repeat")
+        .join(offsets, [group, "_chunk"])
+        .selectExpr("* EXCEPT (_chunk, _rank, _repeat, _offset)", f"_offset + _rank AS {name}")
+    )

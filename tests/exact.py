@@ -1,0 +1,151 @@
+"""Slow, obvious geometry in exact fractions, to hold the library against.
+
+A polygon is a list of closed rings, each a list of (x, y).
+"""
+
+import math
+from fractions import Fraction
+from itertools import combinations, pairwise
+
+
+def exactly(rings):
+    return [[(Fraction(x), Fraction(y)) for x, y in ring] for ring in rings]
+
+
+def segments(rings):
+    return [(p, q) for ring in rings for p, q in pairwise(ring) if p != q]
+
+
+def ring_area(ring):
+    x0, y0 = ring[0] if ring else (0, 0)
+    return sum((p[0] - x0) * (q[1] - y0) - (q[0] - x0) * (p[1] - y0) for p, q in pairwise(ring)) / 2
+
+
+def area(rings):
+    return abs(ring_area(rings[0])) - sum(abs(ring_area(hole)) for hole in rings[1:])
+
+
+def envelope(rings):
+    xs, ys = zip(*(point for ring in rings for point in ring))
+    return min(xs), min(ys), max(xs), max(ys)
+
+
+def _clip_ring(ring, axis, limit, sign):
+    kept = []
+    for p, q in pairwise(ring):
+        a, b = sign * (p[axis] - limit), sign * (q[axis] - limit)
+        if (a < 0) != (b < 0):
+            kept.append(tuple(u + (v - u) * a / (a - b) for u, v in zip(p, q)))
+        if b >= 0:
+            kept.append(q)
+    return kept + kept[:1]
+
+
+def area_in_box(rings, west, south, east, north):
+    for side in ((0, west, 1), (1, south, 1), (0, east, -1), (1, north, -1)):
+        rings = [_clip_ring(ring, *side) for ring in rings]
+    return area(rings)
+
+
+def polygon_cells(rings):
+    """{(col, row): covered area} on the grid of unit squares."""
+    west, south, east, north = envelope(rings)
+    cells = (
+        (col, row)
+        for col in range(math.floor(west), math.ceil(east))
+        for row in range(math.floor(south), math.ceil(north))
+    )
+    shares = {(col, row): area_in_box(rings, col, row, col + 1, row + 1) for col, row in cells}
+    return {cell: share for cell, share in shares.items() if share > 0}
+
+
+def line_cells(lines):
+    """The unit squares that hold a stretch of positive length."""
+    cells = set()
+    for p, q in segments(lines):
+        stops = {Fraction(0), Fraction(1)}
+        for a, b in zip(p, q):
+            if a != b:
+                stops |= {(k - a) / (b - a) for k in range(math.ceil(min(a, b)), math.floor(max(a, b)) + 1)}
+        for s, t in pairwise(sorted(stops)):
+            cells.add(tuple(math.floor(a + (b - a) * (s + t) / 2) for a, b in zip(p, q)))
+    return cells
+
+
+def turn(p, q, r):
+    return (q[0] - p[0]) * (r[1] - p[1]) - (q[1] - p[1]) * (r[0] - p[0])
+
+
+def on_segment(point, p, q):
+    return min(p, q) <= point <= max(p, q) and turn(p, q, point) == 0
+
+
+def common_points(first, second):
+    """The crossing of two segments, or the ends of one that lie on the other."""
+    (p, q), (r, s) = first, second
+    if max(p[0], q[0]) < min(r[0], s[0]) or max(r[0], s[0]) < min(p[0], q[0]):
+        return set()
+    a, b = turn(r, s, p), turn(r, s, q)
+    if a * b < 0 and turn(p, q, r) * turn(p, q, s) < 0:
+        return {tuple(u + (v - u) * a / (a - b) for u, v in zip(p, q))}
+    return {end for end in first if on_segment(end, r, s)} | {end for end in second if on_segment(end, p, q)}
+
+
+def surrounds(rings, point):
+    """Whether a point off the border is enclosed an odd number of times."""
+    y = point[1]
+    return sum((p[1] > y) != (q[1] > y) and (turn(p, q, point) > 0) == (q[1] > y) for p, q in segments(rings)) % 2 == 1
+
+
+def covers(rings, point):
+    return any(on_segment(point, *segment) for segment in segments(rings)) or surrounds(rings, point)
+
+
+def meet(a, b):
+    touching = any(common_points(first, second) for first in segments(a) for second in segments(b))
+    return touching or surrounds(a, b[0][0]) or surrounds(b, a[0][0])
+
+
+def area_where(polygons, rule):
+    """The area of the ground for which ``rule`` accepts the list of in-or-out answers, slab by slab."""
+    edges = [(min(p, q), max(p, q), k) for k, rings in enumerate(polygons) for p, q in segments(rings)]
+    stops = {point[0] for edge in edges for point in edge[:2]}
+    stops |= {x for a, b in combinations(edges, 2) for x, _ in common_points(a[:2], b[:2])}
+    total = 0
+    for west, east in pairwise(sorted(stops)):
+        x, inside = (west + east) / 2, [False] * len(polygons)
+        heights = sorted((p[1] + (q[1] - p[1]) * (x - p[0]) / (q[0] - p[0]), k) for p, q, k in edges if p[0] < x < q[0])
+        for (low, k), (high, _) in pairwise(heights):
+            inside[k] = not inside[k]
+            if rule(inside):
+                total += (high - low) * (east - west)
+    return total
+
+
+def _is_simple(ring):
+    edges = segments([ring])
+    for (i, a), (j, b) in combinations(enumerate(edges), 2):
+        if len(common_points(a, b)) > (j - i in (1, len(edges) - 1)):
+            return False
+    return len(edges) >= 3
+
+
+def is_valid(rings):
+    if not all(_is_simple(ring) for ring in rings):
+        return False
+    shell, *holes = rings
+    if any(area_where([[hole], [shell]], lambda inside: inside == [True, False]) for hole in holes):
+        return False
+    if any(area_where([[a], [b]], all) for a, b in combinations(holes, 2)):
+        return False
+    rings_at = {}
+    for (i, a), (j, b) in combinations(enumerate(rings), 2):
+        for point in {p for first in segments([a]) for second in segments([b]) for p in common_points(first, second)}:
+            rings_at.setdefault(point, set()).update((i, j))
+    group = list(range(len(rings)))
+    for touching in rings_at.values():
+        joined = {group[ring] for ring in touching}
+        if len(joined) < len(touching):
+            return False
+        group = [min(joined) if label in joined else label for label in group]
+    return True

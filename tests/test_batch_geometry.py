@@ -1,0 +1,147 @@
+"""The batch geometry against exact fractions, on a coarse lattice where shapes touch in every possible way."""
+
+import math
+from fractions import Fraction
+from itertools import combinations
+
+import numpy as np
+import pyarrow as pa
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from groundsill.functions import cover, intersection, overlay, validity
+from groundsill.functions.batches import least_connected, portions
+from groundsill.functions.grids import Grid
+from groundsill.functions.shapes import Shapes
+from tests import exact
+
+RINGS = pa.list_(pa.list_(pa.struct([("x", pa.float64()), ("y", pa.float64())])))
+GRID = Grid(2, 0, 10, 8, n_cols=4, n_rows=4)
+
+thoroughly = settings(max_examples=150, deadline=None, derandomize=True, database=None)
+
+points = st.tuples(st.integers(0, 12), st.integers(0, 12))
+rings = st.lists(points, min_size=3, max_size=6).map(lambda corners: corners + corners[:1])
+triangles = st.lists(points, min_size=3, max_size=3).map(lambda corners: corners + corners[:1])
+frames_with_holes = st.lists(triangles, min_size=1, max_size=3).map(
+    lambda holes: [[(0, 0), (12, 0), (12, 12), (0, 12), (0, 0)], *holes]
+)
+any_polygons = st.one_of(st.lists(rings, min_size=1, max_size=2), frames_with_holes)
+
+
+def valid_only(polygons):
+    return [polygon for polygon in polygons if exact.is_valid(exact.exactly(polygon))]
+
+
+valid_polygons = st.lists(st.one_of(any_polygons, triangles.map(lambda ring: [ring])), min_size=4).map(valid_only)
+
+
+def shapes(polygons):
+    return Shapes.from_arrow(pa.array(polygons, RINGS))
+
+
+def in_cells(parts):
+    return [[(Fraction(x - 2, 2), Fraction(8 - y, 2)) for x, y in part] for part in parts]
+
+
+def on_grid(cells):
+    return {(col, row) for col, row in cells if 0 <= col < 4 and 0 <= row < 4}
+
+
+def cells_of(runs, shape):
+    cells = [((col, row), share) for k, row, a, b, share in zip(*runs) if k == shape for col in range(a, b + 1)]
+    assert len(dict(cells)) == len(cells)
+    return dict(cells)
+
+
+def as_pieces(column):
+    return [[[[(p["x"], p["y"]) for p in ring] for ring in piece] for piece in row] for row in column.to_pylist()]
+
+
+def assert_pieces_fill(pieces, expected_area, is_wanted):
+    pieces = [exact.exactly(piece) for piece in pieces]
+    assert all(exact.is_valid(piece) for piece in pieces)
+    assert float(sum(map(exact.area, pieces))) == pytest.approx(float(expected_area), abs=1e-9)
+    for a, b in combinations(pieces, 2):
+        assert all(len(exact.common_points(e, f)) < 2 for e in exact.segments(a) for f in exact.segments(b))
+    for k in range(40):
+        probe = (Fraction(k * 7919 % 1201, 100) + Fraction(1, 997), Fraction(k * 6101 % 1201, 100) + Fraction(1, 991))
+        assert sum(exact.surrounds(piece, probe) for piece in pieces) == is_wanted(probe)
+
+
+@thoroughly
+@given(st.lists(any_polygons))
+def test_validity_follows_the_simple_features_rules(polygons):
+    assert validity._valid(shapes(polygons)).tolist() == [exact.is_valid(exact.exactly(p)) for p in polygons]
+
+
+@thoroughly
+@given(valid_polygons)
+def test_polygons_reach_the_cells_that_they_share_area_with(polygons):
+    frames = cover.Frames.of_grid(GRID, len(polygons))
+    reached = cover.reached_runs(shapes(polygons), frames, np.full(len(polygons), cover.POLYGONS))
+    covered = cover.covered_runs(shapes(polygons), frames)
+    for k, polygon in enumerate(polygons):
+        shares = exact.polygon_cells(in_cells(polygon))
+        shares = {cell: shares[cell] for cell in on_grid(shares)}
+        assert {cell: share == 1 for cell, share in cells_of(reached, k).items()} == {
+            cell: share == 1 for cell, share in shares.items()
+        }
+        assert cells_of(covered, k) == pytest.approx({cell: float(share) for cell, share in shares.items()})
+
+
+@thoroughly
+@given(st.lists(st.lists(st.lists(points, min_size=2, max_size=5), min_size=1, max_size=2)))
+def test_lines_and_points_reach_the_cells_that_hold_them(features):
+    frames = cover.Frames.of_grid(GRID, len(features))
+    as_lines = cover.reached_runs(shapes(features), frames, np.full(len(features), cover.LINES))
+    as_points = cover.reached_runs(shapes(features), frames, np.full(len(features), cover.POINTS))
+    for k, lines in enumerate(map(in_cells, features)):
+        assert set(cells_of(as_lines, k)) == on_grid(exact.line_cells(lines))
+        assert set(cells_of(as_points, k)) == on_grid((math.floor(x), math.floor(y)) for ps in lines for x, y in ps)
+
+
+@thoroughly
+@given(valid_polygons)
+def test_common_area_and_contact_of_two_polygons(polygons):
+    first, second = polygons, polygons[1:] + polygons[:1]
+    pairs = [(exact.exactly(a), exact.exactly(b)) for a, b in zip(first, second)]
+    areas = intersection._common_areas(shapes(first), shapes(second))
+    assert areas.tolist() == pytest.approx([float(exact.area_where(pair, all)) for pair in pairs], abs=1e-11)
+    assert intersection._meeting(shapes(first), shapes(second)).tolist() == [exact.meet(*pair) for pair in pairs]
+
+
+@thoroughly
+@given(st.lists(any_polygons, min_size=1, max_size=4))
+def test_any_rings_are_rebuilt_into_valid_polygons(polygons):
+    for polygon, pieces in zip(map(exact.exactly, polygons), as_pieces(overlay._enclosed(pa.array(polygons, RINGS)))):
+        assert_pieces_fill(pieces, exact.area_where([polygon], any), lambda probe: exact.surrounds(polygon, probe))
+
+
+@thoroughly
+@given(valid_polygons)
+def test_unions_are_valid_and_cover_the_same_ground(polygons):
+    groups = [polygons[:3], [], polygons[2:6]]
+    for group, pieces in zip(groups, as_pieces(overlay._united(pa.array(groups, pa.list_(RINGS))))):
+        members = [exact.exactly(polygon) for polygon in group]
+        assert_pieces_fill(
+            pieces, exact.area_where(members, any), lambda probe: any(exact.surrounds(m, probe) for m in members)
+        )
+
+
+@thoroughly
+@given(st.lists(st.tuples(st.integers(0, 29), st.integers(0, 29)), max_size=40))
+def test_connected_nodes_get_their_least_member(links):
+    expected = list(range(30))
+    for a, b in links:
+        joined = {expected[a], expected[b]}
+        expected = [min(joined) if label in joined else label for label in expected]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    assert least_connected(30, a, b).tolist() == expected
+
+
+def test_portions_cover_everything_once_and_isolate_costly_items():
+    parts = list(portions(np.array([4, 4, 4, 50, 1, 0, 1]), budget=10))
+    assert [(part.start, part.stop) for part in parts] == [(0, 3), (3, 4), (4, 7)]
+    assert list(portions(np.array([], np.int64))) == []
