@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from groundsill.functions.batches import changes, nest, numbers, range_portions, ranges, records
+from groundsill.functions.batches import changes, nest, numbers, owners, range_portions, ranges, records
 from groundsill.functions.grids import Grid, mercator_latitudes
 from groundsill.functions.shapes import TOLERANCE, Edges, Shapes, mean_positive_part
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from groundsill.functions.cover import POLYGONS, grid_runs
 from groundsill.functions.geometry import bounds, centre, envelope, sql_double, unless
-from groundsill.functions.grids import Grid
+from groundsill.functions.grids import Grid, map_tiles
 from groundsill.functions.shapes import TOLERANCE
 
 

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from groundsill.functions.batches import changes, nest, records
 from groundsill.functions.grids import DEGREE_TILES, TILE, degree_tile_name, mercator_latitudes
+from groundsill.operators.keying import with_cells
 from groundsill.sinks.terrain_store import STORED_BLOCK, stored_blocks, window_figures
 from groundsill.sources.terrain import BLOCK, VOID, Columns, TerrainFiles, each_file
+from groundsill.workspace import materialise
 
 # Cells along one side of a raster map tile.
 TILE_CELLS = 256
@@ -21,6 +23,25 @@ _FIGURES = "n_data bigint, elevation_min double, elevation_max double, elevation
 _FILLS = "fills array<struct<pixel_col:int, pixel_row:int, fill_round:int, elevation:double>>"
 
 
+def tile_needs(footprints: DataFrame, files: TerrainFiles) -> DataFrame:
+    """Per degree tile that has footprints or a file: ``n_footprints``, their ``n_files`` and the terrain's ``status``.
+
+    The status is unused, missing, unreadable or ok. Files that no footprint needs aren't decoded.
+    """
+    per_file = with_cells(footprints, DEGREE_TILES).groupBy(*TILE, "file").count()
+    needs = materialise(per_file.groupBy(*TILE).agg(F.expr("sum(count) AS n_footprints"), F.expr("count(*) AS n_files")))
+    status = (
+        "CASE WHEN n_footprints = 0 THEN 'unused' WHEN path IS NULL THEN 'missing'"
+        " WHEN side IS NULL THEN 'unreadable' ELSE 'ok' END AS status"
+    )
+    return (
+        needs.join(files.named.select(*TILE, "path"), list(TILE), "full")
+        .join(F.broadcast(files.sides(needs)), list(TILE), "left")
+        .fillna(0, ["n_footprints", "n_files"])
+        .select(degree_tile_name().alias("tile_name"), "n_footprints", "n_files", F.expr(status))
+    )
+
+
 def _reduced(_: dict, elevations: np.ndarray | None, factor: int) -> Iterator[Columns]:
     if elevations is not None:
         n_cells = -(-len(elevations) // factor)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from groundsill.functions.cover import LINES, POINTS, POLYGONS
 from groundsill.functions.grids import DETAIL_ZOOM, TILE, ZOOMED_TILE, map_tiles
 from groundsill.functions.vector_tile import tile_geometry
-from groundsill.operators.keying import with_cells, with_pyramid_cells
+from groundsill.operators.keying import exceeding, with_cells, with_pyramid_cells
 from groundsill.operators.tile_assembly import Total, assemble_tiles
 from groundsill.operators.zonal import elevation_ranges, with_error_line
 from groundsill.sources.map_features import KINDS
@@ -65,6 +65,16 @@ def building_tiles(features: DataFrame, totals: Mapping[str, Total] = ELEVATION_
     return assemble_tiles(features.withColumn("dimension", F.lit(POLYGONS)), BUILDING_LAYER, FOOTPRINT, attributes, totals)
 
 
+def tile_figures(features: DataFrame) -> DataFrame:
+    """Per tile of :func:`building_features`, ``n_features``, ``n_failed`` and the elevation range."""
+    return features.groupBy(*ZOOMED_TILE).agg(
+        F.expr("count(*) AS n_features"),
+        F.expr("count_if(errors != '') AS n_failed"),
+        F.expr("min(elevation_min) AS elevation_min"),
+        F.expr("max(elevation_max) AS elevation_max"),
+    )
+
+
 def status_per_tile(footprints: DataFrame, terrain: TerrainSource, zoom: int = DETAIL_ZOOM) -> DataFrame:
     """Per map tile ``n_ok``, ``n_failed``, ``n_blank`` (those among the ok without elevation) and its ``errors``."""
     summaries = elevation_ranges(footprints, terrain).select(*FOOTPRINT, "errors", status().alias("status"))
@@ -88,6 +98,14 @@ def contents_by_kind(features: DataFrame, zoom: int = DETAIL_ZOOM) -> DataFrame:
     return with_cells(features, map_tiles(zoom), "dimension").groupBy(*TILE).agg(*lists)
 
 
+def off_the_map(features: DataFrame) -> DataFrame:
+    """``feature_id`` and ``reason`` of the drawable features that reach no map tile."""
+    world = map_tiles(0)
+    at_rim = exceeding(features, world, "dimension")
+    unseen = at_rim.join(with_cells(at_rim, world, "dimension").select("feature_id"), "feature_id", "left_anti")
+    return unseen.selectExpr("feature_id", "'off_the_map' AS reason")
+
+
 def feature_tiles(features: DataFrame, min_zoom: int, max_zoom: int = DETAIL_ZOOM) -> DataFrame:
     """Encoded tiles of drawable features at all zooms; a tile has the features of its children, each once.
 

@@ -23,8 +23,9 @@ from groundsill.functions.shapes import Shapes
 from groundsill.operators.keying import shape_box, with_cells
 from groundsill.operators.pixels import Placement, look_up, trace
 from groundsill.sources.tables import FOOTPRINT
-from groundsill.sources.terrain import BLOCK, UNREADABLE, Terrain, TerrainSource
+from groundsill.sources.terrain import UNREADABLE, Terrain, TerrainSource
 
+TILE_MISSING, TILE_UNREADABLE = "TILE_MISSING:", "TILE_UNREADABLE:"
 ERROR_SEPARATOR = ", "
 
 _PLACED = "tile_col int, tile_row int, side int, lacking array<struct<col:int, row:int, unreadable:boolean>>"
@@ -95,7 +96,7 @@ def terrain_pixels(
 
 def error_texts(lacking: str = "lacking") -> Column:
     """The sorted list of errors such as ``TILE_MISSING:N40W080`` and ``TILE_UNREADABLE:N40W080``."""
-    text = f"concat(if(t.unreadable, 'TILE_UNREADABLE:', 'TILE_MISSING:'), {degree_tile_name_sql('t.col', 't.row')})"
+    text = f"concat(if(t.unreadable, '{TILE_UNREADABLE}', '{TILE_MISSING}'), {degree_tile_name_sql('t.col', 't.row')})"
     return F.expr(f"sort_array(transform({lacking}, t -> {text}))")
 
 
@@ -193,34 +194,3 @@ def envelope_windows(polygons: DataFrame, source: TerrainSource, keys: Sequence[
         )
         .select(*keys, degree_tile_name().alias("tile_name"), "first_col", "first_row", "n_cols", "n_rows", "pixels")
     )
-
-
-def sample_points(points: DataFrame, source: TerrainSource) -> DataFrame:
-    """Add the terrain at each point (``x``, ``y``), from the file of the degree tile that holds it.
-
-    ``pixel_m`` is the pixel that holds the point, and ``bilinear_m`` the interpolation between the
-    four pixel centres around it. Either is null if a pixel that it needs is void or has no file.
-    """
-    terrain = source.under(points.selectExpr("named_struct('xmin', x, 'ymin', y, 'xmax', x, 'ymax', y) AS box"))
-    located = (
-        points.selectExpr("struct(*) AS point", "int(floor(x)) + 180 AS tile_col", "90 - int(ceil(y)) AS tile_row")
-        .join(F.broadcast(terrain.tiles), list(TILE), "left")
-        .selectExpr("*", "(point.x - floor(point.x)) * (side - 1) AS u", "(ceil(point.y) - point.y) * (side - 1) AS v")
-        .selectExpr(
-            "*",
-            f"coalesce(int(floor(u + 0.5D) div {BLOCK}), hash(point)) AS block_col",
-            f"coalesce(int(floor(v + 0.5D) div {BLOCK}), -1) AS block_row",
-        )
-    )
-
-    def pixel(col: str, row: str) -> str:
-        return f"double(pixels[int(origin + ({row} - block_row * {BLOCK}L) * stride + {col} - block_col * {BLOCK}L)])"
-
-    def along(row: str) -> str:
-        return f"({pixel('floor(u)', row)} * (1 - u % 1) + {pixel('floor(u) + 1', row)} * (u % 1))"
-
-    return located.join(terrain.blocks.hint("merge"), ["block_col", "block_row", *TILE], "left").selectExpr(
-        "point.*",
-        f"{pixel('floor(u + 0.5D)', 'floor(v + 0.5D)')} AS pixel_m",
-        f"{along('floor(v)')} * (1 - v % 1) + {along('floor(v) + 1')} * (v % 1) AS bilinear_m",
-    )

@@ -3,6 +3,7 @@
 All three are partitions of one table, so a single pass writes them and they always agree.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from groundsill.sinks.tables import store
 from groundsill.sources.geojson import holds_feature, judge_features, numbered_features
+from groundsill.sources.hosted_files import check_entries, chosen_files, in_layers, line_features, stored_files
 from groundsill.storage import Folder
 
 
@@ -40,6 +42,7 @@ def outcomes(features: DataFrame) -> DataFrame:
     return judge_features(features).withColumns(
         {
             "outcome": F.expr("CASE WHEN idx IS NULL THEN 'file' WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END"),
+            "rings": F.expr("if(reason IS NULL, rings, NULL)"),
             "feature": F.expr(f"if({rejected}, feature, NULL)"),
             "reason": F.expr(f"if({rejected}, reason, NULL)"),
         }
@@ -51,6 +54,23 @@ def ingest_features(features: DataFrame, folder: Folder) -> Ingested:
     return Ingested(store(outcomes(features), folder, "ingest", ["outcome"]))
 
 
+def ingest_listed(
+    load_list: DataFrame, folder: Folder, layers: Sequence[str] = (), source_files: DataFrame | None = None
+) -> Ingested:
+    """Load every file that is listed under one of the ``layers`` once; no layers means all.
+
+    The files are taken from ``source_files``, or else fetched from their URIs. Besides ``ingest``
+    this writes ``unusable_entries``, the entries of the list that gave no file, with their status.
+    """
+    entries = in_layers(load_list, layers)
+    files = chosen_files(entries)
+    if source_files is not None:
+        files = stored_files(files, source_files)
+    ingested = ingest_features(line_features(files), folder)
+    store(check_entries(entries, ingested.files).where("status != 'ok'"), folder, "unusable_entries")
+    return ingested
+
+
 def ingest_lines(lines: DataFrame, folder: Folder) -> Ingested:
     """Number and judge the features on rows ``(file, line_no, line)`` and write the table ``ingest``."""
     skipped = F.count_distinct(F.when(~holds_feature(), F.col("line_no")))

@@ -32,10 +32,10 @@ class MapWindow(NamedTuple):
 class SpatialStore:
     """A folder per sheet; within it, files of bounded size that each hold one stretch of the Z-order curve."""
 
-    def __init__(self, spark: SparkSession, uri: str):
-        self._table = BatchTable(spark, uri)
+    def __init__(self, spark: SparkSession, uri: str, rows_per_file: int = ROWS_PER_FILE):
+        self._table = BatchTable(spark, uri, ["sheet_x", "sheet_y"], maxRecordsPerFile=rows_per_file)
 
-    def write(self, footprints: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> None:
+    def write(self, footprints: DataFrame) -> None:
         """Store each footprint once. Range partitioning gives a dense city as many tasks as it needs."""
         oversize = f"greatest(box.xmax - box.xmin, box.ymax - box.ymin) > {sql_double(_OVERHANG)}"
         filed = footprints.select(*FOOTPRINT, "rings", envelope().alias("box")).select(
@@ -45,7 +45,7 @@ class SpatialStore:
         )
         order = ["sheet_x", "sheet_y", "place", *reversed(FOOTPRINT)]
         arranged = filed.repartitionByRange(*order).sortWithinPartitions(*order).drop("place")
-        self._table.replace(arranged, ["sheet_x", "sheet_y"], maxRecordsPerFile=rows_per_file)
+        self._table.replace(arranged)
 
     def fetch(self, window: MapWindow) -> DataFrame:
         """The footprints that overlap the window; ``inside`` if their envelope lies wholly within it.

@@ -37,10 +37,11 @@ class _Commit(NamedTuple):
 
 
 class BatchTable:
-    """A table that one job at a time replaces or appends to."""
+    """A table that one job at a time replaces or appends to. ``options`` go to the Parquet writer."""
 
-    def __init__(self, spark: SparkSession, uri: str):
+    def __init__(self, spark: SparkSession, uri: str, partition_by: Sequence[str] = (), **options):
         self.spark, self.folder = spark, Folder(uri)
+        self._partition_by, self._options = list(partition_by) or None, options
 
     def _commits(self, as_of: int | None = None) -> list[_Commit]:
         """The commits that make up the table: the last whole one, and those added since."""
@@ -56,9 +57,9 @@ class BatchTable:
         """The number of the latest batch; -1 if there is none."""
         return max((commit.batch for commit in self._commits()), default=-1)
 
-    def _commit(self, rows: DataFrame, batch: int, kind: str, partition_by: Sequence[str] = (), **options) -> None:
+    def _commit(self, rows: DataFrame, batch: int, kind: str) -> None:
         name = f"{batch:012d}-{kind}-{uuid.uuid4().hex[:12]}"
-        rows.write.options(**options).parquet(self.folder.child(name), partitionBy=list(partition_by) or None)
+        rows.write.options(**self._options).parquet(self.folder.child(name), partitionBy=self._partition_by)
         self.folder.put(f"{_COMMITS}/{name}", [rows.schema.json().encode()])
 
     def _load(self, commit: _Commit) -> DataFrame:
@@ -68,9 +69,9 @@ class BatchTable:
     def _combine(self, commits: list[_Commit]) -> DataFrame:
         return reduce(DataFrame.unionByName, map(self._load, commits))
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **options) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored. ``options`` go to the Parquet writer."""
-        self._commit(rows, self.last_batch() + 1, _WHOLE, partition_by, **options)
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored."""
+        self._commit(rows, self.last_batch() + 1, _WHOLE)
         return self.read()
 
     def add(self, rows: DataFrame, batch: int | None = None) -> None:
@@ -119,4 +120,4 @@ class KeyedTable(BatchTable):
 
 def store(rows: DataFrame, folder: Folder, name: str, partition_by: Sequence[str] = (), **options) -> DataFrame:
     """Write ``rows`` as the table ``name`` in a job's folder, and return them as stored."""
-    return BatchTable(rows.sparkSession, folder.child(name)).replace(rows, partition_by, **options)
+    return BatchTable(rows.sparkSession, folder.child(name), partition_by, **options).replace(rows)

@@ -60,7 +60,7 @@ def with_polygon_fault(rows: DataFrame, earlier_fault: str = "string(NULL)") ->
 
 
 def judge_features(features: DataFrame) -> DataFrame:
-    """Parse the text in ``feature`` and add ``rings`` and ``reason``, exactly one of which is null.
+    """Parse the text in ``feature`` and add its ``rings`` and the ``reason`` to reject it, if there is one.
 
     The reasons, in the order in which they are tried, are bad_json, not_polygon, malformed and
     invalid. Text after the first JSON value, properties and third coordinates are ignored.
@@ -82,8 +82,7 @@ def judge_features(features: DataFrame) -> DataFrame:
                  WHEN NOT get_json_object(feature, '$.geometry.type') <=> 'Polygon' THEN 'not_polygon'
             END AS _fault""",
     )
-    judged = with_polygon_fault(parsed, "_fault")
-    return judged.selectExpr("* EXCEPT (_fault, rings)", "if(reason IS NULL, rings, NULL) AS rings")
+    return with_polygon_fault(parsed, "_fault").drop("_fault")
 
 
 def audit_lines(lines: DataFrame) -> DataFrame:

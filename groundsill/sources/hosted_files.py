@@ -57,10 +57,14 @@ def named_file(uri: str = "uri") -> Column:
     return F.expr(f"nullif(regexp_extract({uri}, '(?s)^(?:file://|[A-Za-z][A-Za-z0-9+.-]*://[^/?#]+)(/.*)', 1), '')")
 
 
-def chosen_files(load_list: DataFrame, layers: Sequence[str] = ()) -> DataFrame:
-    """``file`` and one ``uri`` of each file listed under one of the ``layers``; no layers means all."""
-    listed = load_list.where(F.col("layer").isin(list(layers))) if layers else load_list
-    return listed.groupBy(named_file().alias("file")).agg(F.min("uri").alias("uri")).where("file IS NOT NULL")
+def in_layers(load_list: DataFrame, layers: Sequence[str]) -> DataFrame:
+    """The entries whose layer is exactly one of ``layers``; no layers means all."""
+    return load_list.where(F.col("layer").isin(list(layers))) if layers else load_list
+
+
+def chosen_files(load_list: DataFrame) -> DataFrame:
+    """``file`` and one ``uri`` of each file that the entries name."""
+    return load_list.groupBy(named_file().alias("file")).agg(F.min("uri").alias("uri")).where("file IS NOT NULL")
 
 
 def stored_files(chosen: DataFrame, source_files: DataFrame) -> DataFrame:

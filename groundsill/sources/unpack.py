@@ -16,7 +16,8 @@ from groundsill.storage import ChunkReader
 CHUNK = 1 << 20
 
 # The zip format's local file header, and the values of it that matter here.
-_HEADER = struct.Struct("<4s2xHH4xIIIHH")
+_HEADER = "<4s2xHH4xIIIHH"
+_HEADER_BYTES = struct.calcsize(_HEADER)
 _ENTRY_MARK, _DESCRIPTOR_MARK = b"PK\x03\x04", b"PK\x07\x08"
 _STORED, _DEFLATED = 0, 8
 _ENCRYPTED, _SIZES_FOLLOW = 0x1, 0x8
@@ -61,8 +62,8 @@ def _inflated(archive: BinaryIO, inflater) -> Iterator[bytes]:
 
 def first_entry(archive: BinaryIO) -> Iterator[bytes]:
     """The unpacked bytes of a zip's first entry. What follows that entry doesn't matter."""
-    header = archive.read(_HEADER.size).ljust(_HEADER.size, b"\xff")
-    mark, flags, method, expected, size, _, name_length, extra_length = _HEADER.unpack(header)
+    header = archive.read(_HEADER_BYTES).ljust(_HEADER_BYTES, b"\xff")
+    mark, flags, method, expected, size, _, name_length, extra_length = struct.unpack(_HEADER, header)
     if mark != _ENTRY_MARK or flags & _ENCRYPTED or method not in (_STORED, _DEFLATED):
         raise Unreadable("the file doesn't begin with a plain zip entry")
     extra = archive.read(name_length + extra_length)[name_length:]

@@ -100,6 +100,10 @@ class Folder:
         """The URI of something inside the folder."""
         return posixpath.join(self.uri, path)
 
+    def sub(self, path: str) -> "Folder":
+        """A folder inside this one."""
+        return Folder(self.child(path))
+
     def _resolve(self, path: str) -> tuple[fs.FileSystem, str]:
         self._connection = self._connection or _connect(self.scheme, self.bucket, f"/{self.prefix}")
         system, root = self._connection

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,3 +47,16 @@ def task_count(spark: SparkSession) -> int:
 def spread(rows: DataFrame, *by) -> DataFrame:
     """Hash ``rows`` over all tasks; unlike a plain shuffle this is not coalesced when rows are small."""
     return rows.repartition(task_count(rows.sparkSession), *by)
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the time being, those of the ``settings`` that the session's owner has left unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
