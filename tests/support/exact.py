@@ -5,7 +5,12 @@ A polygon is a list of closed rings, each a list of (x, y).
 
 import math
 from fractions import Fraction
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
+
+import numpy as np
+
+# An area that only the rounding of coordinates to doubles can have made.
+DUST = Fraction(1, 10**18)
 
 
 def exactly(rings):
@@ -41,22 +46,26 @@ def _clip_ring(ring, axis, limit, sign):
     return kept + kept[:1]
 
 
-def area_in_box(rings, west, south, east, north):
+def clip(rings, west, south, east, north):
     for side in ((0, west, 1), (1, south, 1), (0, east, -1), (1, north, -1)):
         rings = [_clip_ring(ring, *side) for ring in rings]
-    return area(rings)
+    return rings
 
 
 def polygon_cells(rings):
-    """{(col, row): covered area} on the grid of unit squares."""
+    """{(col, row): covered area} on the grid of unit squares, found by halving the polygon again and again."""
+    covered = area(rings)
+    if covered <= DUST:
+        return {}
     west, south, east, north = envelope(rings)
-    cells = (
-        (col, row)
-        for col in range(math.floor(west), math.ceil(east))
-        for row in range(math.floor(south), math.ceil(north))
-    )
-    shares = {(col, row): area_in_box(rings, col, row, col + 1, row + 1) for col, row in cells}
-    return {cell: share for cell, share in shares.items() if share > 0}
+    cols, rows = range(math.floor(west), math.ceil(east)), range(math.floor(south), math.ceil(north))
+    if covered >= len(cols) * len(rows) - DUST:
+        return dict.fromkeys(product(cols, rows), 1)
+    if len(cols) == len(rows) == 1:
+        return {(cols[0], rows[0]): covered}
+    axis, longer = max(enumerate((cols, rows)), key=lambda side: len(side[1]))
+    low, high = ([_clip_ring(ring, axis, longer[len(longer) // 2], sign) for ring in rings] for sign in (-1, 1))
+    return polygon_cells(low) | polygon_cells(high)
 
 
 def line_cells(lines):
@@ -91,6 +100,13 @@ def common_points(first, second):
     return {end for end in first if on_segment(end, r, s)} | {end for end in second if on_segment(end, p, q)}
 
 
+def near_pairs(edges):
+    """The positions (i, j), with i < j, of the segments whose boxes meet."""
+    ends = np.array([edge[:2] for edge in edges], float).reshape(-1, 2, 2)
+    reaches = (ends.min(axis=1)[:, None] <= ends.max(axis=1)).all(axis=2)
+    return np.argwhere(np.triu(reaches & reaches.T, 1)).tolist()
+
+
 def surrounds(rings, point):
     """Whether a point off the border is enclosed an odd number of times."""
     y = point[1]
@@ -101,16 +117,21 @@ def covers(rings, point):
     return any(on_segment(point, *segment) for segment in segments(rings)) or surrounds(rings, point)
 
 
+def contacts(a, b):
+    """For each pair of an edge of ``a`` and one of ``b`` that meet, their common points."""
+    first, edges = len(segments(a)), segments(a) + segments(b)
+    return [points for i, j in near_pairs(edges) if i < first <= j and (points := common_points(edges[i], edges[j]))]
+
+
 def meet(a, b):
-    touching = any(common_points(first, second) for first in segments(a) for second in segments(b))
-    return touching or surrounds(a, b[0][0]) or surrounds(b, a[0][0])
+    return bool(contacts(a, b)) or surrounds(a, b[0][0]) or surrounds(b, a[0][0])
 
 
 def area_where(polygons, rule):
     """The area of the ground for which ``rule`` accepts the list of in-or-out answers, slab by slab."""
     edges = [(min(p, q), max(p, q), k) for k, rings in enumerate(polygons) for p, q in segments(rings)]
     stops = {point[0] for edge in edges for point in edge[:2]}
-    stops |= {x for a, b in combinations(edges, 2) for x, _ in common_points(a[:2], b[:2])}
+    stops |= {x for i, j in near_pairs(edges) for x, _ in common_points(edges[i][:2], edges[j][:2])}
     total = 0
     for west, east in pairwise(sorted(stops)):
         x, inside = (west + east) / 2, [False] * len(polygons)
@@ -124,8 +145,8 @@ def area_where(polygons, rule):
 
 def _is_simple(ring):
     edges = segments([ring])
-    for (i, a), (j, b) in combinations(enumerate(edges), 2):
-        if len(common_points(a, b)) > (j - i in (1, len(edges) - 1)):
+    for i, j in near_pairs(edges):
+        if len(common_points(edges[i], edges[j])) > (j - i in (1, len(edges) - 1)):
             return False
     return len(edges) >= 3
 
@@ -140,7 +161,7 @@ def is_valid(rings):
         return False
     rings_at = {}
     for (i, a), (j, b) in combinations(enumerate(rings), 2):
-        for point in {p for first in segments([a]) for second in segments([b]) for p in common_points(first, second)}:
+        for point in set().union(*contacts([a], [b])):
             rings_at.setdefault(point, set()).update((i, j))
     group = list(range(len(rings)))
     for touching in rings_at.values():

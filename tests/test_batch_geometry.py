@@ -14,7 +14,7 @@ from groundsill.functions import cover, intersection, overlay, validity
 from groundsill.functions.batches import least_connected, portions
 from groundsill.functions.grids import Grid
 from groundsill.functions.shapes import Shapes
-from tests import exact
+from tests.support import exact
 
 RINGS = pa.list_(pa.list_(pa.struct([("x", pa.float64()), ("y", pa.float64())])))
 GRID = Grid(2, 0, 10, 8, n_cols=4, n_rows=4)
