@@ -189,6 +189,17 @@ def _halved(runs: Runs, n_cols: np.ndarray) -> Runs:
     return _sweep([(runs.shape, row, runs.first // 2, 1), (runs.shape, row, runs.last // 2 + 1, -1)], n_cols)
 
 
+def stacked_runs(shapes: Shapes, dimension: np.ndarray, grid: Grid, levels: int) -> tuple[Runs, np.ndarray]:
+    """The runs on ``grid``, then those of their parent cells and so on, with the level of each run."""
+    frames = Frames.of_grid(grid, shapes.size)
+    if grid.mercator:
+        shapes = shapes._replace(y=mercator_latitudes(shapes.y))
+    stack = [reached_runs(shapes, frames, dimension)]
+    while len(stack) < levels:
+        stack.append(_halved(stack[-1], frames.n_cols))
+    return Runs(*map(np.concatenate, zip(*stack))), owners([len(runs.row) for runs in stack])
+
+
 def grid_runs(parts: Column, dimension: Column, grid: Grid, levels: int = 1) -> Column:
     """The cells of ``grid`` that a shape reaches, as an array of ``SPAN`` values.
 
@@ -199,13 +210,7 @@ def grid_runs(parts: Column, dimension: Column, grid: Grid, levels: int = 1) ->
 
     @F.arrow_udf(f"array<{SPAN}>")
     def reached_cells(parts: pa.Array, dimension: pa.Array) -> pa.Array:
-        shapes, frames = Shapes.from_arrow(parts), Frames.of_grid(grid, len(parts))
-        if grid.mercator:
-            shapes = shapes._replace(y=mercator_latitudes(shapes.y))
-        stack = [reached_runs(shapes, frames, numbers(dimension))]
-        while len(stack) < levels:
-            stack.append(_halved(stack[-1], frames.n_cols))
-        runs, level = Runs(*map(np.concatenate, zip(*stack))), owners([len(runs.row) for runs in stack])
+        runs, level = stacked_runs(Shapes.from_arrow(parts), numbers(dimension), grid, levels)
         spans = records(
             first_col=runs.first,
             last_col=runs.last,
@@ -214,7 +219,7 @@ def grid_runs(parts: Column, dimension: Column, grid: Grid, levels: int = 1) ->
             level=level.astype(np.int32),
             inside=runs.share == 1,
         )
-        return nest(spans.take(np.argsort(runs.shape, kind="stable")), runs.shape, shapes.size)
+        return nest(spans.take(np.argsort(runs.shape, kind="stable")), runs.shape, len(parts))
 
     return reached_cells(parts, dimension)
 

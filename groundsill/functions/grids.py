@@ -90,6 +90,13 @@ def map_tiles(zoom: int = DETAIL_ZOOM) -> Grid:
     return Grid(-180, -180, 180, 180, 2**zoom, 2**zoom, mercator=True)
 
 
+def zoom_count(min_zoom: int, max_zoom: int) -> int:
+    """How many zooms a pyramid has."""
+    if not 0 <= min_zoom <= max_zoom:
+        raise ValueError(f"no zooms lie between {min_zoom} and {max_zoom}")
+    return max_zoom - min_zoom + 1
+
+
 def mercator_latitudes(y: np.ndarray) -> np.ndarray:
     """Latitudes in the plane of :func:`map_tiles`, for use inside tasks."""
     return np.degrees(np.arcsinh(np.tan(np.radians(y))))

@@ -72,4 +72,6 @@ def is_valid(rings: str | Column = "rings") -> Column:
     def valid_polygon(rings: pa.Array) -> pa.Array:
         return pa.array(_valid(Shapes.from_arrow(rings)))
 
-    return valid_polygon(rings)
+    # The answer is always the same. The mark only stops Spark from pushing a filter on it down through
+    # the steps that made the rings, which would repeat their parsing for every mention.
+    return valid_polygon.asNondeterministic()(rings)

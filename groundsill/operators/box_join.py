@@ -1,29 +1,28 @@
-"""The join of boxes that meet, as an equi-join on the cells of a stack of grids.
+"""The join of boxes that meet, as an equi-join on the cells of a stack of three grids.
 
-Each level's cells are eight times as wide as those below. A box *lives* on the lowest level at
-which it spans no more than eight cells, and *visits* the levels above. Two boxes are compared on
-the level where the larger one lives, so a continent costs no more rows than a house. A pair that
-shares several cells is kept only in the one that holds the corner of its common part, which makes
-it unique without a further shuffle.
+Each level's cells are 32 times as wide as those below. A box *lives* on the lowest level at which
+it spans no more than 32 cells, and *visits* the levels above. Two boxes are compared on the level
+where the larger one lives, so a county isn't cut into cells made for houses. A pair that shares
+several cells is kept only in the one that holds the corner of its common part, which makes it
+unique without a further shuffle.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundsill.functions.geometry import boxes_meet, sql_double
-from groundsill.operators.skew import balanced_join
+from groundsill.operators.skew import balanced_join, lookup_join
 
-_STEP_BITS = 3
+_STEP_BITS, _TOP_LEVEL = 5, 2
+_CELL = ("_cell", "_level", "_lane")
 
 # Degrees. Whatever lies farther out shares the outermost cells; boxes are still compared exactly.
 _REACH = 256
 
 # Visitors needn't meet visitors. So there are two lanes: one for left boxes that live on the
 # level, with all right boxes, and one for left visitors, with the right boxes that live there.
-_LEFT_LANES = "array(if(_level = _home, 0, 1))"
-_RIGHT_LANES = "if(_level = _home AND _level > 0, array(0, 1), array(0))"
+_LEFT_LANES = "if(_level = _home, 0, 1)"
+_RIGHT_LANES = "explode(if(_level = _home AND _level > 0, array(0, 1), array(0)))"
 
 
 def _lowest_cell(coordinate: str, cell_size: float) -> str:
@@ -34,37 +33,42 @@ def _on_level(cell: str) -> str:
     return f"shiftright({cell}, {_STEP_BITS} * _level)"
 
 
+def _cell_number(col: str, row: str) -> str:
+    return f"shiftleft({col}, 32) + {row}"
+
+
 def _binned(rows: DataFrame, box: str, cell_size: float, lanes: str) -> DataFrame:
-    top = max(math.ceil(math.log2(2 * _REACH / cell_size) / _STEP_BITS) - 1, 0)
     sides = [f"{_lowest_cell(f'{box}.{side}', cell_size)} AS _{side}" for side in ("xmin", "ymin", "xmax", "ymax")]
-    home = f"int(least({top}, floor(log2(greatest(_xmax - _xmin, _ymax - _ymin, 1)) / {_STEP_BITS})))"
+    span = "greatest(_xmax - _xmin, _ymax - _ymin)"
+    home = " + ".join(f"int({span} >= {1 << _STEP_BITS * (level + 1)})" for level in range(_TOP_LEVEL))
+    first, last = (_cell_number("_col", _on_level(row)) for row in ("_ymin", "_ymax"))
     return (
         rows.selectExpr("*", *sides)
-        .selectExpr("*", f"{home} AS _home", f"explode(sequence({home}, {top})) AS _level")
-        .selectExpr("*", f"explode({lanes}) AS _lane")
+        .selectExpr("*", f"{home} AS _home", f"explode(sequence({home}, {_TOP_LEVEL})) AS _level")
+        .selectExpr("*", f"{lanes} AS _lane")
         .selectExpr("*", f"explode(sequence({_on_level('_xmin')}, {_on_level('_xmax')})) AS _col")
-        .selectExpr(
-            "* EXCEPT (_xmin, _ymin, _xmax, _ymax, _home)",
-            f"explode(sequence({_on_level('_ymin')}, {_on_level('_ymax')})) AS _row",
-        )
+        .selectExpr("* EXCEPT (_xmin, _ymin, _xmax, _ymax, _home, _col)", f"explode(sequence({first}, {last})) AS _cell")
     )
 
 
-def join_boxes(left: DataFrame, left_box: str, right: DataFrame, right_box: str, cell_size: float) -> DataFrame:
+def join_boxes(
+    left: DataFrame, left_box: str, right: DataFrame, right_box: str, cell_size: float, few_right: bool = False
+) -> DataFrame:
     """Every pair of rows whose boxes have a point in common, once. Touching counts.
 
-    The sides must not share column names. ``cell_size`` in degrees only affects speed: it should
-    be a few times the size of a usual box.
+    The sides must not share column names. The last two arguments only affect speed: ``cell_size``
+    in degrees should be a few times the size of a usual box, and ``few_right`` says that the right
+    side is worth measuring, as it may be small enough to broadcast.
     """
-    cell = ["_col", "_row", "_level", "_lane"]
-    pairs = balanced_join(
+    join = lookup_join if few_right else balanced_join
+    pairs = join(
         _binned(left, left_box, cell_size, _LEFT_LANES),
         _binned(right, right_box, cell_size, _RIGHT_LANES),
-        on=cell,
+        on=_CELL,
         strata=["_level", "_lane"],
     )
     col, row = (
         _on_level(_lowest_cell(f"greatest({left_box}.{side}, {right_box}.{side})", cell_size))
         for side in ("xmin", "ymin")
     )
-    return pairs.where(boxes_meet(left_box, right_box) & F.expr(f"_col = {col} AND _row = {row}")).drop(*cell)
+    return pairs.where(boxes_meet(left_box, right_box) & F.expr(f"_cell = {_cell_number(col, row)}")).drop(*_CELL)

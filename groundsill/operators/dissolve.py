@@ -107,7 +107,6 @@ def dissolve(footprints: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
 
     groups = materialise(connected_components(_touching(shapes)).toDF("id", "group"))
     parts = shapes.selectExpr("* EXCEPT (rings)", "array(rings) AS pieces")
-    alone = parts.join(groups, "id", "left_anti").withColumn("union_share", 1 / F.col("n_members"))
-    share = total_planar_area("pieces") / F.col("area")
-    blocks = _unite(parts.join(groups, "id"), fan_in).withColumn("union_share", F.least(share, F.lit(1.0)))
-    return alone.unionByName(blocks).select("leader", "n_members", "pieces", "union_share", "elevation_min", "elevation_max")
+    blocks = parts.join(groups, "id", "left_anti").unionByName(_unite(parts.join(groups, "id"), fan_in))
+    share = F.least(total_planar_area("pieces") / F.col("area"), F.lit(1.0)).alias("union_share")
+    return blocks.select("leader", "n_members", "pieces", share, "elevation_min", "elevation_max")

@@ -3,27 +3,28 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundsill.sources.tables import FOOTPRINT
+from groundsill.workspace import spread
 
 MAX_BINS = 80
 
 
-def collect_histograms(counts: DataFrame, keys: Sequence[str] = FOOTPRINT) -> DataFrame:
-    """One summary per shape from rows ``(elevation, n, errors)`` that are unique in shape and elevation.
+def collect_histograms(counts: DataFrame, errors: Column, keys: Sequence[str] = FOOTPRINT) -> DataFrame:
+    """One summary per shape from rows ``(elevation, n)`` that are unique in shape and elevation.
 
-    A summary has ``histogram``, ``n_pixels``, ``elevation_min``, ``elevation_max`` and the sorted,
-    distinct ``errors``. Rows with a null elevation only contribute their errors.
+    A summary has ``histogram``, ``n_pixels``, ``elevation_min``, ``elevation_max`` and the list that
+    the aggregate ``errors`` gives. Rows with a null elevation only matter to that.
     """
     # The last key is the more selective one, and sorting compares the leading column fastest.
     collected = counts.groupBy(*reversed(keys)).agg(
         F.expr("sort_array(collect_list(if(elevation IS NULL, NULL, struct(elevation, n)))) AS histogram"),
-        F.expr("coalesce(sum(if(elevation IS NULL, 0, n)), 0) AS n_pixels"),
+        F.expr("sum(if(elevation IS NULL, 0, n)) AS n_pixels"),
         F.expr("min(elevation) AS elevation_min"),
         F.expr("max(elevation) AS elevation_max"),
-        F.expr("sort_array(array_distinct(flatten(collect_set(if(size(errors) > 0, errors, NULL))))) AS errors"),
+        errors.alias("errors"),
     )
     return collected.selectExpr(*keys, f"* EXCEPT ({', '.join(keys)})")
 
@@ -31,14 +32,16 @@ def collect_histograms(counts: DataFrame, keys: Sequence[str] = FOOTPRINT) -> Da
 def merge_summaries(*summaries: DataFrame, keys: Sequence[str] = FOOTPRINT) -> DataFrame:
     """Add up the histograms and unite the errors of equal shapes. Order and grouping don't matter."""
     both = reduce(DataFrame.unionByName, (side.select(*keys, "histogram", "errors") for side in summaries))
+    # Errors travel as entries without an elevation, so that generated code can do the adding up.
+    entries = "arrays_zip(histogram, concat(array_repeat(NULL, size(histogram)), errors))"
     # A shape has one row per side, so partitioning by shape is even and serves both aggregations.
     counts = (
-        both.repartition(*keys)
-        .selectExpr(*keys, "errors", "inline_outer(histogram)")
-        .groupBy(*reversed(keys), "elevation")
-        .agg(F.expr("sum(n) AS n"), F.expr("flatten(collect_list(errors)) AS errors"))
+        spread(both, *keys)
+        .selectExpr(*keys, f"inline_outer({entries}) AS (bin, error)")
+        .groupBy(*reversed(keys), "bin.elevation", "error")
+        .agg(F.expr("sum(bin.n) AS n"))
     )
-    return collect_histograms(counts, keys)
+    return collect_histograms(counts, F.expr("sort_array(collect_list(error))"), keys)
 
 
 def compact_histograms(counts: DataFrame, keys: Sequence[str], max_bins: int = MAX_BINS) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from groundsill.functions.cover import POLYGONS, grid_runs
 from groundsill.functions.geometry import bounds, centre, envelope, sql_double, unless
-from groundsill.functions.grids import Grid, map_tiles
+from groundsill.functions.grids import Grid, map_tiles, zoom_count
 from groundsill.functions.shapes import TOLERANCE
 
 
@@ -90,9 +90,7 @@ def with_cells(shapes: DataFrame, grid: Grid, dimension: str | None = None) -> D
 
 def with_pyramid_cells(shapes: DataFrame, min_zoom: int, max_zoom: int, dimension: str | None = None) -> DataFrame:
     """Like :func:`with_cells`, for the map tiles of several zooms at once; adds ``zoom``."""
-    if not 0 <= min_zoom <= max_zoom:
-        raise ValueError(f"no zooms lie between {min_zoom} and {max_zoom}")
-    levels = max_zoom - min_zoom + 1
+    levels = zoom_count(min_zoom, max_zoom)
     return _with_cells(shapes, map_tiles(max_zoom), dimension, levels, f"{max_zoom} - _span.level AS zoom")
 
 

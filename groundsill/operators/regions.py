@@ -9,6 +9,7 @@ from groundsill.functions.cover import POLYGONS, frame
 from groundsill.functions.geometry import box_within, envelope
 from groundsill.functions.grids import TILE
 from groundsill.operators.box_join import join_boxes
+from groundsill.operators.histograms import collect_histograms
 from groundsill.operators.pixels import look_up, trace
 from groundsill.operators.zonal import elevation_ranges
 from groundsill.sources.regions import proper_extents, region_blocks, sound_headers
@@ -35,7 +36,7 @@ def regions_per_footprint(footprints: DataFrame, regions: DataFrame) -> DataFram
     """For each footprint whose envelope meets a region's extent, ``n_regions`` and the ascending ``region_ids``."""
     boxes = footprints.select(*FOOTPRINT, envelope().alias("box"))
     return (
-        join_boxes(boxes, "box", proper_extents(regions), "extent", _JOIN_CELL)
+        join_boxes(boxes, "box", proper_extents(regions), "extent", _JOIN_CELL, few_right=True)
         .groupBy(*reversed(FOOTPRINT))
         .agg(F.expr("count(*) AS n_regions"), F.expr("sort_array(collect_list(region_id)) AS region_ids"))
         .select(*FOOTPRINT, "n_regions", "region_ids")
@@ -44,7 +45,7 @@ def regions_per_footprint(footprints: DataFrame, regions: DataFrame) -> DataFram
 
 def _meetings(footprints: DataFrame, regions: DataFrame) -> DataFrame:
     boxed = footprints.select(*FOOTPRINT, "rings", envelope().alias("box"))
-    return join_boxes(boxed, "box", materialise(sound_headers(regions)), "extent", _JOIN_CELL)
+    return join_boxes(boxed, "box", sound_headers(regions), "extent", _JOIN_CELL, few_right=True)
 
 
 def _pixels(meetings: DataFrame, regions: DataFrame, bands: Sequence[int] | None, carried: Sequence[str] = ()):
@@ -82,15 +83,11 @@ def region_ranges(footprints: DataFrame, regions: DataFrame) -> DataFrame:
     )
 
 
-def counted_regions(footprints: DataFrame, regions: DataFrame) -> DataFrame:
-    """Rows ``(elevation, n, errors)`` over band 0 of all regions, from which histograms are collected."""
-    counts = (
-        _ground_values(footprints, regions)
-        .groupBy(*FOOTPRINT, F.col("value").alias("elevation"))
-        .agg(F.expr("count(*) AS n"), F.expr("max(met) AS met"))
-    )
-    footprint = Window.partitionBy(*reversed(FOOTPRINT))
-    return counts.select(*FOOTPRINT, "elevation", "n", _errors(F.max("met").over(footprint)))
+def region_summaries(footprints: DataFrame, regions: DataFrame) -> DataFrame:
+    """:func:`region_ranges` with the exact ``histogram``, in a form that can be merged later."""
+    per_value = _ground_values(footprints, regions).groupBy(*FOOTPRINT, F.col("value").alias("elevation"))
+    counts = per_value.agg(F.expr("count(*) AS n"), F.expr("max(met) AS met"))
+    return collect_histograms(counts, _errors(F.max("met")))
 
 
 def band_statistics(
@@ -152,7 +149,8 @@ def terrain_differences(regions: DataFrame, source: TerrainSource) -> DataFrame:
     )
     # Many fine pixels share one terrain pixel; only their moments are shuffled.
     moments = (
-        midpoints.selectExpr("*", "try_cast(floor(x) AS int) + 180 AS tile_col", "90 - try_cast(ceil(y) AS int) AS tile_row")
+        midpoints.withColumn("tile_col", F.expr("try_cast(floor(x) AS int) + 180"))
+        .withColumn("tile_row", F.expr("90 - try_cast(ceil(y) AS int)"))
         .join(F.broadcast(terrain.tiles.where("side IS NOT NULL")), list(TILE))
         .groupBy(
             "region_id",

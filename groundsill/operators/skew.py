@@ -7,11 +7,12 @@ before they join it back to its rows.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from groundsill.sources.tables import FOOTPRINT
-from groundsill.workspace import task_count
+from groundsill.workspace import materialise, spread, task_count
 
 # The profile of a join has at most this many rows for each stratum, which bounds its broadcast.
 _BUCKETS = 1 << 16
@@ -21,12 +22,50 @@ ROWS_PER_PART = 50_000
 PAIRS_PER_PART = 1_000_000
 _MAX_SALTS = 4096
 
-_BROADCAST_KEYS = 1_000_000
+_CHUNK_BITS = 13
 
+# No more than this many bytes of rows are ever broadcast.
+BROADCAST_BYTES = 1 << 26
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Count materialised rows of fixed width, and mark them for broadcast only if they are few."""
-    return F.broadcast(keys) if keys.count() <= _BROADCAST_KEYS else keys.hint("merge")
+
+def _size_sql(value: str, data_type: DataType) -> str:
+    """SQL for about how many bytes a value takes in a row."""
+    match data_type:
+        case StructType():
+            size = " + ".join(_size_sql(f"{value}.`{field.name}`", field.dataType) for field in data_type)
+        case ArrayType():
+            size = f"aggregate({value}, 16L, (total, element) -> total + {_size_sql('element', data_type.elementType)})"
+        case StringType() | BinaryType():
+            size = f"octet_length({value}) + 8"
+        case _:
+            return "8"
+    return f"16 + coalesce({size}, 0)"
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure materialised rows, as Spark's own estimate knows nothing of what was decoded or exploded."""
+    size = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in rows.schema)
+    return (rows.agg(F.expr(f"sum({size})")).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark materialised rows for broadcast if they fit, and for a sort-merge join if they don't."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
+
+
+def lookup_join(left: DataFrame, right: DataFrame, on: Sequence[str], strata: Sequence[str] = ()) -> DataFrame:
+    """An inner equi-join that leaves ``left`` in place if ``right`` proves small; else a :func:`balanced_join`."""
+    right = materialise(right)
+    return left.join(F.broadcast(right), list(on)) if fits_broadcast(right) else balanced_join(left, right, on, strata)
+
+
+def without_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One of the rows that share a key, and so are copies. Each task drops its own repeats before the shuffle.
+
+    Unlike ``dropDuplicates``, this never unpacks the rows, which is several times faster for large arrays.
+    """
+    copies = Window.partitionBy(*key).orderBy(*key)
+    return rows.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
 
 
 def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str], strata: Sequence[str] = ()) -> DataFrame:
@@ -89,23 +128,24 @@ def with_group_leader(members: DataFrame, group: str, at_least: int = 1) -> Data
     return salted.join(totals, [group, "_salt"]).drop("_salt")
 
 
-def with_running_number(rows: DataFrame, group: str, order: str, chunk: Column, name: str) -> DataFrame:
-    """Number each group's rows from 1 by ``order``, keeping one of the rows that are equal in both.
+def with_running_number(rows: DataFrame, group: str, order: str, name: str) -> DataFrame:
+    """Number each group's rows from 1 by the integer ``order``, keeping one of the rows that are equal in both.
 
-    ``chunk`` must never fall as ``order`` rises. Rows are numbered within their chunk, and only the
-    chunks' sizes are added up per group, so a huge group is numbered by many tasks.
+    Rows are numbered within chunks of 8,192 successive values, and only the chunks' sizes are added
+    up per group, so a huge group is numbered by many tasks.
     """
-    chunked = rows.withColumn("_chunk", chunk)
+    chunked = rows.withColumn("_chunk", F.shiftright(order, _CHUNK_BITS))
     earlier = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        chunked.groupBy(group, "_chunk")
-        .agg(F.count_distinct(order).alias("_size"))
-        .select(group, "_chunk", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+        chunked.groupBy("_chunk", group)
+        .agg(F.size(F.collect_set(order)).alias("_size"))
+        .select("_chunk", group, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
     )
-    within = f"OVER (PARTITION BY {group}, _chunk ORDER BY {order})"
+    within = f"OVER (PARTITION BY _chunk, {group} ORDER BY {order})"
     return (
-        chunked.selectExpr("*", f"dense_rank() {within} AS _rank", f"lag({order}) {within} <=> {order} AS _repeat")
+        spread(chunked, "_chunk", group)
+        .selectExpr("*", f"dense_rank() {within} AS _rank", f"lag({order}) {within} <=> {order} AS _repeat")
         .where("NOT _repeat")
-        .join(offsets, [group, "_chunk"])
+        .join(offsets, ["_chunk", group])
         .selectExpr("* EXCEPT (_chunk, _rank, _repeat, _offset)", f"_offset + _rank AS {name}")
     )

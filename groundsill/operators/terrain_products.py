@@ -198,7 +198,8 @@ def _filled_blocks(_: dict, elevations: np.ndarray | None) -> Iterator[Columns]:
     row, col, height = map(np.concatenate, zip(*waves))
     wave = np.repeat(np.arange(len(waves), dtype=np.int32), [len(filled[0]) for filled in waves])
     filled = elevations.astype(np.int16)
-    filled[row, col] = np.rint(height)
+    # Means often end in exactly one half; the order of their sums mustn't decide which way they go.
+    filled[row, col] = np.rint(height.round(6))
     n_blocks = -(-len(elevations) // BLOCK)
     block = row // BLOCK * n_blocks + col // BLOCK
     fills = records(pixel_col=col.astype(np.int32), pixel_row=row.astype(np.int32), fill_round=wave, elevation=height)

@@ -6,11 +6,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundsill.functions.cover import LINES, POINTS, POLYGONS
+from groundsill.functions.cover import LINES, POINTS, POLYGONS, grid_runs
 from groundsill.functions.grids import DETAIL_ZOOM, TILE, ZOOMED_TILE, map_tiles
-from groundsill.functions.vector_tile import tile_geometry
-from groundsill.operators.keying import exceeding, with_cells, with_pyramid_cells
-from groundsill.operators.tile_assembly import Total, assemble_tiles
+from groundsill.operators.keying import with_cells, with_pyramid_cells
+from groundsill.operators.tile_assembly import Total, assemble_tiles, draw_in_tiles
 from groundsill.operators.zonal import elevation_ranges, with_error_line
 from groundsill.sources.map_features import KINDS
 from groundsill.sources.tables import FOOTPRINT
@@ -51,8 +50,8 @@ def with_attributes(rows: DataFrame, footprints: DataFrame, terrain: TerrainSour
 
 def building_features(footprints: DataFrame, terrain: TerrainSource, zoom: int = DETAIL_ZOOM) -> DataFrame:
     """One row per footprint and map tile, with its encoded ``geometry`` and its attributes."""
-    geometry = tile_geometry(F.array("rings"), F.lit(POLYGONS)).alias("geometry")
-    return with_attributes(in_map_tiles(footprints, zoom).select(*FOOTPRINT, *ZOOMED_TILE, geometry), footprints, terrain)
+    polygons = footprints.selectExpr(*FOOTPRINT, "array(rings) AS members", f"{POLYGONS} AS dimension")
+    return with_attributes(draw_in_tiles(polygons, zoom, zoom).drop("dimension"), footprints, terrain)
 
 
 def building_tiles(features: DataFrame, totals: Mapping[str, Total] = ELEVATION_TOTALS) -> DataFrame:
@@ -62,7 +61,8 @@ def building_tiles(features: DataFrame, totals: Mapping[str, Total] = ELEVATION_
         " named_struct('name', 'elevation_min', 'text', NULL, 'number', elevation_min),"
         " named_struct('name', 'elevation_max', 'text', NULL, 'number', elevation_max))"
     )
-    return assemble_tiles(features.withColumn("dimension", F.lit(POLYGONS)), BUILDING_LAYER, FOOTPRINT, attributes, totals)
+    polygons = features.withColumn("dimension", F.lit(POLYGONS))
+    return assemble_tiles(polygons, BUILDING_LAYER, FOOTPRINT, attributes, totals)
 
 
 def tile_figures(features: DataFrame) -> DataFrame:
@@ -98,12 +98,10 @@ def contents_by_kind(features: DataFrame, zoom: int = DETAIL_ZOOM) -> DataFrame:
     return with_cells(features, map_tiles(zoom), "dimension").groupBy(*TILE).agg(*lists)
 
 
-def off_the_map(features: DataFrame) -> DataFrame:
-    """``feature_id`` and ``reason`` of the drawable features that reach no map tile."""
-    world = map_tiles(0)
-    at_rim = exceeding(features, world, "dimension")
-    unseen = at_rim.join(with_cells(at_rim, world, "dimension").select("feature_id"), "feature_id", "left_anti")
-    return unseen.selectExpr("feature_id", "'off_the_map' AS reason")
+def in_no_tile(features: DataFrame) -> DataFrame:
+    """``feature_id`` and ``reason`` of the drawable features that lie off the map or are lines without length."""
+    reached = grid_runs(F.col("rings"), F.col("dimension"), map_tiles(0))
+    return features.where(F.size(reached) == 0).selectExpr("feature_id", "'in_no_tile' AS reason")
 
 
 def feature_tiles(features: DataFrame, min_zoom: int, max_zoom: int = DETAIL_ZOOM) -> DataFrame:
@@ -113,9 +111,6 @@ def feature_tiles(features: DataFrame, min_zoom: int, max_zoom: int = DETAIL_ZOO
     """
     is_last = "NOT array_contains(array_compact(slice(attributes.name, i + 2, size(attributes))), a.name)"
     counting = f"filter(attributes, (a, i) -> {is_last} AND (a.text IS NOT NULL OR a.number IS NOT NULL))"
-    tagged = features.withColumn("attributes", F.expr(f"coalesce({counting}, array())"))
-    geometry = tile_geometry(F.col("members"), F.col("dimension")).alias("geometry")
-    rows = with_pyramid_cells(tagged, min_zoom, max_zoom, "dimension").select(
-        *ZOOMED_TILE, "feature_id", "dimension", "attributes", geometry
-    )
+    tagged = features.selectExpr("feature_id", "members", "dimension", f"coalesce({counting}, array()) AS attributes")
+    rows = draw_in_tiles(tagged, min_zoom, max_zoom)
     return assemble_tiles(rows, FEATURE_LAYER, ["feature_id"], F.col("attributes"), KIND_TOTALS, "feature_id")

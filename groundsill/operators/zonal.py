@@ -20,6 +20,7 @@ from groundsill.functions.cover import LINES, POLYGONS, Frames, reached_runs
 from groundsill.functions.geometry import METRES_PER_DEGREE, box_rings, envelope, planar_area, sql_double
 from groundsill.functions.grids import DEGREE_TILES, TILE, degree_tile_name, degree_tile_name_sql
 from groundsill.functions.shapes import Shapes
+from groundsill.operators.histograms import collect_histograms
 from groundsill.operators.keying import shape_box, with_cells
 from groundsill.operators.pixels import Placement, look_up, trace
 from groundsill.sources.tables import FOOTPRINT
@@ -105,11 +106,6 @@ def with_error_line(summaries: DataFrame) -> DataFrame:
     return summaries.withColumn("errors", F.array_join("errors", ERROR_SEPARATOR))
 
 
-def _summarise(pixels: DataFrame, keys: Sequence[str], summaries: Sequence[str | Column]) -> DataFrame:
-    columns = [F.expr(summary) if isinstance(summary, str) else summary for summary in summaries]
-    return pixels.groupBy(*keys, "lacking").agg(*columns).withColumn("errors", error_texts()).drop("lacking")
-
-
 def zonal_statistics(
     shapes: DataFrame,
     source: TerrainSource,
@@ -121,7 +117,9 @@ def zonal_statistics(
 
     ``value`` is null for voids. Spark merges the partial results of blocks, tiles and tasks.
     """
-    return _summarise(terrain_pixels(shapes, source, keys, dimension), keys, summaries)
+    per_shape = terrain_pixels(shapes, source, keys, dimension).groupBy(*keys, "lacking")
+    columns = [F.expr(summary) if isinstance(summary, str) else summary for summary in summaries]
+    return per_shape.agg(*columns).withColumn("errors", error_texts()).drop("lacking")
 
 
 def elevation_ranges(
@@ -143,10 +141,11 @@ def elevation_counts(shapes: DataFrame, source: TerrainSource, keys: Sequence[st
     return pixels.where("elevation IS NOT NULL").groupBy(*keys, "elevation").agg(F.expr("count(*) AS n"))
 
 
-def counted_terrain(shapes: DataFrame, source: TerrainSource, keys: Sequence[str] = FOOTPRINT) -> DataFrame:
-    """Like :func:`elevation_counts` with ``errors``, and with a null elevation for voids, so no shape is lost."""
+def terrain_summaries(shapes: DataFrame, source: TerrainSource, keys: Sequence[str] = FOOTPRINT) -> DataFrame:
+    """Every shape's exact ``histogram`` with its count, range and ``errors``, in a form that can be merged later."""
     pixels = terrain_pixels(shapes, source, keys).withColumnRenamed("value", "elevation")
-    return _summarise(pixels, (*keys, "elevation"), ["count(*) AS n"])
+    counts = pixels.groupBy(*keys, "elevation", "lacking").agg(F.expr("count(*) AS n"))
+    return collect_histograms(counts, error_texts("first(lacking)"), keys)
 
 
 def weighted_means(polygons: DataFrame, source: TerrainSource, keys: Sequence[str] = FOOTPRINT) -> DataFrame:

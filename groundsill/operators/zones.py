@@ -24,11 +24,11 @@ from groundsill.functions.grids import DETAIL_ZOOM, TILE, Grid, map_tiles
 from groundsill.functions.intersection import clip_to_box, is_ground, shared_areas
 from groundsill.functions.overlay import enclosed_polygons
 from groundsill.operators.keying import explode_spans, with_box_cells
-from groundsill.operators.skew import balanced_join
+from groundsill.operators.skew import lookup_join
 from groundsill.operators.zonal import elevation_ranges
 from groundsill.sources.tables import FOOTPRINT
 from groundsill.sources.terrain import TerrainSource
-from groundsill.workspace import materialise, spread
+from groundsill.workspace import spread
 
 # Cells of 1/128 degree: several hundred metres, so that most footprints lie in one.
 JOIN_GRID = Grid(-180, -90, 180, 90, n_cols=360 * 128, n_rows=180 * 128)
@@ -79,12 +79,12 @@ def zone_memberships(footprints: DataFrame, zones: DataFrame, grid: Grid = JOIN_
     A footprint within a cell that the zone fills is settled by the join alone. The others are
     measured against the zone's few edges in their cells.
     """
-    zone_cells = materialise(cut_into_cells(zones, grid, "zone_id")).select(
+    zone_cells = cut_into_cells(zones, grid, "zone_id").select(
         "zone_id", *TILE, "filled", F.col("rings").alias("zone"), envelope().alias("zone_box")
     )
     boxed = with_box_cells(footprints.select(*FOOTPRINT, "rings", envelope().alias("box")), grid)
     measured = (
-        balanced_join(boxed, zone_cells, TILE)
+        lookup_join(boxed, zone_cells, TILE)
         .where(boxes_meet("box", "zone_box"))
         .withColumn("settled", F.col("filled") & box_within("box", "zone_box"))
         .withColumn("areas", shared_areas(unless("settled", "rings"), unless("settled", "zone")))

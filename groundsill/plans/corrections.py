@@ -15,7 +15,7 @@ def footprint_upsert(spark: SparkSession, data_dir: str, output: str | None = No
     """
     data = Dataset(spark, data_dir)
     table = FootprintTable(spark, output_folder(spark, output, "edited"))
-    table.load(data.table("footprints"))
+    table.load(data.footprints())
     for batch in arrival_batches(data.table("footprint_edits"), n_batches):
         table.merge(batch)
     return table.read()

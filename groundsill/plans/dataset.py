@@ -22,8 +22,8 @@ class Dataset:
     def stream(self, name: str) -> DataFrame:
         return stream_table(self.spark, self.folder, name)
 
-    def footprints(self) -> DataFrame:
-        return read_table(self.spark, self.folder, "footprints", all_cores=True)
+    def footprints(self, all_cores: bool = False) -> DataFrame:
+        return read_table(self.spark, self.folder, "footprints", all_cores)
 
     def terrain(self) -> TerrainFiles:
         return TerrainFiles(self.table("terrain_files"))

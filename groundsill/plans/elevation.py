@@ -5,13 +5,15 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from groundsill.jobs import store_statistics
 from groundsill.operators import zonal
-from groundsill.operators.histograms import collect_histograms
 from groundsill.operators.points import range_misses, sample_points
+from groundsill.operators.terrain_products import fill_voids
 from groundsill.plans.dataset import Dataset
 from groundsill.sinks.ingest import ingest_lines
 from groundsill.sinks.statistics import StatisticsTable
-from groundsill.sinks.tables import output_folder, store
+from groundsill.sinks.tables import output_folder
+from groundsill.sinks.terrain_store import TerrainStore
 from groundsill.sources.tables import FOOTPRINT
 from groundsill.sources.terrain import TerrainFiles
 
@@ -24,6 +26,21 @@ def zonal_elevation(spark: SparkSession, data_dir: str) -> DataFrame:
     return zonal.with_error_line(zonal.elevation_ranges(data.footprints(), data.terrain()))
 
 
+def stored_terrain_elevation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Like :func:`zonal_elevation`, from terrain that is ingested first, as jobs that run often would read it."""
+    data = Dataset(spark, data_dir)
+    terrain = TerrainStore.ingest(data.terrain(), output_folder(spark, output, "terrain"))
+    return zonal.with_error_line(zonal.elevation_ranges(data.footprints(), terrain))
+
+
+def void_filled_elevation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Like :func:`zonal_elevation`, from terrain whose voids are filled, so that fewer footprints stay blank."""
+    data = Dataset(spark, data_dir)
+    files, folder = data.terrain(), output_folder(spark, output, "filled-terrain")
+    terrain = TerrainStore.ingest(files, folder, fill_voids(files).drop("fills"))
+    return zonal.with_error_line(zonal.elevation_ranges(data.footprints(), terrain))
+
+
 def zonal_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pixels of each elevation lie under every footprint."""
     data = Dataset(spark, data_dir)
@@ -72,8 +89,7 @@ def footprint_elevation_job(spark: SparkSession, data_dir: str, output: str | No
     """From GeoJSON lines to a stored table of every footprint with its polygon, histogram, range and errors."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, output, "statistics")
     footprints = ingest_lines(data.table("feature_lines"), folder).footprints
-    summaries = collect_histograms(zonal.counted_terrain(footprints, data.terrain()))
-    stored = store(footprints.join(summaries.hint("shuffle_hash"), list(FOOTPRINT)), folder, "statistics")
+    stored = store_statistics(footprints, data.terrain(), folder)
     return stored.select(*FOOTPRINT, "n_pixels", "elevation_min", "elevation_max", "histogram", "errors")
 
 

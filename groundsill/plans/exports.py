@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from groundsill.functions.grids import DETAIL_ZOOM, ZOOMED_TILE
+from groundsill.jobs import export_bundles, export_tiles
 from groundsill.operators.tiles import (
-    ELEVATION_TOTALS,
     KIND_TOTALS,
     MEMBERS,
     building_features,
     building_tiles,
     feature_tiles,
-    off_the_map,
+    in_no_tile,
     with_attributes,
 )
 from groundsill.plans.dataset import Dataset
@@ -21,7 +21,7 @@ from groundsill.sinks.ingest import ingest_listed
 from groundsill.sinks.resumable import ResumableExport
 from groundsill.sinks.spatial_store import MapWindow, SpatialStore
 from groundsill.sinks.tables import output_folder, store
-from groundsill.sinks.tile_files import mark_complete, publish, write_bundles, write_tiles
+from groundsill.sinks.tile_files import mark_complete, publish, write_tiles
 from groundsill.sources.map_features import undrawable
 
 DEFAULT_LAYERS = ("Velundra", "Orbundra", "Quenundra")
@@ -38,9 +38,7 @@ def elevation_tiles_job(
     """
     data, folder = Dataset(spark, data_dir), output_folder(spark, output, "tiles")
     loaded = ingest_listed(data.table("load_list"), folder.sub("_tables"), layers, data.table("source_files"))
-    written = write_tiles(building_tiles(building_features(loaded.footprints, data.terrain())), folder, gzipped)
-    mark_complete(folder)
-    return written.select("path", "n_features", *ELEVATION_TOTALS)
+    return export_tiles(loaded.footprints, data.terrain(), folder, gzipped=gzipped)
 
 
 def layer_tiles_job(
@@ -60,9 +58,7 @@ def tile_payload_table(spark: SparkSession, data_dir: str, output: str | None =
 def tile_bundle_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the tiles as zip bundles in Z-order, so that millions of tiles make few files. Lists every entry."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, output, "bundles")
-    entries = write_bundles(building_tiles(building_features(data.footprints(), data.terrain()), {}), folder)
-    mark_complete(folder)
-    return entries
+    return export_bundles(data.footprints(), data.terrain(), folder)
 
 
 def object_store_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -71,15 +67,17 @@ def object_store_publish(spark: SparkSession, data_dir: str, output: str | None
     ``output`` is a bucket and prefix such as ``s3://maps/buildings``, or any other folder.
     """
     data, folder = Dataset(spark, data_dir), output_folder(spark, output, "published")
-    return publish(building_tiles(building_features(data.footprints(), data.terrain()), {}), folder)
+    return publish(building_tiles(building_features(data.footprints(), data.terrain()), totals={}), folder)
 
 
 def tile_export_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the tiles in a run that stops halfway and one that finishes it, and tell which run wrote each."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, output, "resumed-tiles")
-    ResumableExport(spark, folder).run(data.footprints(), data.terrain(), stop_at=0.5)
+    interrupted = ResumableExport(spark, folder)
+    interrupted.start(data.footprints(), data.terrain())
+    interrupted.run(stop_at=0.5)
     restarted = ResumableExport(spark, folder)
-    restarted.run(data.footprints(), data.terrain())
+    restarted.run()
     return restarted.tiles()
 
 
@@ -91,7 +89,7 @@ def feature_pyramid_job(
     Features that can't be drawn or lie wholly off the map are stored with their reasons under ``_tables``.
     """
     data, folder = Dataset(spark, data_dir), output_folder(spark, output, "feature-tiles")
-    left_out = undrawable(data.table("map_features")).unionByName(off_the_map(data.features()))
+    left_out = undrawable(data.table("map_features")).unionByName(in_no_tile(data.features()))
     store(left_out, folder.sub("_tables"), "left_out")
     written = write_tiles(feature_tiles(data.features(), min_zoom, max_zoom), folder, gzipped=False)
     mark_complete(folder)
@@ -110,5 +108,5 @@ def spatial_store(
 ) -> DataFrame:
     """Store all footprints by place, then fetch those of one map window without reading far-away files."""
     arranged = SpatialStore(spark, output_folder(spark, output, "by-place").child("footprints"))
-    arranged.write(Dataset(spark, data_dir).table("footprints"))
+    arranged.write(Dataset(spark, data_dir).footprints())
     return arranged.fetch(window)

@@ -20,22 +20,22 @@ _ROOT = ("leader.file AS root_file", "leader.idx AS root_idx")
 
 def footprint_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every footprint's envelope, its numbers of holes and points, its ground area and its outline's length."""
-    return measure(Dataset(spark, data_dir).footprints())
+    return measure(Dataset(spark, data_dir).footprints(all_cores=True))
 
 
 def mercator_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every footprint reprojected, point by point, from degrees to Web Mercator metres."""
-    return Dataset(spark, data_dir).table("footprints").withColumn("rings", to_mercator())
+    return Dataset(spark, data_dir).footprints().withColumn("rings", to_mercator())
 
 
 def built_up_raster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The footprints as a one-arc-second raster of building counts and built share."""
-    return rasterise(Dataset(spark, data_dir).footprints())
+    return rasterise(Dataset(spark, data_dir).footprints(all_cores=True))
 
 
 def duplicate_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The footprints that were delivered more than once, within or across files, and the copy to keep."""
-    return copies(Dataset(spark, data_dir).footprints()).selectExpr(
+    return copies(Dataset(spark, data_dir).footprints(all_cores=True)).selectExpr(
         *FOOTPRINT, "leader.file AS keep_file", "leader.idx AS keep_idx", "n_members AS n_copies"
     )
 

@@ -50,7 +50,7 @@ def false_footprint_classifier(
     model = false_footprints.train(labels.where(~held_out))
     model.save(folder.child("model"))
     store(false_footprints.quality(false_footprints.score(model, labels.where(held_out))), folder, "quality")
-    return false_footprints.score(model, false_footprints.with_features(data.footprints()))
+    return false_footprints.score(model, false_footprints.with_features(data.footprints(all_cores=True)))
 
 
 def footprint_shape_clusters(
@@ -58,7 +58,7 @@ def footprint_shape_clusters(
 ) -> DataFrame:
     """Sort all footprints into learned types by size and shape. The scaling and the types' means are stored."""
     folder = output_folder(spark, output, "shape-types")
-    described = materialise(describe(Dataset(spark, data_dir).footprints()).drop("rings"))
+    described = materialise(describe(Dataset(spark, data_dir).footprints(all_cores=True)).drop("rings"))
     model = ShapeTypes.fit(described, n_types)
     model.save(folder)
     return described.select(*FOOTPRINT, model.nearest().alias("cluster"))

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from groundsill.operators import regions
-from groundsill.operators.histograms import collect_histograms, merge_summaries
+from groundsill.operators.histograms import merge_summaries
 from groundsill.operators.mosaic import mosaic
-from groundsill.operators.zonal import counted_terrain, with_error_line
+from groundsill.operators.zonal import terrain_summaries, with_error_line
 from groundsill.plans.dataset import Dataset
 from groundsill.sinks.tables import output_folder, store
 
@@ -41,8 +41,8 @@ def best_source_elevation(spark: SparkSession, data_dir: str) -> DataFrame:
 def zonal_summary_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store every footprint's summary from the terrain and from the regions, then merge the two stored tables."""
     data, folder = Dataset(spark, data_dir), output_folder(spark, output, "summaries")
-    coarse = store(collect_histograms(counted_terrain(data.footprints(), data.terrain())), folder, "terrain")
-    fine = store(collect_histograms(regions.counted_regions(data.footprints(), data.regions())), folder, "regions")
+    coarse = store(terrain_summaries(data.footprints(), data.terrain()), folder, "terrain")
+    fine = store(regions.region_summaries(data.footprints(), data.regions()), folder, "regions")
     return store(merge_summaries(coarse, fine), folder, "merged")
 
 

@@ -1,16 +1,17 @@
 """Footprints with their elevations as line-wise GeoJSON, which the ingest can load again."""
 
+from itertools import filterfalse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from groundsill.sources.geojson import LINE_BREAKS
+
 _FEATURE = (
     "geometry struct<coordinates: array<array<array<double>>>>,"
     " properties struct<file: string, idx: bigint, errors: string, elevation_min: double, elevation_max: double>"
 )
 
-# JSON allows these line breaks inside strings, but a line with one of them holds no feature.
-_LINE_BREAKS = (0x85, 0x2028, 0x2029)
-
 
 def write_geojson(footprints: DataFrame, uri: str) -> None:
     """Write one line per footprint, in a folder per source file. ``uri`` must not exist yet.
@@ -25,8 +26,9 @@ def write_geojson(footprints: DataFrame, uri: str) -> None:
         ),
         {"ignoreNullFields": "true"},
     )
-    for code in _LINE_BREAKS:
-        line = F.replace(line, F.lit(chr(code)), F.lit(f"\\u{code:04x}"))
+    # JSON allows some line breaks inside strings, but a line with one of them holds no feature.
+    for line_break in filterfalse(str.isascii, LINE_BREAKS):
+        line = F.replace(line, F.lit(line_break), F.lit(f"\\u{ord(line_break):04x}"))
     # Any text may name a file. Its folder gets a short, safe form of it, made unique by a digest.
     folder = F.expr("concat(right(regexp_replace(file, '[^A-Za-z0-9.]+', '_'), 80), '-', md5(file))")
     # Rebalancing keeps a small source file in one output file, and splits a large one over many tasks.

@@ -6,13 +6,14 @@ All three are partitions of one table, so a single pass writes them and they alw
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from groundsill.sinks.tables import store
 from groundsill.sources.geojson import holds_feature, judge_features, numbered_features
 from groundsill.sources.hosted_files import check_entries, chosen_files, in_layers, line_features, stored_files
 from groundsill.storage import Folder
+from groundsill.workspace import spread
 
 
 class Ingested(NamedTuple):
@@ -35,13 +36,23 @@ class Ingested(NamedTuple):
         """``file``, ``status`` and ``n_skipped``, the number of its lines without a feature."""
         return self.rows.where("outcome = 'file'").select("file", "status", "n_skipped")
 
+    def totals(self) -> Row:
+        """``n_accepted`` and ``n_rejected`` features, and the ``n_files`` that were read and ``n_bad_files``."""
+        return self.rows.selectExpr(
+            "count_if(outcome = 'accepted') AS n_accepted",
+            "count_if(outcome = 'rejected') AS n_rejected",
+            "count_if(status = 'ok') AS n_files",
+            "count_if(status != 'ok') AS n_bad_files",
+        ).first()
+
 
 def outcomes(features: DataFrame) -> DataFrame:
     """Judge the rows that the readers of hosted files give, and sort them by ``outcome``."""
     rejected = "idx IS NOT NULL AND reason IS NOT NULL"
+    outcome = "CASE WHEN idx IS NULL THEN 'file' WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END"
     return judge_features(features).withColumns(
         {
-            "outcome": F.expr("CASE WHEN idx IS NULL THEN 'file' WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END"),
+            "outcome": F.expr(outcome),
             "rings": F.expr("if(reason IS NULL, rings, NULL)"),
             "feature": F.expr(f"if({rejected}, feature, NULL)"),
             "reason": F.expr(f"if({rejected}, reason, NULL)"),
@@ -63,9 +74,9 @@ def ingest_listed(
     this writes ``unusable_entries``, the entries of the list that gave no file, with their status.
     """
     entries = in_layers(load_list, layers)
-    files = chosen_files(entries)
-    if source_files is not None:
-        files = stored_files(files, source_files)
+    chosen = chosen_files(entries)
+    # A row that stands for gigabytes is only a few bytes long, so Spark would give all of them to one task.
+    files = spread(chosen) if source_files is None else stored_files(chosen, source_files)
     ingested = ingest_features(line_features(files), folder)
     store(check_entries(entries, ingested.files).where("status != 'ok'"), folder, "unusable_entries")
     return ingested

@@ -14,26 +14,27 @@ from groundsill.storage import Folder
 class ResumableExport:
     """The folder itself tells what is left to do, as a tile appears under its name only when it is whole.
 
-    The first run stores the footprints with their elevations under ``_tables``, so later runs
-    neither read the terrain again nor mix two releases in one folder.
+    The footprints are first stored with their elevations under ``_tables``, so later runs neither
+    read the terrain again nor mix two releases in one folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: Folder, zoom: int = DETAIL_ZOOM):
-        self.spark, self.folder, self.zoom = spark, folder, zoom
+    def __init__(self, spark: SparkSession, folder: Folder):
+        self.spark, self.folder = spark, folder
         self._features = BatchTable(spark, folder.child("_tables/features"))
         self._found_at_start = BatchTable(spark, folder.child("_tables/found_at_start"))
 
+    def is_started(self) -> bool:
+        return self._features.last_batch() >= 0
+
     def is_complete(self) -> bool:
         return self.folder.has(COMPLETE)
 
-    def run(
-        self,
-        footprints: DataFrame,
-        terrain: TerrainSource,
-        gzipped: bool = True,
-        public: bool = False,
-        stop_at: float | None = None,
-    ) -> None:
+    def start(self, footprints: DataFrame, terrain: TerrainSource, zoom: int = DETAIL_ZOOM) -> None:
+        """Settle what the tiles will show, unless that has been done before."""
+        if not self.is_started():
+            self._features.replace(building_features(footprints, terrain, zoom))
+
+    def run(self, gzipped: bool = True, public: bool = False, stop_at: float | None = None) -> None:
         """Write the tiles that aren't there yet, then mark the export complete. A complete one is left alone.
 
         With ``stop_at``, the run ends after that share of the way through the open tiles' Z-order,
@@ -41,15 +42,13 @@ class ResumableExport:
         """
         if self.is_complete():
             return
-        if self._features.last_batch() < 0:
-            self._features.replace(building_features(footprints, terrain, self.zoom))
-        self._found_at_start.add(existing_tiles(self.spark, self.folder, self.zoom))
+        self._found_at_start.add(existing_tiles(self.spark, self.folder))
         finished = self._found_at_start.added_in(self._found_at_start.last_batch())
         pending = self._features.read().join(finished, list(ZOOMED_TILE), "left_anti")
         if stop_at is not None:
             first, last = pending.agg(F.min(z_order()), F.max(z_order())).fillna(0).first()
             pending = pending.where(z_order() <= first + int(stop_at * (last - first)))
-        write_tiles(building_tiles(pending, {}), self.folder, gzipped, public)
+        write_tiles(building_tiles(pending, totals={}), self.folder, gzipped, public)
         if stop_at is None:
             mark_complete(self.folder)
 

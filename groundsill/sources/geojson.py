@@ -9,15 +9,16 @@ from groundsill.operators.skew import with_running_number
 
 FEATURE_START = '{"type":"Feature"'
 
-# The line-wise format: a line holds a feature if all of it fits .*(\{"type":"Feature".+\}).* and
-# "." stands for no kind of line break. Ruling those out first spares the search its backtracking,
-# and makes the pattern mean the same to Java and to Python.
-FEATURE_LINE = r'\A(?![^\n\r\x85\u2028\u2029]*+[\s\S]).*(\{"type":"Feature".+\})'
+# The line-wise format: a line holds a feature if all of it fits this, with "." standing for none of the line breaks.
+FEATURE_LINE = r'.*(\{"type":"Feature".+\}).*'
+LINE_BREAKS = "\n\r\x85\u2028\u2029"
+
+# Ruling out line breaks first spares the search a quadratic number of retries.
+_WHOLE_LINE = rf"\A(?=.*+\z){FEATURE_LINE}"
 
 # A feature in any other spacing or key order, which the line-wise format doesn't see.
 _LOOKS_LIKE_FEATURE = r'"type"[ \t]*:[ \t]*"Feature"'
 
-_LINES_PER_CHUNK_BITS = 14
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unfit')"
 _FEATURE = "geometry struct<type: string, coordinates: array<array<array<{}>>>>, unfit string"
 
@@ -29,26 +30,24 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """
     # A task reads no more bytes, and so no more lines, than lie between the starts of two splits.
     position = f"_metadata.file_block_start * 4 + monotonically_increasing_id() % {1 << 33}"
-    return spark.read.text(paths).selectExpr(
-        "regexp_replace(_metadata.file_path, '^[^:/]+:(//[^/]*)?', '') AS file", f"{position} AS line_no", "value AS line"
-    )
+    file = "regexp_replace(_metadata.file_path, '^[^:/]+:(//[^/]*)?', '')"
+    return spark.read.text(paths).selectExpr(f"{file} AS file", f"{position} AS line_no", "value AS line")
 
 
 def holds_feature(line: str = "line") -> Column:
     """Whether the line-wise format sees a feature on a line; false for null."""
-    return F.coalesce(F.col(line).rlike(FEATURE_LINE), F.lit(False))
+    return F.coalesce(F.col(line).rlike(_WHOLE_LINE), F.lit(False))
 
 
 def feature_text(line: str = "line") -> Column:
     """The last feature on a line, up to the line's last closing brace; empty if the line holds none."""
-    return F.regexp_extract(line, FEATURE_LINE, 1)
+    return F.regexp_extract(line, _WHOLE_LINE, 1)
 
 
 def numbered_features(lines: DataFrame) -> DataFrame:
     """``file, idx, line_no, feature`` of the lines that hold a feature; ``idx`` counts them per file from 1."""
     matched = lines.select("file", "line_no", "line").where(holds_feature())
-    chunk = F.shiftright("line_no", _LINES_PER_CHUNK_BITS)
-    numbered = with_running_number(matched, "file", "line_no", chunk, "idx")
+    numbered = with_running_number(matched, "file", "line_no", "idx")
     return numbered.select("file", "idx", "line_no", feature_text().alias("feature"))
 
 
@@ -59,6 +58,15 @@ def with_polygon_fault(rows: DataFrame, earlier_fault: str = "string(NULL)") ->
     return checked.selectExpr("* EXCEPT (reason, _valid)", "coalesce(reason, if(_valid, NULL, 'invalid')) AS reason")
 
 
+def _parse_sql(number_type: str) -> str:
+    return f"from_json(feature, '{_FEATURE.format(number_type)}', {_STRICT})"
+
+
+def _rings_sql(parsed: str, as_double: str = "{}") -> str:
+    point = f"named_struct('x', {as_double.format('get(p, 0)')}, 'y', {as_double.format('get(p, 1)')})"
+    return f"transform({parsed}.geometry.coordinates, ring -> transform(ring, p -> {point}))"
+
+
 def judge_features(features: DataFrame) -> DataFrame:
     """Parse the text in ``feature`` and add its ``rings`` and the ``reason`` to reject it, if there is one.
 
@@ -67,16 +75,10 @@ def judge_features(features: DataFrame) -> DataFrame:
     """
     # Text that doesn't fit the usual schema is rare, and is parsed again to see what is wrong with it.
     is_json = f"from_json(feature, 'unfit string', {_STRICT}).unfit IS NULL"
-    loosely = f"from_json(feature, '{_FEATURE.format('variant')}', {_STRICT}).geometry"
-
-    def points(coordinates: str, number: str) -> str:
-        point = f"named_struct('x', {number.format('get(p, 0)')}, 'y', {number.format('get(p, 1)')})"
-        return f"transform({coordinates}, ring -> transform(ring, p -> {point}))"
-
-    usual, unusual = points("_parsed.geometry.coordinates", "{}"), points(f"{loosely}.coordinates", "try_cast(to_json({}) AS double)")
-    parsed = features.selectExpr("*", f"from_json(feature, '{_FEATURE.format('double')}', {_STRICT}) AS _parsed").selectExpr(
+    unusual_rings = _rings_sql(_parse_sql("variant"), "try_cast(to_json({}) AS double)")
+    parsed = features.selectExpr("*", f"{_parse_sql('double')} AS _parsed").selectExpr(
         "* EXCEPT (_parsed)",
-        f"if(_parsed.unfit IS NULL, {usual}, {unusual}) AS rings",
+        f"if(_parsed.unfit IS NULL, {_rings_sql('_parsed')}, {unusual_rings}) AS rings",
         f"""CASE WHEN _parsed.unfit IS NULL THEN if(_parsed.geometry.type <=> 'Polygon', NULL, 'not_polygon')
                  WHEN NOT {is_json} THEN 'bad_json'
                  WHEN NOT get_json_object(feature, '$.geometry.type') <=> 'Polygon' THEN 'not_polygon'

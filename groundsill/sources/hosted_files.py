@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from groundsill.functions.batches import batches_of
-from groundsill.sources.geojson import FEATURE_LINE
+from groundsill.sources.geojson import FEATURE_LINE, LINE_BREAKS
 from groundsill.sources.unpack import CHUNK, NoCollection, Unreadable, as_text, collection_elements
 from groundsill.storage import open_uri
 from groundsill.workspace import spread
@@ -126,7 +126,8 @@ def _cut_files(files: DataFrame, cut: Cutter, budget: int = HELD_BACK_CHARACTERS
         return batches_of(rows, _ROW, size_of=lambda row: len(row[0]) + len(row[3]))
 
     origin = "content" if "content" in files.columns else "uri"
-    return files.select("file", origin, file_format().alias("format")).mapInArrow(unpack_files, from_arrow_schema(_ROW))
+    described = files.select("file", origin, file_format().alias("format"))
+    return described.mapInArrow(unpack_files, from_arrow_schema(_ROW))
 
 
 def _dealt_out(rows: DataFrame) -> DataFrame:
@@ -134,8 +135,11 @@ def _dealt_out(rows: DataFrame) -> DataFrame:
 
 
 def _line_features(text: TextIO) -> Iterator[str | None]:
-    match = re.compile(FEATURE_LINE).match
-    return (found and found[1] for found in (match(line.removesuffix("\n")) for line in text))
+    feature, line_break = re.compile(FEATURE_LINE), re.compile(f"[{LINE_BREAKS}]")
+    for line in text:
+        is_broken = not line.isascii() and line_break.search(line.removesuffix("\n"))
+        found = None if is_broken else feature.match(line)
+        yield found and found[1]
 
 
 def _nothing(text: TextIO) -> Iterator[str | None]:
@@ -172,7 +176,7 @@ def check_entries(load_list: DataFrame, statuses: DataFrame) -> DataFrame:
         .withColumn("file", named_file())
         .withColumn("format", file_format())
     )
-    status = "CASE WHEN file IS NULL THEN 'bad_uri' WHEN format IS NULL THEN 'bad_format' ELSE nvl(status, 'missing') END"
-    return entries.join(statuses.select("file", "status"), "file", "left").selectExpr(
-        "uri", "n_listed", "file", "format", f"{status} AS status"
-    )
+    status = """CASE WHEN file IS NULL THEN 'bad_uri' WHEN format IS NULL THEN 'bad_format'
+                     ELSE coalesce(status, 'missing') END AS status"""
+    checked = entries.join(statuses.select("file", "status"), "file", "left")
+    return checked.selectExpr("uri", "n_listed", "file", "format", status)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundsill.functions.cover import LINES, POINTS, POLYGONS
+from groundsill.operators.skew import without_repeats
 
 KINDS = {
     "point": POINTS,
@@ -23,7 +24,7 @@ def _dimension() -> Column:
 def drawable(features: DataFrame) -> DataFrame:
     """Each feature with a known kind and members, once, with its ``dimension`` and all its parts in ``rings``."""
     known = features.withColumn("dimension", _dimension()).where("dimension IS NOT NULL")
-    return known.dropDuplicates(["feature_id"]).withColumn("rings", F.flatten("members"))
+    return without_repeats(known, ["feature_id"]).withColumn("rings", F.flatten("members"))
 
 
 def undrawable(features: DataFrame) -> DataFrame:

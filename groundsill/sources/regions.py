@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundsill.functions.batches import numbers, offsets, portions, ranges
+from groundsill.operators.skew import without_repeats
 from groundsill.sources.terrain import BLOCK
 
 _PROPER = "xmin < xmax AND ymin < ymax AND greatest(abs(xmin), abs(ymin), abs(xmax), abs(ymax)) < double('inf')"
@@ -64,5 +65,5 @@ def region_blocks(regions: DataFrame, bands: Sequence[int] | None = (0,), repeat
     header = rasters.drop("nodata", "pixels").schema.toDDL()
     blocks = rasters.mapInArrow(_cut_regions, f"{header}, block_col int, block_row int, stride int, pixels array<float>")
     if not repeats:
-        blocks = blocks.dropDuplicates(["region_id", "band", "block_col", "block_row"])
+        blocks = without_repeats(blocks, ["region_id", "band", "block_col", "block_row"])
     return blocks.withColumn("origin", F.lit(0))

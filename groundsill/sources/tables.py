@@ -33,12 +33,12 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str, all_cores: bool = False) -> DataFrame:
     """Scan an input table.
 
-    With ``all_cores``, a table that has fewer splits than there are cores is dealt out to all of
+    With ``all_cores``, a table whose splits would leave most cores idle is dealt out to all of
     them. That pays where much is computed per row, and never shuffles a large table.
     """
     rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
     cores = spark.sparkContext.defaultParallelism
-    if all_cores and rows.rdd.getNumPartitions() < cores:
+    if all_cores and 4 * rows.rdd.getNumPartitions() <= cores:
         return rows.repartition(cores, *rows.columns[:2])
     return rows
 

@@ -10,6 +10,7 @@ import gzip
 import math
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from pathlib import PurePosixPath
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from groundsill.functions.grids import DEGREE_TILES, TILE, terrain_path
-from groundsill.storage import open_uri
+from groundsill.functions.grids import DEGREE_TILES, TILE
+from groundsill.storage import Folder, open_uri
 from groundsill.workspace import materialise
 
 VOID = -32768
@@ -34,6 +35,9 @@ STRIDE = BLOCK + 2
 # Demand is noted on a grid of PATCHES by PATCHES per degree tile: one 64-bit mask per strip.
 PATCHES = 64
 
+# Tiles are named after their south-west corner, from S90 to N89 and from W180 to E179.
+_TILE_PATH = r"\A((?!S00)[NS][0-8]\d|S90)/\1((?!W000)[EW](0\d|1[0-7])\d|W180)\.hgt\.gz\z"
+
 Columns = dict[str, object]
 
 
@@ -150,7 +154,7 @@ def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
         [
             pa.array(arrays[field.name]).cast(field.type)
             if field.name in arrays
-            else pa.repeat(pa.scalar(columns.get(field.name), field.type), size)
+            else pa.array([columns.get(field.name)], field.type).take(np.zeros(size, np.int32))
             for field in schema
         ],
         schema=schema,
@@ -177,8 +181,6 @@ def each_file(files: DataFrame, produce: Callable[[dict, np.ndarray | None], Ite
 
 
 def _content(file: dict) -> bytes | None:
-    if file["tile_col"] is None:
-        return None
     if "uri" not in file:
         return file["content"]
     with open_uri(file["uri"]) as stream:
@@ -194,27 +196,27 @@ def _demanded(file: dict, elevations: np.ndarray | None) -> Iterator[Columns]:
 
 
 class TerrainFiles:
-    """Undecoded files: rows with a unique ``path`` and either their ``content`` or a ``uri`` to fetch it from."""
+    """Undecoded files: rows with a unique ``path`` and either their ``content`` or a ``uri`` to fetch it from.
+
+    ``named`` has those whose path is exactly that of a degree tile, with the tile; ``strays`` has the others.
+    """
 
     def __init__(self, files: DataFrame):
-        col = F.expr("180 + try_cast(substr(path, 9, 3) AS int) * if(substr(path, 8, 1) = 'W', -1, 1)")
-        row = F.expr("89 - try_cast(substr(path, 6, 2) AS int) * if(substr(path, 5, 1) = 'S', -1, 1)")
-        # A path names a tile only if that tile's own path comes out the same, letter for letter.
-        named = (terrain_path() == F.col("path")) & F.expr("tile_col BETWEEN 0 AND 359 AND tile_row BETWEEN 0 AND 179")
-        self.all = files.withColumns({"tile_col": col, "tile_row": row}).withColumns(
-            {name: F.when(named, F.col(name)) for name in TILE}
-        )
-        self.named = self.all.where("tile_col IS NOT NULL")
+        tile = {
+            "tile_col": F.expr("180 + try_cast(translate(substr(path, 8, 4), 'EW', '+-') AS int)"),
+            "tile_row": F.expr("89 - try_cast(translate(substr(path, 5, 3), 'NS', '+-') AS int)"),
+        }
+        names_tile = F.col("path").rlike(_TILE_PATH)
+        self.named = files.where(names_tile).withColumns(tile)
+        self.strays = files.where(~names_tile)
 
     @staticmethod
-    def in_folder(spark: SparkSession, folder: str) -> "TerrainFiles":
+    def in_folder(spark: SparkSession, folder: Folder) -> "TerrainFiles":
         """The files at ``{folder}/N40/N40W080.hgt.gz``. They are only listed; tasks open those they need."""
-        listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-        return TerrainFiles(
-            listing.selectExpr(
-                "substring_index(path, '/', -2) AS path", "modificationTime AS modified_at", "_metadata.file_path AS uri"
-            )
-        )
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder.uri)
+        depth = len(PurePosixPath(folder.prefix).parts)
+        path = f"regexp_replace(path, '^[^:/]+:(//[^/]*)?(/[^/]+){{{depth}}}/', '') AS path"
+        return TerrainFiles(listing.selectExpr(path, "modificationTime AS modified_at", "_metadata.file_path AS uri"))
 
     def sides(self, tiles: DataFrame) -> DataFrame:
         """Like ``Terrain.tiles``, for the files of the given degree tiles. Other files aren't decoded."""

@@ -1,12 +1,13 @@
 """Streams over one hosted file: its first zip entry, and the elements of a GeoJSON collection.
 
-Files run to gigabytes and may come over the web, so nothing here seeks or holds a whole file.
+Files run to gigabytes and may come over the web, so they are read front to back and never held whole.
 """
 
 import io
 import json
 import re
 import struct
+import zipfile
 import zlib
 from collections.abc import Iterator
 from typing import BinaryIO, TextIO
@@ -60,12 +61,26 @@ def _inflated(archive: BinaryIO, inflater) -> Iterator[bytes]:
         yield chunk
 
 
+def _from_directory(archive: BinaryIO) -> Iterator[bytes]:
+    """For the rare entries whose end only the directory at the back of the zip can tell."""
+    if not archive.seekable():
+        raise Unreadable("the entry can't be read as a stream")
+    try:
+        with zipfile.ZipFile(archive) as directory, directory.open(directory.infolist()[0]) as entry:
+            yield from iter(lambda: entry.read(CHUNK), b"")
+    except (zipfile.BadZipFile, zlib.error, EOFError, IndexError, RuntimeError, ValueError) as error:
+        raise Unreadable(str(error)) from error
+
+
 def first_entry(archive: BinaryIO) -> Iterator[bytes]:
     """The unpacked bytes of a zip's first entry. What follows that entry doesn't matter."""
     header = archive.read(_HEADER_BYTES).ljust(_HEADER_BYTES, b"\xff")
     mark, flags, method, expected, size, _, name_length, extra_length = struct.unpack(_HEADER, header)
     if mark != _ENTRY_MARK or flags & _ENCRYPTED or method not in (_STORED, _DEFLATED):
         raise Unreadable("the file doesn't begin with a plain zip entry")
+    if method == _STORED and flags & _SIZES_FOLLOW:
+        yield from _from_directory(archive)
+        return
     extra = archive.read(name_length + extra_length)[name_length:]
     inflater, checksum = zlib.decompressobj(-zlib.MAX_WBITS), 0
     for chunk in _stored(archive, size, extra) if method == _STORED else _inflated(archive, inflater):

@@ -69,7 +69,7 @@ def open_uri(uri: str) -> BinaryIO:
         return urlopen(uri, timeout=_WEB_TIMEOUT_SECONDS)
     scheme, host, path = _locate(uri)
     system, path = _connect(scheme, host, unquote(path))
-    return system.open_input_stream(path, compression=None)
+    return system.open_input_file(path)
 
 
 def _s3_client():

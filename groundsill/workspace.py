@@ -45,7 +45,7 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame, *by) -> DataFrame:
-    """Hash ``rows`` over all tasks; unlike a plain shuffle this is not coalesced when rows are small."""
+    """Deal ``rows`` out to all tasks, by a hash or in turn; unlike a plain shuffle this is never coalesced."""
     return rows.repartition(task_count(rows.sparkSession), *by)
 
 

@@ -33,6 +33,9 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # The tables are tiny, so thorough just-in-time compilation would cost more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
+        "spark.driver.memory": "2g",
         # Neither a time zone off the whole hour nor groups that span Arrow batches may change a result.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
@@ -42,6 +45,24 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def configure(spark):
+    """Changes session settings until the test ends."""
+    before = {}
+
+    def change(settings: dict) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def odd_tables(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd-tables")
@@ -51,7 +72,7 @@ def odd_tables(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
 @pytest.fixture(scope="session")

@@ -1,0 +1,46 @@
+import random
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
+
+from groundsill.operators import skew
+from tests.support.rows import assert_rows, executed_plan, rows_of
+
+
+def keyed(spark, name, size):
+    """A third of the rows have key 0."""
+    return spark.range(size).selectExpr("if(id % 3 = 0, 0, id) AS key", f"id AS {name}")
+
+
+def test_balanced_join_shares_a_hot_key_among_tasks_and_makes_each_pair_once(spark, configure, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    monkeypatch.setattr(skew, "PAIRS_PER_PART", 100)
+    left, right = keyed(spark, "a", 300), keyed(spark, "b", 240)
+    pairs = rows_of(skew.balanced_join(left, right, ["key"]).select("a", "b", F.spark_partition_id()))
+    assert_rows([pair[:2] for pair in pairs], rows_of(left.join(right, "key").select("a", "b")), 2)
+    assert max(Counter(task for *_, task in pairs).values()) < 0.4 * len(pairs)
+
+
+@pytest.mark.parametrize("limit, strategy", [(10**6, "BroadcastHashJoin [key"), (10**3, "SortMergeJoin [key")])
+def test_lookup_join_broadcasts_only_what_it_measured_as_small(spark, monkeypatch, limit, strategy):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", limit)
+    left, right = keyed(spark, "a", 30), keyed(spark, "b", 6).withColumn("load", F.array_repeat(F.lit("text"), 50))
+    joined = skew.lookup_join(left, right, ["key"]).select("a", "b")
+    assert strategy in executed_plan(joined)
+    assert_rows(joined, rows_of(left.join(right, "key").select("a", "b")), 2)
+
+
+def test_group_leader_is_the_least_key_of_a_group_of_any_size(spark):
+    members = spark.range(900).selectExpr("string(id % 2) AS file", "id AS idx", "if(id % 3 = 1, -1, id) AS team")
+    led = skew.with_group_leader(members, "team", at_least=2).select("idx", "leader", "n_members")
+    assert_rows(led, [(idx, ("0", 4), 300) for idx in range(1, 900, 3)], 1)
+
+
+def test_running_numbers_go_on_across_chunks_and_skip_repeats(spark):
+    rng = random.Random(1)
+    positions = {group: sorted(rng.sample(range(-50_000, 50_000), 200)) for group in "ab"}
+    rows = [(group, position) for group in positions for position in positions[group] + positions[group][::3]]
+    frame = spark.createDataFrame(rng.sample(rows, len(rows)), "file string, line_no bigint")
+    numbered = skew.with_running_number(frame, "file", "line_no", "idx").select("file", "line_no", "idx")
+    assert_rows(numbered, [(group, at, k) for group in positions for k, at in enumerate(positions[group], 1)], 2)

@@ -2,15 +2,19 @@ import math
 from collections import Counter
 from statistics import fmean
 
+import pytest
+
 from groundsill.plans import elevation as plans
 from groundsill.sinks.tables import BatchTable
 from tests.support import exact
 from tests.support.model import (
     RADIUS,
+    Model,
     accepted,
     degree_tiles,
     elevation,
     envelopes,
+    filled_voids,
     in_pixels,
     meeting_boxes,
     reached,
@@ -19,12 +23,24 @@ from tests.support.model import (
 from tests.support.rows import assert_rows
 
 
-def test_zonal_elevation(spark, tables, model):
-    expected = [
+def elevation_rows(model):
+    return [
         (*key, len(s.values), len(s.pixels) - len(s.values), s.low, s.high, ", ".join(s.errors))
         for key, s in model.summaries.items()
     ]
-    assert_rows(plans.zonal_elevation(spark, tables), expected, 2)
+
+
+@pytest.mark.parametrize("query", [plans.zonal_elevation, plans.stored_terrain_elevation])
+def test_zonal_elevation(spark, tables, model, query):
+    assert_rows(query(spark, tables), elevation_rows(model), 2)
+
+
+def test_void_filled_elevation(spark, tables):
+    filled = Model(tables)
+    for raster in filled.rasters.values():
+        for col, row, _, height in list(filled_voids(raster)):
+            raster[row, col] = round(round(height, 6))
+    assert_rows(plans.void_filled_elevation(spark, tables), elevation_rows(filled), 2)
 
 
 def test_zonal_histogram(spark, tables, model):

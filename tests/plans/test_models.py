@@ -8,7 +8,7 @@ from groundsill.plans import models as plans
 from groundsill.sinks.tables import BatchTable
 from groundsill.storage import Folder
 from tests.support.model import ground_area, perimeter
-from tests.support.rows import assert_rows, rows_of
+from tests.support.rows import COLUMNS, add_file, assert_rows, read_rows, rows_of
 
 
 def test_ground_elevation_model_covers_all_points_and_footprints_with_terrain(spark, tables, model, tmp_path):
@@ -20,6 +20,33 @@ def test_ground_elevation_model_covers_all_points_and_footprints_with_terrain(sp
     assert_rows(corrected.select("file", "idx"), [key for key, s in model.summaries.items() if s.values], 2)
 
 
+def with_rows(folder, tables, name, rows) -> str:
+    """The tables with other rows in one of them."""
+    add_file(folder, name, rows)
+    for other in COLUMNS.keys() - {name}:
+        (folder / f"{other}.parquet").symlink_to(f"{tables}/{other}.parquet")
+    return str(folder)
+
+
+def test_ground_elevation_model_halves_the_error_on_labels_that_it_never_saw(spark, sample_tables, tmp_path):
+    points = read_rows(sample_tables, "ground_points")
+    later = {row[0]: row[3] for row in points if row[4] >= plans.HELD_OUT_FROM and row[3] is not None}
+    rows = rows_of(plans.ground_elevation_model(spark, sample_tables))
+    errors = np.array([np.subtract(row[2:], later[row[0]]) for row in rows if row[0] in later])
+    of_pixels, of_model = np.nanmedian(np.abs(errors), axis=0)
+    assert len(errors) >= 100 and of_model <= of_pixels / 2
+    falsified = [(*row[:3], 0.0 if row[0] in later else row[3], row[4]) for row in reversed(points)]
+    again = plans.ground_elevation_model(spark, with_rows(tmp_path, sample_tables, "ground_points", falsified))
+    assert_rows(again, rows, 1)
+
+
+def test_held_out_verdicts_change_no_score(spark, odd_tables, tmp_path):
+    verdicts = reversed(read_rows(odd_tables, "footprint_reviews"))
+    flipped = [(*row[:3], not row[3] if row[4] >= plans.HELD_OUT_FROM else row[3], row[4]) for row in verdicts]
+    again = plans.false_footprint_classifier(spark, with_rows(tmp_path, odd_tables, "footprint_reviews", flipped))
+    assert_rows(again, rows_of(plans.false_footprint_classifier(spark, odd_tables)), 2)
+
+
 def test_false_footprint_classifier(spark, tables, model, tmp_path):
     scores = {row[:2]: row[2] for row in rows_of(plans.false_footprint_classifier(spark, tables, str(tmp_path)))}
     assert scores.keys() == model.footprints.keys() and all(0 <= score <= 1 for score in scores.values())

@@ -1,14 +1,13 @@
 import math
 from collections import Counter
 from fractions import Fraction
-from itertools import count, product
-from statistics import fmean
+from itertools import product
 
 import numpy as np
 
 from groundsill.plans import terrain as plans
 from groundsill.sinks.tables import BatchTable
-from tests.support.model import VOID, degree_tiles, grouped, groups_of, on_map, tile_name
+from tests.support.model import VOID, degree_tiles, filled_voids, grouped, groups_of, on_map, tile_name
 from tests.support.rows import assert_rows
 
 
@@ -94,20 +93,6 @@ def test_terrain_mercator_tiles(spark, tables, model, tmp_path):
     assert_rows(stored, [(*key, cells.astype("<i2").tobytes()) for key, cells in tiles.items()], 2)
 
 
-def filled_voids(raster):
-    heights = np.where(raster == VOID, np.nan, raster)
-    voids = set(map(tuple, np.argwhere(raster == VOID).tolist())) if (raster != VOID).any() else set()
-    for wave in count(1):
-        around = {(r, c): heights[max(r - 1, 0) : r + 2, max(c - 1, 0) : c + 2] for r, c in voids}
-        fills = {at: fmean(known) for at, near in around.items() if len(known := near[~np.isnan(near)])}
-        if not fills:
-            return
-        for (row, col), height in fills.items():
-            heights[row, col] = height
-            yield col, row, wave, height
-        voids -= fills.keys()
-
-
 def test_terrain_void_fill(spark, tables, model):
     expected = [(tile_name(tile), *fill) for tile, raster in model.rasters.items() for fill in filled_voids(raster)]
     assert_rows(plans.terrain_void_fill(spark, tables), expected, 3)

@@ -10,7 +10,8 @@ import zlib
 from collections import defaultdict, namedtuple
 from fractions import Fraction
 from functools import cached_property
-from itertools import pairwise, product
+from itertools import count, pairwise, product
+from statistics import fmean
 
 import numpy as np
 
@@ -134,6 +135,20 @@ def elevation(raster, col, row):
     return None if raster[row, col] == VOID else float(raster[row, col])
 
 
+def filled_voids(raster):
+    heights = np.where(raster == VOID, np.nan, raster)
+    voids = set(map(tuple, np.argwhere(raster == VOID).tolist())) if (raster != VOID).any() else set()
+    for wave in count(1):
+        around = {(r, c): heights[max(r - 1, 0) : r + 2, max(c - 1, 0) : c + 2] for r, c in voids}
+        fills = {at: fmean(known) for at, near in around.items() if len(known := near[~np.isnan(near)])}
+        if not fills:
+            return
+        for (row, col), height in fills.items():
+            heights[row, col] = height
+            yield col, row, wave, height
+        voids -= fills.keys()
+
+
 def region_value(region, band, col, row):
     value = region.bands[band][row * region.n_cols + col]
     return value + 0.0 if value is not None and math.isfinite(value) and value != region.nodata else None

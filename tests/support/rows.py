@@ -1,6 +1,8 @@
 """Moving rows between plain Python and Parquet or Spark, and comparing them."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import pyarrow as pa
@@ -46,12 +48,28 @@ COLUMNS = {
 }
 
 
+def _arrow_table(name: str, rows: list[tuple]) -> pa.Table:
+    return pa.Table.from_struct_array(pa.array(rows, pa.struct(COLUMNS[name])))
+
+
+def frame_of(spark, name: str, rows: list[tuple]):
+    """These rows as a DataFrame with the columns of an input table."""
+    return spark.createDataFrame(_arrow_table(name, rows))
+
+
+def executed_plan(frame) -> str:
+    """The physical plan as it stands after running it."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def add_file(folder, name: str, rows: list[tuple]) -> None:
     """Add one Parquet file with these rows to an input table."""
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
-    content = pa.Table.from_struct_array(pa.array(rows, pa.struct(COLUMNS[name])))
-    pq.write_table(content, table / f"part-{len(list(table.iterdir()))}.parquet")
+    pq.write_table(_arrow_table(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
 
 
 def _plain(value):
