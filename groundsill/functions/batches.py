@@ -14,6 +14,9 @@ WORK_BUDGET = 500_000
 
 _BATCH_BYTES = 1 << 22
 
+# Some rows, column by column: an array, or one value for them all.
+Columns = dict[str, object]
+
 
 def offsets(counts: np.ndarray) -> np.ndarray:
     """Where each of the consecutive groups starts, followed by the total."""
@@ -120,3 +123,23 @@ def batches_of(rows: Iterable[tuple], schema: pa.Schema, size_of: Callable[[tupl
             size += size_of(row)
         columns = [pa.array(values, field.type, from_pandas=True) for values, field in zip(zip(*held), schema)]
         yield pa.record_batch(columns, schema=schema)
+
+
+def batch_from(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
+    """Arrays become columns, single values are repeated beside them, and absent columns are null."""
+    arrays = {name: value for name, value in columns.items() if isinstance(value, (np.ndarray, pa.Array))}
+    size = max(map(len, arrays.values()), default=1)
+    return pa.record_batch(
+        [
+            pa.array(arrays[field.name]).cast(field.type)
+            if field.name in arrays
+            else pa.array([columns.get(field.name)], field.type).take(np.zeros(size, np.int32))
+            for field in schema
+        ],
+        schema=schema,
+    )
+
+
+def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    """Large rows, such as whole files, as Python values one at a time."""
+    return (batch.slice(k, 1).to_pylist()[0] for batch in batches for k in range(len(batch)))

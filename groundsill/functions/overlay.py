@@ -177,7 +177,8 @@ def _united(groups: pa.Array) -> pa.Array:
         pieces = _union_per_group(polygons.filter(large), np.cumsum(opens) - 1, opens.sum())
         origin = np.concatenate((np.flatnonzero(~large), np.flatnonzero(large)[opens][owners(lengths(pieces))]))
         order = np.argsort(origin, kind="stable")
-        polygons = pa.concat_arrays([polygons.filter(~large).cast(pieces.type.value_type), pieces.flatten()]).take(order)
+        untouched = polygons.filter(~large).cast(pieces.type.value_type)
+        polygons = pa.concat_arrays([untouched, pieces.flatten()]).take(order)
         group, rank = group[origin[order]], rank[origin[order]]
     return _union_per_group(polygons, group, len(groups))
 

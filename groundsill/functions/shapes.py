@@ -100,7 +100,8 @@ class Shapes(NamedTuple):
 
     def areas(self) -> np.ndarray:
         """Each polygon's area without its holes."""
-        return np.bincount(self.shape_of_ring, np.abs(self.ring_areas()) * np.where(self.is_shell(), 1.0, -1.0), self.size)
+        signed = np.abs(self.ring_areas()) * np.where(self.is_shell(), 1.0, -1.0)
+        return np.bincount(self.shape_of_ring, signed, self.size)
 
     def winds_backwards(self) -> np.ndarray:
         """The rings that have their polygon's interior on the right."""

@@ -7,7 +7,7 @@ from groundsill.operators.tiles import ELEVATION_TOTALS, building_features, buil
 from groundsill.operators.zonal import terrain_summaries
 from groundsill.sinks.tables import store
 from groundsill.sinks.tile_files import mark_complete, write_bundles, write_tiles
-from groundsill.sources.tables import FOOTPRINT
+from groundsill.sources.tables import NUMBER_FIRST
 from groundsill.sources.terrain import TerrainSource
 from groundsill.storage import Folder
 
@@ -41,4 +41,5 @@ def export_bundles(
 def store_statistics(footprints: DataFrame, terrain: TerrainSource, folder: Folder) -> DataFrame:
     """Write the table ``statistics``: every footprint with its polygon, histogram, elevation range and errors."""
     summaries = terrain_summaries(footprints, terrain)
-    return store(footprints.join(summaries.hint("merge"), list(FOOTPRINT)), folder, "statistics")
+    joined = footprints.join(summaries.hint("merge"), list(NUMBER_FIRST))
+    return store(joined.select(*summaries.columns, "rings"), folder, "statistics")

@@ -24,7 +24,8 @@ _GROSS_ERROR_M = 200
 
 def _median_error(error: Column) -> Column:
     """The exact median of errors in whole centimetres. They are cut to ±200 m, which bounds its memory."""
-    return F.median(F.rint(100 * F.when(F.abs(error) > _GROSS_ERROR_M, F.signum(error) * _GROSS_ERROR_M).otherwise(error))) / 100
+    cut = F.when(F.abs(error) > _GROSS_ERROR_M, F.signum(error) * _GROSS_ERROR_M).otherwise(error)
+    return F.median(F.rint(100 * cut)) / 100
 
 
 def _resistant_slope(labels: DataFrame) -> float:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundsill.functions.geometry import boxes_meet, sql_double
-from groundsill.operators.skew import balanced_join, lookup_join
+from groundsill.skew import balanced_join, lookup_join
 
 _STEP_BITS, _TOP_LEVEL = 5, 2
 _CELL = ("_cell", "_level", "_lane")
@@ -47,7 +47,8 @@ def _binned(rows: DataFrame, box: str, cell_size: float, lanes: str) -> DataFram
         .selectExpr("*", f"{home} AS _home", f"explode(sequence({home}, {_TOP_LEVEL})) AS _level")
         .selectExpr("*", f"{lanes} AS _lane")
         .selectExpr("*", f"explode(sequence({_on_level('_xmin')}, {_on_level('_xmax')})) AS _col")
-        .selectExpr("* EXCEPT (_xmin, _ymin, _xmax, _ymax, _home, _col)", f"explode(sequence({first}, {last})) AS _cell")
+        .selectExpr("*", f"explode(sequence({first}, {last})) AS _cell")
+        .select(*rows.columns, *_CELL)
     )
 
 

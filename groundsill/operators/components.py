@@ -54,9 +54,10 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     levels = []
     while True:
-        roots = materialise(contracted(links, len(levels)).groupBy("node").agg(F.collect_set("component").alias("roots")))
+        per_node = contracted(links, seed=len(levels)).groupBy("node")
+        roots = materialise(per_node.agg(F.collect_set("component").alias("roots")))
         levels.append(roots.selectExpr("node", "array_min(roots) AS component"))
-        links = roots.where("size(roots) > 1").selectExpr("array_min(roots) AS a", "explode(roots) AS b").where("a != b")
+        links = roots.selectExpr("array_min(roots) AS a", "explode(roots) AS b").where("a != b")
         n_links = links.count()
         if n_links <= links_per_task:
             break

@@ -15,6 +15,7 @@ from groundsill.functions.overlay import united_polygons
 from groundsill.operators.box_join import join_boxes
 from groundsill.operators.components import connected_components
 from groundsill.operators.overlaps import FOOTPRINT_CELL
+from groundsill.sources.tables import FOOTPRINT
 from groundsill.workspace import materialise, spread, task_count
 
 # One task unites this many parts of a group at most.
@@ -24,11 +25,19 @@ FAN_IN = 216
 PILE = 32
 _PILE_BITS, _DISTRICT_BITS = 14, 34
 
-_TOTALS = {"leader": "min", "n_members": "sum", "area": "sum", "elevation_min": "min", "elevation_max": "max"}
+_TOTALS = {
+    "id": "min",
+    "place": "min",
+    "leader": "min",
+    "n_members": "sum",
+    "area": "sum",
+    "elevation_min": "min",
+    "elevation_max": "max",
+}
 
 
 def _totals() -> list[Column]:
-    return [F.expr(f"{function}({name}) AS {name}") for name, function in {**_TOTALS, "place": "min", "id": "min"}.items()]
+    return [F.expr(f"{function}({name}) AS {name}") for name, function in _TOTALS.items()]
 
 
 def _unite_once(parts: DataFrame, *keys: str) -> DataFrame:
@@ -99,8 +108,15 @@ def dissolve(footprints: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
     least key), ``n_members``, its outline as valid ``pieces``, ``union_share`` (their area over
     that of all members) and its members' elevation range.
     """
-    parts = footprints.select("*", fingerprint().alias("shape"), planar_area().alias("area"), *centre()).select(
-        "*", place_order().alias("place"), F.expr("struct(file, idx) AS leader"), F.expr("1L AS n_members"), F.expr("0L AS id")
+    parts = footprints.select("*", *centre()).withColumns(
+        {
+            "shape": fingerprint(),
+            "id": F.lit(0),
+            "place": place_order(),
+            "leader": F.struct(*FOOTPRINT),
+            "n_members": F.lit(1),
+            "area": planar_area(),
+        }
     )
     shapes = parts.groupBy("shape").agg(F.expr("min_by(rings, leader) AS rings"), *_totals()).drop("shape")
     shapes = _merge_piles(materialise(shapes.withColumn("id", F.monotonically_increasing_id())), fan_in)

@@ -13,33 +13,22 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundsill.functions.batches import least_connected, ranges
+from groundsill.functions.batches import Columns, least_connected, ranges
+from groundsill.functions.blocks import VOID, cut_blocks, pixel_lists
 from groundsill.functions.grids import DEGREE_TILES, TILE, degree_tile_name
 from groundsill.operators.components import connected_components
 from groundsill.operators.keying import shape_box
 from groundsill.operators.zonal import pixels_of
+from groundsill.sources.demand import demand, demanded_blocks
 from groundsill.sources.tables import FOOTPRINT
-from groundsill.sources.terrain import (
-    VOID,
-    Columns,
-    Terrain,
-    TerrainFiles,
-    cut_blocks,
-    demand,
-    demanded_blocks,
-    each_file,
-    pixel_lists,
-)
+from groundsill.sources.terrain import DECODED_BLOCK, Terrain, TerrainFiles, each_file
 from groundsill.workspace import materialise
 
 # Labels within a file. Basins are numbered on from the sea.
 _DRY, _SEA = 0, 1
 _LABELS = 1 << 15
 
-_LABELLED = (
-    "kind string, tile_col int, tile_row int, side int, block_col int, block_row int, pixels array<smallint>,"
-    " label int, n_low bigint, x double, y double"
-)
+_LABELLED = f"kind string, {DECODED_BLOCK}, label int, n_low bigint, x double, y double"
 
 
 class Flood(NamedTuple):
@@ -86,7 +75,8 @@ def _labelled(file: dict, elevations: np.ndarray | None, level_m: float) -> Iter
 
     block_col, block_row, pixels = cut_blocks(labels, demanded_blocks(file["patches"] or [], len(elevations)))
     wet = (pixels > _DRY).any(axis=(1, 2))
-    yield {"kind": "block", "block_col": block_col[wet], "block_row": block_row[wet], "pixels": pixel_lists(pixels[wet])}
+    place = {"block_col": block_col[wet], "block_row": block_row[wet]}
+    yield {"kind": "block", **place, "pixels": pixel_lists(pixels[wet])}
 
 
 def _node(label: str) -> str:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from groundsill.functions.batches import batches_of, lengths, numbers, offsets, portions, ranges
+from groundsill.functions.blocks import BLOCK
 from groundsill.sources.regions import region_blocks
-from groundsill.sources.terrain import BLOCK
 
 CELLS_PER_DEGREE = 8192
 SHEET = 32
@@ -66,12 +66,14 @@ def _resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([sheet_col, sheet_row, *origin, _cell_lists(cells)], schema=_LAYER)
 
 
+def _layer_rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    cells = numbers(batch["cells"].flatten()).reshape(-1, _CELLS)
+    return zip(*(numbers(batch[name]).tolist() for name in _PRECEDENCE), cells)
+
+
 def _visible(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], list[tuple]]]:
     """Per sheet of the sorted layers, those that show anywhere, as (age, region_id, the cells that show)."""
-    layers = chain.from_iterable(
-        zip(*(numbers(column).tolist() for column in batch.columns[:-1]), numbers(batch["cells"].flatten()).reshape(-1, _CELLS))
-        for batch in batches
-    )
+    layers = chain.from_iterable(map(_layer_rows, batches))
     for sheet, pile in groupby(layers, lambda layer: layer[:2]):
         free, shown = np.ones(_CELLS, bool), []
         for _, _, age, region_id, cells in pile:

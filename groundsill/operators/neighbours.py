@@ -17,8 +17,8 @@ from groundsill.functions.batches import numbers
 from groundsill.functions.geometry import EARTH_RADIUS, METRES_PER_DEGREE, centre, distance_sql, sql_double
 from groundsill.functions.grids import place_order
 from groundsill.operators.components import connected_components
-from groundsill.operators.skew import balanced_join, with_group_leader
-from groundsill.sources.tables import FOOTPRINT
+from groundsill.skew import balanced_join, with_group_leader
+from groundsill.sources.tables import FOOTPRINT, NUMBER_FIRST
 from groundsill.workspace import materialise
 
 # More sites than this in a small square are a clump, which is measured against as a whole where possible.
@@ -104,7 +104,8 @@ def surroundings(sites: DataFrame, radius_m: float, alike: Sequence[str] = ()) -
     radius, reach = sql_double(radius_m), radius_m + size * METRES_PER_DEGREE
     targets, clumped = _gather_clumps(sites.selectExpr("*", "0 AS parent"), size, alike)
     reach = radius_m if clumped is None else reach
-    pairs = _candidates(sites.selectExpr("*", "0 AS level"), targets, sql_double(reach), [2 * reach / METRES_PER_DEGREE])
+    heights = [2 * reach / METRES_PER_DEGREE]
+    pairs = _candidates(sites.selectExpr("*", "0 AS level"), targets, sql_double(reach), heights)
     near_alike, found = [f"near_{name}" for name in alike], []
     while True:
         pairs = pairs.withColumn("_distance", F.expr(_DISTANCE))
@@ -159,7 +160,8 @@ def settlements(footprints: DataFrame, link_m: float) -> DataFrame:
         .repartition("district")
     )
     labelled = placed.join(materialise(connected_components(links)), "node", "left")
-    return with_group_leader(labelled.selectExpr(*FOOTPRINT, "coalesce(component, node) AS settlement"), "settlement")
+    members = labelled.selectExpr(*FOOTPRINT, "coalesce(component, node) AS settlement")
+    return with_group_leader(members, "settlement", FOOTPRINT)
 
 
 def _with_search_radius(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
@@ -185,21 +187,22 @@ def nearest(footprints: DataFrame, k: int) -> DataFrame:
     can have a radius much larger than the cell, so a city isn't searched from all the countryside.
     """
     centres = materialise(footprints.select(*FOOTPRINT, *centre()).withColumn("place", place_order()))
-    along_curve = ["place", "x", "y", *reversed(FOOTPRINT)]
+    along_curve = ["place", "x", "y", *NUMBER_FIRST]
     ordered = centres.repartitionByRange(*along_curve).sortWithinPartitions(*along_curve).drop("place")
     scale = f"int(greatest(ceil(log(4, radius_m / {sql_double(_FINEST_CELL * METRES_PER_DEGREE)})), 0))"
     probes = ordered.mapInArrow(partial(_with_search_radius, k=k), f"{ordered.schema.toDDL()}, radius_m double")
     probes = materialise(probes.withColumn("scale", F.expr(scale)))
     # Each scale is four times the one before, so there are 18 at most.
     scales = sorted(probes.agg(F.collect_set("scale")).first()[0]) or [0]
-    probes = probes.selectExpr("* EXCEPT (scale)", f"int(array_position(array({str(scales)[1:-1]}), scale)) - 1 AS level")
+    level = F.array_position(F.lit(scales), F.col("scale")).cast("int") - 1
+    probes = probes.withColumn("level", level).drop("scale")
 
     # Of the copies at one place, only the first few can be anyone's neighbours.
     copy = F.row_number().over(Window.partitionBy("x", "y").orderBy(*FOOTPRINT))
     targets = centres.withColumn("copy", copy).where(f"copy <= {k + 1}")
     targets = targets.selectExpr(*(f"{name} AS near_{name}" for name in (*FOOTPRINT, "x", "y")))
 
-    nearest_first = Window.partitionBy(*reversed(FOOTPRINT)).orderBy("distance_m", "near_file", "near_idx")
+    nearest_first = Window.partitionBy(*NUMBER_FIRST).orderBy("distance_m", "near_file", "near_idx")
     return (
         _candidates(probes, targets, "radius_m", [_FINEST_CELL * 4**scale for scale in scales])
         .withColumn("distance_m", F.expr(_DISTANCE))

@@ -19,8 +19,8 @@ from groundsill.functions.grids import TILE, ZOOMED_TILE
 from groundsill.functions.intersection import shared_areas
 from groundsill.functions.overlay import enclosed_polygons
 from groundsill.functions.simplify import kept_positions, thinned_inwards
+from groundsill.functions.validity import with_polygon_fault
 from groundsill.operators.keying import with_pyramid_cells
-from groundsill.sources.geojson import with_polygon_fault
 from groundsill.sources.tables import FOOTPRINT
 from groundsill.workspace import spread
 
@@ -75,7 +75,8 @@ def rasterise(footprints: DataFrame, pixels_per_degree: int = 3600) -> DataFrame
 
 def thin_lines(features: DataFrame, tolerance_m: float) -> DataFrame:
     """Per member of the drawable line features, its ``n_points`` and the positions that are ``kept``."""
-    members = features.where(f"dimension = {LINES}").selectExpr("feature_id", "posexplode(members) AS (member_no, member)")
+    line_features = features.where(f"dimension = {LINES}")
+    members = line_features.selectExpr("feature_id", "posexplode(members) AS (member_no, member)")
     kept = kept_positions("line", F.lit(float(tolerance_m)))
     lines = members.withColumn("line", F.expr("member[0]"))
     return lines.select("feature_id", "member_no", F.size("line").alias("n_points"), kept.alias("kept"))
@@ -117,7 +118,8 @@ def thin_polygons(polygons: DataFrame, min_zoom: int, max_zoom: int) -> DataFram
     A polygon only ever shrinks, so it can't come to cross a neighbour, and no neighbours need to be
     compared. Where thinning would break it, it stays as it is.
     """
-    zoomed = polygons.selectExpr("* EXCEPT (rings)", "rings AS whole", f"explode(sequence({min_zoom}, {max_zoom})) AS zoom")
+    zooms = f"explode(sequence({min_zoom}, {max_zoom})) AS zoom"
+    zoomed = polygons.selectExpr("* EXCEPT (rings)", "rings AS whole", zooms)
     pixel_m = F.expr(f"{sql_double(360 * METRES_PER_DEGREE / _SCREEN_PIXELS)} / pow(2, zoom)")
     thinned = with_polygon_fault(zoomed.withColumn("rings", thinned_inwards("whole", pixel_m)))
     checked = thinned.withColumn("areas", shared_areas(unless("reason IS NOT NULL", "rings"), "whole"))

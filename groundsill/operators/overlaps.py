@@ -1,12 +1,12 @@
 """Footprints that are the same, or cover the same ground."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundsill.functions.geometry import envelope, fingerprint, unless
 from groundsill.functions.intersection import is_ground, shared_areas
 from groundsill.operators.box_join import join_boxes
-from groundsill.operators.skew import with_group_leader
+from groundsill.skew import balanced_join, with_group_leader, without_repeats
 from groundsill.sources.tables import FOOTPRINT
 from groundsill.workspace import materialise
 
@@ -17,20 +17,19 @@ FOOTPRINT_CELL = 1 / 1024
 def copies(footprints: DataFrame) -> DataFrame:
     """The footprints that share their exact shape with another, with their group's ``leader`` and ``n_members``."""
     shapes = materialise(footprints.select(*FOOTPRINT, fingerprint().alias("shape")))
-    return with_group_leader(shapes, "shape", at_least=2).drop("shape")
+    return with_group_leader(shapes, "shape", FOOTPRINT, at_least=2).drop("shape")
 
 
-def _side(footprints: DataFrame, name: str) -> DataFrame:
-    return footprints.select(
-        F.struct(*FOOTPRINT).alias(name), F.col("rings").alias(f"{name}_rings"), envelope().alias(f"{name}_box")
-    )
+def _side(polygons: DataFrame, name: str, key: Column | None = None) -> DataFrame:
+    key = F.struct(*FOOTPRINT) if key is None else key
+    return polygons.select(key.alias(name), F.col("rings").alias(f"{name}_rings"), envelope().alias(f"{name}_box"))
 
 
-def overlaps(first: DataFrame, second: DataFrame, condition: str = "true") -> DataFrame:
+def _overlaps(side_a: DataFrame, side_b: DataFrame, condition: str = "true") -> DataFrame:
     """The keys ``a`` and ``b`` of the pairs whose interiors meet, and ``iou``: common area over joint area."""
     same = "a_rings = b_rings"
     pairs = (
-        join_boxes(_side(first, "a"), "a_box", _side(second, "b"), "b_box", FOOTPRINT_CELL)
+        join_boxes(side_a, "a_box", side_b, "b_box", FOOTPRINT_CELL)
         .where(condition)
         .select(
             "a",
@@ -51,14 +50,21 @@ def overlaps(first: DataFrame, second: DataFrame, condition: str = "true") -> Da
 
 def overlapping_pairs(footprints: DataFrame) -> DataFrame:
     """Every pair of different footprints that overlap, once, with the lesser key as ``a``."""
-    return overlaps(footprints, footprints, "a < b")
+    return _overlaps(_side(footprints, "a"), _side(footprints, "b"), "a < b")
 
 
 def compare_releases(old: DataFrame, new: DataFrame, min_iou: float) -> DataFrame:
-    """Match two releases by shape: ``change`` is kept for a pair ``a``, ``b``, else removed or added."""
-    kept = materialise(overlaps(old, new).where(F.col("iou") >= min_iou))
-    removed = _side(old, "a").select("a").join(kept, "a", "left_anti")
-    added = _side(new, "b").select("b").join(kept, "b", "left_anti")
+    """Match two releases by shape: ``change`` is kept for a pair ``a``, ``b``, else removed or added.
+
+    Copies in the new release are compared once for all, so two piles that don't match make no pairs.
+    """
+    shaped = materialise(new.select(F.struct(*FOOTPRINT).alias("b"), "rings", fingerprint().alias("shape")))
+    shapes = _side(without_repeats(shaped.drop("b"), ["shape"]), "b", F.col("shape"))
+    alike = _overlaps(_side(old, "a"), shapes).where(F.col("iou") >= min_iou)
+    matches, members = materialise(alike.withColumnRenamed("b", "shape")), shaped.drop("rings")
+    kept = balanced_join(matches, members, ["shape"]).drop("shape")
+    removed = _side(old, "a").select("a").join(matches, "a", "left_anti")
+    added = members.join(matches.select("shape").distinct(), "shape", "left_anti").select("b")
     return (
         kept.withColumn("change", F.lit("kept"))
         .unionByName(removed.withColumn("change", F.lit("removed")), allowMissingColumns=True)

@@ -1,8 +1,7 @@
 """The join of shapes with rasters: one row per shape and pixel under it.
 
 Shapes are traced *before* the shuffle, so what travels is a few integers per shape and block,
-never a polygon. The join is a plain equi-join on the block, with a shuffle on both sides, which
-adaptive execution splits where a city crowds one block. Looking values up and aggregating them
+never a polygon. The join is an equi-join on the block. Looking values up and aggregating them
 then happens in one generated-code stage, and no pixel crosses the network a second time.
 """
 
@@ -17,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from groundsill.functions.batches import changes, nest, numbers, portions, ranges, records
+from groundsill.functions.blocks import BLOCK
 from groundsill.functions.cover import Frames, Runs, covered_runs, reached_runs
 from groundsill.functions.shapes import Shapes
-from groundsill.sources.terrain import BLOCK
 
 _GEOMETRY = ["rings", "dimension", "frame"]
 _REQUEST = "block_col int, block_row int, runs array<struct<first:int, last:int, share:double>>"
@@ -56,7 +55,8 @@ def _block_requests(runs: Runs, n_shapes: int) -> tuple[np.ndarray, list[pa.Arra
 
     bare = np.flatnonzero(np.bincount(runs.shape, minlength=n_shapes) == 0)
     shape = np.concatenate((runs.shape[opens], bare))
-    keys = [pa.array(np.concatenate((key[opens], np.full(len(bare), -1))), pa.int32()) for key in (block_col, block_row)]
+    no_block = np.full(len(bare), -1)
+    keys = [pa.array(np.concatenate((key[opens], no_block)), pa.int32()) for key in (block_col, block_row)]
     return shape, [*keys, nest(merged, np.cumsum(opens)[starts] - 1, len(shape))]
 
 
@@ -87,10 +87,26 @@ def trace(shapes: DataFrame, placement: Placement | None = None, exact_shares: b
     return shapes.mapInArrow(trace_shapes, StructType([*fields, *StructType.fromDDL(_REQUEST)]))
 
 
+def join_blocks(requests: DataFrame, blocks: DataFrame, raster: Sequence[str]) -> DataFrame:
+    """Give each request its block, if there is one. A negative ``block_row`` asks for none.
+
+    ``raster`` names the columns that identify a raster on both sides. Both also have its
+    ``n_copies``: each block is repeated that often, and each request picks one copy. Should a copy
+    still get too many, adaptive execution splits it further, as both sides are plain shuffles.
+    """
+    lot = F.hash(*requests.columns)
+    # Requests for no block would all have the same key, so they draw among endless copies.
+    copy = F.when(F.col("block_row") < 0, lot).when(F.col("n_copies") > 1, F.pmod(lot, "n_copies")).otherwise(0)
+    salted = requests.withColumn("_copy", copy).drop("n_copies")
+    copies = blocks.selectExpr("* EXCEPT (n_copies)", "explode(sequence(0, n_copies - 1)) AS _copy")
+    # Decoded pixels are far larger than the files that Spark estimates them by, so they must not be broadcast.
+    return salted.join(copies.hint("merge"), ["block_col", "block_row", *raster, "_copy"], "left").drop("_copy")
+
+
 def look_up(traced: DataFrame, blocks: DataFrame, raster: Sequence[str]) -> DataFrame:
     """One row per traced shape and pixel, or a single row without a pixel for a shape that has none.
 
-    ``raster`` names the columns that identify a raster on both sides. The result adds:
+    The sides are joined by :func:`join_blocks`. The result adds:
 
     - ``pixel_col`` and ``pixel_row`` in the raster, null in a row without a pixel;
     - ``value``, null where the raster has no data;
@@ -98,14 +114,10 @@ def look_up(traced: DataFrame, blocks: DataFrame, raster: Sequence[str]) -> Data
       ``exact_shares``, this is 1 for pixels wholly inside a polygon and null on the outline;
     - ``pixels``, ``at`` and ``stride``, with which neighbouring pixels can be looked up.
     """
-    passed = ", ".join(f"`{name}`" for name in traced.columns)
-    # Shapes over a missing raster all have the same key. Blocks that don't exist deal them out evenly.
-    scattered = traced.withColumn("block_col", F.expr(f"if(block_row < 0, hash({passed}), block_col)"))
-    # Decoded pixels are far larger than the files that Spark estimates them by, so they must not be broadcast.
-    joined = scattered.join(blocks.hint("merge"), ["block_col", "block_row", *raster], "left")
     at = f"int(origin + cell div {BLOCK} * stride + cell % {BLOCK})"
     return (
-        joined.selectExpr("*", "inline_outer(runs)")
+        join_blocks(traced, blocks, raster)
+        .selectExpr("*", "inline_outer(runs)")
         .selectExpr("*", "explode_outer(sequence(first, last)) AS cell")
         .selectExpr(
             "* EXCEPT (runs, first, last, cell, origin, block_col, block_row)",

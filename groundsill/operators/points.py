@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundsill.functions.blocks import BLOCK
 from groundsill.functions.geometry import covers_point, envelope
 from groundsill.functions.grids import TILE
 from groundsill.operators.box_join import join_boxes
 from groundsill.operators.overlaps import FOOTPRINT_CELL
+from groundsill.operators.pixels import join_blocks
 from groundsill.operators.zonal import elevation_ranges
 from groundsill.sources.tables import FOOTPRINT
-from groundsill.sources.terrain import BLOCK, TerrainSource
+from groundsill.sources.terrain import TerrainSource
 from groundsill.workspace import materialise
 
 _POINT_BOX = "named_struct('xmin', x, 'ymin', y, 'xmax', x, 'ymax', y)"
@@ -28,7 +30,7 @@ def sample_points(points: DataFrame, source: TerrainSource) -> DataFrame:
         .selectExpr("*", "(point.x - floor(point.x)) * (side - 1) AS u", "(ceil(point.y) - point.y) * (side - 1) AS v")
         .selectExpr(
             "*",
-            f"coalesce(int(floor(u + 0.5D) div {BLOCK}), hash(point)) AS block_col",
+            f"int(floor(u + 0.5D) div {BLOCK}) AS block_col",
             f"coalesce(int(floor(v + 0.5D) div {BLOCK}), -1) AS block_row",
         )
     )
@@ -39,7 +41,7 @@ def sample_points(points: DataFrame, source: TerrainSource) -> DataFrame:
     def along(row: str) -> str:
         return f"({pixel('floor(u)', row)} * (1 - u % 1) + {pixel('floor(u) + 1', row)} * (u % 1))"
 
-    return located.join(terrain.blocks.hint("merge"), ["block_col", "block_row", *TILE], "left").selectExpr(
+    return join_blocks(located, terrain.blocks, TILE).selectExpr(
         "point.*",
         f"{pixel('floor(u + 0.5D)', 'floor(v + 0.5D)')} AS pixel_m",
         f"{along('floor(v)')} * (1 - v % 1) + {along('floor(v) + 1')} * (v % 1) AS bilinear_m",

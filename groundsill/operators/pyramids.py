@@ -43,7 +43,7 @@ def roll_up(tiles: DataFrame, totals: Mapping[str, str]) -> DataFrame:
 
 
 def entries_per_tile(keyed: DataFrame, feature: str = "feature_id") -> DataFrame:
-    """At every zoom, each tile's ``n_entries`` from the zoom of ``keyed``, and the distinct ``n_features`` among them."""
+    """At every zoom, each tile's ``n_entries`` from ``keyed``, and the distinct ``n_features`` among them."""
     per_feature = _at_every_zoom(keyed.select(*ZOOMED_TILE, feature)).groupBy(*ZOOMED_TILE, feature).count()
     return per_feature.groupBy(*ZOOMED_TILE).agg(F.expr("sum(count) AS n_entries"), F.expr("count(*) AS n_features"))
 
@@ -53,7 +53,7 @@ def elevation_overview(footprints: DataFrame, terrain: TerrainSource, max_zoom:
     placed = with_centre_cell(footprints, map_tiles(max_zoom)).select(
         "rings", F.struct(*TILE).alias("tile"), ground_area().alias("area_m2"), *FOOTPRINT
     )
-    totals = {"n_footprints": "sum", "n_failed": "sum", "area_m2": "sum", "elevation_min": "min", "elevation_max": "max"}
+    totals = dict(n_footprints="sum", n_failed="sum", area_m2="sum", elevation_min="min", elevation_max="max")
     finest = (
         elevation_ranges(placed, terrain, (*FOOTPRINT, "tile", "area_m2"))
         .selectExpr("*", "tile.*", f"{max_zoom} AS zoom", "1L AS n_footprints", "bigint(size(errors) > 0) AS n_failed")
@@ -105,7 +105,10 @@ def estimated_tile_counts(footprints: DataFrame, min_zoom: int, max_zoom: int) -
     return (
         sketches.unionByName(sizes, allowMissingColumns=True)
         .groupingSets([("file", "zoom"), ("zoom",)], "file", "zoom")
-        .agg(F.expr("sum(count) AS n_footprints"), F.expr("hll_sketch_estimate(hll_union_agg(sketch, true)) AS n_tiles"))
+        .agg(
+            F.expr("sum(count) AS n_footprints"),
+            F.expr("hll_sketch_estimate(hll_union_agg(sketch, true)) AS n_tiles"),
+        )
     )
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from groundsill.functions.blocks import BLOCK
 from groundsill.functions.cover import POLYGONS, frame
 from groundsill.functions.geometry import box_within, envelope
 from groundsill.functions.grids import TILE
@@ -13,8 +14,8 @@ from groundsill.operators.histograms import collect_histograms
 from groundsill.operators.pixels import look_up, trace
 from groundsill.operators.zonal import elevation_ranges
 from groundsill.sources.regions import proper_extents, region_blocks, sound_headers
-from groundsill.sources.tables import FOOTPRINT
-from groundsill.sources.terrain import BLOCK, TerrainSource
+from groundsill.sources.tables import FOOTPRINT, NUMBER_FIRST
+from groundsill.sources.terrain import TerrainSource
 from groundsill.workspace import materialise
 
 # The error text that consumers of the tiles match on.
@@ -37,7 +38,7 @@ def regions_per_footprint(footprints: DataFrame, regions: DataFrame) -> DataFram
     boxes = footprints.select(*FOOTPRINT, envelope().alias("box"))
     return (
         join_boxes(boxes, "box", proper_extents(regions), "extent", _JOIN_CELL, few_right=True)
-        .groupBy(*reversed(FOOTPRINT))
+        .groupBy(*NUMBER_FIRST)
         .agg(F.expr("count(*) AS n_regions"), F.expr("sort_array(collect_list(region_id)) AS region_ids"))
         .select(*FOOTPRINT, "n_regions", "region_ids")
     )
@@ -48,7 +49,9 @@ def _meetings(footprints: DataFrame, regions: DataFrame) -> DataFrame:
     return join_boxes(boxed, "box", sound_headers(regions), "extent", _JOIN_CELL, few_right=True)
 
 
-def _pixels(meetings: DataFrame, regions: DataFrame, bands: Sequence[int] | None, carried: Sequence[str] = ()):
+def _pixels(
+    meetings: DataFrame, regions: DataFrame, bands: Sequence[int] | None, carried: Sequence[str] = ()
+) -> DataFrame:
     raster = frame(
         "extent.xmin", "extent.ymax", "extent.xmax - extent.xmin", "extent.ymax - extent.ymin", "n_cols", "n_rows"
     )
@@ -56,7 +59,9 @@ def _pixels(meetings: DataFrame, regions: DataFrame, bands: Sequence[int] | None
         *FOOTPRINT, "region_id", *carried, "rings", F.lit(POLYGONS).alias("dimension"), raster.alias("frame")
     )
     blocks = region_blocks(regions, bands).drop("surveyed_at", "extent", "n_cols", "n_rows")
-    return look_up(trace(placed), blocks, ["region_id"])
+    # A fine block covers only a few houses, so counting them first wouldn't pay. Adaptive execution splits piles.
+    requests, blocks = (side.withColumn("n_copies", F.lit(1)) for side in (trace(placed), blocks))
+    return look_up(requests, blocks, ["region_id"])
 
 
 def _ground_values(footprints: DataFrame, regions: DataFrame) -> DataFrame:
@@ -99,7 +104,7 @@ def band_statistics(
     """Any Spark aggregates over ``value``, per footprint, region and band that have a data pixel in common."""
     pixels = _pixels(_meetings(footprints, regions), regions, bands).where("value IS NOT NULL")
     columns = [F.expr(summary) if isinstance(summary, str) else summary for summary in summaries]
-    summarised = pixels.groupBy(*reversed(FOOTPRINT), "region_id", "band").agg(*columns)
+    summarised = pixels.groupBy(*NUMBER_FIRST, "region_id", "band").agg(*columns)
     return summarised.selectExpr(*FOOTPRINT, f"* EXCEPT ({', '.join(FOOTPRINT)})")
 
 
@@ -120,7 +125,7 @@ def best_source_ranges(footprints: DataFrame, regions: DataFrame, terrain: Terra
         .agg(F.expr("min(value) AS elevation_min"), F.expr("max(value) AS elevation_max"))
     )
     offers = fine.unionByName(elevation_ranges(footprints, terrain), allowMissingColumns=True)
-    best_first = Window.partitionBy(*reversed(FOOTPRINT)).orderBy(
+    best_first = Window.partitionBy(*NUMBER_FIRST).orderBy(
         F.asc_nulls_last("pixel_width"), F.desc_nulls_last("surveyed_at"), "region_id"
     )
     source = "CASE WHEN region_id IS NOT NULL THEN 'region' WHEN elevation_min IS NULL THEN 'none' ELSE 'terrain' END"

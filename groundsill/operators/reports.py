@@ -43,18 +43,19 @@ def greatest_relief(ranges: DataFrame, keep: int) -> DataFrame:
     return (
         ranges.withColumn("relief", F.expr("elevation_max - elevation_min"))
         .where("relief > 0 AND size(errors) = 0")
-        .select("file", F.row_number().over(steepest_first).alias("rank"), "idx", "elevation_min", "elevation_max", "relief")
+        .withColumn("rank", F.row_number().over(steepest_first))
+        .select("file", "rank", "idx", "elevation_min", "elevation_max", "relief")
         .where(f"rank <= {keep}")
     )
 
 
 def elevation_quantiles(ranges: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Approximate percentiles of ``elevation_min`` per file and overall (null file), each an actual value."""
-    fractions = [percent / 100 for percent in percents]
+    quantiles = F.percentile_approx("elevation_min", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
     return (
         ranges.where("elevation_min IS NOT NULL")
         .rollup("file")
-        .agg(F.expr("count(*) AS n_values"), F.percentile_approx("elevation_min", fractions, _QUANTILE_ACCURACY).alias("all"))
+        .agg(F.expr("count(*) AS n_values"), quantiles.alias("all"))
         .selectExpr("*", "posexplode(all) AS (position, elevation)")
         .selectExpr("file", f"array({', '.join(map(str, percents))})[position] AS percent", "n_values", "elevation")
     )

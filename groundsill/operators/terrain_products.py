@@ -9,17 +9,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundsill.functions.batches import changes, nest, records
+from groundsill.functions.batches import Columns, changes, nest, records
+from groundsill.functions.blocks import BLOCK, FIGURES, STORED_BLOCK, VOID, stored_blocks, window_figures
 from groundsill.functions.grids import DEGREE_TILES, TILE, degree_tile_name, mercator_latitudes
 from groundsill.operators.keying import with_cells
-from groundsill.sinks.terrain_store import STORED_BLOCK, stored_blocks, window_figures
-from groundsill.sources.terrain import BLOCK, VOID, Columns, TerrainFiles, each_file
+from groundsill.sources.terrain import TerrainFiles, each_file
 from groundsill.workspace import materialise
 
 # Cells along one side of a raster map tile.
 TILE_CELLS = 256
 
-_FIGURES = "n_data bigint, elevation_min double, elevation_max double, elevation_sum bigint"
 _FILLS = "fills array<struct<pixel_col:int, pixel_row:int, fill_round:int, elevation:double>>"
 
 
@@ -29,7 +28,8 @@ def tile_needs(footprints: DataFrame, files: TerrainFiles) -> DataFrame:
     The status is unused, missing, unreadable or ok. Files that no footprint needs aren't decoded.
     """
     per_file = with_cells(footprints, DEGREE_TILES).groupBy(*TILE, "file").count()
-    needs = materialise(per_file.groupBy(*TILE).agg(F.expr("sum(count) AS n_footprints"), F.expr("count(*) AS n_files")))
+    totals = F.expr("sum(count) AS n_footprints"), F.expr("count(*) AS n_files")
+    needs = materialise(per_file.groupBy(*TILE).agg(*totals))
     status = (
         "CASE WHEN n_footprints = 0 THEN 'unused' WHEN path IS NULL THEN 'missing'"
         " WHEN side IS NULL THEN 'unreadable' ELSE 'ok' END AS status"
@@ -55,7 +55,7 @@ def _reduced(_: dict, elevations: np.ndarray | None, factor: int) -> Iterator[Co
 def overviews(files: TerrainFiles, factors: Sequence[int]) -> DataFrame:
     """Count, range and mean of every file's pixels in square cells of each of the sizes ``factors``."""
     finest = math.gcd(*factors)
-    schema = f"tile_col int, tile_row int, cell_col int, cell_row int, {_FIGURES}"
+    schema = f"tile_col int, tile_row int, cell_col int, cell_row int, {FIGURES}"
     return (
         each_file(files.named, partial(_reduced, factor=finest), schema)
         .selectExpr("*", f"explode(array({', '.join(map(str, factors))})) AS factor")
@@ -135,7 +135,7 @@ def _map_tile_parts(file: dict, elevations: np.ndarray | None, zoom: int) -> Ite
     for tile_row, first_row, pixel_rows in _per_map_tile(rows, north - y, len(elevations)):
         for tile_col, first_col, pixel_cols in _per_map_tile(cols, x - west, len(elevations)):
             window = elevations[np.ix_(pixel_rows, pixel_cols)].astype("<i2")
-            part = {"first_col": first_col, "first_row": first_row, "n_cols": len(pixel_cols), "packed": window.tobytes()}
+            part = dict(first_col=first_col, first_row=first_row, n_cols=len(pixel_cols), packed=window.tobytes())
             yield {"tile_col": tile_col, "tile_row": tile_row, "part": part, **window_figures(window[None])}
 
 
@@ -146,10 +146,8 @@ def _paste(parts: pa.Array) -> pa.Array:
             window = np.frombuffer(part["packed"], "<i2").reshape(-1, part["n_cols"])
             tile[part["first_row"] :, part["first_col"] :][: len(window), : part["n_cols"]] = window
     diagonal = tiles.diagonal(axis1=1, axis2=2).reshape(-1)
-    return records(
-        cells=[tile.tobytes() for tile in tiles],
-        diagonal=nest(pa.array(diagonal, pa.int32(), diagonal == VOID), np.arange(len(diagonal)) // TILE_CELLS, len(tiles)),
-    )
+    values, owner = pa.array(diagonal, pa.int32(), diagonal == VOID), np.arange(len(diagonal)) // TILE_CELLS
+    return records(cells=[tile.tobytes() for tile in tiles], diagonal=nest(values, owner, len(tiles)))
 
 
 def raster_tiles(files: TerrainFiles, zoom: int) -> DataFrame:
@@ -160,7 +158,8 @@ def raster_tiles(files: TerrainFiles, zoom: int) -> DataFrame:
     and the windows of a tile never add up to more than its cells.
     """
     part = "struct<first_col:int, first_row:int, n_cols:int, packed:binary>"
-    parts = each_file(files.named, partial(_map_tile_parts, zoom=zoom), f"tile_col int, tile_row int, part {part}, {_FIGURES}")
+    schema = f"tile_col int, tile_row int, part {part}, {FIGURES}"
+    parts = each_file(files.named, partial(_map_tile_parts, zoom=zoom), schema)
     return (
         parts.where("n_data > 0")
         .groupBy(*TILE)

@@ -12,7 +12,7 @@ from groundsill.operators.keying import with_cells, with_pyramid_cells
 from groundsill.operators.tile_assembly import Total, assemble_tiles, draw_in_tiles
 from groundsill.operators.zonal import elevation_ranges, with_error_line
 from groundsill.sources.map_features import KINDS
-from groundsill.sources.tables import FOOTPRINT
+from groundsill.sources.tables import FOOTPRINT, NUMBER_FIRST
 from groundsill.sources.terrain import TerrainSource
 
 BUILDING_LAYER, FEATURE_LAYER = "buildings", "features"
@@ -45,7 +45,7 @@ def in_map_tiles(footprints: DataFrame, zoom: int = DETAIL_ZOOM) -> DataFrame:
 def with_attributes(rows: DataFrame, footprints: DataFrame, terrain: TerrainSource) -> DataFrame:
     """Add the ``errors`` text and the elevation range of each row's footprint."""
     attributes = with_error_line(elevation_ranges(footprints, terrain)).select(*FOOTPRINT, *ATTRIBUTES)
-    return rows.join(attributes.hint("shuffle_hash"), list(FOOTPRINT))
+    return rows.join(attributes.hint("merge"), list(NUMBER_FIRST)).select(*rows.columns, *ATTRIBUTES)
 
 
 def building_features(footprints: DataFrame, terrain: TerrainSource, zoom: int = DETAIL_ZOOM) -> DataFrame:
@@ -80,7 +80,7 @@ def status_per_tile(footprints: DataFrame, terrain: TerrainSource, zoom: int = D
     summaries = elevation_ranges(footprints, terrain).select(*FOOTPRINT, "errors", status().alias("status"))
     counts = (
         in_map_tiles(footprints, zoom)
-        .join(summaries.hint("shuffle_hash"), list(FOOTPRINT))
+        .join(summaries.hint("merge"), list(NUMBER_FIRST))
         .groupBy(*TILE, "status", "errors")
         .count()
     )

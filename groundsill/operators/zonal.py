@@ -24,12 +24,13 @@ from groundsill.operators.histograms import collect_histograms
 from groundsill.operators.keying import shape_box, with_cells
 from groundsill.operators.pixels import Placement, look_up, trace
 from groundsill.sources.tables import FOOTPRINT
-from groundsill.sources.terrain import UNREADABLE, Terrain, TerrainSource
+from groundsill.sources.terrain import Terrain, TerrainSource
 
 TILE_MISSING, TILE_UNREADABLE = "TILE_MISSING:", "TILE_UNREADABLE:"
 ERROR_SEPARATOR = ", "
 
-_PLACED = "tile_col int, tile_row int, side int, lacking array<struct<col:int, row:int, unreadable:boolean>>"
+_LACKING = "array<struct<col:int, row:int, unreadable:boolean>>"
+_PLACED = f"tile_col int, tile_row int, side int, n_copies int, lacking {_LACKING}"
 _RANGE = ("count(value) AS n_pixels", "min(value) AS elevation_min", "max(value) AS elevation_max")
 _N_VOID = "count(pixel_row) - count(value) AS n_void"
 
@@ -49,7 +50,15 @@ def _reached_tiles(batch: pa.RecordBatch, shapes: Shapes) -> tuple[np.ndarray, n
     return found[:, np.argsort(found[0], kind="stable")].astype(np.int32)
 
 
-def _place_on_tiles(sides: np.ndarray, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _file_map(terrain: Terrain) -> np.ndarray:
+    """(has a file, side or 0, n_copies) for each of the 360 by 180 degree tiles."""
+    files = np.zeros((DEGREE_TILES.n_cols, DEGREE_TILES.n_rows, 3), np.int32)
+    for col, row, side, n_copies in terrain.tiles.fillna(0).collect():
+        files[col, row] = True, side, n_copies
+    return files
+
+
+def _place_on_tiles(files: np.ndarray, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """One row per shape and degree tile.
 
     Each lists all tiles that its shape lacks. That makes the list part of the grouping key instead
@@ -58,15 +67,15 @@ def _place_on_tiles(sides: np.ndarray, batch: pa.RecordBatch) -> Iterator[pa.Rec
     shapes = Shapes.from_arrow(batch["rings"])
     shape, col, row = _reached_tiles(batch, shapes)
     nowhere = np.flatnonzero(np.bincount(shape, minlength=shapes.size) == 0)
-    side = sides[col, row]
-    bad = side <= 0
-    lacking = nest(records(col=col[bad], row=row[bad], unreadable=side[bad] == UNREADABLE), shape[bad], shapes.size)
+    has_file, side, n_copies = files[col, row].T
+    bad = side == 0
+    lacking = nest(records(col=col[bad], row=row[bad], unreadable=has_file[bad] > 0), shape[bad], shapes.size)
 
     shape = np.concatenate((shape, nowhere))
-    col, row, side = (np.pad(values, (0, len(nowhere))) for values in (col, row, np.maximum(side, 0)))
+    col, row, side, n_copies = (np.pad(values, (0, len(nowhere))) for values in (col, row, side, n_copies))
     one = np.ones(len(shape))
     frames = Frames(col - 180.0, 90.0 - row, one, one, side.astype(np.int64), side.astype(np.int64), (side > 0) / 2)
-    added = records(tile_col=col, tile_row=row, side=side, frame=records(**frames._asdict()))
+    added = records(tile_col=col, tile_row=row, side=side, n_copies=n_copies, frame=records(**frames._asdict()))
     for part in portions(shapes.point_counts()[shape]):
         rows = batch.append_column("lacking", lacking).take(shape[part])
         yield pa.record_batch(rows.columns + added[part].flatten(), names=rows.schema.names + added.type.names)
@@ -79,7 +88,7 @@ def pixels_of(
 
     They also have the degree tile, the ``side`` of its file, and the tiles that the shape is ``lacking``.
     """
-    placement = Placement(partial(_place_on_tiles, terrain.side_map()), _PLACED)
+    placement = Placement(partial(_place_on_tiles, _file_map(terrain)), _PLACED)
     outlines = shapes.selectExpr(*keys, "rings", f"{dimension or POLYGONS} AS dimension")
     return look_up(trace(outlines, placement, exact_shares), terrain.blocks, TILE)
 

@@ -24,9 +24,9 @@ from groundsill.functions.grids import DETAIL_ZOOM, TILE, Grid, map_tiles
 from groundsill.functions.intersection import clip_to_box, is_ground, shared_areas
 from groundsill.functions.overlay import enclosed_polygons
 from groundsill.operators.keying import explode_spans, with_box_cells
-from groundsill.operators.skew import lookup_join
 from groundsill.operators.zonal import elevation_ranges
-from groundsill.sources.tables import FOOTPRINT
+from groundsill.skew import lookup_join
+from groundsill.sources.tables import FOOTPRINT, NUMBER_FIRST
 from groundsill.sources.terrain import TerrainSource
 from groundsill.workspace import spread
 
@@ -92,13 +92,16 @@ def zone_memberships(footprints: DataFrame, zones: DataFrame, grid: Grid = JOIN_
         .agg(*map(F.expr, ("max(settled) AS settled", "max(areas.first) AS area", "sum(areas.common) AS common")))
     )
     inside = F.col("settled") | ~is_ground("area - common", "box")
-    return measured.where(F.col("settled") | is_ground("common", "box")).select(*FOOTPRINT, "zone_id", inside.alias("inside"))
+    overlapping = measured.where(F.col("settled") | is_ground("common", "box"))
+    return overlapping.select(*FOOTPRINT, "zone_id", inside.alias("inside"))
 
 
-def flood_exposure(footprints: DataFrame, zones: DataFrame, terrain: TerrainSource, levels_m: Sequence[int]) -> DataFrame:
+def flood_exposure(
+    footprints: DataFrame, zones: DataFrame, terrain: TerrainSource, levels_m: Sequence[int]
+) -> DataFrame:
     """Per zone and water level, how many footprints, and how much built area, have ground at or below it."""
     lowest = elevation_ranges(footprints.withColumn("area_m2", ground_area()), terrain, (*FOOTPRINT, "area_m2"))
-    members = zone_memberships(footprints, zones).join(lowest.hint("shuffle_hash"), list(FOOTPRINT))
+    members = zone_memberships(footprints, zones).join(lowest.hint("merge"), list(NUMBER_FIRST))
     per_level = ", ".join(
         f"named_struct('level_m', {level}, 'n_exposed', count_if(elevation_min <= {level}),"
         f" 'exposed_m2', sum(if(elevation_min <= {level}, area_m2, 0D)))"

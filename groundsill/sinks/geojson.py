@@ -11,6 +11,7 @@ _FEATURE = (
     "geometry struct<coordinates: array<array<array<double>>>>,"
     " properties struct<file: string, idx: bigint, errors: string, elevation_min: double, elevation_max: double>"
 )
+_PART_BITS = 15
 
 
 def write_geojson(footprints: DataFrame, uri: str) -> None:
@@ -32,8 +33,8 @@ def write_geojson(footprints: DataFrame, uri: str) -> None:
     # Any text may name a file. Its folder gets a short, safe form of it, made unique by a digest.
     folder = F.expr("concat(right(regexp_replace(file, '[^A-Za-z0-9.]+', '_'), 80), '-', md5(file))")
     # Rebalancing keeps a small source file in one output file, and splits a large one over many tasks.
-    lines = footprints.hint("rebalance", "file").select(folder.alias("source"), line.alias("line"))
-    lines.write.partitionBy("source").text(uri)
+    parts = footprints.withColumn("part", F.shiftright("idx", _PART_BITS)).hint("rebalance", "file", "part")
+    parts.select(folder.alias("source"), line.alias("line")).write.partitionBy("source").text(uri)
 
 
 def read_geojson(spark: SparkSession, uri: str) -> DataFrame:

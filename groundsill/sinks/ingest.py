@@ -85,5 +85,5 @@ def ingest_listed(
 def ingest_lines(lines: DataFrame, folder: Folder) -> Ingested:
     """Number and judge the features on rows ``(file, line_no, line)`` and write the table ``ingest``."""
     skipped = F.count_distinct(F.when(~holds_feature(), F.col("line_no")))
-    files = lines.groupBy("file").agg(skipped.alias("n_skipped")).selectExpr("*", "'ok' AS status", "'{}' AS feature")
+    files = lines.groupBy("file").agg(skipped.alias("n_skipped")).selectExpr("*", "'ok' AS status")
     return ingest_features(numbered_features(lines).unionByName(files, allowMissingColumns=True), folder)

@@ -10,7 +10,7 @@ from groundsill.functions.geometry import box_within, envelope, sql_double
 from groundsill.functions.grids import Grid, place_order
 from groundsill.operators.keying import with_cells
 from groundsill.sinks.tables import BatchTable
-from groundsill.sources.tables import FOOTPRINT
+from groundsill.sources.tables import FOOTPRINT, NUMBER_FIRST
 
 ROWS_PER_FILE = 500_000
 
@@ -43,7 +43,7 @@ class SpatialStore:
             *(F.expr(f"if({oversize}, {_OVERSIZE}, int(floor(box.{axis}min))) AS sheet_{axis}") for axis in "xy"),
             place_order("box.xmin", "box.ymin").alias("place"),
         )
-        order = ["sheet_x", "sheet_y", "place", *reversed(FOOTPRINT)]
+        order = ["sheet_x", "sheet_y", "place", *NUMBER_FIRST]
         arranged = filed.repartitionByRange(*order).sortWithinPartitions(*order).drop("place")
         self._table.replace(arranged)
 

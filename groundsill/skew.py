@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from groundsill.sources.tables import FOOTPRINT
 from groundsill.workspace import materialise, spread, task_count
 
 # The profile of a join has at most this many rows for each stratum, which bounds its broadcast.
@@ -110,13 +109,13 @@ def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str], strata:
     return salted(left, "_left", "_right").join(partners, [*on, "_left", "_right"]).drop("_left", "_right")
 
 
-def with_group_leader(members: DataFrame, group: str, at_least: int = 1) -> DataFrame:
-    """Add to every footprint the least ``(file, idx)`` of its group as ``leader``, and the size as ``n_members``.
+def with_group_leader(members: DataFrame, group: str, member_key: Sequence[str], at_least: int = 1) -> DataFrame:
+    """Add to every row the least ``member_key`` of its group as ``leader``, and the group's size as ``n_members``.
 
     Groups smaller than ``at_least`` are left out. A group is never in one task: its members are
     salted, and only the salts' partial results meet.
     """
-    key = ", ".join(FOOTPRINT)
+    key = ", ".join(member_key)
     salted = members.withColumn("_salt", F.expr(f"pmod(hash({key}), {4 * task_count(members.sparkSession)})"))
     whole = Window.partitionBy(group)
     totals = (

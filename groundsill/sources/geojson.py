@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundsill.functions.geometry import is_well_formed, unless
-from groundsill.functions.validity import is_valid
-from groundsill.operators.skew import with_running_number
+from groundsill.functions.validity import with_polygon_fault
+from groundsill.skew import with_running_number
 
 FEATURE_START = '{"type":"Feature"'
 
@@ -51,13 +50,6 @@ def numbered_features(lines: DataFrame) -> DataFrame:
     return numbered.select("file", "idx", "line_no", feature_text().alias("feature"))
 
 
-def with_polygon_fault(rows: DataFrame, earlier_fault: str = "string(NULL)") -> DataFrame:
-    """Add ``reason``: the ``earlier_fault``, else 'malformed' or 'invalid' for bad ``rings``, else null."""
-    shaped = rows.withColumn("reason", F.coalesce(F.expr(earlier_fault), F.when(~is_well_formed(), "malformed")))
-    checked = shaped.withColumn("_valid", is_valid(unless("reason IS NOT NULL", "rings")))
-    return checked.selectExpr("* EXCEPT (reason, _valid)", "coalesce(reason, if(_valid, NULL, 'invalid')) AS reason")
-
-
 def _parse_sql(number_type: str) -> str:
     return f"from_json(feature, '{_FEATURE.format(number_type)}', {_STRICT})"
 

@@ -6,20 +6,21 @@ features. Those are shuffled, and parsing and validating them falls to the whole
 """
 
 import io
-import re
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
-from itertools import chain
+from itertools import batched
 from typing import BinaryIO, TextIO
 from urllib.error import HTTPError
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from groundsill.functions.batches import batches_of
-from groundsill.sources.geojson import FEATURE_LINE, LINE_BREAKS
+from groundsill.functions.batches import Columns, batch_from, each_row
+from groundsill.sources.geojson import FEATURE_LINE, LINE_BREAKS, feature_text
 from groundsill.sources.unpack import CHUNK, NoCollection, Unreadable, as_text, collection_elements
 from groundsill.storage import open_uri
 from groundsill.workspace import spread
@@ -38,9 +39,11 @@ _FEATURES_KEPT_TOGETHER = 4096
 _GONE = (404, 410)
 
 # A file's features are held back until it has been read to its end. One with more text is read twice.
-HELD_BACK_CHARACTERS = 1 << 25
+HELD_BACK_BYTES = 1 << 26
+_ELEMENTS_AT_ONCE = 2048
 
-Cutter = Callable[[TextIO], Iterator[str | None]]
+# Gives a file's pieces in batches: the text of a feature, or null for a line without one.
+Cutter = Callable[[TextIO], Iterator[pa.StringArray]]
 
 
 def file_format(file: str = "file") -> Column:
@@ -85,45 +88,44 @@ def _open(file: dict) -> BinaryIO:
     return io.BytesIO(file["content"])
 
 
-def _pieces(file: dict, cut: Cutter) -> Iterator[str | None]:
+def _pieces(file: dict, cut: Cutter) -> Iterator[pa.StringArray]:
     with _open(file) as stream:
         yield from cut(as_text(stream, file["format"]))
 
 
-def _verified_pieces(file: dict, cut: Cutter, budget: int) -> Iterator[str | None]:
+def _verified_pieces(file: dict, cut: Cutter, budget: int) -> Iterator[pa.StringArray]:
     """The file's pieces, once it is known that it can be read to its end."""
-    pieces, held = _pieces(file, cut), []
-    for piece in pieces:
-        held.append(piece)
-        budget -= len(piece or " ")
+    batches, held = _pieces(file, cut), []
+    for pieces in batches:
+        held.append(pieces)
+        budget -= pieces.nbytes
         if budget < 0:
-            deque(pieces, maxlen=0)
+            deque(batches, maxlen=0)
             return _pieces(file, cut)
     return iter(held)
 
 
-def _file_rows(file: dict, cut: Cutter, budget: int) -> Iterator[tuple]:
+def _file_rows(file: dict, cut: Cutter, budget: int) -> Iterator[Columns]:
     """A row for every feature, then one for the file itself."""
-    pieces, status, idx, position = (), "ok" if file["format"] else "bad_format", 0, 0
+    batches, status, n_features, n_pieces = (), "ok" if file["format"] else "bad_format", 0, 0
     try:
         if status == "ok":
-            pieces = _verified_pieces(file, cut, budget)
+            batches = _verified_pieces(file, cut, budget)
     except FileNotFoundError:
         status = "missing"
     except Unreadable as error:
         status = "no_collection" if isinstance(error, NoCollection) else "unreadable"
-    for position, feature in enumerate(pieces, 1):
-        if feature is not None:
-            idx += 1
-            yield file["file"], idx, position, feature, None, None
-    yield file["file"], None, None, "{}", status, position - idx
+    for pieces in batches:
+        position = np.flatnonzero(pieces.is_valid())
+        idx, line_no = n_features + 1 + np.arange(len(position)), n_pieces + 1 + position
+        yield {"file": file["file"], "idx": idx, "line_no": line_no, "feature": pieces.drop_null()}
+        n_features, n_pieces = n_features + len(position), n_pieces + len(pieces)
+    yield {"file": file["file"], "status": status, "n_skipped": n_pieces - n_features}
 
 
-def _cut_files(files: DataFrame, cut: Cutter, budget: int = HELD_BACK_CHARACTERS) -> DataFrame:
+def _cut_files(files: DataFrame, cut: Cutter, budget: int = HELD_BACK_BYTES) -> DataFrame:
     def unpack_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        each_file = (batch.slice(k, 1).to_pylist()[0] for batch in batches for k in range(len(batch)))
-        rows = chain.from_iterable(_file_rows(file, cut, budget) for file in each_file)
-        return batches_of(rows, _ROW, size_of=lambda row: len(row[0]) + len(row[3]))
+        return (batch_from(rows, _ROW) for file in each_row(batches) for rows in _file_rows(file, cut, budget))
 
     origin = "content" if "content" in files.columns else "uri"
     described = files.select("file", origin, file_format().alias("format"))
@@ -134,33 +136,36 @@ def _dealt_out(rows: DataFrame) -> DataFrame:
     return spread(rows, "file", F.expr(f"idx div {_FEATURES_KEPT_TOGETHER}"))
 
 
-def _line_features(text: TextIO) -> Iterator[str | None]:
-    feature, line_break = re.compile(FEATURE_LINE), re.compile(f"[{LINE_BREAKS}]")
-    for line in text:
-        is_broken = not line.isascii() and line_break.search(line.removesuffix("\n"))
-        found = None if is_broken else feature.match(line)
-        yield found and found[1]
+def _feature_lines(text: TextIO) -> Iterator[pa.StringArray]:
+    while some := text.readlines(CHUNK):
+        lines = pc.ascii_rtrim(pa.array(some), "\n")
+        fits, is_broken = (pc.match_substring_regex(lines, pattern) for pattern in (FEATURE_LINE, f"[{LINE_BREAKS}]"))
+        yield pc.if_else(pc.and_not(fits, is_broken), lines, None)
 
 
-def _nothing(text: TextIO) -> Iterator[str | None]:
+def _elements(text: TextIO) -> Iterator[pa.StringArray]:
+    return map(pa.array, batched(collection_elements(text), _ELEMENTS_AT_ONCE))
+
+
+def _nothing(text: TextIO) -> Iterator[pa.StringArray]:
     while text.buffer.read(CHUNK):
         pass
     return iter(())
 
 
-def line_features(files: DataFrame, held_back: int = HELD_BACK_CHARACTERS) -> DataFrame:
+def line_features(files: DataFrame, held_back: int = HELD_BACK_BYTES) -> DataFrame:
     """Cut hosted files into the features that stand on their lines.
 
     A feature's row has ``file, idx, line_no, feature``. Each file has one more row, with a null
     ``idx``, its ``status`` (ok, bad_format, missing or unreadable) and ``n_skipped``, its lines
     without a feature. A file that isn't ok has no features, even if its beginning could be read.
     """
-    return _dealt_out(_cut_files(files, _line_features, held_back))
+    return _dealt_out(_cut_files(files, _feature_lines, held_back)).withColumn("feature", feature_text("feature"))
 
 
-def collection_features(files: DataFrame, held_back: int = HELD_BACK_CHARACTERS) -> DataFrame:
+def collection_features(files: DataFrame, held_back: int = HELD_BACK_BYTES) -> DataFrame:
     """Like :func:`line_features`, reading each file as one JSON document. A further status is no_collection."""
-    return _dealt_out(_cut_files(files, collection_elements, held_back).withColumn("line_no", F.expr("bigint(NULL)")))
+    return _dealt_out(_cut_files(files, _elements, held_back).withColumn("line_no", F.expr("bigint(NULL)")))
 
 
 def file_statuses(files: DataFrame) -> DataFrame:

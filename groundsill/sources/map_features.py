@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundsill.functions.cover import LINES, POINTS, POLYGONS
-from groundsill.operators.skew import without_repeats
+from groundsill.skew import without_repeats
 
 KINDS = {
     "point": POINTS,

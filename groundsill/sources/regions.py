@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundsill.functions.batches import numbers, offsets, portions, ranges
-from groundsill.operators.skew import without_repeats
-from groundsill.sources.terrain import BLOCK
+from groundsill.functions.blocks import BLOCK
+from groundsill.skew import without_repeats
 
 _PROPER = "xmin < xmax AND ymin < ymax AND greatest(abs(xmin), abs(ymin), abs(xmax), abs(ymax)) < double('inf')"
 _COMPLETE = (
@@ -63,7 +63,8 @@ def region_blocks(regions: DataFrame, bands: Sequence[int] | None = (0,), repeat
     if bands is not None:
         rasters = rasters.where(F.col("band").isin(list(bands)))
     header = rasters.drop("nodata", "pixels").schema.toDDL()
-    blocks = rasters.mapInArrow(_cut_regions, f"{header}, block_col int, block_row int, stride int, pixels array<float>")
+    schema = f"{header}, block_col int, block_row int, stride int, pixels array<float>"
+    blocks = rasters.mapInArrow(_cut_regions, schema)
     if not repeats:
         blocks = without_repeats(blocks, ["region_id", "band", "block_col", "block_row"])
     return blocks.withColumn("origin", F.lit(0))

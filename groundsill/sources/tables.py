@@ -7,6 +7,9 @@ from groundsill.functions.geometry import RINGS
 # A footprint is known by its source file and its number in that file, never by its geometry.
 FOOTPRINT = ("file", "idx")
 
+# The same key for steps that sort by it, which is much faster if the first column tells most rows apart.
+NUMBER_FIRST = ("idx", "file")
+
 SCHEMAS = {
     "load_list": "uri string, layer string",
     "source_files": "file string, modified_at timestamp, content binary",

@@ -20,34 +20,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from groundsill.functions.grids import DEGREE_TILES, TILE
+from groundsill.functions.batches import Columns, batch_from, each_row
+from groundsill.functions.blocks import STRIDE, cut_blocks, pixel_lists
+from groundsill.functions.grids import TILE
+from groundsill.sources.demand import demand, demanded_blocks
 from groundsill.storage import Folder, open_uri
 from groundsill.workspace import materialise
 
-VOID = -32768
-MISSING, UNREADABLE = 0, -1
-
-# A block is BLOCK by BLOCK pixels. Terrain blocks also hold the ring of pixels around them, so that
-# slopes and interpolation never need a second block.
-BLOCK = 64
-STRIDE = BLOCK + 2
-
-# Demand is noted on a grid of PATCHES by PATCHES per degree tile: one 64-bit mask per strip.
-PATCHES = 64
+DECODED_BLOCK = (
+    "tile_col int, tile_row int, side int, n_copies int, block_col int, block_row int, pixels array<smallint>"
+)
 
 # Tiles are named after their south-west corner, from S90 to N89 and from W180 to E179.
 _TILE_PATH = r"\A((?!S00)[NS][0-8]\d|S90)/\1((?!W000)[EW](0\d|1[0-7])\d|W180)\.hgt\.gz\z"
 
-Columns = dict[str, object]
-
 
 class Terrain(NamedTuple):
     """Decoded terrain.
 
     ``tiles`` has ``tile_col, tile_row, side`` for every file, with a null side if it is unreadable.
-    The globe has 64,800 tiles, so it is always small enough to broadcast.
+    The globe has 64,800 tiles, so it is always small enough to collect or broadcast.
     ``blocks`` has ``tile_col, tile_row, block_col, block_row, pixels``, with null for voids, and
     ``origin`` and ``stride``: the block's pixel (r, c) is ``pixels[origin + r * stride + c]``.
+    Both have ``n_copies``, the number of tasks that should share each block of the tile.
     """
 
     tiles: DataFrame
@@ -55,17 +50,8 @@ class Terrain(NamedTuple):
 
     @staticmethod
     def of(tiles: DataFrame, blocks: DataFrame) -> "Terrain":
-        layout = (f"{STRIDE + 1} AS origin", f"{STRIDE} AS stride")
-        return Terrain(
-            tiles.selectExpr(*TILE, "side"), blocks.selectExpr(*TILE, "block_col", "block_row", "pixels", *layout)
-        )
-
-    def side_map(self) -> np.ndarray:
-        """The side of every tile's file, or ``MISSING`` or ``UNREADABLE``: 360 by 180 numbers, whatever the data."""
-        sides = np.full((DEGREE_TILES.n_cols, DEGREE_TILES.n_rows), MISSING, np.int32)
-        for col, row, side in self.tiles.collect():
-            sides[col, row] = side or UNREADABLE
-        return sides
+        block = ("block_col", "block_row", "pixels", f"{STRIDE + 1} AS origin", f"{STRIDE} AS stride")
+        return Terrain(tiles.select(*TILE, "side", "n_copies"), blocks.selectExpr(*TILE, *block, "n_copies"))
 
 
 class TerrainSource(Protocol):
@@ -85,83 +71,9 @@ def decode_elevations(content: bytes | None) -> np.ndarray | None:
     return np.frombuffer(raw, ">i2").reshape(side, side) if side >= 2 and 2 * side * side == len(raw) else None
 
 
-def cut_blocks(raster: np.ndarray, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(block_col, block_row, pixels) of all or the ``wanted`` blocks; beyond the raster they are void."""
-    n_blocks = -(-len(raster) // BLOCK)
-    block_row, block_col = np.nonzero(np.ones((n_blocks, n_blocks), bool) if wanted is None else wanted)
-    pixels = np.full((len(block_row), STRIDE, STRIDE), VOID, np.int16)
-    for block, top, left in zip(pixels, (block_row * BLOCK).tolist(), (block_col * BLOCK).tolist()):
-        window = raster[max(top - 1, 0) : top + BLOCK + 1, max(left - 1, 0) : left + BLOCK + 1]
-        block[int(top == 0) :, int(left == 0) :][: window.shape[0], : window.shape[1]] = window
-    return block_col, block_row, pixels
-
-
-def pixel_lists(pixels: np.ndarray) -> pa.ListArray:
-    """Blocks as lists in which voids are null."""
-    flat = pixels.reshape(-1)
-    bounds = np.arange(0, len(flat) + 1, STRIDE * STRIDE, dtype=np.int32)
-    return pa.ListArray.from_arrays(bounds, pa.array(flat, mask=flat == VOID))
-
-
-def demand(boxes: DataFrame) -> DataFrame:
-    """Per degree tile, which patches the column ``box`` meets: ``patches`` maps strips to bit masks.
-
-    However many boxes there are, this is at most 64,800 rows of 64 masks, or about 50 MB.
-    """
-    last_col, last_row = 360 * PATCHES - 1, 180 * PATCHES - 1
-    # The margin makes a box on a border ask for both sides, however its coordinates are rounded.
-    spans = boxes.selectExpr(
-        f"greatest(floor((box.xmin + 180) * {PATCHES} - 1e-6), 0) AS first_col",
-        f"least(floor((box.xmax + 180) * {PATCHES} + 1e-6), {last_col}) AS last_col",
-        f"greatest(floor((90 - box.ymax) * {PATCHES} - 1e-6), 0) AS first_row",
-        f"least(floor((90 - box.ymin) * {PATCHES} + 1e-6), {last_row}) AS last_row",
-    )
-    tile_cols = (
-        "if(first_col <= last_col AND first_row <= last_row,"
-        f" sequence(int(first_col div {PATCHES}), int(last_col div {PATCHES})), NULL)"
-    )
-    mask = (
-        f"shiftleft(-1L, int(greatest(first_col - tile_col * {PATCHES}, 0)))"
-        f" & shiftrightunsigned(-1L, int(greatest((tile_col + 1) * {PATCHES} - 1 - last_col, 0)))"
-    )
-    return (
-        spans.selectExpr("*", f"explode({tile_cols}) AS tile_col")
-        .selectExpr("tile_col", f"{mask} AS mask", "explode(sequence(first_row, last_row)) AS strip")
-        .groupBy("tile_col", "strip")
-        .agg(F.expr("bit_or(mask) AS mask"))
-        .groupBy("tile_col", F.expr(f"int(strip div {PATCHES}) AS tile_row"))
-        .agg(F.expr(f"map_from_entries(collect_list(struct(int(strip % {PATCHES}), mask))) AS patches"))
-    )
-
-
-def demanded_blocks(patches: list[tuple[int, int]], side: int) -> np.ndarray:
-    """Which blocks of a file with this side have a pixel in one of the patches."""
-    masks = np.zeros(PATCHES, "<i8")
-    for strip, mask in patches:
-        masks[strip] = mask
-    marked = np.unpackbits(masks.view(np.uint8), bitorder="little").reshape(PATCHES, PATCHES).astype(bool)
-    borders = np.arange(PATCHES + 1) * (side - 1) / PATCHES + 0.5
-    start = np.arange(0, side, BLOCK)[:, None]
-    meets = (start <= borders[1:]) & (start + BLOCK >= borders[:-1])
-    return meets @ marked @ meets.T
-
-
-def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
-    """Arrays become columns, single values are repeated beside them, and absent columns are null."""
-    arrays = {name: value for name, value in columns.items() if isinstance(value, (np.ndarray, pa.Array))}
-    size = max(map(len, arrays.values()), default=1)
-    return pa.record_batch(
-        [
-            pa.array(arrays[field.name]).cast(field.type)
-            if field.name in arrays
-            else pa.array([columns.get(field.name)], field.type).take(np.zeros(size, np.int32))
-            for field in schema
-        ],
-        schema=schema,
-    )
-
-
-def each_file(files: DataFrame, produce: Callable[[dict, np.ndarray | None], Iterable[Columns]], schema: str):
+def each_file(
+    files: DataFrame, produce: Callable[[dict, np.ndarray | None], Iterable[Columns]], schema: str
+) -> DataFrame:
     """Decode every file in its task and collect the rows that ``produce(file, elevations)`` yields.
 
     ``elevations`` is None for an unreadable file. Columns of ``schema`` that ``produce`` leaves out
@@ -171,11 +83,9 @@ def each_file(files: DataFrame, produce: Callable[[dict, np.ndarray | None], Ite
     arrow_schema = to_arrow_schema(result_type)
 
     def decode_terrain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for position in range(batch.num_rows):
-                (file,) = batch.slice(position, 1).to_pylist()
-                for columns in produce(file, decode_elevations(_content(file))):
-                    yield _record_batch({**file, **columns}, arrow_schema)
+        for file in each_row(batches):
+            for columns in produce(file, decode_elevations(_content(file))):
+                yield batch_from({**file, **columns}, arrow_schema)
 
     return files.mapInArrow(decode_terrain, result_type)
 
@@ -219,7 +129,7 @@ class TerrainFiles:
         return TerrainFiles(listing.selectExpr(path, "modificationTime AS modified_at", "_metadata.file_path AS uri"))
 
     def sides(self, tiles: DataFrame) -> DataFrame:
-        """Like ``Terrain.tiles``, for the files of the given degree tiles. Other files aren't decoded."""
+        """The ``side`` of the given degree tiles' files, null if unreadable. Other files aren't decoded."""
         wanted = self.named.join(F.broadcast(tiles.select(*TILE).distinct()), list(TILE), "left_semi")
         return each_file(
             wanted.drop("modified_at"),
@@ -230,6 +140,5 @@ class TerrainFiles:
     def under(self, boxes: DataFrame) -> Terrain:
         """Decode the files that the column ``box`` meets, once, and keep only the blocks near a box."""
         wanted = self.named.drop("modified_at").join(F.broadcast(demand(boxes)), list(TILE))
-        schema = "tile_col int, tile_row int, side int, block_col int, block_row int, pixels array<smallint>"
-        decoded = materialise(each_file(wanted, _demanded, schema))
+        decoded = materialise(each_file(wanted, _demanded, DECODED_BLOCK))
         return Terrain.of(decoded.where("block_col IS NULL"), decoded.where("block_col IS NOT NULL"))

@@ -1,10 +1,16 @@
 import random
+from collections import Counter
 from statistics import median
 
+import pytest
+from pyspark.sql import functions as F
+
 from groundsill.operators import zonal
 from groundsill.plans.dataset import Dataset
+from groundsill.sources import demand
+from tests.support.model import Model
 from tests.support.odd_tables import house
-from tests.support.rows import assert_rows, executed_plan, frame_of
+from tests.support.rows import assert_rows, executed_plan, frame_of, rows_of
 
 
 def test_any_aggregate_can_summarise_the_pixels_however_the_shapes_are_partitioned(spark, tables, model):
@@ -14,16 +20,28 @@ def test_any_aggregate_can_summarise_the_pixels_however_the_shapes_are_partition
     assert_rows(result, expected, 2)
 
 
-def test_a_crowded_block_is_split_over_tasks(spark, odd_tables, configure):
+@pytest.fixture(scope="module")
+def city(spark):
+    rng = random.Random(1)
+    return frame_of(spark, "footprints", [("/city", idx, [house(rng, 0.3, 0.3)]) for idx in range(5000)])
+
+
+def test_the_blocks_of_a_crowded_tile_are_copied_to_several_tasks(spark, odd_tables, city, configure, monkeypatch):
+    configure({"spark.sql.adaptive.enabled": False})
+    monkeypatch.setattr(demand, "BOXES_PER_COPY", 100)
+    pixels = zonal.terrain_pixels(city, Dataset(spark, odd_tables).terrain())
+    rows = rows_of(pixels.select("idx", "value", F.spark_partition_id()))
+    height = Model(odd_tables).terrain_at(0.3, 0.3)
+    assert_rows([row[:2] for row in rows], [(idx, height) for idx in range(5000)], 1)
+    assert max(Counter(task for *_, task in rows).values()) < len(rows) / 2
+
+
+def test_adaptive_execution_can_split_a_crowded_block_too(spark, odd_tables, city, configure):
     configure(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rng = random.Random(1)
-    city = frame_of(spark, "footprints", [("/city", idx, [house(rng, 0.3, 0.3)]) for idx in range(5000)])
-    ranges = zonal.elevation_ranges(city, Dataset(spark, odd_tables).terrain())
-    plan = executed_plan(ranges)
+    plan = executed_plan(zonal.elevation_ranges(city, Dataset(spark, odd_tables).terrain()))
     assert "SortMergeJoin(skew=true)" in plan and "NestedLoop" not in plan and "Cartesian" not in plan
-    assert len(ranges.collect()) == 5000

@@ -133,7 +133,8 @@ def test_footprint_elevation_job_leaves_the_same_table_when_run_twice(spark, tab
     footprints = accepted(model.judged_lines)
     summaries = {key: model.summarise(rings) for key, rings in footprints.items()}
     expected = [
-        (*key, len(s.values), s.low, s.high, sorted(Counter(s.values).items()), s.errors) for key, s in summaries.items()
+        (*key, len(s.values), s.low, s.high, sorted(Counter(s.values).items()), s.errors)
+        for key, s in summaries.items()
     ]
     for _ in range(2):
         assert_rows(plans.footprint_elevation_job(spark, tables, str(tmp_path)), expected, 2)

@@ -63,7 +63,8 @@ def test_footprint_shape_clusters(spark, tables, model, tmp_path):
     clusters = {row[:2]: row[2] for row in rows_of(plans.footprint_shape_clusters(spark, tables, str(tmp_path)))}
     assert clusters.keys() == model.footprints.keys()
     measures = [(ground_area(r), perimeter(r), sum(map(len, r))) for r in map(model.footprints.get, clusters)]
-    described = np.array([(math.log(area), 4 * math.pi * area / length**2, math.log(n)) for area, length, n in measures])
+    area, length, n_points = np.transpose(measures)
+    described = np.column_stack((np.log(area), 4 * math.pi * area / length**2, np.log(n_points)))
     scaled, labels = (described - described.mean(axis=0)) / described.std(axis=0), np.array(list(clusters.values()))
     assert set(labels) == set(range(6))
     means = np.array([scaled[labels == k].mean(axis=0) for k in range(6)])

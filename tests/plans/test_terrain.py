@@ -105,7 +105,8 @@ def test_connected_flood(spark, tables, model, tmp_path):
         for row, col in np.argwhere((raster != VOID) & (raster <= 10)).tolist():
             low[tile, col, row] = raster[row, col]
             if {col, row} & {0, last}:
-                places.append((((tile[0] + Fraction(col, last)) % 360, tile[1] + Fraction(row, last)), (tile, col, row)))
+                place = (tile[0] + Fraction(col, last)) % 360, tile[1] + Fraction(row, last)
+                places.append((place, (tile, col, row)))
     sides = (((tile, col, row), (tile, col + a, row + 1 - a)) for tile, col, row in low for a in (0, 1))
     links = [(a, b) for a, b in sides if b in low] + [(same[0], b) for same in grouped(places).values() for b in same]
     flooded = {pixel for group in groups_of([pixel for pixel in low if low[pixel] <= 0], links) for pixel in group}

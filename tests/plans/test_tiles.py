@@ -67,7 +67,8 @@ def test_tile_features(spark, tables, model):
     for tile, keys in model.tile_members.items():
         for key in keys:
             s = model.summaries[key]
-            expected.append((*tile, *key, in_tile_units(model.footprints[key], tile), ", ".join(s.errors), s.low, s.high))
+            rings = in_tile_units(model.footprints[key], tile)
+            expected.append((*tile, *key, rings, ", ".join(s.errors), s.low, s.high))
     assert_rows(plans.tile_features(spark, tables), expected, 4)
 
 
@@ -97,7 +98,8 @@ def test_pyramid_up_level(spark, tables, model):
 
 
 def test_elevation_pyramid(spark, tables, model):
-    pyramid = grouped((ancestor(tile, zoom), key) for key, tile in centre_tiles(model, 15).items() for zoom in range(16))
+    finest = centre_tiles(model, 15)
+    pyramid = grouped((ancestor(tile, zoom), key) for key, tile in finest.items() for zoom in range(16))
     areas, expected = {key: ground_area(rings) for key, rings in model.footprints.items()}, []
     for tile, keys in pyramid.items():
         summaries = [model.summaries[key] for key in keys]
@@ -165,7 +167,9 @@ def test_polygon_generalisation(spark, tables, model):
     layers = grouped((row[0], row[1:]) for row in rows_of(plans.polygon_generalisation(spark, tables, 11, 12)))
     squares = {square for rings in model.footprints.values() for square in map_tiles(rings, 18)}
     claimed = Counter(
-        ancestor(square[1:], zoom, zoom + 6) for zoom in (11, 12) for square in {ancestor(s, zoom + 6, 18) for s in squares}
+        ancestor(square[1:], zoom, zoom + 6)
+        for zoom in (11, 12)
+        for square in {ancestor(finest, zoom + 6, 18) for finest in squares}
     )
     built_up = grouped((row[:3], row[-1]) for row in layers.get("built_up", []))
     assert built_up.keys() == claimed.keys()

@@ -63,7 +63,8 @@ def test_approx_zone_histogram(spark, tables, model):
 
 def test_tile_clipping(spark, tables, model):
     rows = rows_of(plans.tile_clipping(spark, tables))
-    shares = [(key, *tile, float(share)) for key, rings in model.zones.items() for tile, share in map_tiles(rings).items()]
+    covers = {key: map_tiles(rings) for key, rings in model.zones.items()}
+    shares = [(key, *tile, float(share)) for key, cover in covers.items() for tile, share in cover.items()]
     assert_rows([(*row[:3], row[4]) for row in rows], shares, 3)
     side = 2 * math.pi * RADIUS / 2**15
     for _, col, row, pieces, share in rows:

@@ -48,7 +48,7 @@ def test_a_collection_gives_the_same_elements_wherever_its_text_is_cut(monkeypat
     assert list(map(json.loads, elements)) == document["features"]
 
 
-@pytest.mark.parametrize("held_back", [100, hosted_files.HELD_BACK_CHARACTERS])
+@pytest.mark.parametrize("held_back", [100, hosted_files.HELD_BACK_BYTES])
 def test_files_are_fetched_from_their_uris_and_give_all_features_or_none(spark, tmp_path, held_back):
     contents = {"a b.zip": zipped(TEXT), "plain.json": TEXT.encode(), "cut.zip": zipped(TEXT)[:-200]}
     for name, content in contents.items():
@@ -56,7 +56,7 @@ def test_files_are_fetched_from_their_uris_and_give_all_features_or_none(spark,
     listed = [(name, (tmp_path / name).as_uri()) for name in (*contents, "gone.zip", "table.csv")]
     rows = hosted_files.line_features(spark.createDataFrame(listed, "file string, uri string"), held_back)
     statuses = zip(listed, ("ok", "ok", "unreadable", "missing", "bad_format"))
-    expected = [(name, None, "{}", status) for (name, _), status in statuses]
+    expected = [(name, None, None, status) for (name, _), status in statuses]
     expected += [(name, idx, text, None) for name, _ in listed[:2] for idx, text in enumerate(FEATURES, 1)]
     assert_rows(rows.select("file", "idx", "feature", "status"), expected, 2)
 

@@ -348,7 +348,8 @@ class Model:
     def extents(self) -> dict:
         """The proper extents."""
         boxes = {row[0]: row[2:6] for row in self.rows("raster_regions") if None not in row[2:6]}
-        return {key: box for key, box in boxes.items() if np.isfinite(box).all() and box[0] < box[2] and box[1] < box[3]}
+        finite = {key: box for key, box in boxes.items() if np.isfinite(box).all()}
+        return {key: box for key, box in finite.items() if box[0] < box[2] and box[1] < box[3]}
 
     @cached_property
     def regions(self) -> dict:

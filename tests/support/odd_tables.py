@@ -298,13 +298,14 @@ def _odd_lines():
 
 def _release(rng):
     kept = [rings for _, _, rings in footprints()[::3] if abs(rings[0][0][0]) < 100]
-    moved = [[[(x + shift, y) for x, y in ring] for ring in rings] for rings in kept for shift in rng.choices((0, 3e-5))]
+    moved = [[[(x + dx, y) for x, y in ring] for ring in rings] for rings in kept for dx in rng.choices((0, 3e-5))]
     return [feature(rings) for rings in moved + _town(rng, *TOWN, 40)]
 
 
 def feature_lines():
     rng = random.Random(6)
-    files = {"/odd.geojson": [*_odd_lines(), None, feature([box(0, 0)]) + "\r"], "/new.json": _release(rng), "/no": [""]}
+    odd = [*_odd_lines(), None, feature([box(0, 0)]) + "\r"]
+    files = {"/odd.geojson": odd, "/new.json": _release(rng), "/no": [""]}
     rows = [
         (file, 997 * k - 3000, line, None if k % 9 == 0 else moment(2 + k / 200), moment(2 + k / 200 + k % 3))
         for file, lines in files.items()
@@ -356,7 +357,8 @@ def source_files():
 def load_list():
     layers = ("Velundra", "velundra", "Orbundra", " Quenundra", None)
     rows = [(f"https://files.example{row[0]}", layers[k % 5]) for k, row in enumerate(source_files()[:-1])]
-    others = (None, None, "", "/unlisted.json", "a/first.zip", "https://files.example", "https://files.example/gone.zip")
+    others = (None, None, "", "/unlisted.json", "a/first.zip")
+    others += ("https://files.example", "https://files.example/gone.zip")
     return [*rows, rows[0], ("s3://mirror:9000/a/returns.json", "Quenundra"), *((uri, "Velundra") for uri in others)]
 
 
@@ -364,8 +366,9 @@ def footprint_edits():
     rng, old = random.Random(8), footprints()
     half_hour, first = timedelta(minutes=30), moment(5)
     edits = [
-        (*old[k % 40][:2], *rng.choice((("delete", None), ("upsert", _town(rng, *TOWN, 1)[0]))), moment(4 + k % 17 / 60))
+        (*old[k % 40][:2], *change, moment(4 + k % 17 / 60))
         for k in range(70)
+        for change in [rng.choice((("delete", None), ("upsert", _town(rng, *TOWN, 1)[0])))]
     ]
     edits += [(*row[:2], "delete", [[]], first) for row in old[370:380]]
     edits += [("/new", 1, "upsert", [box(1.5, 0.5)], first + k * half_hour) for k in (0, 2, 1, 3.00001)]

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from groundsill.operators import skew
+from groundsill import skew
 from tests.support.rows import assert_rows, executed_plan, rows_of
 
 
@@ -33,7 +33,7 @@ def test_lookup_join_broadcasts_only_what_it_measured_as_small(spark, monkeypatc
 
 def test_group_leader_is_the_least_key_of_a_group_of_any_size(spark):
     members = spark.range(900).selectExpr("string(id % 2) AS file", "id AS idx", "if(id % 3 = 1, -1, id) AS team")
-    led = skew.with_group_leader(members, "team", at_least=2).select("idx", "leader", "n_members")
+    led = skew.with_group_leader(members, "team", ["file", "idx"], at_least=2).select("idx", "leader", "n_members")
     assert_rows(led, [(idx, ("0", 4), 300) for idx in range(1, 900, 3)], 1)
 
 
