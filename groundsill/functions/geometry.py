@@ -10,6 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
+from groundsill.functions.sql import sql_double
+
 POINT = StructType().add("x", DoubleType()).add("y", DoubleType())
 RINGS_TYPE = ArrayType(ArrayType(POINT))
 RINGS = RINGS_TYPE.simpleString()
@@ -19,11 +21,6 @@ EARTH_RADIUS = 6378137.0
 METRES_PER_DEGREE = EARTH_RADIUS * math.pi / 180
 
 
-def sql_double(value: float) -> str:
-    """A SQL literal that is exactly this double; a bare ``0.5`` would be a decimal."""
-    return f"({float(value)!r}D)"
-
-
 def mercator_latitude_sql(y: str) -> str:
     """SQL for the Mercator ordinate in degree units, in which the map spans -180 to 180 both ways."""
     return f"degrees(ln(tan(pi() / 4 + radians({y}) / 2)))"

@@ -9,7 +9,8 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from groundsill.functions.geometry import mercator_latitude_sql, sql_double
+from groundsill.functions.geometry import mercator_latitude_sql
+from groundsill.functions.sql import sql_double
 
 TILE = ("tile_col", "tile_row")
 ZOOMED_TILE = ("zoom", *TILE)

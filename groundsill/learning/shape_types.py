@@ -8,7 +8,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundsill.functions.geometry import ground_area, perimeter, sql_double
+from groundsill.functions.geometry import ground_area, perimeter
+from groundsill.functions.sql import sql_double
 from groundsill.storage import Folder
 from groundsill.workspace import materialise
 

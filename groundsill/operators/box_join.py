@@ -10,7 +10,8 @@ unique without a further shuffle.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundsill.functions.geometry import boxes_meet, sql_double
+from groundsill.functions.geometry import boxes_meet
+from groundsill.functions.sql import sql_double
 from groundsill.skew import balanced_join, lookup_join
 
 _STEP_BITS, _TOP_LEVEL = 5, 2

@@ -54,17 +54,16 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     levels = []
     while True:
-        per_node = contracted(links, seed=len(levels)).groupBy("node")
-        roots = materialise(per_node.agg(F.collect_set("component").alias("roots")))
+        local = materialise(contracted(links, seed=len(levels)))
+        n_tasks = -(-local.count() // links_per_task)
+        if n_tasks <= 1:
+            break
+        roots = materialise(local.groupBy("node").agg(F.collect_set("component").alias("roots")))
         levels.append(roots.selectExpr("node", "array_min(roots) AS component"))
         links = roots.selectExpr("array_min(roots) AS a", "explode(roots) AS b").where("a != b")
-        n_links = links.count()
-        if n_links <= links_per_task:
-            break
-        both_ways = links.union(links.select("b", "a")).distinct()
-        links = both_ways.repartition(-(-n_links // links_per_task), "a")
+        links = links.union(links.select("b", "a")).distinct().repartition(n_tasks, "a")
 
-    components = materialise(contracted(links.repartition(1), 0)) if n_links else levels.pop()
+    components = contracted(local.toDF("a", "b").coalesce(1), seed=0)
     for level in reversed(levels):
         merged = level.join(components.toDF("component", "merged"), "component", "left")
         components = merged.selectExpr("node", "coalesce(merged, component) AS component")

@@ -1,29 +1,32 @@
 """Building blocks: footprints that touch or overlap, merged into one outline.
 
 All steps work on *parts*: some footprints' united polygons, with totals over those footprints.
-Exact copies become one part at once, and piles of near copies become one before any pairs are
-sought, so neither makes all its pairs. Large groups are united as a tree, never in one step.
+A pile of copies, exact or shifted, becomes one part before any pairs are sought, so it never
+makes all its pairs. Large groups are united as a tree, never in one step.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundsill.functions.geometry import centre, envelope, fingerprint, planar_area, total_planar_area, unless
+from groundsill.functions.geometry import centre, envelope, fingerprint, planar_area, total_planar_area
 from groundsill.functions.grids import place_order
 from groundsill.functions.intersection import polygons_meet
 from groundsill.functions.overlay import united_polygons
 from groundsill.operators.box_join import join_boxes
 from groundsill.operators.components import connected_components
 from groundsill.operators.overlaps import FOOTPRINT_CELL
+from groundsill.skew import lookup_join
 from groundsill.sources.tables import FOOTPRINT
 from groundsill.workspace import materialise, spread, task_count
 
 # One task unites this many parts of a group at most.
 FAN_IN = 216
 
-# More shapes than this, centred in a square of about five metres, are a pile.
-PILE = 32
-_PILE_BITS, _DISTRICT_BITS = 14, 34
+# More shapes than this, centred in a square of about ten metres, are a pile.
+PILE = 8
+_PILE_BITS, _DISTRICT_BITS = 16, 34
 
 _TOTALS = {
     "id": "min",
@@ -68,26 +71,35 @@ def _unite(parts: DataFrame, fan_in: int) -> DataFrame:
     return _unite_once(parts, "group").drop("group")
 
 
+def _as_parts(shapes: DataFrame) -> DataFrame:
+    """Most footprints stand alone, so ``area`` is only measured once one is about to be united."""
+    return shapes.withColumns({"area": F.coalesce("area", planar_area()), "pieces": F.array("rings")}).drop("rings")
+
+
 def _merge_piles(shapes: DataFrame, fan_in: int) -> DataFrame:
     """Where shapes pile up, unite those that touch the first of them."""
     squared = shapes.withColumn("group", F.shiftright("place", _PILE_BITS))
     firsts = squared.groupBy("group").agg(F.min("id").alias("id"), F.count("id").alias("n")).where(f"n > {PILE}")
-    firsts = materialise(firsts.select("id"))
+    firsts = materialise(firsts.drop("n"))
     if firsts.isEmpty():
         return shapes
-    cores = materialise(squared.join(firsts, "id", "left_semi").selectExpr("group", "rings AS core"))
-    apart = "core IS NULL"
-    sorted_out = materialise(
-        squared.join(cores, "group", "left")
-        .withColumn("piled", polygons_meet(unless(apart, "rings"), unless(apart, "core")))
-        .drop("core")
+    distinct = materialise(
+        squared.join(firsts, "group", "left_semi")
+        .withColumn("area", planar_area())
+        .groupBy("group", fingerprint().alias("shape"))
+        .agg(F.first("rings").alias("rings"), *_totals())
+        .drop("shape")
     )
-    piles = _unite(sorted_out.where("piled").selectExpr("* EXCEPT (rings, piled)", "array(rings) AS pieces"), fan_in)
+    cores = distinct.join(firsts, "id", "left_semi").selectExpr("group", "rings AS core")
+    tested = lookup_join(distinct, cores, ["group"]).withColumn("piled", polygons_meet("rings", "core"))
+    tested = materialise(tested.drop("core"))
+    piles = _unite(_as_parts(tested.where("piled").drop("piled")), fan_in)
     # Pieces of one pile that meet only in a point go on as shapes of their own, and are linked again later.
     pieces = piles.selectExpr("*", "posexplode(pieces) AS (piece, rings)").withColumns(
         {name: F.expr(f"if(piece = 0, {name}, 0)") for name, function in _TOTALS.items() if function == "sum"}
     )
-    merged = sorted_out.where("NOT piled").select(*shapes.columns).unionByName(pieces.select(*shapes.columns))
+    kinds = squared.join(firsts, "group", "left_anti"), tested.where("NOT piled"), pieces
+    merged = reduce(DataFrame.unionByName, (some.select(*shapes.columns) for some in kinds))
     return materialise(merged.withColumn("id", F.monotonically_increasing_id()))
 
 
@@ -108,21 +120,18 @@ def dissolve(footprints: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
     least key), ``n_members``, its outline as valid ``pieces``, ``union_share`` (their area over
     that of all members) and its members' elevation range.
     """
-    parts = footprints.select("*", *centre()).withColumns(
-        {
-            "shape": fingerprint(),
-            "id": F.lit(0),
-            "place": place_order(),
-            "leader": F.struct(*FOOTPRINT),
-            "n_members": F.lit(1),
-            "area": planar_area(),
-        }
-    )
-    shapes = parts.groupBy("shape").agg(F.expr("min_by(rings, leader) AS rings"), *_totals()).drop("shape")
-    shapes = _merge_piles(materialise(shapes.withColumn("id", F.monotonically_increasing_id())), fan_in)
+    described = {
+        "id": F.monotonically_increasing_id(),
+        "place": place_order(),
+        "leader": F.struct(*FOOTPRINT),
+        "n_members": F.expr("1L"),
+        "area": F.expr("double(NULL)"),
+    }
+    shapes = footprints.select("*", *centre()).withColumns(described).select("rings", *_TOTALS)
+    shapes = _merge_piles(materialise(shapes), fan_in)
 
     groups = materialise(connected_components(_touching(shapes)).toDF("id", "group"))
-    parts = shapes.selectExpr("* EXCEPT (rings)", "array(rings) AS pieces")
-    blocks = parts.join(groups, "id", "left_anti").unionByName(_unite(parts.join(groups, "id"), fan_in))
-    share = F.least(total_planar_area("pieces") / F.col("area"), F.lit(1.0)).alias("union_share")
-    return blocks.select("leader", "n_members", "pieces", share, "elevation_min", "elevation_max")
+    alone = shapes.join(groups, "id", "left_anti").selectExpr("* EXCEPT (rings)", "array(rings) AS pieces")
+    blocks = alone.unionByName(_unite(_as_parts(shapes.join(groups, "id")), fan_in))
+    share = F.least(F.when(F.col("n_members") > 1, total_planar_area("pieces") / F.col("area")), F.lit(1.0))
+    return blocks.select("leader", "n_members", "pieces", share.alias("union_share"), "elevation_min", "elevation_max")

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundsill.functions.cover import POLYGONS, grid_runs
-from groundsill.functions.geometry import bounds, centre, envelope, sql_double, unless
+from groundsill.functions.geometry import bounds, centre, envelope, unless
 from groundsill.functions.grids import Grid, map_tiles, zoom_count
 from groundsill.functions.shapes import TOLERANCE
+from groundsill.functions.sql import sql_double
 
 
 def shape_box(dimension: str | None = None) -> Column:
@@ -96,7 +97,8 @@ def with_pyramid_cells(shapes: DataFrame, min_zoom: int, max_zoom: int, dimensio
 
 def with_centre_cell(polygons: DataFrame, grid: Grid) -> DataFrame:
     """Add the cell that holds each polygon's centre, leaving out polygons centred outside the grid."""
-    placed = polygons.select("*", F.struct(*centre()).alias("_centre"))
+    # Exploding a single centre keeps the filter from being pushed down, where it would measure the rings again.
+    placed = polygons.select("*", F.explode(F.array(F.struct(*centre()))).alias("_centre"))
     return placed.select("*", *grid.holding("_centre.x", "_centre.y")).drop("_centre").where(grid.has_cell())
 
 

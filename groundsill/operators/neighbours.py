@@ -14,23 +14,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundsill.functions.batches import numbers
-from groundsill.functions.geometry import EARTH_RADIUS, METRES_PER_DEGREE, centre, distance_sql, sql_double
+from groundsill.functions.geometry import EARTH_RADIUS, METRES_PER_DEGREE, centre, distance_sql
 from groundsill.functions.grids import place_order
+from groundsill.functions.sql import never_null, sql_double
 from groundsill.operators.components import connected_components
 from groundsill.skew import balanced_join, with_group_leader
 from groundsill.sources.tables import FOOTPRINT, NUMBER_FIRST
-from groundsill.workspace import materialise
+from groundsill.workspace import materialise, task_count
 
 # More sites than this in a small square are a clump, which is measured against as a whole where possible.
 CLUMP = 64
 
-_DISTANCE = distance_sql("x", "y", "near_x", "near_y")
+# The straight line through the earth orders pairs as their distance does, and takes no trigonometry per pair.
+_CHORD = f"sqrt({' + '.join(f'(_{axis} - _near_{axis}) * (_{axis} - _near_{axis})' for axis in 'uvw')})"
+
 _FINEST_CELL = 2.0**-26
 _CURVE_NEIGHBOURS = 8
 
 
+def _in_space(rows: DataFrame, prefix: str = "") -> DataFrame:
+    """Add the position in metres from the earth's middle, which ``_CHORD`` needs."""
+    x, y, radius = f"radians({prefix}x)", f"radians({prefix}y)", sql_double(EARTH_RADIUS)
+    axes = {"u": f"cos({y}) * cos({x})", "v": f"cos({y}) * sin({x})", "w": f"sin({y})"}
+    return rows.selectExpr("*", *(f"{radius} * {never_null(part)} AS _{prefix}{axis}" for axis, part in axes.items()))
+
+
 def _band(y: str, height: str) -> str:
-    return f"floor((least(greatest({y}, -90), 90) + 90) / {height})"
+    return never_null(f"floor((least(greatest({y}, -90), 90) + 90) / {height})")
 
 
 def _cells_in_band(band: str, height: str) -> str:
@@ -53,7 +63,8 @@ def _candidates(probes: DataFrame, targets: DataFrame, reach_m: str, heights: Se
     sideways = "if(abs(y) + _reach >= 90, 180, degrees(asin(sin(radians(_reach)) / cos(radians(y)))))"
     first, last = _cell("x - _sideways", "_n"), _cell("x + _sideways", "_n")
     searching = (
-        probes.selectExpr("*", f"{reach} AS _reach", f"{height} AS _height")
+        _in_space(probes)
+        .selectExpr("*", f"{reach} AS _reach", f"{height} AS _height")
         .selectExpr(
             "*",
             f"{sideways} AS _sideways",
@@ -61,86 +72,80 @@ def _candidates(probes: DataFrame, targets: DataFrame, reach_m: str, heights: Se
         )
         .selectExpr("*", f"{_cells_in_band('_band', '_height')} AS _n")
         .selectExpr("*", f"explode(sequence({first}, least({last}, {first} + _n - 1))) AS _step")
-        .selectExpr("* EXCEPT (_height, _sideways, _n, _step)", "pmod(_step, _n) AS _cell")
+        .selectExpr("* EXCEPT (_reach, _height, _sideways, _n, _step)", "pmod(_step, _n) AS _cell")
     )
     waiting = (
-        targets.selectExpr("*", f"explode(sequence(0, {len(heights) - 1})) AS level")
+        _in_space(targets, "near_")
+        .selectExpr("*", f"explode(sequence(0, {len(heights) - 1})) AS level")
         .selectExpr("*", f"{_band('near_y', height)} AS _band")
         .selectExpr("*", f"{_cells_in_band('_band', height)} AS _n")
-        .selectExpr("* EXCEPT (_n)", f"pmod({_cell('near_x', '_n')}, _n) AS _cell")
+        .selectExpr("* EXCEPT (_n)", never_null(f"pmod({_cell('near_x', '_n')}, _n)") + " AS _cell")
     )
-    pairs = balanced_join(searching, waiting, ["_cell", "_band", "level"], strata=["level"])
-    return pairs.where("abs(y - near_y) <= _reach").drop("_cell", "_band", "level", "_reach")
+    return balanced_join(searching, waiting, ["_cell", "_band", "level"], strata=["level"])
 
 
 def _gather_clumps(sites: DataFrame, size: float, alike: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """(targets, the sites within clumps). A target is a site, or a clump's sites that are ``alike``."""
+    """(targets, the sites within clumps). A target is a site, or those of a clump's sites that are ``alike``."""
     squared = sites.selectExpr("*", f"struct(floor(x / {sql_double(size)}), floor(y / {sql_double(size)})) AS clump")
     clumps = materialise(squared.groupBy("clump").count().where(f"count > {CLUMP}").select("clump"))
-    renamed = [f"{name} AS near_{name}" for name in ("x", "y", "n", "node", *alike)]
+    target = ("parent", "clump", *(f"{name} AS near_{name}" for name in ("x", "y", *alike)))
+    single = (*target, "0D AS spread_m", "1L AS n_near")
     if clumps.isEmpty():
-        return squared.selectExpr("parent", "clump", "0D AS spread_m", *renamed), None
+        return squared.selectExpr(*single), None
     clumped = materialise(squared.join(clumps, "clump", "left_semi"))
     summaries = clumped.groupBy("parent", "clump", *alike).agg(
         F.expr("(min(x) + max(x)) / 2 AS x"),
         F.expr("(min(y) + max(y)) / 2 AS y"),
         F.expr(f"hypot(max(x) - min(x), max(y) - min(y)) * {sql_double(0.51 * METRES_PER_DEGREE)} AS spread_m"),
-        F.expr("sum(n) AS n"),
-        F.expr("min(node) AS node"),
+        F.expr("count(*) AS n_near"),
     )
-    loose = squared.join(clumps, "clump", "left_anti").selectExpr("parent", "clump", "0D AS spread_m", *renamed)
-    return materialise(loose.unionByName(summaries.selectExpr("parent", "clump", "spread_m", *renamed))), clumped
+    loose = squared.join(clumps, "clump", "left_anti").selectExpr(*single)
+    return materialise(loose.unionByName(summaries.selectExpr(*target, "spread_m", "n_near"))), clumped
 
 
-def surroundings(sites: DataFrame, radius_m: float, alike: Sequence[str] = ()) -> DataFrame:
-    """Each site with all that lies within ``radius_m`` of it, itself included.
+def surroundings(sites: DataFrame, radius_m: float, alike: Sequence[str]) -> DataFrame:
+    """Each materialised site (``x``, ``y``) with all that lies within ``radius_m`` of it, itself included.
 
-    A site has ``x``, ``y``, a weight ``n``, a ``node`` and the columns ``alike``. A result row adds
-    ``near_n``, ``near_node`` and so on, for one site or for many that are alike: a clump that lies
-    wholly within the radius is one row, with its total weight and its least node. Only clumps on
-    the rim are opened, into smaller clumps. So a pile of near copies doesn't make all its pairs.
+    A result row stands for ``n_near`` sites that agree in the columns ``alike``, which it has with
+    the prefix ``near_``. A clump that lies wholly within the radius is counted as a whole. Only
+    clumps on the rim are opened, into smaller clumps. So a pile of copies doesn't make all its pairs.
     """
-    size = 2.0 ** math.floor(math.log2(radius_m / 4 / METRES_PER_DEGREE))
-    radius, reach = sql_double(radius_m), radius_m + size * METRES_PER_DEGREE
-    targets, clumped = _gather_clumps(sites.selectExpr("*", "0 AS parent"), size, alike)
-    reach = radius_m if clumped is None else reach
+    size = 2.0 ** math.floor(math.log2(radius_m / 2 / METRES_PER_DEGREE))
+    targets, clumped = _gather_clumps(sites.selectExpr("x", "y", *alike, "0 AS parent"), size, alike)
+    reach = radius_m if clumped is None else radius_m + 0.75 * size * METRES_PER_DEGREE
     heights = [2 * reach / METRES_PER_DEGREE]
     pairs = _candidates(sites.selectExpr("*", "0 AS level"), targets, sql_double(reach), heights)
+    limit = sql_double(2 * EARTH_RADIUS * math.sin(min(radius_m / EARTH_RADIUS, math.pi) / 2))
     near_alike, found = [f"near_{name}" for name in alike], []
     while True:
-        pairs = pairs.withColumn("_distance", F.expr(_DISTANCE))
-        whole = pairs.where(f"_distance + spread_m <= {radius}")
-        found.append(whole.select(*sites.columns, "near_n", "near_node", *near_alike))
+        found.append(pairs.where(f"{_CHORD} + spread_m <= {limit}").select(*sites.columns, "n_near", *near_alike))
         if clumped is None:
             break
-        on_rim = pairs.where(f"_distance - spread_m <= {radius} AND _distance + spread_m > {radius}")
+        on_rim = pairs.where(f"{_CHORD} - spread_m <= {limit} AND {_CHORD} + spread_m > {limit} AND spread_m > 0")
         on_rim = materialise(on_rim.selectExpr(*sites.columns, "clump AS parent", *near_alike))
         if on_rim.isEmpty():
             break
-        size /= 16
+        size /= 8
         targets, clumped = _gather_clumps(clumped.drop("parent").withColumnRenamed("clump", "parent"), size, alike)
-        pairs = balanced_join(on_rim, targets, ["parent", *near_alike])
+        pairs = balanced_join(_in_space(on_rim), _in_space(targets, "near_"), ["parent", *near_alike])
     return reduce(DataFrame.unionByName, found)
 
 
 def compare_with_neighbours(placed: DataFrame, value: str, radius_m: float) -> DataFrame:
-    """Compare each row at (``x``, ``y``) with the other rows within the radius.
+    """Compare each footprint at (``x``, ``y``) with the others within the radius.
 
-    Adds ``n_neighbours``, ``n_lower`` (those with a lower ``value``) and ``relative_m``, its own
-    value minus their mean. Rows that agree in place and value are worked out once.
+    Gives its ``value``, ``n_neighbours``, ``n_lower`` (those with a lower value) and ``relative_m``,
+    its own value minus their mean.
     """
-    placed, site = materialise(placed), ["x", "y", value]
-    sites = materialise(placed.groupBy(*site).agg(F.expr("count(*) AS n"), F.lit(0).alias("node")))
-    figures = (
-        surroundings(sites, radius_m, [value])
-        .groupBy(*site)
+    return (
+        surroundings(materialise(placed), radius_m, [value])
+        .groupBy(*FOOTPRINT, value)
         .agg(
-            F.expr("sum(near_n) - 1 AS n_neighbours"),
-            F.expr(f"sum(if(near_{value} < {value}, near_n, 0)) AS n_lower"),
-            F.expr(f"try_divide(sum(near_n * ({value} - near_{value})), sum(near_n) - 1) AS relative_m"),
+            F.expr("sum(n_near) - 1 AS n_neighbours"),
+            F.expr(f"sum(if(near_{value} < {value}, n_near, 0)) AS n_lower"),
+            F.expr(f"try_divide(sum(n_near * ({value} - near_{value})), sum(n_near) - 1) AS relative_m"),
         )
     )
-    return placed.join(materialise(figures), site)
 
 
 def settlements(footprints: DataFrame, link_m: float) -> DataFrame:
@@ -149,14 +154,13 @@ def settlements(footprints: DataFrame, link_m: float) -> DataFrame:
     height = sql_double(0.7 * link_m / METRES_PER_DEGREE)
     band = _band("y", height)
     node = F.expr(f"shiftleft({band}, 32) + {_cell('x', _cells_in_band(band, height))}")
-    placed = footprints.select(*FOOTPRINT, *centre()).withColumn("node", node)
-    sites = materialise(placed.groupBy("x", "y", "node").agg(F.expr("count(*) AS n")))
+    placed = materialise(footprints.select(*FOOTPRINT, *centre()).withColumn("node", node))
     district = sql_double(256 * link_m / METRES_PER_DEGREE)
     links = (
-        surroundings(sites, link_m)
-        .where("node != near_node")
-        .groupBy(F.expr("least(node, near_node) AS a"), F.expr("greatest(node, near_node) AS b"))
-        .agg(F.expr(f"min(hash(floor(x / {district}), floor(y / {district}))) AS district"))
+        surroundings(placed.select("x", "y", "node"), link_m, ["node"])
+        .where("node < near_node")
+        .groupBy(F.col("node").alias("a"), F.col("near_node").alias("b"))
+        .agg(F.expr(f"hash(floor(min(x) / {district}), floor(min(y) / {district})) AS district"))
         .repartition("district")
     )
     labelled = placed.join(materialise(connected_components(links)), "node", "left")
@@ -186,27 +190,28 @@ def nearest(footprints: DataFrame, k: int) -> DataFrame:
     then searches exactly that radius, on a grid that suits its size. Only a few footprints per cell
     can have a radius much larger than the cell, so a city isn't searched from all the countryside.
     """
-    centres = materialise(footprints.select(*FOOTPRINT, *centre()).withColumn("place", place_order()))
+    centres = footprints.select(*FOOTPRINT, *centre()).withColumn("place", place_order())
     along_curve = ["place", "x", "y", *NUMBER_FIRST]
-    ordered = centres.repartitionByRange(*along_curve).sortWithinPartitions(*along_curve).drop("place")
+    stretches = centres.repartitionByRange(task_count(footprints.sparkSession), *along_curve)
+    ordered = stretches.sortWithinPartitions(*along_curve).drop("place")
     scale = f"int(greatest(ceil(log(4, radius_m / {sql_double(_FINEST_CELL * METRES_PER_DEGREE)})), 0))"
     probes = ordered.mapInArrow(partial(_with_search_radius, k=k), f"{ordered.schema.toDDL()}, radius_m double")
     probes = materialise(probes.withColumn("scale", F.expr(scale)))
     # Each scale is four times the one before, so there are 18 at most.
     scales = sorted(probes.agg(F.collect_set("scale")).first()[0]) or [0]
     level = F.array_position(F.lit(scales), F.col("scale")).cast("int") - 1
-    probes = probes.withColumn("level", level).drop("scale")
 
-    # Of the copies at one place, only the first few can be anyone's neighbours.
+    # Of many copies at one place, which all have the least radius, only the first few can be anyone's neighbours.
     copy = F.row_number().over(Window.partitionBy("x", "y").orderBy(*FOOTPRINT))
-    targets = centres.withColumn("copy", copy).where(f"copy <= {k + 1}")
+    first_copies = probes.where("scale = 0").withColumn("copy", copy).where(f"copy <= {k + 1}").drop("copy")
+    targets = probes.where("scale > 0").unionByName(first_copies)
     targets = targets.selectExpr(*(f"{name} AS near_{name}" for name in (*FOOTPRINT, "x", "y")))
 
     nearest_first = Window.partitionBy(*NUMBER_FIRST).orderBy("distance_m", "near_file", "near_idx")
     return (
-        _candidates(probes, targets, "radius_m", [_FINEST_CELL * 4**scale for scale in scales])
-        .withColumn("distance_m", F.expr(_DISTANCE))
-        .where("distance_m <= radius_m AND (idx != near_idx OR file != near_file)")
+        _candidates(probes.withColumn("level", level), targets, "radius_m", [_FINEST_CELL * 4**s for s in scales])
+        .where(f"{_CHORD} <= radius_m AND (idx != near_idx OR file != near_file)")
+        .withColumn("distance_m", F.expr(distance_sql("x", "y", "near_x", "near_y")))
         .select(*FOOTPRINT, F.row_number().over(nearest_first).alias("rank"), "near_file", "near_idx", "distance_m")
         .where(f"rank <= {k}")
     )

@@ -11,7 +11,6 @@ from groundsill.functions.geometry import (
     ground_area,
     move_points,
     perimeter,
-    sql_double,
     total_planar_area,
     unless,
 )
@@ -19,6 +18,7 @@ from groundsill.functions.grids import TILE, ZOOMED_TILE
 from groundsill.functions.intersection import shared_areas
 from groundsill.functions.overlay import enclosed_polygons
 from groundsill.functions.simplify import kept_positions, thinned_inwards
+from groundsill.functions.sql import sql_double
 from groundsill.functions.validity import with_polygon_fault
 from groundsill.operators.keying import with_pyramid_cells
 from groundsill.sources.tables import FOOTPRINT

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from groundsill.functions.batches import nest, numbers, portions, ranges, records
 from groundsill.functions.cover import LINES, POLYGONS, Frames, reached_runs
-from groundsill.functions.geometry import METRES_PER_DEGREE, box_rings, envelope, planar_area, sql_double
+from groundsill.functions.geometry import METRES_PER_DEGREE, box_rings, envelope, planar_area
 from groundsill.functions.grids import DEGREE_TILES, TILE, degree_tile_name, degree_tile_name_sql
 from groundsill.functions.shapes import Shapes
+from groundsill.functions.sql import sql_double
 from groundsill.operators.histograms import collect_histograms
 from groundsill.operators.keying import shape_box, with_cells
 from groundsill.operators.pixels import Placement, look_up, trace

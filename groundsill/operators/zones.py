@@ -16,13 +16,13 @@ from groundsill.functions.geometry import (
     ground_area,
     mercator_latitude_sql,
     move_points,
-    sql_double,
     total_planar_area,
     unless,
 )
 from groundsill.functions.grids import DETAIL_ZOOM, TILE, Grid, map_tiles
 from groundsill.functions.intersection import clip_to_box, is_ground, shared_areas
 from groundsill.functions.overlay import enclosed_polygons
+from groundsill.functions.sql import sql_double
 from groundsill.operators.keying import explode_spans, with_box_cells
 from groundsill.operators.zonal import elevation_ranges
 from groundsill.skew import lookup_join

@@ -6,8 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundsill.functions.geometry import box_within, envelope, sql_double
+from groundsill.functions.geometry import box_within, envelope
 from groundsill.functions.grids import Grid, place_order
+from groundsill.functions.sql import sql_double
 from groundsill.operators.keying import with_cells
 from groundsill.sinks.tables import BatchTable
 from groundsill.sources.tables import FOOTPRINT, NUMBER_FIRST

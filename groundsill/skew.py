@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from groundsill.functions.sql import never_null
 from groundsill.workspace import materialise, spread, task_count
 
 # The profile of a join has at most this many rows for each stratum, which bounds its broadcast.
@@ -78,7 +79,7 @@ def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str], strata:
     ``strata`` are columns of ``on`` with a few dozen values at most, which are profiled apart.
     Both sides are read twice, the first time only their keys, so they must be deterministic.
     """
-    bucket = F.expr(f"pmod(hash({', '.join(on)}), {_BUCKETS}) AS _bucket")
+    bucket = F.hash(*on).bitwiseAND(_BUCKETS - 1).alias("_bucket")
     keys = left.selectExpr(*on, "1 AS _side").unionByName(right.selectExpr(*on, "0 AS _side"))
 
     def salts(own: str, other: str) -> str:
@@ -100,13 +101,15 @@ def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str], strata:
             .join(profile, [*strata, "_bucket"])
             .selectExpr(
                 "* EXCEPT (_bucket, _lefts, _rights)",
-                f"if({own}s = 1, 0, pmod(hash({row}), {own}s)) AS {own}",
+                f"if({own}s = 1, 0, {never_null(f'pmod(hash({row}), {own}s)')}) AS {own}",
                 f"explode(sequence(0, {other}s - 1)) AS {other}",
             )
         )
 
-    partners = salted(right, "_right", "_left").hint("merge")
-    return salted(left, "_left", "_right").join(partners, [*on, "_left", "_right"]).drop("_left", "_right")
+    # The work lies in the pairs, so the tasks mustn't be merged just because their input is small.
+    part = [*on, "_left", "_right"]
+    left, right = spread(salted(left, "_left", "_right"), *part), spread(salted(right, "_right", "_left"), *part)
+    return left.join(right.hint("merge"), part).drop("_left", "_right")
 
 
 def with_group_leader(members: DataFrame, group: str, member_key: Sequence[str], at_least: int = 1) -> DataFrame:

@@ -10,8 +10,8 @@ import gzip
 import math
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import PurePosixPath
 from typing import NamedTuple, Protocol
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,9 @@ from groundsill.functions.batches import Columns, batch_from, each_row
 from groundsill.functions.blocks import STRIDE, cut_blocks, pixel_lists
 from groundsill.functions.grids import TILE
 from groundsill.sources.demand import demand, demanded_blocks
+from groundsill.sources.listing import list_files
 from groundsill.storage import Folder, open_uri
-from groundsill.workspace import materialise
+from groundsill.workspace import materialise, spread
 
 DECODED_BLOCK = (
     "tile_col int, tile_row int, side int, n_copies int, block_col int, block_row int, pixels array<smallint>"
@@ -123,10 +124,8 @@ class TerrainFiles:
     @staticmethod
     def in_folder(spark: SparkSession, folder: Folder) -> "TerrainFiles":
         """The files at ``{folder}/N40/N40W080.hgt.gz``. They are only listed; tasks open those they need."""
-        listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder.uri)
-        depth = len(PurePosixPath(folder.prefix).parts)
-        path = f"regexp_replace(path, '^[^:/]+:(//[^/]*)?(/[^/]+){{{depth}}}/', '') AS path"
-        return TerrainFiles(listing.selectExpr(path, "modificationTime AS modified_at", "_metadata.file_path AS uri"))
+        paths = spread(list_files(spark, folder, folder.subfolders()), "path")
+        return TerrainFiles(paths.withColumn("uri", F.concat(F.lit(quote(folder.child(""), safe=":/")), "path")))
 
     def sides(self, tiles: DataFrame) -> DataFrame:
         """The ``side`` of the given degree tiles' files, null if unreadable. Other files aren't decoded."""

@@ -148,10 +148,17 @@ class Folder:
         system, file = self._resolve(path)
         return system.get_file_info(file).type != fs.FileType.NotFound
 
+    def _entries(self, path: str) -> list[fs.FileInfo]:
+        system, folder = self._resolve(path)
+        return system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+
     def names(self, path: str = "") -> list[str]:
         """What lies directly in a subfolder, sorted; nothing if that doesn't exist."""
-        system, folder = self._resolve(path)
-        return sorted(info.base_name for info in system.get_file_info(fs.FileSelector(folder, allow_not_found=True)))
+        return sorted(entry.base_name for entry in self._entries(path))
+
+    def subfolders(self, path: str = "") -> list[str]:
+        """Those of the :meth:`names` that are folders."""
+        return sorted(entry.base_name for entry in self._entries(path) if entry.type == fs.FileType.Directory)
 
     def withdraw(self, path: str) -> None:
         """Take back one file that this run has written. Doing so twice is harmless."""

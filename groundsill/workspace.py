@@ -9,6 +9,11 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     if configured and (current is None or urlparse(configured).path.rstrip("/") + "/" not in current):
         context.setCheckpointDir(configured)
     elif current is None:
-        if context.master.split("[")[0] != "local":
+        if not _is_local(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="groundsill-"))
     return context.getCheckpointDir()
@@ -41,7 +46,10 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy in a stage whose cost is CPU rather than bytes."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores = spark.sparkContext.defaultParallelism
+    if _is_local(spark) and spark.conf.get(_PARTITIONS_SETTING, None) is None:
+        return cores
+    return max(cores, int(spark.conf.get(_PARTITIONS_SETTING)))
 
 
 def spread(rows: DataFrame, *by) -> DataFrame:
