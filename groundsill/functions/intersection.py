@@ -13,9 +13,9 @@ from groundsill.functions.shapes import Edges, Shapes, contacts, edges_above, me
 _HAIRLINE = 3e-14
 
 
-def is_ground(area: str, box: str) -> Column:
-    """Whether an area computed within ``box`` is more than the rounding error of touching outlines."""
-    return F.expr(f"{area} > {_HAIRLINE}D * hypot({box}.xmax - {box}.xmin, {box}.ymax - {box}.ymin)")
+def rounding_area(box: str) -> Column:
+    """The greatest area that rounding can make of outlines which only touch within ``box``."""
+    return F.expr(f"{_HAIRLINE}D * hypot({box}.xmax - {box}.xmin, {box}.ymax - {box}.ymin)")
 
 
 def _facing_pairs(a: Edges, b: Edges):

@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundsill.functions.geometry import envelope, fingerprint, unless
-from groundsill.functions.intersection import is_ground, shared_areas
+from groundsill.functions.intersection import rounding_area, shared_areas
 from groundsill.operators.box_join import join_boxes
 from groundsill.skew import balanced_join, with_group_leader, without_repeats
 from groundsill.sources.tables import FOOTPRINT
 from groundsill.workspace import materialise
 
-# Degrees; about 100 m, so that a cell holds a handful of houses.
-FOOTPRINT_CELL = 1 / 1024
+# Degrees; about 200 m, so that most houses lie in one cell, and with a few dozen others at most.
+FOOTPRINT_CELL = 1 / 512
 
 
 def copies(footprints: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def _overlaps(side_a: DataFrame, side_b: DataFrame, condition: str = "true") ->
     # Rounding keeps reversed copies a hair away from 1.
     ratio = "areas.common / (areas.first + areas.second - areas.common)"
     iou = f"CASE WHEN same THEN 1D WHEN {ratio} > 1 - 1e-12 THEN 1D ELSE {ratio} END AS iou"
-    return pairs.where(F.col("same") | is_ground("areas.common", "box")).selectExpr("a", "b", iou)
+    return pairs.where(F.col("same") | (F.col("areas.common") > rounding_area("box"))).selectExpr("a", "b", iou)
 
 
 def overlapping_pairs(footprints: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from groundsill.functions.geometry import (
     unless,
 )
 from groundsill.functions.grids import DETAIL_ZOOM, TILE, Grid, map_tiles
-from groundsill.functions.intersection import clip_to_box, is_ground, shared_areas
+from groundsill.functions.intersection import clip_to_box, rounding_area, shared_areas
 from groundsill.functions.overlay import enclosed_polygons
 from groundsill.functions.sql import sql_double
 from groundsill.operators.keying import explode_spans, with_box_cells
@@ -38,8 +38,8 @@ def cut_into_cells(polygons: DataFrame, grid: Grid, key: str) -> DataFrame:
     """One row per polygon and cell of a planar grid that it overlaps.
 
     ``rings`` is what :func:`groundsill.functions.intersection.clip_to_box` leaves of the polygon
-    in that ``cell``, and ``filled`` says that this is the whole cell. Polygons are first cut into
-    rows, which are dealt out to all tasks; filled cells then need no geometry work at all.
+    in that ``cell``, or empty if the cell is ``filled``. Polygons are first cut into rows, which
+    are dealt out to all tasks; filled cells then need no geometry work at all.
     """
     strips = (
         with_box_cells(polygons.select(key, "rings", envelope().alias("box")), replace(grid, n_cols=1))
@@ -50,7 +50,7 @@ def cut_into_cells(polygons: DataFrame, grid: Grid, key: str) -> DataFrame:
     cells = explode_spans(strips, "spans", "_span.inside AS filled").select(
         key, *TILE, "filled", unless("filled", "rings").alias("rings"), grid.extent().alias("cell")
     )
-    return cells.withColumn("rings", F.when(F.col("filled"), box_rings("cell")).otherwise(clip_to_box("rings", "cell")))
+    return cells.withColumn("rings", clip_to_box("rings", "cell"))
 
 
 def clip_to_tiles(polygons: DataFrame, key: str, zoom: int = DETAIL_ZOOM) -> DataFrame:
@@ -58,7 +58,7 @@ def clip_to_tiles(polygons: DataFrame, key: str, zoom: int = DETAIL_ZOOM) -> Dat
     grid = replace(map_tiles(zoom), mercator=False)
     projected = polygons.withColumn("rings", move_points("rings", "p.x", mercator_latitude_sql("p.y")))
     filled, scale = F.col("filled"), sql_double(METRES_PER_DEGREE)
-    pieces = F.when(filled, F.array("rings")).otherwise(enclosed_polygons(unless(filled, "rings")))
+    pieces = F.when(filled, F.array(box_rings("cell"))).otherwise(enclosed_polygons("rings"))
     share = F.least(total_planar_area("pieces") / (grid.cell_width * grid.cell_height), F.lit(1.0))
     in_metres = f"transform(ring, p -> named_struct('x', p.x * {scale}, 'y', p.y * {scale}))"
     return (
@@ -79,21 +79,23 @@ def zone_memberships(footprints: DataFrame, zones: DataFrame, grid: Grid = JOIN_
     A footprint within a cell that the zone fills is settled by the join alone. The others are
     measured against the zone's few edges in their cells.
     """
+    filled, settled = F.col("filled"), F.col("settled")
+    zone_box = F.when(filled, F.col("cell")).otherwise(envelope()).alias("zone_box")
     zone_cells = cut_into_cells(zones, grid, "zone_id").select(
-        "zone_id", *TILE, "filled", F.col("rings").alias("zone"), envelope().alias("zone_box")
+        "zone_id", *TILE, "filled", F.col("rings").alias("zone"), zone_box
     )
+    zone = F.when(settled, F.array()).when(filled, box_rings("zone_box")).otherwise(F.col("zone"))
     boxed = with_box_cells(footprints.select(*FOOTPRINT, "rings", envelope().alias("box")), grid)
-    measured = (
+    return (
         lookup_join(boxed, zone_cells, TILE)
         .where(boxes_meet("box", "zone_box"))
-        .withColumn("settled", F.col("filled") & box_within("box", "zone_box"))
-        .withColumn("areas", shared_areas(unless("settled", "rings"), unless("settled", "zone")))
-        .groupBy(*FOOTPRINT, "zone_id", "box")
-        .agg(*map(F.expr, ("max(settled) AS settled", "max(areas.first) AS area", "sum(areas.common) AS common")))
+        .withColumn("settled", filled & box_within("box", "zone_box"))
+        .withColumn("areas", shared_areas(unless(settled, "rings"), zone))
+        .groupBy(*FOOTPRINT, "zone_id", "settled", rounding_area("box").alias("noise"))
+        .agg(F.expr("max(areas.first) AS area"), F.expr("sum(areas.common) AS common"))
+        .where("settled OR common > noise")
+        .selectExpr(*FOOTPRINT, "zone_id", "settled OR area - common <= noise AS inside")
     )
-    inside = F.col("settled") | ~is_ground("area - common", "box")
-    overlapping = measured.where(F.col("settled") | is_ground("common", "box"))
-    return overlapping.select(*FOOTPRINT, "zone_id", inside.alias("inside"))
 
 
 def flood_exposure(

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from groundsill.sources.geojson import judge_features, number_lines
 from groundsill.sources.map_features import drawable, placed_points, zone_polygons
 from groundsill.sources.tables import read_table, stream_table
 from groundsill.sources.terrain import TerrainFiles
@@ -25,6 +26,9 @@ class Dataset:
     def footprints(self, all_cores: bool = False) -> DataFrame:
         return read_table(self.spark, self.folder, "footprints", all_cores)
 
+    def judged_lines(self) -> DataFrame:
+        return judge_features(number_lines(self.table("feature_lines")).features)
+
     def terrain(self) -> TerrainFiles:
         return TerrainFiles(self.table("terrain_files"))
 

@@ -11,9 +11,7 @@ from groundsill.operators.overlaps import compare_releases, copies, overlapping_
 from groundsill.operators.tiles import with_attributes
 from groundsill.operators.zonal import elevation_ranges
 from groundsill.plans.dataset import Dataset
-from groundsill.sources.geojson import judge_features, numbered_features
 from groundsill.sources.tables import FOOTPRINT
-from groundsill.workspace import materialise
 
 _ROOT = ("leader.file AS root_file", "leader.idx AS root_idx")
 
@@ -50,8 +48,7 @@ def overlapping_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_diff(spark: SparkSession, data_dir: str, min_iou: float = 0.5) -> DataFrame:
     """What the release in ``feature_lines`` kept, added and removed. Releases number differently, so shapes decide."""
     data = Dataset(spark, data_dir)
-    accepted = judge_features(numbered_features(data.table("feature_lines"))).where("reason IS NULL")
-    changes = compare_releases(data.footprints(), materialise(accepted.select(*FOOTPRINT, "rings")), min_iou)
+    changes = compare_releases(data.footprints(), data.judged_lines().where("reason IS NULL"), min_iou)
     return changes.selectExpr(
         "a.file AS old_file", "a.idx AS old_idx", "b.file AS new_file", "b.idx AS new_idx", "change", "iou"
     )

@@ -6,7 +6,7 @@ from groundsill.operators.outlines import repair
 from groundsill.plans.dataset import Dataset
 from groundsill.sinks.ingest import ingest_features, ingest_lines, ingest_listed
 from groundsill.sinks.tables import output_folder
-from groundsill.sources.geojson import audit_lines, judge_features, numbered_features
+from groundsill.sources.geojson import audit_lines
 from groundsill.sources.hosted_files import (
     check_entries,
     chosen_files,
@@ -58,11 +58,11 @@ def feature_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that a load has to drop, each with its number, its line and the reason."""
-    judged = judge_features(numbered_features(Dataset(spark, data_dir).table("feature_lines")))
+    judged = Dataset(spark, data_dir).judged_lines()
     return judged.where("reason IS NOT NULL").select("file", "idx", "line_no", "reason")
 
 
 def footprint_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescue the polygons that a load drops as invalid, such as bow ties, spikes and stray holes."""
-    judged = judge_features(numbered_features(Dataset(spark, data_dir).table("feature_lines")))
+    judged = Dataset(spark, data_dir).judged_lines()
     return repair(judged.where("reason = 'invalid'").select("file", "idx", "rings"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from groundsill.sinks.tables import store
-from groundsill.sources.geojson import holds_feature, judge_features, numbered_features
+from groundsill.sources.geojson import judge_features, number_lines
 from groundsill.sources.hosted_files import check_entries, chosen_files, in_layers, line_features, stored_files
 from groundsill.storage import Folder
 from groundsill.workspace import spread
@@ -84,6 +84,6 @@ def ingest_listed(
 
 def ingest_lines(lines: DataFrame, folder: Folder) -> Ingested:
     """Number and judge the features on rows ``(file, line_no, line)`` and write the table ``ingest``."""
-    skipped = F.count_distinct(F.when(~holds_feature(), F.col("line_no")))
-    files = lines.groupBy("file").agg(skipped.alias("n_skipped")).selectExpr("*", "'ok' AS status")
-    return ingest_features(numbered_features(lines).unionByName(files, allowMissingColumns=True), folder)
+    features, files = number_lines(lines)
+    rows = features.unionByName(files.withColumn("status", F.lit("ok")), allowMissingColumns=True)
+    return ingest_features(rows, folder)

@@ -1,4 +1,4 @@
-"""Joins, group totals and numbering that hold up when one key has a large share of all rows.
+"""Joins and group totals that hold up when one key has a large share of all rows.
 
 Most skewed joins need nothing from here, as adaptive execution splits a partition that has too many
 bytes. It can only do so between two plain shuffles, which is why callers materialise an aggregate
@@ -14,16 +14,14 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from groundsill.functions.sql import never_null
 from groundsill.workspace import materialise, spread, task_count
 
-# The profile of a join has at most this many rows for each stratum, which bounds its broadcast.
-_BUCKETS = 1 << 16
+# The profile of a join has a row for each of 2^16 buckets of keys per stratum, which bounds its broadcast.
+_BUCKET_BITS = 16
 
 # A key is split until a part has about this many rows of either side, and this many pairs.
 ROWS_PER_PART = 50_000
 PAIRS_PER_PART = 1_000_000
 _MAX_SALTS = 4096
 
-_CHUNK_BITS = 13
-
 # No more than this many bytes of rows are ever broadcast.
 BROADCAST_BYTES = 1 << 26
 
@@ -79,31 +77,38 @@ def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str], strata:
     ``strata`` are columns of ``on`` with a few dozen values at most, which are profiled apart.
     Both sides are read twice, the first time only their keys, so they must be deterministic.
     """
-    bucket = F.hash(*on).bitwiseAND(_BUCKETS - 1).alias("_bucket")
-    keys = left.selectExpr(*on, "1 AS _side").unionByName(right.selectExpr(*on, "0 AS _side"))
+    # One of 64 flags tells a bucket's crowded keys from nearly all its others, which stay in one piece.
+    digest = f"hash({', '.join(on)})"
+    bucket = f"{digest} & {2**_BUCKET_BITS - 1} AS _bucket"
+    flag = f"shiftleft(1L, ({digest} >> {_BUCKET_BITS}) & 63)"
 
     def salts(own: str, other: str) -> str:
         part = f"least({ROWS_PER_PART}, greatest(sqrt({PAIRS_PER_PART}), {PAIRS_PER_PART} / {other}))"
-        return f"int(least({_MAX_SALTS}, max(ceil({own} / {part}))))"
+        return f"int(least({_MAX_SALTS}, ceil({own} / {part})))"
 
     profile = F.broadcast(
-        keys.groupBy(*on)
+        left.selectExpr(*on, "1 AS _side")
+        .unionByName(right.selectExpr(*on, "0 AS _side"))
+        .groupBy(*on)
         .agg(F.expr("sum(_side) AS _n_left"), F.expr("sum(1 - _side) AS _n_right"))
         .where("_n_left > 0 AND _n_right > 0")
-        .groupBy(*strata, bucket)
-        .agg(F.expr(f"{salts('_n_left', '_n_right')} AS _lefts"), F.expr(f"{salts('_n_right', '_n_left')} AS _rights"))
+        .selectExpr("*", f"{salts('_n_left', '_n_right')} AS _lefts", f"{salts('_n_right', '_n_left')} AS _rights")
+        .groupBy(*strata, F.expr(bucket))
+        .agg(
+            F.expr("max(_lefts) AS _lefts"),
+            F.expr("max(_rights) AS _rights"),
+            F.expr(f"bit_or(if(_lefts > 1 OR _rights > 1, {flag}, 0)) AS _crowded"),
+        )
     )
 
     def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
-        row = ", ".join(f"`{name}`" for name in rows.columns)
-        return (
-            rows.select("*", bucket)
-            .join(profile, [*strata, "_bucket"])
-            .selectExpr(
-                "* EXCEPT (_bucket, _lefts, _rights)",
-                f"if({own}s = 1, 0, {never_null(f'pmod(hash({row}), {own}s)')}) AS {own}",
-                f"explode(sequence(0, {other}s - 1)) AS {other}",
-            )
+        lot = never_null(f"pmod(hash({', '.join(f'`{name}`' for name in rows.columns)}), {own}s)")
+        is_split = f"(_crowded & {flag}) != 0"
+        profiled = rows.selectExpr("*", bucket).join(profile, [*strata, "_bucket"])
+        return profiled.selectExpr(
+            "* EXCEPT (_bucket, _lefts, _rights, _crowded)",
+            f"if({is_split}, {lot}, 0) AS {own}",
+            f"explode(if({is_split}, sequence(0, {other}s - 1), array(0))) AS {other}",
         )
 
     # The work lies in the pairs, so the tasks mustn't be merged just because their input is small.
@@ -128,26 +133,3 @@ def with_group_leader(members: DataFrame, group: str, member_key: Sequence[str],
         .where(F.col("n_members") >= at_least)
     )
     return salted.join(totals, [group, "_salt"]).drop("_salt")
-
-
-def with_running_number(rows: DataFrame, group: str, order: str, name: str) -> DataFrame:
-    """Number each group's rows from 1 by the integer ``order``, keeping one of the rows that are equal in both.
-
-    Rows are numbered within chunks of 8,192 successive values, and only the chunks' sizes are added
-    up per group, so a huge group is numbered by many tasks.
-    """
-    chunked = rows.withColumn("_chunk", F.shiftright(order, _CHUNK_BITS))
-    earlier = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        chunked.groupBy("_chunk", group)
-        .agg(F.size(F.collect_set(order)).alias("_size"))
-        .select("_chunk", group, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
-    )
-    within = f"OVER (PARTITION BY _chunk, {group} ORDER BY {order})"
-    return (
-        spread(chunked, "_chunk", group)
-        .selectExpr("*", f"dense_rank() {within} AS _rank", f"lag({order}) {within} <=> {order} AS _repeat")
-        .where("NOT _repeat")
-        .join(offsets, ["_chunk", group])
-        .selectExpr("* EXCEPT (_chunk, _rank, _repeat, _offset)", f"_offset + _rank AS {name}")
-    )

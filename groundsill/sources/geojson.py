@@ -1,10 +1,13 @@
 """GeoJSON features as text: finding them on lines, numbering them, and judging their polygons."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from groundsill.functions.validity import with_polygon_fault
-from groundsill.skew import with_running_number
+from groundsill.skew import without_repeats
+from groundsill.workspace import materialise, spread
 
 FEATURE_START = '{"type":"Feature"'
 
@@ -18,6 +21,10 @@ _WHOLE_LINE = rf"\A(?=.*+\z){FEATURE_LINE}"
 # A feature in any other spacing or key order, which the line-wise format doesn't see.
 _LOOKS_LIKE_FEATURE = r'"type"[ \t]*:[ \t]*"Feature"'
 
+# Lines are numbered in chunks of 2^13 successive positions. A chunk with far more rows is full of repeats.
+_CHUNK_BITS = 13
+OVERFULL_CHUNK = 4 << _CHUNK_BITS
+
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unfit')"
 _FEATURE = "geometry struct<type: string, coordinates: array<array<array<{}>>>>, unfit string"
 
@@ -43,11 +50,38 @@ def feature_text(line: str = "line") -> Column:
     return F.regexp_extract(line, _WHOLE_LINE, 1)
 
 
-def numbered_features(lines: DataFrame) -> DataFrame:
-    """``file, idx, line_no, feature`` of the lines that hold a feature; ``idx`` counts them per file from 1."""
-    matched = lines.select("file", "line_no", "line").where(holds_feature())
-    numbered = with_running_number(matched, "file", "line_no", "idx")
-    return numbered.select("file", "idx", "line_no", feature_text().alias("feature"))
+class NumberedLines(NamedTuple):
+    """``features`` has ``file, idx, line_no, feature``; ``files`` has ``file`` and its ``n_skipped`` other lines."""
+
+    features: DataFrame
+    files: DataFrame
+
+
+def number_lines(lines: DataFrame) -> NumberedLines:
+    """Number each file's lines with a feature from 1, counting repeated rows once.
+
+    Lines are numbered within their chunk, and only the chunks' sizes are added up per file, so a
+    huge file is numbered by many tasks.
+    """
+    chunk = ["chunk", "file"]
+    chunked = lines.select("file", "line_no", "line", F.shiftright("line_no", _CHUNK_BITS).alias("chunk"))
+    per_kind = chunked.groupBy(*chunk, holds_feature().alias("matched"))
+    sizes = materialise(per_kind.agg(F.expr("size(collect_set(line_no)) AS n_lines"), F.expr("count(*) AS n_rows")))
+    earlier = Window.partitionBy("file").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.where("matched").select(*chunk, F.sum("n_lines").over(earlier).alias("n_earlier"))
+
+    matched = chunked.where(holds_feature())
+    if not sizes.where(F.col("n_rows") > OVERFULL_CHUNK).isEmpty():
+        matched = without_repeats(matched, ["line_no", "file"])
+    within = Window.partitionBy(*chunk).orderBy("line_no")
+    features = (
+        spread(matched, *chunk)
+        .withColumns({"rank": F.dense_rank().over(within), "previous": F.lag("line_no").over(within)})
+        .where("previous IS DISTINCT FROM line_no")
+        .join(offsets, chunk)
+        .select("file", F.expr("coalesce(n_earlier, 0) + rank AS idx"), "line_no", feature_text().alias("feature"))
+    )
+    return NumberedLines(features, sizes.groupBy("file").agg(F.expr("sum(if(matched, 0, n_lines)) AS n_skipped")))
 
 
 def _parse_sql(number_type: str) -> str:

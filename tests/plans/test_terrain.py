@@ -7,7 +7,9 @@ import numpy as np
 
 from groundsill.plans import terrain as plans
 from groundsill.sinks.tables import BatchTable
-from tests.support.model import VOID, degree_tiles, filled_voids, grouped, groups_of, on_map, tile_name
+from groundsill.sinks.terrain_store import TerrainStore
+from groundsill.storage import Folder
+from tests.support.model import VOID, degree_tiles, elevation, filled_voids, grouped, groups_of, on_map, tile_name
 from tests.support.rows import assert_rows
 
 
@@ -31,6 +33,11 @@ def test_terrain_ingest(spark, tables, model, tmp_path):
     assert_rows(plans.terrain_ingest(spark, tables, str(tmp_path)), expected, 1)
     assert_rows(BatchTable(spark, f"{tmp_path}/quarantine").read(), [row[:2] for row in expected if row[1] != "ok"], 1)
 
+    tile, raster = max(model.rasters.items(), key=lambda entry: len(entry[1]))
+    cols, rows = range(60, 70), range(len(raster) - 3, len(raster) + 3)
+    window = TerrainStore(spark, Folder(str(tmp_path))).window(*tile, cols, rows)
+    assert_rows(window, [(col, row, elevation(raster, col, row)) for col, row in product(cols, rows[:3])], 2)
+
 
 def test_terrain_demand(spark, tables, model):
     files = grouped((tile, file) for (file, _), rings in model.footprints.items() for tile in degree_tiles(rings))

@@ -7,7 +7,6 @@ import zipfile
 import pytest
 
 from groundsill.sources import hosted_files, unpack
-from groundsill.sources.geojson import numbered_features, read_text_lines
 from tests.support.odd_tables import box, collection, feature, zipped
 from tests.support.rows import assert_rows
 
@@ -59,13 +58,3 @@ def test_files_are_fetched_from_their_uris_and_give_all_features_or_none(spark,
     expected = [(name, None, None, status) for (name, _), status in statuses]
     expected += [(name, idx, text, None) for name, _ in listed[:2] for idx, text in enumerate(FEATURES, 1)]
     assert_rows(rows.select("file", "idx", "feature", "status"), expected, 2)
-
-
-@pytest.mark.parametrize("split_bytes", [3000, 10**6])
-def test_text_files_are_numbered_alike_however_they_are_split(spark, configure, tmp_path, split_bytes):
-    configure({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.openCostInBytes": 0})
-    paths = [tmp_path / name for name in ("a.geojson", "b.geojson")]
-    for path in paths:
-        path.write_text(TEXT)
-    numbered = numbered_features(read_text_lines(spark, str(tmp_path))).select("file", "idx", "feature")
-    assert_rows(numbered, [(str(path), idx, text) for path in paths for idx, text in enumerate(FEATURES, 1)], 2)

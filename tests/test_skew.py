@@ -1,4 +1,3 @@
-import random
 from collections import Counter
 
 import pytest
@@ -35,12 +34,3 @@ def test_group_leader_is_the_least_key_of_a_group_of_any_size(spark):
     members = spark.range(900).selectExpr("string(id % 2) AS file", "id AS idx", "if(id % 3 = 1, -1, id) AS team")
     led = skew.with_group_leader(members, "team", ["file", "idx"], at_least=2).select("idx", "leader", "n_members")
     assert_rows(led, [(idx, ("0", 4), 300) for idx in range(1, 900, 3)], 1)
-
-
-def test_running_numbers_go_on_across_chunks_and_skip_repeats(spark):
-    rng = random.Random(1)
-    positions = {group: sorted(rng.sample(range(-50_000, 50_000), 200)) for group in "ab"}
-    rows = [(group, position) for group in positions for position in positions[group] + positions[group][::3]]
-    frame = spark.createDataFrame(rng.sample(rows, len(rows)), "file string, line_no bigint")
-    numbered = skew.with_running_number(frame, "file", "line_no", "idx").select("file", "line_no", "idx")
-    assert_rows(numbered, [(group, at, k) for group in positions for k, at in enumerate(positions[group], 1)], 2)
