@@ -87,14 +87,14 @@ def trace(shapes: DataFrame, placement: Placement | None = None, exact_shares: b
     return shapes.mapInArrow(trace_shapes, StructType([*fields, *StructType.fromDDL(_REQUEST)]))
 
 
-def join_blocks(requests: DataFrame, blocks: DataFrame, raster: Sequence[str]) -> DataFrame:
+def join_blocks(requests: DataFrame, blocks: DataFrame, raster: Sequence[str], salt_by: Sequence[str]) -> DataFrame:
     """Give each request its block, if there is one. A negative ``block_row`` asks for none.
 
     ``raster`` names the columns that identify a raster on both sides. Both also have its
-    ``n_copies``: each block is repeated that often, and each request picks one copy. Should a copy
-    still get too many, adaptive execution splits it further, as both sides are plain shuffles.
+    ``n_copies``: each block is repeated that often, and each request picks one copy by a hash of
+    its columns ``salt_by``. Should a copy still get too many, adaptive execution splits it further.
     """
-    lot = F.hash(*requests.columns)
+    lot = F.hash(*salt_by)
     # Requests for no block would all have the same key, so they draw among endless copies.
     copy = F.when(F.col("block_row") < 0, lot).when(F.col("n_copies") > 1, F.pmod(lot, "n_copies")).otherwise(0)
     salted = requests.withColumn("_copy", copy).drop("n_copies")
@@ -116,7 +116,7 @@ def look_up(traced: DataFrame, blocks: DataFrame, raster: Sequence[str]) -> Data
     """
     at = f"int(origin + cell div {BLOCK} * stride + cell % {BLOCK})"
     return (
-        join_blocks(traced, blocks, raster)
+        join_blocks(traced, blocks, raster, salt_by=traced.drop("runs").columns)
         .selectExpr("*", "inline_outer(runs)")
         .selectExpr("*", "explode_outer(sequence(first, last)) AS cell")
         .selectExpr(

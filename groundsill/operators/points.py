@@ -41,7 +41,7 @@ def sample_points(points: DataFrame, source: TerrainSource) -> DataFrame:
     def along(row: str) -> str:
         return f"({pixel('floor(u)', row)} * (1 - u % 1) + {pixel('floor(u) + 1', row)} * (u % 1))"
 
-    return join_blocks(located, terrain.blocks, TILE).selectExpr(
+    return join_blocks(located, terrain.blocks, TILE, salt_by=["point"]).selectExpr(
         "point.*",
         f"{pixel('floor(u + 0.5D)', 'floor(v + 0.5D)')} AS pixel_m",
         f"{along('floor(v)')} * (1 - v % 1) + {along('floor(v) + 1')} * (v % 1) AS bilinear_m",

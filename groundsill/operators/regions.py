@@ -9,9 +9,10 @@ from groundsill.functions.blocks import BLOCK
 from groundsill.functions.cover import POLYGONS, frame
 from groundsill.functions.geometry import box_within, envelope
 from groundsill.functions.grids import TILE
+from groundsill.functions.sql import never_null
 from groundsill.operators.box_join import join_boxes
 from groundsill.operators.histograms import collect_histograms
-from groundsill.operators.pixels import look_up, trace
+from groundsill.operators.pixels import join_blocks, look_up, trace
 from groundsill.operators.zonal import elevation_ranges
 from groundsill.sources.regions import proper_extents, region_blocks, sound_headers
 from groundsill.sources.tables import FOOTPRINT, NUMBER_FIRST
@@ -136,38 +137,39 @@ def best_source_ranges(footprints: DataFrame, regions: DataFrame, terrain: Terra
     )
 
 
+def _data_midpoints(regions: DataFrame) -> DataFrame:
+    """``region_id``, ``value`` and the midpoint (``x``, ``y``) of every data pixel of band 0."""
+    col, row = f"(block_col * {BLOCK} + cell % stride + 0.5D)", f"(block_row * {BLOCK} + cell div stride + 0.5D)"
+    x = f"extent.xmin + {col} * (extent.xmax - extent.xmin) / n_cols"
+    y = f"extent.ymax - {row} * (extent.ymax - extent.ymin) / n_rows"
+    # What lies far off the globe is drawn in, but stays off it, so that whole degrees fit an integer.
+    near = (f"least(greatest({position}, -360D), 360D) AS {axis}" for axis, position in (("x", x), ("y", y)))
+    pixels = region_blocks(regions).selectExpr("*", "posexplode(pixels) AS (cell, value)")
+    return pixels.where("value IS NOT NULL").selectExpr("region_id", "double(value) AS value", *near)
+
+
 def terrain_differences(regions: DataFrame, source: TerrainSource) -> DataFrame:
     """Per sound region, how far the terrain lies above its band-0 pixels: count, bias, RMSE and greatest gap."""
     headers = materialise(sound_headers(regions))
     terrain = source.under(headers.selectExpr("extent AS box"))
-    col, row = f"(block_col * {BLOCK} + cell % stride + 0.5D)", f"(block_row * {BLOCK} + cell div stride + 0.5D)"
-    midpoints = (
-        region_blocks(regions)
-        .selectExpr("*", "posexplode(pixels) AS (cell, value)")
-        .selectExpr(
-            "region_id",
-            "double(value) AS value",
-            f"extent.xmin + {col} * (extent.xmax - extent.xmin) / n_cols AS x",
-            f"extent.ymax - {row} * (extent.ymax - extent.ymin) / n_rows AS y",
-        )
-        .where("value IS NOT NULL AND abs(x) <= 180 AND abs(y) <= 90")
-    )
     # Many fine pixels share one terrain pixel; only their moments are shuffled.
     moments = (
-        midpoints.withColumn("tile_col", F.expr("try_cast(floor(x) AS int) + 180"))
-        .withColumn("tile_row", F.expr("90 - try_cast(ceil(y) AS int)"))
+        _data_midpoints(regions)
+        .selectExpr("*", f"{never_null('int(floor(x))')} + 180 AS tile_col")
+        .selectExpr("*", f"90 - {never_null('int(ceil(y))')} AS tile_row")
         .join(F.broadcast(terrain.tiles.where("side IS NOT NULL")), list(TILE))
         .groupBy(
             "region_id",
             *TILE,
-            F.expr("int((x - floor(x)) * (side - 1) + 0.5D) AS pixel_col"),
-            F.expr("int((ceil(y) - y) * (side - 1) + 0.5D) AS pixel_row"),
+            "n_copies",
+            F.expr(never_null("int((x - (tile_col - 180)) * (side - 1) + 0.5D)")).alias("pixel_col"),
+            F.expr(never_null("int((90 - tile_row - y) * (side - 1) + 0.5D)")).alias("pixel_row"),
         )
         .agg(*(F.expr(f"{moment}(value) AS {moment}") for moment in ("count", "avg", "var_pop", "min", "max")))
         .selectExpr("*", f"int(pixel_col div {BLOCK}) AS block_col", f"int(pixel_row div {BLOCK}) AS block_row")
     )
     differences = (
-        moments.join(terrain.blocks.hint("merge"), ["block_col", "block_row", *TILE])
+        join_blocks(moments, terrain.blocks, TILE, salt_by=["region_id", "pixel_col", "pixel_row"])
         .withColumn("terrain", F.expr(f"double(pixels[origin + pixel_row % {BLOCK} * stride + pixel_col % {BLOCK}])"))
         .where("terrain IS NOT NULL")
         .groupBy("region_id")

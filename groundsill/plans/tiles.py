@@ -74,7 +74,7 @@ def overview_thinning(
     spark: SparkSession, data_dir: str, min_zoom: int = 10, max_zoom: int = 14, keep: int = 100
 ) -> DataFrame:
     """The largest footprints of every low-zoom tile, which are all that such a tile has room for."""
-    return pyramids.largest_per_tile(Dataset(spark, data_dir).footprints(), min_zoom, max_zoom, keep)
+    return pyramids.largest_per_tile(Dataset(spark, data_dir).footprints(all_cores=True), min_zoom, max_zoom, keep)
 
 
 def adaptive_tiling(spark: SparkSession, data_dir: str, capacity: int = 200, max_zoom: int = 18) -> DataFrame:
@@ -84,7 +84,7 @@ def adaptive_tiling(spark: SparkSession, data_dir: str, capacity: int = 200, max
 
 def approx_tile_counts(spark: SparkSession, data_dir: str, min_zoom: int = 10, max_zoom: int = 17) -> DataFrame:
     """Estimate how many tile files an export would write, per source file and zoom, before paying for it."""
-    return pyramids.estimated_tile_counts(Dataset(spark, data_dir).footprints(), min_zoom, max_zoom)
+    return pyramids.estimated_tile_counts(Dataset(spark, data_dir).footprints(all_cores=True), min_zoom, max_zoom)
 
 
 def approx_hot_tiles(spark: SparkSession, data_dir: str, zoom: int = 10, share: float = 0.005) -> DataFrame:
@@ -104,7 +104,7 @@ def polygon_generalisation(spark: SparkSession, data_dir: str, min_zoom: int = 1
     tile. The layer ``zones`` has every zone without the detail that the zoom can't show.
     """
     data = Dataset(spark, data_dir)
-    built_up = square_off(data.footprints(), min_zoom, max_zoom).withColumn("layer", F.lit("built_up"))
+    built_up = square_off(data.footprints(all_cores=True), min_zoom, max_zoom).withColumn("layer", F.lit("built_up"))
     zones = thin_polygons(data.zones(), min_zoom, max_zoom).withColumn("layer", F.lit("zones"))
     both = built_up.unionByName(zones, allowMissingColumns=True)
     return both.select("layer", *ZOOMED_TILE, "part", "zone_id", "rings")

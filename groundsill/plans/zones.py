@@ -26,7 +26,7 @@ def approx_zone_histogram(spark: SparkSession, data_dir: str, max_bins: int = MA
 def footprint_zone_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which footprints overlap which zones, and whether they lie wholly inside."""
     data = Dataset(spark, data_dir)
-    return zone_memberships(data.footprints(), data.zones())
+    return zone_memberships(data.footprints(all_cores=True), data.zones())
 
 
 def zone_flood_exposure(spark: SparkSession, data_dir: str, levels_m: Sequence[int] = (0, 2, 5, 10)) -> DataFrame:

@@ -17,4 +17,5 @@ def list_files(spark: SparkSession, folder: Folder, subfolders: Iterable[str]) -
             paths = [f"{subfolder['path']}/{name}" for name in folder.names(subfolder["path"])]
             yield pa.record_batch({"path": pa.array(paths, pa.string())})
 
-    return spark.createDataFrame(list(zip(subfolders)), "path string").mapInArrow(list_subfolders, "path string")
+    names = spark.createDataFrame(pa.table({"path": pa.array(subfolders, pa.string())}))
+    return names.mapInArrow(list_subfolders, names.schema)

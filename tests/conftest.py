@@ -40,7 +40,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
     }
-    session = SparkSession.builder.master("local[4]").config(map=settings).getOrCreate()
+    # Four cores, and a second attempt for every task.
+    session = SparkSession.builder.master("local[4, 2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     return session
 

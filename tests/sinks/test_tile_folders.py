@@ -1,13 +1,22 @@
-"""Which tile files a restart or a correction touches."""
+"""Which tile files a retry, a restart or a correction touches."""
+
+from unittest.mock import Mock
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
+from groundsill.operators.tiles import building_features, building_tiles
 from groundsill.plans.dataset import Dataset
+from groundsill.sinks import editable
 from groundsill.sinks.editable import TileSet
 from groundsill.sinks.resumable import ResumableExport
+from groundsill.sinks.tile_files import write_tiles
 from groundsill.storage import Folder
+from groundsill.workspace import materialise
 from tests.support.odd_tables import box, moment
-from tests.support.rows import frame_of, rows_of
+from tests.support.rows import assert_rows, frame_of, rows_of
+from tests.support.vector_tiles import tile_files
 
 
 @pytest.fixture
@@ -20,6 +29,34 @@ def written_at(folder, pattern="*.mvt") -> dict:
     return {str(file.relative_to(folder)): file.stat().st_mtime_ns for file in folder.rglob(pattern)}
 
 
+def test_tasks_that_die_halfway_and_another_row_order_give_the_same_bytes(spark, odd_tables, configure, tmp_path):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("a made-up loss of the executor")
+
+    data = Dataset(spark, odd_tables)
+    features = materialise(building_features(data.footprints(), data.terrain()))
+    expected = rows_of(write_tiles(building_tiles(features), Folder(f"{tmp_path}/calm")))
+    configure({"spark.sql.shuffle.partitions": 5, "spark.sql.execution.arrow.maxRecordsPerBatch": 3})
+    tiles = building_tiles(features.orderBy(F.rand(1)))
+    assert_rows(write_tiles(tiles.mapInArrow(dying_once, tiles.schema), Folder(f"{tmp_path}/rough")), expected, 1)
+    assert tile_files(tmp_path / "rough", gzipped=False) == tile_files(tmp_path / "calm", gzipped=False)
+
+
+def test_a_batch_that_stops_before_its_tiles_are_written_is_finished_later(spark, inputs, tmp_path, monkeypatch):
+    footprints, terrain = inputs
+    stopped, restarted = (TileSet(spark, Folder(str(tmp_path)), terrain) for _ in range(2))
+    stopped.export(footprints)
+    insert = frame_of(spark, "footprint_edits", [(1, "/new", 1, "upsert", [box(0.9, 0.3)], moment(1), moment(1))])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(editable, "write_tiles", Mock(side_effect=InterruptedError))
+        stopped.apply(insert)
+    assert len(written_at(tmp_path)) == 5
+    restarted.apply(insert)
+    assert len(written_at(tmp_path)) == restarted.tiles().count() == 6
+
+
 def test_a_restart_keeps_finished_tiles_and_a_third_run_writes_nothing(spark, inputs, tmp_path):
     def export():
         return ResumableExport(spark, Folder(str(tmp_path)))
