@@ -120,25 +120,6 @@ def perimeter(rings: str = "rings") -> Column:
     )
 
 
-def alignment(fold: int, rings: str = "rings") -> Column:
-    """From 0 to 1, how much of the shell's length runs in ``fold`` evenly spaced directions.
-
-    It is near 1 for a long, thin shape with ``fold=2``, and 1 for a shape of right angles with ``fold=4``.
-    """
-    shell = f"{rings}[0]"
-    dx = f"({shell}[i].x - {shell}[i - 1].x) * cos(radians({shell}[0].y))"
-    dy = f"{shell}[i].y - {shell}[i - 1].y"
-    walls = (
-        f"transform(sequence(1, size({shell}) - 1),"
-        f" i -> named_struct('length', hypot({dx}, {dy}), 'angle', {fold} * atan2({dy}, {dx})))"
-    )
-    return F.expr(
-        f"aggregate({walls}, array(0D, 0D, 0D),"
-        " (s, w) -> array(s[0] + w.length * cos(w.angle), s[1] + w.length * sin(w.angle), s[2] + w.length),"
-        " s -> hypot(s[0], s[1]) / s[2])"
-    )
-
-
 def is_well_formed(rings: str = "rings") -> Column:
     """Whether there is a ring, and all are closed, have four points or more and lie on the globe. Never null."""
     points_fit = "forall(ring, p -> abs(p.x) <= 180 AND abs(p.y) < 90)"

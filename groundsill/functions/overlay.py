@@ -5,13 +5,15 @@ have filled ground on one side only, and walk them into rings.
 """
 
 from collections.abc import Callable
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from groundsill.functions.batches import changes, distinct, lengths, nest, offsets, owners, portions, ranges
+from groundsill.functions.batches import changes, distinct, lengths, nest, numbers, offsets, owners, portions, ranges
 from groundsill.functions.geometry import RINGS
 from groundsill.functions.shapes import TOLERANCE, Edges, Shapes, contacts, edges_above, enclosing_rings
 
@@ -191,3 +193,25 @@ def enclosed_polygons(rings: str | Column) -> Column:
 def united_polygons(polygons: str | Column) -> Column:
     """The union of an array of valid polygons, as valid polygons that share single points at most."""
     return F.arrow_udf(_united, f"array<{RINGS}>")(polygons)
+
+
+def outlined_squares(squares: str | Column, side: int) -> Column:
+    """Like :func:`united_polygons` for distinct unit squares, each given as ``y * side + x``."""
+
+    @F.arrow_udf(f"array<{RINGS}>")
+    def outlined(squares: pa.Array) -> pa.Array:
+        results = []
+        for part in portions(4 * lengths(squares), _EDGES_AT_ONCE):
+            shape = owners(lengths(squares[part]))
+            y, x = np.divmod(numbers(squares[part].flatten()), side)
+            place, sides = (shape * (side + 1) + y) * (side + 1) + x, []
+            for (x0, y0), (x1, y1) in pairwise(((0, 0), (1, 0), (1, 1), (0, 1), (0, 0))):
+                has_neighbour = np.isin(place + (x0 - x1) * (side + 1) + (y1 - y0), place)
+                ends = np.array([x + x0, y + y0, x + x1, y + y1], float)
+                sides.append(Edges(shape, shape, *ends).take(~has_neighbour))
+            border = reduce(Edges.plus, sides)
+            border = border.take(np.argsort(border.shape, kind="stable"))
+            results.append(_into_polygons(_trace(border, part.stop - part.start)))
+        return pa.concat_arrays(results)
+
+    return outlined(squares)

@@ -1,11 +1,14 @@
 """Telling buildings from outlines that a machine drew by mistake, by their shape alone."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from groundsill.functions.geometry import alignment
+from groundsill.functions.batches import records
+from groundsill.functions.shapes import Shapes
 from groundsill.learning.shape_types import DESCRIPTION, describe
 from groundsill.sources.tables import FOOTPRINT
 
@@ -13,9 +16,25 @@ _FEATURES = (*DESCRIPTION, "elongation", "squareness")
 _SCORE_STEPS = 10_000
 
 
+def _alignments(rings: pa.Array) -> pa.Array:
+    """From 0 to 1, how much of the shell's length runs along one axis, and along two that are at right angles."""
+    shapes = Shapes.from_arrow(rings)
+    walls = shapes.keep_points(shapes.is_shell()[shapes.ring_of_point]).edges()
+    step = (walls.x1 - walls.x0) * np.cos(np.radians(walls.y0)) + 1j * (walls.y1 - walls.y0)
+    length = np.abs(step)
+
+    def alignment(n_directions: int) -> np.ndarray:
+        folded = length * (step / length) ** n_directions
+        across, along, total = (np.bincount(walls.shape, v, shapes.size) for v in (folded.real, folded.imag, length))
+        return np.hypot(across, along) / total
+
+    return records(elongation=alignment(2), squareness=alignment(4))
+
+
 def with_features(footprints: DataFrame) -> DataFrame:
     """Replace ``rings`` by the vector ``features``: size, compactness, detail, elongation and squareness."""
-    described = describe(footprints).withColumns({"elongation": alignment(2), "squareness": alignment(4)})
+    alignments = F.arrow_udf(_alignments, "struct<elongation:double, squareness:double>")("rings")
+    described = describe(footprints).withColumn("walls", alignments).selectExpr("* EXCEPT (walls)", "walls.*")
     return described.withColumn("features", array_to_vector(F.array(*_FEATURES))).drop("rings", *_FEATURES)
 
 

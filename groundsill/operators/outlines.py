@@ -16,7 +16,7 @@ from groundsill.functions.geometry import (
 )
 from groundsill.functions.grids import TILE, ZOOMED_TILE
 from groundsill.functions.intersection import shared_areas
-from groundsill.functions.overlay import enclosed_polygons
+from groundsill.functions.overlay import enclosed_polygons, outlined_squares
 from groundsill.functions.simplify import kept_positions, thinned_inwards
 from groundsill.functions.sql import sql_double
 from groundsill.functions.validity import with_polygon_fault
@@ -91,12 +91,8 @@ def square_off(footprints: DataFrame, min_zoom: int, max_zoom: int) -> DataFrame
     """
     side = 1 << _SQUARE_BITS
     squares = with_pyramid_cells(footprints.select("rings"), min_zoom + _SQUARE_BITS, max_zoom + _SQUARE_BITS)
-    corners = ", ".join(
-        f"named_struct('x', double(s % {side} + {right}), 'y', double(s div {side} + {down}))"
-        for right, down in ((0, 0), (1, 0), (1, 1), (0, 1), (0, 0))
-    )
-    longitude = f"(tile_col + p.x / {side}) / pow(2, zoom) * 360 - 180"
-    latitude = f"degrees(atan(sinh(pi() * (1 - 2 * (tile_row + p.y / {side}) / pow(2, zoom)))))"
+    longitude = f"(tile_col + p.x / {side}) / n_tiles * 360 - 180"
+    latitude = f"degrees(atan(sinh(pi() * (1 - 2 * (tile_row + p.y / {side}) / n_tiles))))"
     return (
         squares.selectExpr(
             f"zoom - {_SQUARE_BITS} AS zoom",
@@ -106,9 +102,9 @@ def square_off(footprints: DataFrame, min_zoom: int, max_zoom: int) -> DataFrame
         .distinct()
         .transform(spread, *reversed(ZOOMED_TILE))
         .groupBy(*reversed(ZOOMED_TILE))
-        .agg(F.expr(f"transform(collect_list(square), s -> array({corners})) AS squares"))
-        .select(*ZOOMED_TILE, F.posexplode(enclosed_polygons("squares")).alias("part", "rings"))
-        .withColumn("rings", move_points("rings", longitude, latitude))
+        .agg(F.expr("sort_array(collect_list(square)) AS squares"), F.expr("pow(2, zoom) AS n_tiles"))
+        .select("*", F.posexplode(outlined_squares("squares", side)).alias("part", "rings"))
+        .select(*ZOOMED_TILE, "part", move_points("rings", longitude, latitude).alias("rings"))
     )
 
 

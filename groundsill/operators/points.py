@@ -10,7 +10,8 @@ from groundsill.operators.box_join import join_boxes
 from groundsill.operators.overlaps import FOOTPRINT_CELL
 from groundsill.operators.pixels import join_blocks
 from groundsill.operators.zonal import elevation_ranges
-from groundsill.sources.tables import FOOTPRINT
+from groundsill.skew import without_repeats
+from groundsill.sources.tables import FOOTPRINT, NUMBER_FIRST
 from groundsill.sources.terrain import TerrainSource
 from groundsill.workspace import materialise
 
@@ -57,7 +58,7 @@ def range_misses(points: DataFrame, footprints: DataFrame, terrain: TerrainSourc
     boxed = footprints.select(*FOOTPRINT, "rings", envelope().alias("box"))
     near = join_boxes(spots, "spot", boxed, "box", FOOTPRINT_CELL)
     hits = materialise(near.where(covers_point("rings", "spot.xmin", "spot.ymin")).drop("spot", "box"))
-    ranges = elevation_ranges(hits.select(*FOOTPRINT, "rings").distinct(), terrain)
+    ranges = elevation_ranges(without_repeats(hits.select(*FOOTPRINT, "rings"), NUMBER_FIRST), terrain)
     miss = "least(measured_m - elevation_min, 0) + greatest(measured_m - elevation_max, 0)"
     return hits.join(ranges, list(FOOTPRINT)).selectExpr(
         "point_id", *FOOTPRINT, f"if(elevation_min IS NULL, NULL, {miss}) AS miss_m"

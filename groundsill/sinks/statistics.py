@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from groundsill.functions.grids import degree_tile_name
 from groundsill.operators.zonal import TILE_MISSING, elevation_ranges
 from groundsill.sinks.tables import KeyedTable
-from groundsill.sources.tables import FOOTPRINT
+from groundsill.sources.tables import FOOTPRINT, NUMBER_FIRST
 from groundsill.sources.terrain import TerrainSource
 from groundsill.storage import Folder
 from groundsill.workspace import materialise
@@ -36,7 +36,7 @@ class StatisticsTable:
     def await_terrain(self, keyed: DataFrame) -> None:
         """Start without any terrain, given a row per footprint and degree tile. A started table is left alone."""
         errors = F.sort_array(F.collect_list(F.concat(F.lit(TILE_MISSING), degree_tile_name())))
-        waiting = keyed.groupBy(*FOOTPRINT).agg(errors.alias("errors"))
+        waiting = keyed.groupBy(*NUMBER_FIRST).agg(errors.alias("errors"))
         nothing = ("0L AS n_pixels", "double(NULL) AS elevation_min", "double(NULL) AS elevation_max")
         self._rows.add(waiting.selectExpr(*FOOTPRINT, *nothing, "errors", "false AS retried"), batch=0)
 
@@ -45,7 +45,8 @@ class StatisticsTable:
 
         A tile stays missing if the stored row and the new files both lack it. Other errors add up.
         """
-        both = elevation_ranges(footprints, new_terrain).alias("new").join(self.read().alias("old"), list(FOOTPRINT))
+        new = elevation_ranges(footprints, new_terrain)
+        both = new.alias("new").join(self.read().alias("old"), list(NUMBER_FIRST))
         lasting = f"filter(concat(old.errors, new.errors), error -> NOT startswith(error, '{TILE_MISSING}'))"
         merged = both.selectExpr(
             *FOOTPRINT,

@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundsill.functions.grids import DEGREE_TILES, TILE
+from groundsill.functions.grids import DEGREE_TILES
 from groundsill.operators.keying import with_cells
 from groundsill.operators.zonal import with_error_line
 from groundsill.sinks.ingest import outcomes
+from groundsill.sinks.sheets import filed_by_tile, on_tiles
 from groundsill.sinks.statistics import StatisticsTable
 from groundsill.sinks.tables import BatchTable, KeyedTable
+from groundsill.skew import without_repeats
 from groundsill.sources.geojson import feature_text, judge_features
 from groundsill.sources.hosted_files import line_features
-from groundsill.sources.tables import FOOTPRINT
+from groundsill.sources.tables import FOOTPRINT, NUMBER_FIRST
 from groundsill.sources.terrain import TerrainFiles
 from groundsill.storage import Folder
 from groundsill.streaming.job import StreamJob
@@ -83,18 +85,18 @@ class TerrainArrivals(StreamJob):
         super().__init__(spark, folder)
         self.table = StatisticsTable(spark, folder)
         self._footprints = footprints
-        self._by_tile = BatchTable(spark, folder.child("footprints_by_tile"), partition_by=TILE)
+        self._by_tile = BatchTable(spark, folder.child("footprints_by_tile"), partition_by=["sheet"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        self._by_tile.add(with_cells(self._footprints, DEGREE_TILES).hint("rebalance", *TILE), batch=0)
+        filed = filed_by_tile(with_cells(self._footprints, DEGREE_TILES))
+        self._by_tile.add(filed.hint("rebalance", "sheet").sortWithinPartitions("sheet", "tile"), batch=0)
         self.table.await_terrain(self._by_tile.read())
         return stream
 
     def write(self, rows: DataFrame, batch: int) -> None:
         files = TerrainFiles(rows)
-        # Paths are unique, so no more of them name a tile than the globe has tiles.
-        affected = self._by_tile.read().join(F.broadcast(files.named.select(*TILE)), list(TILE), "left_semi")
-        self.table.add_terrain(materialise(affected.drop(*TILE).dropDuplicates(list(FOOTPRINT))), files, batch)
+        affected = on_tiles(self._by_tile.read(), files.named).select(*FOOTPRINT, "rings")
+        self.table.add_terrain(materialise(without_repeats(affected, NUMBER_FIRST)), files, batch)
 
     def result(self) -> DataFrame:
         return with_error_line(self.table.read()).drop("retried")

@@ -161,11 +161,11 @@ def in_region(region):
 
 def meeting_boxes(first: dict, second: dict) -> list[tuple]:
     """The pairs of keys whose boxes have a point in common."""
-    keys, boxes = list(second), np.array(list(second.values()), float).reshape(-1, 4)
+    keys, (west, south, east, north) = list(second), np.array(list(second.values()), float).reshape(-1, 4).T.copy()
     return [
         (key, keys[k])
         for key, box in first.items()
-        for k in np.flatnonzero((boxes[:, :2] <= box[2:]).all(axis=1) & (boxes[:, 2:] >= box[:2]).all(axis=1))
+        for k in np.flatnonzero((west <= box[2]) & (south <= box[3]) & (east >= box[0]) & (north >= box[1]))
     ]
 
 
