@@ -39,10 +39,12 @@ class Frames(NamedTuple):
 
     @staticmethod
     def from_arrow(frames: pa.StructArray) -> "Frames":
+        """A view of a column of :func:`frame` values."""
         return Frames(*map(numbers, frames.flatten()))
 
     @staticmethod
     def of_grid(grid: Grid, size: int) -> "Frames":
+        """The same grid for ``size`` shapes."""
         values = (grid.west, grid.north, grid.east - grid.west, grid.north - grid.south, grid.n_cols, grid.n_rows, 0)
         return Frames(*(np.full(size, value) for value in values))
 

@@ -22,12 +22,15 @@ class Edges(NamedTuple):
     y1: np.ndarray
 
     def take(self, which: np.ndarray) -> "Edges":
+        """The edges that indices, a mask or a slice choose."""
         return Edges(*(field[which] for field in self))
 
     def plus(self, other: "Edges") -> "Edges":
+        """These edges, followed by the others."""
         return Edges(*map(np.concatenate, zip(self, other)))
 
     def reversed_where(self, flip: np.ndarray) -> "Edges":
+        """The edges, with the marked ones turned around."""
         x0, x1 = np.where(flip, (self.x1, self.x0), (self.x0, self.x1))
         y0, y1 = np.where(flip, (self.y1, self.y0), (self.y0, self.y1))
         return Edges(self.shape, self.ring, x0, y0, x1, y1)
@@ -55,14 +58,17 @@ class Shapes(NamedTuple):
 
     @staticmethod
     def from_arrow(column: pa.Array) -> "Shapes":
+        """A view of a ``RINGS`` column; null is a shape without rings."""
         rings = column.flatten()
         x, y = map(numbers, rings.flatten().flatten())
         return Shapes(x, y, owners(lengths(rings)), owners(lengths(column)), len(column))
 
     def rings_to_arrow(self) -> pa.ListArray:
+        """One list of points for each ring."""
         return nest(records(x=self.x, y=self.y), self.ring_of_point, len(self.shape_of_ring))
 
     def to_arrow(self) -> pa.ListArray:
+        """One ``RINGS`` value for each shape."""
         return nest(self.rings_to_arrow(), self.shape_of_ring, self.size)
 
     def shape_of_point(self) -> np.ndarray:
@@ -80,6 +86,7 @@ class Shapes(NamedTuple):
         return sides
 
     def is_shell(self) -> np.ndarray:
+        """Marks each shape's first ring."""
         return changes(self.shape_of_ring)
 
     def keep_points(self, which: np.ndarray) -> "Shapes":

@@ -62,6 +62,7 @@ class GroundModel(NamedTuple):
 
     @staticmethod
     def load(spark: SparkSession, uri: str) -> "GroundModel":
+        """The model that :meth:`save` has stored."""
         return GroundModel(BatchTable(spark, uri).read())
 
     def save(self, uri: str) -> "GroundModel":

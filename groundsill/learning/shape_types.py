@@ -77,7 +77,9 @@ class ShapeTypes(NamedTuple):
 
     @staticmethod
     def load(folder: Folder) -> "ShapeTypes":
+        """The model that :meth:`save` has stored."""
         return ShapeTypes(**json.loads(folder.get(_MODEL_FILE)))
 
     def save(self, folder: Folder) -> None:
+        """Store the model as a small JSON file."""
         folder.put(_MODEL_FILE, [json.dumps(self._asdict(), indent=2).encode()])

@@ -18,28 +18,37 @@ class Dataset:
     folder: str
 
     def table(self, name: str) -> DataFrame:
+        """A table as it is stored."""
         return read_table(self.spark, self.folder, name)
 
     def stream(self, name: str) -> DataFrame:
+        """A table as a stream of its files."""
         return stream_table(self.spark, self.folder, name)
 
     def footprints(self, all_cores: bool = False) -> DataFrame:
+        """``file, idx, rings``. Queries that compute much per row deal a small table out to ``all_cores``."""
         return read_table(self.spark, self.folder, "footprints", all_cores)
 
     def judged_lines(self) -> DataFrame:
+        """The numbered features of ``feature_lines``, with their ``rings`` and any ``reason`` to reject them."""
         return judge_features(number_lines(self.table("feature_lines")).features)
 
     def terrain(self) -> TerrainFiles:
+        """The terrain files, not yet decoded."""
         return TerrainFiles(self.table("terrain_files"))
 
     def regions(self) -> DataFrame:
+        """The fine rasters, with repeated and unsound ones."""
         return self.table("raster_regions")
 
     def zones(self) -> DataFrame:
+        """The land zones that have a polygon."""
         return zone_polygons(read_table(self.spark, self.folder, "land_zones", all_cores=True))
 
     def features(self) -> DataFrame:
+        """Each drawable map feature once."""
         return drawable(self.table("map_features"))
 
     def points(self) -> DataFrame:
+        """Each ground point on the globe once."""
         return placed_points(self.table("ground_points"))

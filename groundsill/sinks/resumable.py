@@ -24,9 +24,11 @@ class ResumableExport:
         self._found_at_start = BatchTable(spark, folder.child("_tables/found_at_start"))
 
     def is_started(self) -> bool:
+        """Whether :meth:`start` has got to its end, in this run or an earlier one."""
         return self._features.last_batch() >= 0
 
     def is_complete(self) -> bool:
+        """Whether every tile has been written."""
         return self.folder.has(COMPLETE)
 
     def start(self, footprints: DataFrame, terrain: TerrainSource, zoom: int = DETAIL_ZOOM) -> None:

@@ -21,6 +21,7 @@ class StatisticsTable:
         self._rows = KeyedTable(spark, folder.child("statistics"), FOOTPRINT)
 
     def read(self) -> DataFrame:
+        """The latest row of every footprint."""
         return self._rows.read()
 
     def compute(self, footprints: DataFrame, terrain: TerrainSource) -> None:

@@ -9,7 +9,7 @@ import io
 from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from itertools import batched
-from typing import BinaryIO, TextIO
+from typing import BinaryIO, NamedTuple, TextIO
 from urllib.error import HTTPError
 
 import numpy as np
@@ -43,7 +43,15 @@ HELD_BACK_BYTES = 1 << 26
 _ELEMENTS_AT_ONCE = 2048
 
 # Gives a file's pieces in batches: the text of a feature, or null for a line without one.
-Cutter = Callable[[TextIO], Iterator[pa.StringArray]]
+Cut = Callable[[TextIO], Iterator[pa.StringArray]]
+
+
+class _Cutter(NamedTuple):
+    """``check`` is the cheapest cut that fails on the same files as ``cut``."""
+
+    cut: Cut
+    check: Cut
+    held_back: int = HELD_BACK_BYTES
 
 
 def file_format(file: str = "file") -> Column:
@@ -88,29 +96,29 @@ def _open(file: dict) -> BinaryIO:
     return io.BytesIO(file["content"])
 
 
-def _pieces(file: dict, cut: Cutter) -> Iterator[pa.StringArray]:
+def _pieces(file: dict, cut: Cut) -> Iterator[pa.StringArray]:
     with _open(file) as stream:
         yield from cut(as_text(stream, file["format"]))
 
 
-def _verified_pieces(file: dict, cut: Cutter, budget: int) -> Iterator[pa.StringArray]:
+def _verified_pieces(file: dict, cutter: _Cutter) -> Iterator[pa.StringArray]:
     """The file's pieces, once it is known that it can be read to its end."""
-    batches, held = _pieces(file, cut), []
-    for pieces in batches:
+    held, room = [], cutter.held_back
+    for pieces in _pieces(file, cutter.cut):
         held.append(pieces)
-        budget -= pieces.nbytes
-        if budget < 0:
-            deque(batches, maxlen=0)
-            return _pieces(file, cut)
+        room -= pieces.nbytes
+        if room < 0:
+            deque(_pieces(file, cutter.check), maxlen=0)
+            return _pieces(file, cutter.cut)
     return iter(held)
 
 
-def _file_rows(file: dict, cut: Cutter, budget: int) -> Iterator[Columns]:
+def _file_rows(file: dict, cutter: _Cutter) -> Iterator[Columns]:
     """A row for every feature, then one for the file itself."""
     batches, status, n_features, n_pieces = (), "ok" if file["format"] else "bad_format", 0, 0
     try:
         if status == "ok":
-            batches = _verified_pieces(file, cut, budget)
+            batches = _verified_pieces(file, cutter)
     except FileNotFoundError:
         status = "missing"
     except Unreadable as error:
@@ -123,9 +131,9 @@ def _file_rows(file: dict, cut: Cutter, budget: int) -> Iterator[Columns]:
     yield {"file": file["file"], "status": status, "n_skipped": n_pieces - n_features}
 
 
-def _cut_files(files: DataFrame, cut: Cutter, budget: int = HELD_BACK_BYTES) -> DataFrame:
+def _cut_files(files: DataFrame, cutter: _Cutter) -> DataFrame:
     def unpack_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch_from(rows, _ROW) for file in each_row(batches) for rows in _file_rows(file, cut, budget))
+        return (batch_from(rows, _ROW) for file in each_row(batches) for rows in _file_rows(file, cutter))
 
     origin = "content" if "content" in files.columns else "uri"
     described = files.select("file", origin, file_format().alias("format"))
@@ -137,8 +145,8 @@ def _dealt_out(rows: DataFrame) -> DataFrame:
 
 
 def _feature_lines(text: TextIO) -> Iterator[pa.StringArray]:
-    while some := text.readlines(CHUNK):
-        lines = pc.ascii_rtrim(pa.array(some), "\n")
+    while some := text.read(CHUNK) + text.readline():
+        lines = pc.split_pattern(pa.array([some.removesuffix("\n")]), "\n").flatten()
         fits, is_broken = (pc.match_substring_regex(lines, pattern) for pattern in (FEATURE_LINE, f"[{LINE_BREAKS}]"))
         yield pc.if_else(pc.and_not(fits, is_broken), lines, None)
 
@@ -160,17 +168,19 @@ def line_features(files: DataFrame, held_back: int = HELD_BACK_BYTES) -> DataFra
     ``idx``, its ``status`` (ok, bad_format, missing or unreadable) and ``n_skipped``, its lines
     without a feature. A file that isn't ok has no features, even if its beginning could be read.
     """
-    return _dealt_out(_cut_files(files, _feature_lines, held_back)).withColumn("feature", feature_text("feature"))
+    lines = _cut_files(files, _Cutter(_feature_lines, check=_nothing, held_back=held_back))
+    return _dealt_out(lines).withColumn("feature", feature_text("feature"))
 
 
 def collection_features(files: DataFrame, held_back: int = HELD_BACK_BYTES) -> DataFrame:
     """Like :func:`line_features`, reading each file as one JSON document. A further status is no_collection."""
-    return _dealt_out(_cut_files(files, _elements, held_back).withColumn("line_no", F.expr("bigint(NULL)")))
+    elements = _cut_files(files, _Cutter(_elements, check=_elements, held_back=held_back))
+    return _dealt_out(elements.withColumn("line_no", F.expr("bigint(NULL)")))
 
 
 def file_statuses(files: DataFrame) -> DataFrame:
     """``file`` and ``status`` of hosted files, each read to its end without being parsed."""
-    return _cut_files(files, _nothing).select("file", "status")
+    return _cut_files(files, _Cutter(_nothing, check=_nothing)).select("file", "status")
 
 
 def check_entries(load_list: DataFrame, statuses: DataFrame) -> DataFrame:

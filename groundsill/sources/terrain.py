@@ -51,6 +51,7 @@ class Terrain(NamedTuple):
 
     @staticmethod
     def of(tiles: DataFrame, blocks: DataFrame) -> "Terrain":
+        """Terrain from rows that have at least the columns which differ between tiles and between blocks."""
         block = ("block_col", "block_row", "pixels", f"{STRIDE + 1} AS origin", f"{STRIDE} AS stride")
         return Terrain(tiles.select(*TILE, "side", "n_copies"), blocks.selectExpr(*TILE, *block, "n_copies"))
 

@@ -140,11 +140,13 @@ class Folder:
         self._client.upload_fileobj(body, self.bucket, posixpath.join(self.prefix, path), ExtraArgs=settings)
 
     def get(self, path: str) -> bytes:
+        """The content of a small file."""
         system, file = self._resolve(path)
         with system.open_input_stream(file, compression=None) as stream:
             return stream.read()
 
     def has(self, path: str) -> bool:
+        """Whether there is a file or folder at this path."""
         system, file = self._resolve(path)
         return system.get_file_info(file).type != fs.FileType.NotFound
 

@@ -19,7 +19,7 @@ from tests.support import exact
 from tests.support.rows import COLUMNS, read_rows
 
 RADIUS, VOID = 6378137, -32768
-FEATURE_LINE = re.compile(r'.*(\{"type":"Feature".+\}).*'.replace(".", "[^\n\r\x85  ]"))
+FEATURE_LINE = re.compile(r'.*(\{"type":"Feature".+\}).*'.replace(".", "[^\n\r\x85\u2028\u2029]"))
 DIMENSIONS = {"point": 0, "multipoint": 0, "line": 1, "multiline": 1, "polygon": 2, "multipolygon": 2}
 
 Pixel = namedtuple("Pixel", "tile col row share value")

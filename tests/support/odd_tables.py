@@ -95,7 +95,7 @@ def footprints():
         "/town.zip": _town(rng, *TOWN, 240) + _town(rng, 0, 0, 120),
         "/borders.zip?v=%20": on_borders + far_away,
         "/Ｎeighbours.json": neighbours,
-        "/🏠 copies .json": [
+        "/🏠 copies\u2028.json": [
             court,
             [ring[::-1] for ring in (court[0], court[2], court[1])],
             [closed(*court[0][1:3], court[0][2], *court[0][3:]), *court[1:]],
@@ -285,7 +285,7 @@ def _odd_lines():
         f'{{"type":"FeatureCollection","features":[{usual},{usual},{other}]}}',
         *(usual.replace('"type":"Feature"', start) for start in ('"type" :\t"Feature"', '"type":"feature"')),
         *(usual.replace("0.3", number, 1) for number in ("NaN", "'0.3'", "00.3", "+0.3", "1e999", "3e-1")),
-        *(feature([box(0.3, 0.3)], note=mark) for mark in "\x85  "),
+        *(feature([box(0.3, 0.3)], note=mark) for mark in "\x85\u2028\u2029"),
         usual[:-1],
         usual[:60],
         usual.replace("{}", '{"note":"raw\ttab"}'),
