@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from groundsill.functions.geometry import envelope
 from groundsill.functions.grids import DEGREE_TILES
 from groundsill.operators.keying import with_cells
 from groundsill.operators.zonal import with_error_line
@@ -13,11 +14,10 @@ from groundsill.sinks.tables import BatchTable, KeyedTable
 from groundsill.skew import without_repeats
 from groundsill.sources.geojson import feature_text, judge_features
 from groundsill.sources.hosted_files import line_features
-from groundsill.sources.tables import FOOTPRINT, NUMBER_FIRST
+from groundsill.sources.tables import FOOTPRINT
 from groundsill.sources.terrain import TerrainFiles
 from groundsill.storage import Folder
 from groundsill.streaming.job import StreamJob
-from groundsill.workspace import materialise
 
 _MICROS_PER_HOUR = 3_600_000_000
 
@@ -88,15 +88,19 @@ class TerrainArrivals(StreamJob):
         self._by_tile = BatchTable(spark, folder.child("footprints_by_tile"), partition_by=["sheet"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        filed = filed_by_tile(with_cells(self._footprints, DEGREE_TILES))
+        on_degree_line = F.expr("floor(box.xmin) != floor(box.xmax) OR ceil(box.ymin) != ceil(box.ymax)")
+        marked = self._footprints.withColumn("box", envelope()).withColumn("on_degree_line", on_degree_line)
+        filed = filed_by_tile(with_cells(marked.drop("box"), DEGREE_TILES))
         self._by_tile.add(filed.hint("rebalance", "sheet").sortWithinPartitions("sheet", "tile"), batch=0)
         self.table.await_terrain(self._by_tile.read())
         return stream
 
     def write(self, rows: DataFrame, batch: int) -> None:
         files = TerrainFiles(rows)
-        affected = on_tiles(self._by_tile.read(), files.named).select(*FOOTPRINT, "rings")
-        self.table.add_terrain(materialise(without_repeats(affected, NUMBER_FIRST)), files, batch)
+        found = on_tiles(self._by_tile.read(), files.named)
+        # Only the few footprints on a degree line are filed more than once.
+        affected = found.where("NOT on_degree_line").union(without_repeats(found.where("on_degree_line"), FOOTPRINT))
+        self.table.add_terrain(affected, files, batch)
 
     def result(self) -> DataFrame:
         return with_error_line(self.table.read()).drop("retried")
