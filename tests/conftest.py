@@ -33,9 +33,11 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        # The tables are tiny, so thorough just-in-time compilation would cost more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
-        "spark.driver.memory": "2g",
+        # The tables are tiny, so most of the time goes into planning and compiling, which these cut short.
+        "spark.sql.codegen.cache.maxEntries": "3000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=600m",
+        "spark.driver.memory": "3g",
         # Neither a time zone off the whole hour nor groups that span Arrow batches may change a result.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
