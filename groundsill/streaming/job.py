@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from groundsill.storage import Folder
-from groundsill.workspace import default_settings
+from groundsill.workspace import PARTITIONS_SETTING, default_settings, task_count
 
 # Repeats may come at any distance, so the keys seen can't expire. RocksDB keeps them off the heap.
 _STATE_SETTINGS = {
@@ -49,7 +49,9 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.folder.child("_checkpoint"))
             .foreachBatch(lambda rows, batch_id: self.write(rows, batch_id + 1))
         )
-        with default_settings(stream.sparkSession, _STATE_SETTINGS):
+        # State partitions are never coalesced, so Spark's default of 200 would swamp a single machine.
+        settings = {**_STATE_SETTINGS, PARTITIONS_SETTING: str(task_count(stream.sparkSession))}
+        with default_settings(stream.sparkSession, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

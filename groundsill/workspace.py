@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -47,9 +47,9 @@ def materialise(rows: DataFrame) -> DataFrame:
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy in a stage whose cost is CPU rather than bytes."""
     cores = spark.sparkContext.defaultParallelism
-    if _is_local(spark) and spark.conf.get(_PARTITIONS_SETTING, None) is None:
+    if _is_local(spark) and spark.conf.get(PARTITIONS_SETTING, None) is None:
         return cores
-    return max(cores, int(spark.conf.get(_PARTITIONS_SETTING)))
+    return max(cores, int(spark.conf.get(PARTITIONS_SETTING)))
 
 
 def spread(rows: DataFrame, *by) -> DataFrame:
