@@ -57,12 +57,12 @@ def lookup_join(left: DataFrame, right: DataFrame, on: Sequence[str], strata: Se
     return left.join(F.broadcast(right), list(on)) if fits_broadcast(right) else balanced_join(left, right, on, strata)
 
 
-def without_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One of the rows that share a key, and so are copies. Each task drops its own repeats before the shuffle.
+def without_repeats(rows: DataFrame, key: Sequence[str], first_by: Sequence[str] = ()) -> DataFrame:
+    """One of the rows that share a key, the first by ``first_by``. Each task drops its own repeats before the shuffle.
 
     Unlike ``dropDuplicates``, this never unpacks the rows, which is several times faster for large arrays.
     """
-    copies = Window.partitionBy(*key).orderBy(*key)
+    copies = Window.partitionBy(*key).orderBy(*(first_by or key))
     return rows.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
 
 

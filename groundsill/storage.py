@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from itertools import islice
 from typing import BinaryIO, NamedTuple
+from urllib.error import HTTPError
 from urllib.parse import unquote, urlsplit
 from urllib.request import urlopen
 
@@ -18,6 +19,10 @@ _STAGING = "_staging"
 _WEB_TIMEOUT_SECONDS = 120
 _REQUESTS_AT_ONCE = 10
 
+# What :func:`open_uri` raises if trying again won't help. Any other ``OSError`` may pass.
+LASTING_ERRORS = (FileNotFoundError, PermissionError, IsADirectoryError, NotADirectoryError, ValueError)
+_GONE, _BUSY = (404, 410), (408, 425, 429)
+
 
 class Headers(NamedTuple):
     """How S3 serves an object. Other stores are given the content alone."""
@@ -66,10 +71,23 @@ def _connect(scheme: str, host: str, path: str) -> tuple[fs.FileSystem, str]:
 def open_uri(uri: str) -> BinaryIO:
     """A stream of the file at a web, bucket or file system address."""
     if urlsplit(uri).scheme in ("http", "https"):
-        return urlopen(uri, timeout=_WEB_TIMEOUT_SECONDS)
+        try:
+            return urlopen(uri, timeout=_WEB_TIMEOUT_SECONDS)
+        except HTTPError as error:
+            if error.code >= 500 or error.code in _BUSY:
+                raise
+            raise (FileNotFoundError if error.code in _GONE else PermissionError)(f"{uri}: {error}") from error
     scheme, host, path = _locate(uri)
     system, path = _connect(scheme, host, unquote(path))
-    return system.open_input_file(path)
+    try:
+        return system.open_input_file(path)
+    except OSError as error:
+        # Arrow has no classes for these two.
+        if "ACCESS_DENIED" in str(error):
+            raise PermissionError(str(error)) from error
+        if system.get_file_info(path).type == fs.FileType.Directory:
+            raise IsADirectoryError(str(error)) from error
+        raise
 
 
 def _s3_client():
