@@ -7,7 +7,7 @@ the fit, and the same labels give the same model in any order.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from groundsill.functions.geometry import centre
@@ -19,13 +19,19 @@ from groundsill.sources.terrain import TerrainSource
 
 # A tile with this many labels gets half of its own offset; the rest is that of all tiles together.
 _HALF_TRUST_LABELS = 20
-_GROSS_ERROR_M = 200
 
 
-def _median_error(error: Column) -> Column:
-    """The exact median of errors in whole centimetres. They are cut to ±200 m, which bounds its memory."""
-    cut = F.when(F.abs(error) > _GROSS_ERROR_M, F.signum(error) * _GROSS_ERROR_M).otherwise(error)
-    return F.median(F.rint(100 * cut)) / 100
+def _median_errors(labels: DataFrame, error: Column, *groups: str) -> DataFrame:
+    """``n_labels`` and the exact ``median_m`` of each group. Only the counts per centimetre are put in order."""
+    counts = labels.groupBy(*groups, F.rint(100 * error).alias("cm")).agg(F.expr("count(*) AS n"))
+    group = Window.partitionBy(*groups)
+    placed = counts.withColumns({"up_to": F.sum("n").over(group.orderBy("cm")), "n_labels": F.sum("n").over(group)})
+    middle = placed.where("n_labels BETWEEN 2 * (up_to - n) AND 2 * up_to")
+    return middle.groupBy(*groups).agg(F.expr("max(n_labels) AS n_labels"), F.expr("avg(cm) / 100 AS median_m"))
+
+
+def _median_error(labels: DataFrame, error: Column) -> float:
+    return _median_errors(labels, error).first().median_m or 0.0
 
 
 def _resistant_slope(labels: DataFrame) -> float:
@@ -35,10 +41,8 @@ def _resistant_slope(labels: DataFrame) -> float:
     if cuts is None:
         return 0.0
     thirds = (height <= cuts[0], height >= cuts[1])
-    low, high, low_error, high_error = labels.agg(
-        *(F.median(F.when(third, height)) for third in thirds),
-        *(_median_error(F.when(third, F.col("error_m"))) for third in thirds),
-    ).first()
+    low, high = labels.agg(*(F.median(F.when(third, height)) for third in thirds)).first()
+    low_error, high_error = (_median_error(labels.where(third), F.col("error_m")) for third in thirds)
     return (high_error - low_error) / (high - low) if high > low else 0.0
 
 
@@ -53,10 +57,10 @@ class GroundModel(NamedTuple):
         labels = points.select(*DEGREE_TILES.holding(), "terrain_m", F.expr("terrain_m - measured_m AS error_m"))
         labels = labels.where("error_m IS NOT NULL")
         slope = _resistant_slope(labels)
-        offset = _median_error(F.col("error_m") - slope * F.col("terrain_m"))
-        common = labels.agg(offset).first()[0] or 0.0
-        trust = F.count("*") / (F.count("*") + _HALF_TRUST_LABELS)
-        local = labels.groupBy(*TILE).agg((common + trust * (offset - common)).alias("offset_m"))
+        offset = F.col("error_m") - slope * F.col("terrain_m")
+        common = _median_error(labels, offset)
+        trusted = common + F.col("n_labels") / (F.col("n_labels") + _HALF_TRUST_LABELS) * (F.col("median_m") - common)
+        local = _median_errors(labels, offset, *TILE).select(*TILE, trusted.alias("offset_m"))
         elsewhere = points.sparkSession.range(1, numPartitions=1).select(F.lit(common).alias("offset_m"))
         return GroundModel(local.unionByName(elsewhere, allowMissingColumns=True).withColumn("slope", F.lit(slope)))
 

@@ -15,10 +15,14 @@ from groundsill.workspace import materialise
 
 DESCRIPTION = ("log_area", "compactness", "log_points")
 
-# Descriptions are pooled in cubes this many standard deviations wide, so that the iterations cost
-# the same for any number of footprints. With fewer cubes than this per type, they aren't pooled.
+# The first centres come from descriptions that are pooled in cubes this many standard deviations wide.
 _CUBE = 1 / 32
-_MIN_CUBES_PER_TYPE = 4
+
+# Lloyd's steps over all rows end when the next would move no more than this share of them to another type.
+_SETTLED = 0.01
+
+# Descriptions whose squared distance is no more than this differ only by rounding.
+_ROUNDING = 1e-24
 _MODEL_FILE = "shape_types.json"
 
 
@@ -45,35 +49,54 @@ class ShapeTypes(NamedTuple):
             for name, mean, deviation in zip(DESCRIPTION, self.means, self.deviations)
         ]
 
-    def nearest(self) -> Column:
-        """The number of the type that a described footprint belongs to."""
+    def _closest(self) -> Column:
         distances = (
             " + ".join(f"pow({value} - {sql_double(at)}, 2)" for value, at in zip(self._scaled(), centre))
             for centre in self.centres
         )
         choices = (f"named_struct('distance', {distance}, 'type', {k})" for k, distance in enumerate(distances))
-        return F.expr(f"array_min(array({', '.join(choices)})).type")
+        return F.expr(f"array_min(array({', '.join(choices)}))")
 
-    def _pooled(self, described: DataFrame, cube: float | None) -> DataFrame:
+    def nearest(self) -> Column:
+        """The number of the type that a described footprint belongs to."""
+        return self._closest()["type"]
+
+    def _pooled(self, described: DataFrame) -> DataFrame:
         scaled = self._scaled()
-        pools = described.groupBy(*(F.expr(f"floor({value} / {cube}D)" if cube else value) for value in scaled))
+        pools = described.groupBy(*(F.expr(f"floor({value} / {_CUBE}D)") for value in scaled))
         middle = array_to_vector(F.array(*(F.expr(f"avg({value})") for value in scaled)))
         return materialise(pools.agg(middle.alias("features"), F.expr("count(*) AS n")).select("features", "n"))
 
+    def _lloyd_step(self, described: DataFrame) -> tuple["ShapeTypes", "ShapeTypes"]:
+        """The types that have members, from small footprints to large: as they are, and moved to their means."""
+        mean = F.array(*(F.expr(f"least(max({x}), greatest(min({x}), avg({x})))") for x in self._scaled()))
+        types = sorted(described.groupBy(self.nearest()).agg(mean).collect(), key=lambda row: row[1])
+        return self._replace(centres=[self.centres[k] for k, _ in types]), self._replace(centres=[m for _, m in types])
+
+    def _farthest(self, described: DataFrame) -> list[float] | None:
+        """The scaled description that is farthest from all centres, unless every one lies on a centre."""
+        place = F.struct(self._closest()["distance"], *map(F.expr, self._scaled()))
+        distance, *description = described.agg(F.max(place)).first()[0]
+        return description if distance > _ROUNDING else None
+
     @staticmethod
     def fit(described: DataFrame, n_types: int, seed: int = 0) -> "ShapeTypes":
         """Learn ``n_types`` types, or as many as there are distinct descriptions. ``described`` is read often."""
-        moments = described.agg(*(F.array(*map(moment, DESCRIPTION)) for moment in (F.avg, F.stddev_pop))).first()
+        # Merging partial results can leave even a constant with a deviation of rounding errors.
+        deviations = (F.expr(f"if(min({name}) < max({name}), stddev_pop({name}), 0)") for name in DESCRIPTION)
+        moments = described.agg(F.array(*map(F.avg, DESCRIPTION)), F.array(*deviations)).first()
         model = ShapeTypes(*moments, centres=[[0.0] * len(DESCRIPTION)])
         if not any(model.deviations):
             return model
-        pools = model._pooled(described, _CUBE)
-        if pools.count() < _MIN_CUBES_PER_TYPE * n_types:
-            pools = model._pooled(described, None)
-        fitted = KMeans(k=n_types, weightCol="n", seed=seed, maxIter=100, tol=5e-3).fit(pools)
+        fitted = KMeans(k=n_types, weightCol="n", seed=seed, maxIter=100, tol=5e-3).fit(model._pooled(described))
         model = model._replace(centres=[centre.tolist() for centre in fitted.clusterCenters()])
-        sizes = described.groupBy(model.nearest()).agg(F.avg("log_area")).collect()
-        return model._replace(centres=[model.centres[k] for k, _ in sorted(sizes, key=lambda size: size[1])])
+        while True:
+            current, model = model._lloyd_step(described)
+            moves = (current.nearest() != model.nearest()).cast("int")
+            if len(model.centres) < n_types and (farthest := model._farthest(described)):
+                model.centres.append(farthest)
+            elif described.agg(F.avg(moves)).first()[0] <= _SETTLED:
+                return current
 
     @staticmethod
     def load(folder: Folder) -> "ShapeTypes":

@@ -3,12 +3,14 @@ import math
 import numpy as np
 import pytest
 
-from groundsill.learning.shape_types import ShapeTypes
+from groundsill.learning.ground import GroundModel
+from groundsill.learning.shape_types import ShapeTypes, describe
 from groundsill.plans import models as plans
 from groundsill.sinks.tables import BatchTable
 from groundsill.storage import Folder
 from tests.support.model import ground_area, perimeter
-from tests.support.rows import COLUMNS, add_file, assert_rows, read_rows, rows_of
+from tests.support.odd_tables import box
+from tests.support.rows import COLUMNS, add_file, assert_rows, frame_of, read_rows, rows_of
 
 
 def test_ground_elevation_model_covers_all_points_and_footprints_with_terrain(spark, tables, model, tmp_path):
@@ -72,3 +74,17 @@ def test_footprint_shape_clusters(spark, tables, model, tmp_path):
     assert (np.diff(means[:, 0]) > 0).all() and (squared.argmin(axis=1) == labels).mean() >= 0.98
     assert squared[np.arange(len(labels)), labels].sum() <= 0.35 * (scaled**2).sum()
     assert ShapeTypes.load(Folder(str(tmp_path))).means == pytest.approx(described.mean(axis=0))
+
+
+@pytest.mark.parametrize("sides", [(1, 1.001, 1.002, 1.003, 1.05, 2, 4, 40), (1, 1.001, 40), (1,)])
+def test_there_are_six_types_or_one_for_each_description(spark, sides):
+    squares = [("", idx, [box(0, 0, side * 1e-4)]) for idx, side in enumerate(sides * 50)]
+    described = describe(frame_of(spark, "footprints", squares))
+    types = described.select(ShapeTypes.fit(described, 6).nearest()).distinct()
+    assert sorted(rows_of(types)) == [(k,) for k in range(min(6, len(sides)))]
+
+
+def test_an_offset_of_any_size_is_learned(spark):
+    rows = [(0.5, 0.5, 1000.0, 700 + noise) for noise in (-1e9, -0.5, -0.1, 0.3, 0.4, 1e300)]
+    points = spark.createDataFrame(rows, "x double, y double, terrain_m double, measured_m double")
+    assert GroundModel.fit(points).predict(points).first().predicted_m == pytest.approx(700.1)
