@@ -15,7 +15,8 @@ from groundsill.sinks.terrain_store import TerrainStore
 from groundsill.sources.geojson import read_text_lines
 from groundsill.sources.tables import SCHEMAS, read_table
 from groundsill.sources.terrain import TerrainFiles, TerrainSource
-from groundsill.storage import Folder
+from groundsill.storage import REQUESTS_AT_ONCE, Folder
+from groundsill.workspace import check_output
 
 Options = argparse.Namespace
 
@@ -56,7 +57,8 @@ def _footprints(spark: SparkSession, options: Options, folder: Folder) -> DataFr
 
 
 def _tiles(options: Options) -> None:
-    spark, folder = _session(), options.output
+    spark, folder = _session(), Folder(options.output.uri, options.uploads)
+    check_output(spark, folder, fresh=not options.resume, public=options.public)
     terrain, load = _terrain(spark, options), partial(_footprints, spark, options, folder.sub("_tables"))
     if options.resume:
         export = ResumableExport(spark, folder)
@@ -71,14 +73,16 @@ def _tiles(options: Options) -> None:
 
 
 def _statistics(options: Options) -> None:
-    spark, folder = _session(), options.output
+    spark = _session()
+    folder = check_output(spark, options.output)
     terrain, footprints = _terrain(spark, options), _footprints(spark, options, folder)
     jobs.store_statistics(footprints, terrain, folder)
     print(f"The statistics are in {folder.child('statistics')}.")
 
 
 def _ingest_terrain(options: Options) -> None:
-    stored = TerrainStore.ingest(_terrain_files(_session(), options), options.output)
+    spark = _session()
+    stored = TerrainStore.ingest(_terrain_files(spark, options), check_output(spark, options.output))
     stored.catalogue.groupBy("status").count().show()
 
 
@@ -131,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     tiles.add_argument("--zoom", type=int, choices=range(MAX_ZOOM + 1), default=DETAIL_ZOOM, metavar="ZOOM")
     tiles.add_argument("--no-gzip", dest="gzip", action="store_false", help="leave tile files uncompressed")
     tiles.add_argument("--public", action="store_true", help="let anyone read the objects in an S3 bucket")
+    tiles.add_argument("--uploads", type=int, default=REQUESTS_AT_ONCE, metavar="N", help="tiles a task sends at once")
     form = tiles.add_mutually_exclusive_group()
     form.add_argument("--bundles", action="store_true", help="write zip bundles instead of single files")
     form.add_argument("--resume", action="store_true", help="keep what an earlier run with --resume has finished")
@@ -159,6 +164,8 @@ def _parser() -> argparse.ArgumentParser:
 def _contradiction(options: Options) -> str | None:
     """What is wrong with options that are each fine by themselves."""
     given = {name for name, value in vars(options).items() if value}
+    if getattr(options, "uploads", 1) < 1:
+        return "--uploads must be 1 or more"
     if "all_buildings" in given and "data" not in given:
         return "--all-buildings needs --data"
     if "layer" in given and not given & {"all_buildings", "load_list"}:

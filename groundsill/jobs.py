@@ -10,6 +10,7 @@ from groundsill.sinks.tile_files import mark_complete, write_bundles, write_tile
 from groundsill.sources.tables import NUMBER_FIRST
 from groundsill.sources.terrain import TerrainSource
 from groundsill.storage import Folder
+from groundsill.workspace import check_output
 
 
 def export_tiles(
@@ -22,8 +23,9 @@ def export_tiles(
 ) -> DataFrame:
     """Write a vector tile file with elevation ranges for every map tile that has footprints.
 
-    Returns each file's ``path``, ``n_features``, ``n_failed`` and elevation range.
+    Returns each file's ``path``, ``n_features``, ``n_failed`` and elevation range. The folder must not have tiles yet.
     """
+    check_output(footprints.sparkSession, folder, fresh=True, public=public)
     written = write_tiles(building_tiles(building_features(footprints, terrain, zoom)), folder, gzipped, public)
     mark_complete(folder)
     return written.select("path", "n_features", *ELEVATION_TOTALS)
@@ -33,6 +35,7 @@ def export_bundles(
     footprints: DataFrame, terrain: TerrainSource, folder: Folder, zoom: int = DETAIL_ZOOM, public: bool = False
 ) -> DataFrame:
     """Write the tiles of :func:`export_tiles` as zip bundles, and return a row for every entry."""
+    check_output(footprints.sparkSession, folder, fresh=True, public=public)
     entries = write_bundles(building_tiles(building_features(footprints, terrain, zoom), totals={}), folder, public)
     mark_complete(folder)
     return entries

@@ -36,7 +36,7 @@ def elevation_tiles_job(
     Returns a row for every file written. Bad entries, files and features never stop the job; they
     are stored with their reasons under ``_tables``.
     """
-    data, folder = Dataset(spark, data_dir), output_folder(spark, output, "tiles")
+    data, folder = Dataset(spark, data_dir), output_folder(spark, output, "tiles", fresh=True)
     loaded = ingest_listed(data.table("load_list"), folder.sub("_tables"), layers, data.table("source_files"))
     return export_tiles(loaded.footprints, data.terrain(), folder, gzipped=gzipped)
 
@@ -57,16 +57,16 @@ def tile_payload_table(spark: SparkSession, data_dir: str, output: str | None =
 
 def tile_bundle_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the tiles as zip bundles in Z-order, so that millions of tiles make few files. Lists every entry."""
-    data, folder = Dataset(spark, data_dir), output_folder(spark, output, "bundles")
+    data, folder = Dataset(spark, data_dir), output_folder(spark, output, "bundles", fresh=True)
     return export_bundles(data.footprints(), data.terrain(), folder)
 
 
 def object_store_publish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish gzipped tiles and their bundles for anyone to read, and list the objects with their headers.
 
-    ``output`` is a bucket and prefix such as ``s3://maps/buildings``, or any other folder.
+    ``output`` is a bucket and prefix such as ``s3://maps/buildings``, or a folder, where files have no headers.
     """
-    data, folder = Dataset(spark, data_dir), output_folder(spark, output, "published")
+    data, folder = Dataset(spark, data_dir), output_folder(spark, output, "published", fresh=True, public=True)
     return publish(building_tiles(building_features(data.footprints(), data.terrain()), totals={}), folder)
 
 
@@ -88,7 +88,7 @@ def feature_pyramid_job(
 
     Features that can't be drawn or lie wholly off the map are stored with their reasons under ``_tables``.
     """
-    data, folder = Dataset(spark, data_dir), output_folder(spark, output, "feature-tiles")
+    data, folder = Dataset(spark, data_dir), output_folder(spark, output, "feature-tiles", fresh=True)
     left_out = undrawable(data.table("map_features")).unionByName(in_no_tile(data.features()))
     store(left_out, folder.sub("_tables"), "left_out")
     written = write_tiles(feature_tiles(data.features(), min_zoom, max_zoom), folder, gzipped=False)
@@ -98,8 +98,8 @@ def feature_pyramid_job(
 
 def geojson_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the footprints with their elevations as line-wise GeoJSON, and return them as read back."""
-    data, folder = Dataset(spark, data_dir), output_folder(spark, output, "geojson")
-    write_geojson(with_attributes(data.footprints(), data.footprints(), data.terrain()), folder.uri)
+    data, folder = Dataset(spark, data_dir), output_folder(spark, output, "geojson", fresh=True)
+    write_geojson(with_attributes(data.footprints(), data.footprints(), data.terrain()), folder)
     return read_geojson(spark, folder.uri)
 
 

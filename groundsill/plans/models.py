@@ -44,7 +44,7 @@ def false_footprint_classifier(
 
     The model and its quality on the held-out verdicts are stored. ``output`` must not have a model yet.
     """
-    data, folder = Dataset(spark, data_dir), output_folder(spark, output, "classifier")
+    data, folder = Dataset(spark, data_dir), output_folder(spark, output, "classifier", fresh=True)
     labels = materialise(false_footprints.labelled_shapes(data.footprints(), data.table("footprint_reviews")))
     held_out = F.col("reviewed_at") >= held_out_from
     model = false_footprints.train(labels.where(~held_out))

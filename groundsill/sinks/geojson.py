@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundsill.sources.geojson import LINE_BREAKS
+from groundsill.storage import Folder
+from groundsill.workspace import check_output
 
 _FEATURE = (
     "geometry struct<coordinates: array<array<array<double>>>>,"
@@ -14,11 +16,12 @@ _FEATURE = (
 _PART_BITS = 15
 
 
-def write_geojson(footprints: DataFrame, uri: str) -> None:
-    """Write one line per footprint, in a folder per source file. ``uri`` must not exist yet.
+def write_geojson(footprints: DataFrame, output: Folder) -> None:
+    """Write one line per footprint, in a subfolder per source file. ``output`` must not have been used yet.
 
     ``footprints`` has ``file, idx, rings, errors, elevation_min, elevation_max``; nulls are left out.
     """
+    check_output(footprints.sparkSession, output, fresh=True)
     line = F.to_json(
         F.expr(
             "named_struct('type', 'Feature', 'geometry', named_struct('type', 'Polygon',"
@@ -34,7 +37,7 @@ def write_geojson(footprints: DataFrame, uri: str) -> None:
     folder = F.expr("concat(right(regexp_replace(file, '[^A-Za-z0-9.]+', '_'), 80), '-', md5(file))")
     # Rebalancing keeps a small source file in one output file, and splits a large one over many tasks.
     parts = footprints.withColumn("part", F.shiftright("idx", _PART_BITS)).hint("rebalance", "file", "part")
-    parts.select(folder.alias("source"), line.alias("line")).write.partitionBy("source").text(uri)
+    parts.select(folder.alias("source"), line.alias("line")).write.partitionBy("source").mode("append").text(output.uri)
 
 
 def read_geojson(spark: SparkSession, uri: str) -> DataFrame:

@@ -16,23 +16,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from groundsill.storage import Folder
-from groundsill.workspace import new_folder
+from groundsill.workspace import check_output, new_folder
 
 _COMMITS = "_commits"
-_WHOLE, _ADDED = "whole", "added"
 
-# Readers open at most this many added batches; then they are folded into a whole table again.
-MAX_ADDED_BATCHES = 32
+# So many commits of equally many batches are folded into one. The first, which may be huge, never is.
+FOLDED_TOGETHER = 8
 
 
-def output_folder(spark: SparkSession, output: str | None, label: str) -> Folder:
-    """The folder at ``output``, or a new one in the shared folder. An unsupported URI is refused here."""
-    return Folder(output or new_folder(spark, label))
+def output_folder(spark: SparkSession, output: str | None, label: str, **demands: bool) -> Folder:
+    """The folder at ``output``, or a new one in the shared folder, if it passes :func:`check_output`."""
+    return check_output(spark, Folder(output or new_folder(spark, label)), **demands)
 
 
 class _Commit(NamedTuple):
-    batch: int
-    kind: str
+    first: int
+    last: int
     name: str
 
 
@@ -41,25 +40,24 @@ class BatchTable:
 
     def __init__(self, spark: SparkSession, uri: str, partition_by: Sequence[str] = (), **options):
         self.spark, self.folder = spark, Folder(uri)
-        self._partition_by, self._options = list(partition_by) or None, options
+        self._partition_by, self._options = list(partition_by), options
 
     def _commits(self, as_of: int | None = None) -> list[_Commit]:
-        """The commits that make up the table: the last whole one, and those added since."""
-        found = {}
-        for name in self.folder.names(_COMMITS):
-            batch, kind, _ = name.split("-")
-            if as_of is None or int(batch) <= as_of:
-                found.setdefault((int(batch), kind), name)
-        commits = [_Commit(*key, name) for key, name in sorted(found.items())]
-        return commits[max((k for k, commit in enumerate(commits) if commit.kind == _WHOLE), default=0) :]
+        """The commits that make up the table: those whose batches no wider one covers."""
+        found = [_Commit(*map(int, name.split("-")[:2]), name) for name in self.folder.names(_COMMITS)]
+        commits = []
+        for commit in sorted(found, key=lambda commit: (commit.first, -commit.last)):
+            if (as_of is None or commit.last <= as_of) and (not commits or commit.first > commits[-1].last):
+                commits.append(commit)
+        return commits
 
     def last_batch(self) -> int:
         """The number of the latest batch; -1 if there is none."""
-        return max((commit.batch for commit in self._commits()), default=-1)
+        return max((commit.last for commit in self._commits()), default=-1)
 
-    def _commit(self, rows: DataFrame, batch: int, kind: str) -> None:
-        name = f"{batch:012d}-{kind}-{uuid.uuid4().hex[:12]}"
-        rows.write.options(**self._options).parquet(self.folder.child(name), partitionBy=self._partition_by)
+    def _commit(self, rows: DataFrame, first: int, last: int) -> None:
+        name = f"{first:012d}-{last:012d}-{uuid.uuid4().hex[:12]}"
+        rows.write.options(**self._options).parquet(self.folder.child(name), partitionBy=self._partition_by or None)
         self.folder.put(f"{_COMMITS}/{name}", [rows.schema.json().encode()])
 
     def _load(self, commit: _Commit) -> DataFrame:
@@ -71,17 +69,19 @@ class BatchTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self._commit(rows, self.last_batch() + 1, _WHOLE)
+        self._commit(rows, 0, self.last_batch() + 1)
         return self.read()
 
     def add(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add ``rows`` as the next batch, or as ``batch`` unless the table has got that far already."""
         last = self.last_batch()
-        if batch is not None and batch <= last:
+        if (batch := last + 1 if batch is None else batch) <= last:
             return
-        if len(self._commits()) > MAX_ADDED_BATCHES:
-            self._commit(self.read(), last, _WHOLE)
-        self._commit(rows, last + 1 if batch is None else batch, _ADDED)
+        self._commit(rows, batch, batch)
+        while len(latest := self._commits()[1:][-FOLDED_TOGETHER:]) == FOLDED_TOGETHER:
+            if latest[0].last - latest[0].first > latest[-1].last - latest[-1].first:
+                break
+            self._commit(self._combine(latest).hint("rebalance", *self._partition_by), latest[0].first, batch)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table, now or as it was after a batch."""
@@ -92,8 +92,8 @@ class BatchTable:
 
     def added_in(self, batch: int) -> DataFrame:
         """The rows that one batch added."""
-        names = [name for name in self.folder.names(_COMMITS) if name.startswith(f"{batch:012d}-{_ADDED}-")]
-        return self._load(_Commit(batch, _ADDED, names[0]))
+        names = [name for name in self.folder.names(_COMMITS) if name.startswith(f"{batch:012d}-{batch:012d}-")]
+        return self._load(_Commit(batch, batch, names[0]))
 
 
 class KeyedTable(BatchTable):
@@ -110,7 +110,7 @@ class KeyedTable(BatchTable):
         base, *later = commits
         if not later:
             return self._load(base)
-        changes = reduce(DataFrame.unionByName, (self._load(c).withColumn("_batch", F.lit(c.batch)) for c in later))
+        changes = reduce(DataFrame.unionByName, (self._load(c).withColumn("_batch", F.lit(c.last)) for c in later))
         kept = self._load(base).join(changes.select(*self.key), self.key, "left_anti")
         if len(later) > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_batch"))

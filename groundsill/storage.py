@@ -2,11 +2,13 @@
 
 import io
 import posixpath
+import time
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from http.client import HTTPException
 from itertools import islice
-from typing import BinaryIO, NamedTuple
+from typing import Any, BinaryIO, NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import unquote, urlsplit
 from urllib.request import urlopen
@@ -17,17 +19,19 @@ _S3_SCHEMES = ("s3", "s3a")
 _SCHEMES = ("file", "hdfs", "gs", *_S3_SCHEMES)
 _STAGING = "_staging"
 _WEB_TIMEOUT_SECONDS = 120
-_REQUESTS_AT_ONCE = 10
+REQUESTS_AT_ONCE = 10
 
-# What :func:`open_uri` raises if trying again won't help. Any other ``OSError`` may pass.
+# What :func:`open_uri` raises if trying again won't help, and what else reading may raise.
 LASTING_ERRORS = (FileNotFoundError, PermissionError, IsADirectoryError, NotADirectoryError, ValueError)
+READ_ERRORS = (OSError, HTTPException)
+RETRY_PAUSES_SECONDS = (1, 5, 25)
 _GONE, _BUSY = (404, 410), (408, 425, 429)
 
 
 class Headers(NamedTuple):
     """How S3 serves an object. Other stores are given the content alone."""
 
-    content_type: str = "application/octet-stream"
+    content_type: str | None = "application/octet-stream"
     content_encoding: str | None = None
     acl: str | None = None
 
@@ -90,24 +94,40 @@ def open_uri(uri: str) -> BinaryIO:
         raise
 
 
-def _s3_client():
+def patiently(read: Callable[[], Any]) -> Any:
+    """Call ``read``, and again after a pause if it fails in a way that may pass. The last failure is raised."""
+    for pause in RETRY_PAUSES_SECONDS:
+        try:
+            return read()
+        except LASTING_ERRORS:
+            raise
+        except READ_ERRORS:
+            time.sleep(pause)
+    return read()
+
+
+def _s3_client(n_connections: int):
     try:
         import boto3
+        from botocore.config import Config
     except ImportError as error:
-        raise ImportError("writing to S3 needs boto3 on every executor") from error
-    return boto3.client("s3")
+        raise ImportError("writing to S3 needs boto3 where the job is submitted and on every executor") from error
+    return boto3.client("s3", config=Config(max_pool_connections=n_connections))
 
 
 class Folder:
     """A folder or bucket prefix. Creating one checks the URI and touches nothing.
 
     A file appears under its name whole or not at all, so tasks may die, be retried or run twice.
+    A task sends a remote store up to ``requests_at_once`` files at a time.
     """
 
-    def __init__(self, uri: str):
+    def __init__(self, uri: str, requests_at_once: int = REQUESTS_AT_ONCE):
         self.scheme, self.bucket, path = _locate(uri)
-        self.prefix = path.strip("/")
-        self.uri = f"{self.scheme}://{self.bucket}/{self.prefix}"
+        self.prefix, self.requests_at_once = path.strip("/"), requests_at_once
+        self.is_s3 = self.scheme in _S3_SCHEMES
+        # This is what Spark is given, and stock Hadoop knows S3 only as s3a.
+        self.uri = f"{'s3a' if self.is_s3 else self.scheme}://{self.bucket}/{self.prefix}"
         self._connection = None
         self._client = None
 
@@ -120,18 +140,23 @@ class Folder:
 
     def sub(self, path: str) -> "Folder":
         """A folder inside this one."""
-        return Folder(self.child(path))
+        return Folder(self.child(path), self.requests_at_once)
+
+    def prepare_writing(self) -> None:
+        """Set up what writing needs, so that a missing library shows before any work."""
+        if self.is_s3:
+            self._client = self._client or _s3_client(self.requests_at_once)
 
     def _resolve(self, path: str) -> tuple[fs.FileSystem, str]:
         self._connection = self._connection or _connect(self.scheme, self.bucket, f"/{self.prefix}")
         system, root = self._connection
         return system, posixpath.join(root, path)
 
-    def put(self, path: str, chunks: Iterable[bytes], headers: Headers = Headers()) -> None:
-        """Write a file from pieces, without holding more than one of them."""
-        if self.scheme in _S3_SCHEMES:
+    def put(self, path: str, chunks: Iterable[bytes], headers: Headers = Headers()) -> Headers:
+        """Write a file from pieces, without holding more than one of them. Returns the headers that it got."""
+        if self.is_s3:
             self._upload(path, chunks, headers)
-            return
+            return headers
         system, final = self._resolve(path)
         token = uuid.uuid4().hex
         _, staged = self._resolve(f"{_STAGING}/{token[0]}/{token}")
@@ -140,19 +165,22 @@ class Folder:
         with system.open_output_stream(staged, compression=None) as stream:
             stream.writelines(chunks)
         system.move(staged, final)
+        return Headers(None)
+
+    def put_all(self, paths: list[str], contents: list[bytes], headers: Headers = Headers()) -> list[Headers]:
+        """:meth:`put` many small files. Requests to a remote store overlap, as each mostly waits."""
+
+        def put_one(file: tuple[str, bytes]) -> Headers:
+            return self.put(file[0], file[1:], headers)
 
-    def put_all(self, paths: list[str], contents: list[bytes], headers: Headers = Headers()) -> None:
-        """Write many small files. Requests to a remote store overlap, as each mostly waits."""
         files = zip(paths, contents)
         # The first file also opens the connection that the threads then share.
-        for path, content in islice(files, None if self.scheme == "file" else 1):
-            self.put(path, [content], headers)
-        with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
-            for request in [pool.submit(self.put, path, [content], headers) for path, content in files]:
-                request.result()
+        first = list(map(put_one, islice(files, None if self.scheme == "file" else 1)))
+        with ThreadPoolExecutor(self.requests_at_once) as pool:
+            return first + list(pool.map(put_one, files))
 
     def _upload(self, path: str, chunks: Iterable[bytes], headers: Headers) -> None:
-        self._client = self._client or _s3_client()
+        self.prepare_writing()
         settings = {name: value for name, value in zip(("ContentType", "ContentEncoding", "ACL"), headers) if value}
         body = io.BufferedReader(ChunkReader(chunks))
         self._client.upload_fileobj(body, self.bucket, posixpath.join(self.prefix, path), ExtraArgs=settings)

@@ -1,21 +1,66 @@
-"""The shared folder for intermediate results, and how widely to spread work."""
+"""The folders that a job works in, and how widely to spread its work."""
 
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlparse
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from groundsill.storage import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+COMPLETE = "_SUCCESS"
+
+_SHORT_LIVED: ContextVar[list[DataFrame] | None] = ContextVar("short_lived", default=None)
 
 
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def _hadoop_path(spark: SparkSession, uri: str) -> tuple:
+    """The file system and the fully qualified path that Spark takes a URI for."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system, system.makeQualified(path)
+
+
+def _require_shared(spark: SparkSession, uri: str) -> None:
+    """On a cluster, refuse a ``file:`` folder unless tasks on all cores see a marker that is written here."""
+    if _is_local(spark) or urlparse(uri).scheme != "file":
+        return
+    folder, marker = Folder(uri), f"_marker-{uuid.uuid4().hex}"
+    folder.put(marker, [])
+    cores = spark.sparkContext.defaultParallelism
+    sightings = spark.range(cores, numPartitions=cores).mapInArrow(
+        lambda batches: (pa.record_batch({"seen": [folder.has(marker)]}) for _ in batches), "seen boolean"
+    )
+    is_shared = all(row.seen for row in sightings.collect())
+    folder.withdraw(marker)
+    if not is_shared:
+        raise ValueError(f"{uri} is a folder of this machine that the executors can't see")
+
+
+def check_output(spark: SparkSession, folder: Folder, fresh: bool = False, public: bool = False) -> Folder:
+    """Refuse, before any work, a folder that tasks can't write to, and return any other.
+
+    A ``fresh`` folder must not have output yet, as an export never removes what an earlier one left.
+    A ``public`` one must not be in a bucket whose objects can't be given headers and access rights.
+    """
+    if public and folder.scheme == "gs":
+        raise ValueError(f"objects under {folder.uri} can't be made public; only S3 takes headers and access rights")
+    folder.prepare_writing()
+    if fresh and any(name == COMPLETE or not name.startswith("_") for name in folder.names()):
+        raise FileExistsError(f"{folder.uri} has output already; give each export a folder of its own")
+    _require_shared(spark, folder.uri)
+    return folder
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's folder under ``spark.checkpoint.dir``, as a fully qualified URI.
 
@@ -25,6 +70,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     current = context.getCheckpointDir()
     if configured and (current is None or urlparse(configured).path.rstrip("/") + "/" not in current):
+        _require_shared(spark, _hadoop_path(spark, configured)[1].toString())
         context.setCheckpointDir(configured)
     elif current is None:
         if not _is_local(spark):
@@ -41,7 +87,25 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    computed = rows.checkpoint()
+    if (short_lived := _SHORT_LIVED.get()) is not None:
+        short_lived.append(computed)
+    return computed
+
+
+@contextmanager
+def short_lived_results() -> Iterator[None]:
+    """At the end, remove the checkpoints that :func:`materialise` has made within, and nothing else."""
+    made: list[DataFrame] = []
+    token = _SHORT_LIVED.set(made)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(token)
+        for rows in made:
+            checkpoint = rows._jdf.logicalPlan().rdd().getCheckpointFile().get()
+            system, path = _hadoop_path(rows.sparkSession, checkpoint)
+            system.delete(path, True)
 
 
 def task_count(spark: SparkSession) -> int:

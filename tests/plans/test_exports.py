@@ -1,8 +1,14 @@
+import json
 import zipfile
 from collections import Counter
 
+import pytest
+from pyarrow.fs import LocalFileSystem
+
+from groundsill import storage
 from groundsill.plans import exports as plans
 from groundsill.sinks.tables import BatchTable
+from groundsill.sinks.tile_files import publish
 from tests.support import exact
 from tests.support.model import accepted, grouped, judge_lines
 from tests.support.rows import assert_rows, rows_of
@@ -50,16 +56,48 @@ def test_tile_bundle_job(spark, tables, model, tmp_path):
     assert_building_tiles({name: tiles[name] for tiles in written.values() for name in tiles}, model.footprints, model)
 
 
-def test_object_store_publish(spark, tables, model, tmp_path):
-    objects = rows_of(plans.object_store_publish(spark, tables, str(tmp_path)))
-    tiles, zips = tile_files(tmp_path / "tiles"), bundles(tmp_path / "bundles")
+@pytest.fixture
+def bucket(tmp_path, monkeypatch):
+    """A made-up S3 bucket: its objects are files, each with its headers in a second file beside it."""
+
+    class Client:
+        def upload_fileobj(self, body, _, key, **settings):
+            (tmp_path / key).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / key).write_bytes(body.read())
+            (tmp_path / f"{key}.json").write_text(json.dumps(settings["ExtraArgs"]))
+
+    monkeypatch.setattr(storage, "_s3_client", lambda _: Client())
+    monkeypatch.setattr(storage, "_connect", lambda scheme, host, path: (LocalFileSystem(), f"{tmp_path}{path}"))
+    return tmp_path
+
+
+def test_object_store_publish(spark, tables, model, bucket):
+    objects = rows_of(plans.object_store_publish(spark, tables, "s3://made-up-maps/v1"))
+    tiles, zips = tile_files(bucket / "v1/tiles"), bundles(bucket / "v1/bundles")
     assert_building_tiles(tiles, model.footprints, model)
     assert {name: entries[name] for entries in zips.values() for name in entries} == tiles
     expected = [(f"tiles/{path}", "gzip", "public-read") for path in tiles]
     expected += [(f"bundles/{path}", None, "public-read") for path in zips]
+    sent = {key: json.loads((bucket / f"v1/{key}.json").read_text()) for key, *_ in expected}
+    assert [(key, headers.get("ContentEncoding"), headers.get("ACL")) for key, headers in sent.items()] == expected
     assert_rows([(row[1], *row[-2:]) for row in objects], expected, 1)
 
 
+def test_files_that_are_published_to_a_folder_claim_no_headers(spark, tmp_path):
+    tile = spark.sql("SELECT 15 AS zoom, 1 AS tile_col, 2 AS tile_row, 1L AS n_features, X'00' AS payload")
+    assert [row[-3:] for row in rows_of(publish(tile, storage.Folder(str(tmp_path))))] == [(None, None, None)] * 2
+
+
+@pytest.mark.parametrize("left_over", ["15", "_SUCCESS"])
+@pytest.mark.parametrize(
+    "job", ["elevation_tiles_job", "tile_bundle_job", "object_store_publish", "feature_pyramid_job", "geojson_export"]
+)
+def test_a_used_folder_is_refused_before_any_table_is_opened(spark, tmp_path, job, left_over):
+    (tmp_path / left_over).touch()
+    with pytest.raises(FileExistsError):
+        getattr(plans, job)(spark, "/no/such/tables", str(tmp_path))
+
+
 def test_tile_export_resume(spark, tables, model, tmp_path):
     rows = rows_of(plans.tile_export_resume(spark, tables, str(tmp_path)))
     assert_rows([row[:-1] for row in rows], assert_building_tiles(tile_files(tmp_path), model.footprints, model), 1)

@@ -2,7 +2,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from groundsill.sinks import tables as stored
-from tests.support.rows import rows_of
+from tests.support.rows import damaged, rows_of
 
 
 def test_a_replayed_batch_is_added_once(spark, tmp_path):
@@ -24,8 +24,20 @@ def test_a_write_that_fails_leaves_the_last_table_readable(spark, tmp_path):
 
 
 def test_later_rows_replace_those_with_their_key_also_after_batches_are_folded(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_ADDED_BATCHES", 2)
+    monkeypatch.setattr(stored, "FOLDED_TOGETHER", 2)
     table = stored.KeyedTable(spark, str(tmp_path), ["id"])
     for batch, keys in enumerate(([1, 2, 3], [2, 4], [2], [3], [3, 3, 5])):
         table.add(spark.sql(f"SELECT explode(array({str(keys)[1:-1]})) AS id, {batch} AS batch"))
     assert sorted(rows_of(table.read())) == [(1, 0), (2, 2), (3, 4), (3, 4), (4, 1), (5, 4)]
+
+
+def test_forty_batches_are_folded_without_the_first(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "FOLDED_TOGETHER", 4)
+    table = stored.BatchTable(spark, str(tmp_path))
+    table.add(spark.range(1, numPartitions=1))
+    with damaged(tmp_path.glob("*/*.parquet")):
+        for batch in range(1, 41):
+            table.add(spark.range(batch, batch + 1, numPartitions=1))
+    assert sorted(rows_of(table.read())) == [(batch,) for batch in range(41)]
+    assert len(table.read().inputFiles()) == 1 + 2 + 2
+    assert table.read(as_of=18).count() == 19 and rows_of(table.added_in(16)) == [(16,)]

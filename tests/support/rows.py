@@ -2,7 +2,7 @@
 
 import io
 import math
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import pyarrow as pa
@@ -65,6 +65,18 @@ def executed_plan(frame) -> str:
     return printed.getvalue().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def damaged(files):
+    """Makes some files unreadable for a while, to show that they aren't read."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 def add_file(folder, name: str, rows: list[tuple]) -> None:
     """Add one Parquet file with these rows to an input table."""
     table = Path(folder, f"{name}.parquet")

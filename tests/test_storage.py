@@ -1,4 +1,7 @@
 import gzip
+import threading
+from unittest.mock import Mock
+from urllib.error import HTTPError
 
 import pytest
 
@@ -33,7 +36,7 @@ def test_objects_go_under_their_bucket_and_prefix_with_their_headers(monkeypatch
         def upload_fileobj(self, body, bucket, key, **settings):
             uploads[bucket, key] = body.read(), settings["ExtraArgs"]
 
-    monkeypatch.setattr(storage, "_s3_client", RecordingClient)
+    monkeypatch.setattr(storage, "_s3_client", lambda _: RecordingClient())
     # The bucket is made up for the test.
     folder, tile = Folder("s3://made-up-maps/buildings/v1/"), gzip.compress(b"tile")
     folder.put_all([f"15/1/{row}.mvt" for row in range(3)], [tile] * 3, tile_headers(public=True))
@@ -43,3 +46,25 @@ def test_objects_go_under_their_bucket_and_prefix_with_their_headers(monkeypatch
         **{("made-up-maps", f"buildings/v1/15/1/{row}.mvt"): (tile, as_tile) for row in range(3)},
         ("made-up-maps", "buildings/v1/8/0/0.zip"): (b"bundle", {"ContentType": "application/zip"}),
     }
+
+
+def test_spark_is_given_the_scheme_that_hadoop_knows():
+    assert Folder("s3://made-up-maps/v1").sub("_tables").child("ingest") == "s3a://made-up-maps/v1/_tables/ingest"
+
+
+def test_as_many_uploads_overlap_as_were_asked_for(monkeypatch):
+    together = threading.Barrier(24, timeout=20)
+    client = Mock(upload_fileobj=lambda body, bucket, key, **_: key == "tiles/0" or together.wait())
+    monkeypatch.setattr(storage, "_s3_client", lambda _: client)
+    Folder("s3://made-up-maps", requests_at_once=24).sub("tiles").put_all(list(map(str, range(25))), [b""] * 25)
+
+
+@pytest.mark.parametrize(
+    "code, error, n_attempts", [(404, FileNotFoundError, 1), (403, PermissionError, 1), (503, HTTPError, 3)]
+)
+def test_only_errors_that_may_pass_are_tried_again(monkeypatch, code, error, n_attempts):
+    monkeypatch.setattr(storage, "RETRY_PAUSES_SECONDS", (0, 0))
+    monkeypatch.setattr(storage, "urlopen", Mock(side_effect=HTTPError("", code, "made up", None, None)))
+    with pytest.raises(error):
+        storage.patiently(lambda: storage.open_uri("https://example.org/a.zip"))
+    assert storage.urlopen.call_count == n_attempts

@@ -1,9 +1,11 @@
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from groundsill import workspace
+from groundsill.storage import Folder
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
@@ -19,3 +21,29 @@ def test_a_cluster_never_falls_back_on_a_temporary_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         workspace.shared_folder(cluster)
+
+
+def test_only_the_checkpoints_of_a_short_lived_block_are_removed(spark):
+    configured = Path(spark.conf.get("spark.checkpoint.dir"))
+    lasting = workspace.materialise(spark.range(3))
+    before = set(configured.glob("*/rdd-*"))
+    with workspace.short_lived_results():
+        assert workspace.materialise(lasting).count() == 3
+    assert set(configured.glob("*/rdd-*")) == before and lasting.count() == 3
+
+
+@pytest.mark.skipif(sys.platform != "linux", reason="needs a path that means another folder in every process")
+def test_a_cluster_refuses_a_folder_that_its_tasks_do_not_share(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "_is_local", lambda _: False)
+    monkeypatch.chdir(tmp_path)
+    workspace.check_output(spark, Folder(str(tmp_path / "shared")))
+    with pytest.raises(ValueError, match="executors can't see"):
+        workspace.check_output(spark, Folder("/proc/self/cwd/own"))
+
+
+def test_buckets_that_cannot_be_written_as_asked_are_refused(spark, monkeypatch):
+    monkeypatch.setitem(sys.modules, "boto3", None)
+    with pytest.raises(ImportError, match="needs boto3"):
+        workspace.check_output(spark, Folder("s3://made-up-maps/v1"))
+    with pytest.raises(ValueError, match="can't be made public"):
+        workspace.check_output(spark, Folder("gs://made-up-maps/v1"), public=True)
