@@ -63,13 +63,16 @@ def demanded_blocks(patches: list[tuple[int, int]], side: int) -> np.ndarray:
     return meets @ marked @ meets.T
 
 
-def block_is_demanded() -> Column:
-    """:func:`demanded_blocks` for a row with ``side``, ``block_col``, ``block_row`` and ``patches``."""
+def block_is_demanded(any_column: bool = False) -> Column:
+    """:func:`demanded_blocks` for a row with ``side``, ``block_col``, ``block_row`` and ``patches``.
+
+    With ``any_column`` it needs no ``block_col``, and tells whether any block of the row is demanded.
+    """
 
     def patch(block: str) -> str:
         return f"int(least(greatest(({block} * {BLOCK} - 0.5D) * {PATCHES} / (side - 1), 0), {PATCHES - 1}))"
 
     first, last = patch("block_col"), patch("(block_col + 1)")
-    across = f"shiftleft(-1L, {first}) & shiftrightunsigned(-1L, {PATCHES - 1} - {last})"
+    across = "-1L" if any_column else f"shiftleft(-1L, {first}) & shiftrightunsigned(-1L, {PATCHES - 1} - {last})"
     strips = f"sequence({patch('block_row')}, {patch('(block_row + 1)')})"
     return F.expr(f"exists({strips}, strip -> (patches[strip] & {across}) != 0)")

@@ -41,8 +41,12 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 def holds_feature(line: str = "line") -> Column:
-    """Whether the line-wise format sees a feature on a line; false for null."""
-    return F.coalesce(F.col(line).rlike(_WHOLE_LINE), F.lit(False))
+    """Whether the line-wise format sees a feature on a line; false for null. Plain searches settle that."""
+    start = f"instr({line}, '{FEATURE_START}')"
+    fits = F.expr(f"{start} > 0 AND locate('}}', {line}, {start} + {len(FEATURE_START) + 1}) > 0")
+    for line_break in LINE_BREAKS:
+        fits &= ~F.contains(line, F.lit(line_break))
+    return F.coalesce(fits, F.lit(False))
 
 
 def feature_text(line: str = "line") -> Column:

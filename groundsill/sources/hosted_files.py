@@ -1,16 +1,16 @@
 """Zipped and plain GeoJSON files, and the list that says which of them to load.
 
-A *hosted file* is a row with its name in ``file`` and either its ``content`` or a ``uri`` to stream
-it from. A zip can't be split, so one task unpacks a file, but does no more than cut it into
-features. Those are shuffled, and parsing and validating them falls to the whole cluster.
+A *hosted file* is a row with its name in ``file`` and either its ``content`` or the ``uris`` of
+mirrors to stream it from. A zip can't be split, so one task unpacks a file, but does no more than
+cut it into features. Those are shuffled, and parsing and validating them falls to the whole cluster.
 """
 
 import io
 from collections import deque
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import batched
 from typing import BinaryIO, NamedTuple, TextIO
-from urllib.error import HTTPError
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from groundsill.functions.batches import Columns, batch_from, each_row
-from groundsill.sources.geojson import FEATURE_LINE, LINE_BREAKS, feature_text
+from groundsill.sources.geojson import FEATURE_LINE, FEATURE_START, LINE_BREAKS, feature_text
+from groundsill.sources.pruning import narrowed
 from groundsill.sources.unpack import CHUNK, NoCollection, Unreadable, as_text, collection_elements
-from groundsill.storage import open_uri
+from groundsill.storage import LASTING_ERRORS, READ_ERRORS, open_uri, patiently
 from groundsill.workspace import spread
 
 _ROW = pa.schema(
@@ -36,7 +37,6 @@ _ROW = pa.schema(
     }
 )
 _FEATURES_KEPT_TOGETHER = 4096
-_GONE = (404, 410)
 
 # A file's features are held back until it has been read to its end. One with more text is read twice.
 HELD_BACK_BYTES = 1 << 26
@@ -74,55 +74,56 @@ def in_layers(load_list: DataFrame, layers: Sequence[str]) -> DataFrame:
 
 
 def chosen_files(load_list: DataFrame) -> DataFrame:
-    """``file`` and one ``uri`` of each file that the entries name."""
-    return load_list.groupBy(named_file().alias("file")).agg(F.min("uri").alias("uri")).where("file IS NOT NULL")
+    """Each ``file`` that the entries name, and its sorted ``uris``, one for each mirror."""
+    mirrors = F.sort_array(F.collect_set("uri")).alias("uris")
+    return load_list.groupBy(named_file().alias("file")).agg(mirrors).where("file IS NOT NULL")
 
 
 def stored_files(chosen: DataFrame, source_files: DataFrame) -> DataFrame:
-    """The chosen files as they stand in a table of contents."""
-    return source_files.select("file", "content").join(chosen.select("file"), "file", "left_semi")
+    """The chosen files as they stand in a table of contents. Their names go into its scan, if they aren't too many."""
+    named = narrowed(source_files.select("file", "content"), chosen, ["file"])
+    return named.join(chosen.select("file"), "file", "left_semi")
 
 
-def _open(file: dict) -> BinaryIO:
-    if "uri" in file:
-        try:
-            return open_uri(file["uri"])
-        except HTTPError as error:
-            raise FileNotFoundError(file["uri"]) if error.code in _GONE else error
-        except ValueError as error:
-            raise Unreadable(str(error)) from error
-    if file["content"] is None:
-        raise Unreadable("the file has no content")
-    return io.BytesIO(file["content"])
-
-
-def _pieces(file: dict, cut: Cut) -> Iterator[pa.StringArray]:
-    with _open(file) as stream:
-        yield from cut(as_text(stream, file["format"]))
+def _verified_pieces(origin: Callable[[], BinaryIO], form: str, cutter: _Cutter) -> Iterable[pa.StringArray]:
+    """A file's pieces, once it is known that it can be read to its end."""
 
+    def pieces_by(cut: Cut) -> Iterator[pa.StringArray]:
+        with origin() as stream:
+            yield from cut(as_text(stream, form))
 
-def _verified_pieces(file: dict, cutter: _Cutter) -> Iterator[pa.StringArray]:
-    """The file's pieces, once it is known that it can be read to its end."""
     held, room = [], cutter.held_back
-    for pieces in _pieces(file, cutter.cut):
+    for pieces in pieces_by(cutter.cut):
         held.append(pieces)
         room -= pieces.nbytes
         if room < 0:
-            deque(_pieces(file, cutter.check), maxlen=0)
-            return _pieces(file, cutter.cut)
-    return iter(held)
+            deque(pieces_by(cutter.check), maxlen=0)
+            return pieces_by(cutter.cut)
+    return held
+
+
+def _first_readable(file: dict, cutter: _Cutter) -> tuple[str, Iterable[pa.StringArray]]:
+    """The file's status, and its pieces from the first origin that has them all."""
+    origins = [partial(open_uri, uri) for uri in file.get("uris", ())]
+    if file.get("content") is not None:
+        origins.append(partial(io.BytesIO, file["content"]))
+    status = "missing" if origins else "unreadable"
+    for origin in origins:
+        try:
+            return "ok", patiently(partial(_verified_pieces, origin, file["format"], cutter))
+        except FileNotFoundError:
+            continue
+        except (Unreadable, *LASTING_ERRORS) as error:
+            status = "no_collection" if isinstance(error, NoCollection) else "unreadable"
+        except READ_ERRORS:
+            status = "unreachable"
+    return status, ()
 
 
 def _file_rows(file: dict, cutter: _Cutter) -> Iterator[Columns]:
     """A row for every feature, then one for the file itself."""
-    batches, status, n_features, n_pieces = (), "ok" if file["format"] else "bad_format", 0, 0
-    try:
-        if status == "ok":
-            batches = _verified_pieces(file, cutter)
-    except FileNotFoundError:
-        status = "missing"
-    except Unreadable as error:
-        status = "no_collection" if isinstance(error, NoCollection) else "unreadable"
+    status, batches = _first_readable(file, cutter) if file["format"] else ("bad_format", ())
+    n_features = n_pieces = 0
     for pieces in batches:
         position = np.flatnonzero(pieces.is_valid())
         idx, line_no = n_features + 1 + np.arange(len(position)), n_pieces + 1 + position
@@ -135,7 +136,7 @@ def _cut_files(files: DataFrame, cutter: _Cutter) -> DataFrame:
     def unpack_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (batch_from(rows, _ROW) for file in each_row(batches) for rows in _file_rows(file, cutter))
 
-    origin = "content" if "content" in files.columns else "uri"
+    origin = "content" if "content" in files.columns else "uris"
     described = files.select("file", origin, file_format().alias("format"))
     return described.mapInArrow(unpack_files, from_arrow_schema(_ROW))
 
@@ -144,8 +145,21 @@ def _dealt_out(rows: DataFrame) -> DataFrame:
     return spread(rows, "file", F.expr(f"idx div {_FEATURES_KEPT_TOGETHER}"))
 
 
+def _finished(line: str, text: TextIO) -> str:
+    """Read a begun line to its end. Only its last feature counts, so what stands before that is dropped on the way."""
+    while line and not line.endswith("\n") and (more := text.readline(max(CHUNK, len(line)))):
+        closed, opened = line.rfind(FEATURE_START, 0, max(line.rfind("}") - 1, 0)), line.find(FEATURE_START)
+        start = max(closed, opened) if opened >= 0 else max(len(line) - len(FEATURE_START), 0)
+        # A line break of another kind spoils the whole line, wherever it stands.
+        breaks = "".join(mark for mark in LINE_BREAKS if line.find(mark, 0, start) >= 0)
+        line = breaks + line[start:] + more
+    return line
+
+
 def _feature_lines(text: TextIO) -> Iterator[pa.StringArray]:
-    while some := text.read(CHUNK) + text.readline():
+    while chunk := text.read(CHUNK):
+        *whole_lines, begun = chunk.rpartition("\n")
+        some = "".join([*whole_lines, _finished(begun, text)])
         lines = pc.split_pattern(pa.array([some.removesuffix("\n")]), "\n").flatten()
         fits, is_broken = (pc.match_substring_regex(lines, pattern) for pattern in (FEATURE_LINE, f"[{LINE_BREAKS}]"))
         yield pc.if_else(pc.and_not(fits, is_broken), lines, None)
@@ -165,8 +179,9 @@ def line_features(files: DataFrame, held_back: int = HELD_BACK_BYTES) -> DataFra
     """Cut hosted files into the features that stand on their lines.
 
     A feature's row has ``file, idx, line_no, feature``. Each file has one more row, with a null
-    ``idx``, its ``status`` (ok, bad_format, missing or unreadable) and ``n_skipped``, its lines
-    without a feature. A file that isn't ok has no features, even if its beginning could be read.
+    ``idx``, its ``status`` and ``n_skipped``, its lines without a feature. The status is ok, bad_format,
+    missing, unreadable (broken, forbidden or a folder) or unreachable (its hosts keep failing). A file
+    that isn't ok has no features, even if its beginning could be read.
     """
     lines = _cut_files(files, _Cutter(_feature_lines, check=_nothing, held_back=held_back))
     return _dealt_out(lines).withColumn("feature", feature_text("feature"))

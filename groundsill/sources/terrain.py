@@ -21,11 +21,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from groundsill.functions.batches import Columns, batch_from, each_row
-from groundsill.functions.blocks import STRIDE, cut_blocks, pixel_lists
-from groundsill.functions.grids import TILE
+from groundsill.functions.blocks import FIGURES, STRIDE, cut_blocks, pixel_lists, window_figures
+from groundsill.functions.grids import TILE, terrain_path
 from groundsill.sources.demand import demand, demanded_blocks
 from groundsill.sources.listing import list_files
-from groundsill.storage import Folder, open_uri
+from groundsill.sources.pruning import narrowed, one_of
+from groundsill.storage import LASTING_ERRORS, READ_ERRORS, Folder, open_uri, patiently
 from groundsill.workspace import materialise, spread
 
 DECODED_BLOCK = (
@@ -43,6 +44,7 @@ class Terrain(NamedTuple):
     The globe has 64,800 tiles, so it is always small enough to collect or broadcast.
     ``blocks`` has ``tile_col, tile_row, block_col, block_row, pixels``, with null for voids, and
     ``origin`` and ``stride``: the block's pixel (r, c) is ``pixels[origin + r * stride + c]``.
+    Blocks of elevations also have the ``figures`` of their own pixels, for shapes that cover them whole.
     Both have ``n_copies``, the number of tasks that should share each block of the tile.
     """
 
@@ -52,7 +54,9 @@ class Terrain(NamedTuple):
     @staticmethod
     def of(tiles: DataFrame, blocks: DataFrame) -> "Terrain":
         """Terrain from rows that have at least the columns which differ between tiles and between blocks."""
-        block = ("block_col", "block_row", "pixels", f"{STRIDE + 1} AS origin", f"{STRIDE} AS stride")
+        block = ["block_col", "block_row", "pixels", f"{STRIDE + 1} AS origin", f"{STRIDE} AS stride"]
+        if "n_data" in blocks.columns:
+            block.append("struct(n_data, elevation_min, elevation_max, elevation_sum) AS figures")
         return Terrain(tiles.select(*TILE, "side", "n_copies"), blocks.selectExpr(*TILE, *block, "n_copies"))
 
 
@@ -93,10 +97,16 @@ def each_file(
 
 
 def _content(file: dict) -> bytes | None:
-    if "uri" not in file:
-        return file["content"]
-    with open_uri(file["uri"]) as stream:
-        return stream.read()
+    """None if the file can't be fetched, which makes it unreadable like any broken one."""
+
+    def fetch() -> bytes:
+        with open_uri(file["uri"]) as stream:
+            return stream.read()
+
+    try:
+        return patiently(fetch) if "uri" in file else file["content"]
+    except (*LASTING_ERRORS, *READ_ERRORS):
+        return None
 
 
 def _demanded(file: dict, elevations: np.ndarray | None) -> Iterator[Columns]:
@@ -104,7 +114,8 @@ def _demanded(file: dict, elevations: np.ndarray | None) -> Iterator[Columns]:
     yield {"side": None if elevations is None else len(elevations), "pixels": []}
     if elevations is not None:
         block_col, block_row, pixels = cut_blocks(elevations, demanded_blocks(file["patches"], len(elevations)))
-        yield {"block_col": block_col, "block_row": block_row, "pixels": pixel_lists(pixels)}
+        figures = window_figures(pixels[:, 1:-1, 1:-1])
+        yield {"block_col": block_col, "block_row": block_row, "pixels": pixel_lists(pixels), **figures}
 
 
 class TerrainFiles:
@@ -130,7 +141,7 @@ class TerrainFiles:
 
     def sides(self, tiles: DataFrame) -> DataFrame:
         """The ``side`` of the given degree tiles' files, null if unreadable. Other files aren't decoded."""
-        wanted = self.named.join(F.broadcast(tiles.select(*TILE).distinct()), list(TILE), "left_semi")
+        wanted = narrowed(self.named, tiles.select(terrain_path().alias("path")), ["path"])
         return each_file(
             wanted.drop("modified_at"),
             lambda _, elevations: [{"side": None if elevations is None else len(elevations)}],
@@ -138,7 +149,11 @@ class TerrainFiles:
         )
 
     def under(self, boxes: DataFrame) -> Terrain:
-        """Decode the files that the column ``box`` meets, once, and keep only the blocks near a box."""
-        wanted = self.named.drop("modified_at").join(F.broadcast(demand(boxes)), list(TILE))
-        decoded = materialise(each_file(wanted, _demanded, DECODED_BLOCK))
+        """Read and decode only the files that the column ``box`` meets, once, and keep the blocks near a box."""
+        needed = demand(boxes).select(terrain_path().alias("path"), "patches", "n_copies")
+        # The globe bounds the demand. Its paths go into the scan as literals, so other files aren't read.
+        listed = needed.toArrow()
+        files = self.named.drop("modified_at").where(one_of("path", listed["path"].to_pylist()))
+        wanted = files.join(F.broadcast(boxes.sparkSession.createDataFrame(listed, needed.schema)), "path")
+        decoded = materialise(each_file(wanted, _demanded, f"{DECODED_BLOCK}, {FIGURES}"))
         return Terrain.of(decoded.where("block_col IS NULL"), decoded.where("block_col IS NOT NULL"))

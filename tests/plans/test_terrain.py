@@ -8,6 +8,7 @@ import numpy as np
 from groundsill.plans import terrain as plans
 from groundsill.sinks.tables import BatchTable
 from groundsill.sinks.terrain_store import TerrainStore
+from groundsill.sources import terrain
 from groundsill.storage import Folder
 from tests.support.model import VOID, degree_tiles, elevation, filled_voids, grouped, groups_of, on_map, tile_name
 from tests.support.rows import assert_rows
@@ -39,8 +40,16 @@ def test_terrain_ingest(spark, tables, model, tmp_path):
     assert_rows(window, [(col, row, elevation(raster, col, row)) for col, row in product(cols, rows[:3])], 2)
 
 
-def test_terrain_demand(spark, tables, model):
+def test_terrain_demand(spark, tables, model, monkeypatch):
     files = grouped((tile, file) for (file, _), rings in model.footprints.items() for tile in degree_tiles(rings))
+    needed = set(files)
+
+    def content_if_needed(file):
+        if (file["tile_col"], file["tile_row"]) not in needed:
+            raise LookupError(f"no footprint needs {file['path']}")
+        return file["content"]
+
+    monkeypatch.setattr(terrain, "_content", content_if_needed)
     expected = [(tile_name(tile), 0, 0, "unused") for tile in model.terrain.keys() - files.keys()]
     for tile, names in files.items():
         status = "ok" if tile in model.rasters else "unreadable" if tile in model.terrain else "missing"

@@ -2,11 +2,19 @@
 
 import io
 import json
+import re
+import tracemalloc
 import zipfile
+from itertools import chain, repeat
+from unittest.mock import Mock, patch
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
+from groundsill import storage
 from groundsill.sources import hosted_files, unpack
+from groundsill.sources.geojson import FEATURE_LINE, FEATURE_START
 from tests.support.odd_tables import box, collection, feature, zipped
 from tests.support.rows import assert_rows
 
@@ -52,9 +60,60 @@ def test_files_are_fetched_from_their_uris_and_give_all_features_or_none(spark,
     contents = {"a b.zip": zipped(TEXT), "plain.json": TEXT.encode(), "cut.zip": zipped(TEXT)[:-200]}
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
-    listed = [(name, (tmp_path / name).as_uri()) for name in (*contents, "gone.zip", "table.csv")]
-    rows = hosted_files.line_features(spark.createDataFrame(listed, "file string, uri string"), held_back)
+    listed = [(name, [(tmp_path / name).as_uri()]) for name in (*contents, "gone.zip", "table.csv")]
+    rows = hosted_files.line_features(spark.createDataFrame(listed, "file string, uris array<string>"), held_back)
     statuses = zip(listed, ("ok", "ok", "unreadable", "missing", "bad_format"))
     expected = [(name, None, None, status) for (name, _), status in statuses]
     expected += [(name, idx, text, None) for name, _ in listed[:2] for idx, text in enumerate(FEATURES, 1)]
     assert_rows(rows.select("file", "idx", "feature", "status"), expected, 2)
+
+
+def features_of(lines) -> list[str | None]:
+    matches = (line and "\x85" not in line and re.fullmatch(FEATURE_LINE, line) for line in lines)
+    return [match[1] if match else None for match in matches]
+
+
+def read_in_chunks(text, chunk: int) -> list[str | None]:
+    with patch.object(hosted_files, "CHUNK", chunk):
+        return features_of(line for lines in hosted_files._feature_lines(text) for line in lines.to_pylist())
+
+
+@given(st.lists(st.sampled_from([FEATURE_START] * 4 + ["}", "}", ",", "x" * 30, "\n", "\x85"])), st.integers(1, 40))
+def test_lines_give_the_same_features_wherever_they_are_cut(parts, chunk):
+    text = "".join(parts)
+    assert read_in_chunks(io.StringIO(text), chunk) == features_of(line.rstrip("\n") for line in io.StringIO(text))
+
+
+def test_a_collection_on_one_line_is_read_in_bounded_memory():
+    chunks = chain(repeat(f"{','.join(FEATURES)},".encode(), 1_000), [f"{FEATURES[7]}]}}".encode()])
+    text = unpack.as_text(storage.ChunkReader(chunks), "text")
+    tracemalloc.start()
+    found = read_in_chunks(text, 1 << 16)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [f"{FEATURES[7]}]}}"] and peak < 1_000 * len(TEXT) / 20
+
+
+def test_a_dead_mirror_is_passed_over_and_a_folder_is_set_aside(spark, tmp_path):
+    (tmp_path / "a.zip").write_bytes(zipped(TEXT))
+    (tmp_path / "folder.zip").mkdir()
+    uris = [f"dead://host{tmp_path}/a.zip", f"file://{tmp_path}/a.zip", f"file://{tmp_path}/folder.zip"]
+    chosen = hosted_files.chosen_files(spark.createDataFrame([(uri,) for uri in uris], "uri string"))
+    expected = [(f"{tmp_path}/a.zip", "ok"), (f"{tmp_path}/folder.zip", "unreadable")]
+    assert_rows(hosted_files.file_statuses(chosen), expected, 1)
+
+
+@pytest.mark.parametrize(
+    "failures, status",
+    [
+        ([TimeoutError], "ok"),
+        ([TimeoutError, ConnectionError], "ok"),
+        ([TimeoutError, TimeoutError, FileNotFoundError], "unreachable"),
+        ([PermissionError, FileNotFoundError], "unreadable"),
+    ],
+)
+def test_two_mirrors_that_fail_in_various_ways(monkeypatch, failures, status):
+    monkeypatch.setattr(storage, "RETRY_PAUSES_SECONDS", (0,))
+    monkeypatch.setattr(hosted_files, "open_uri", Mock(side_effect=[*failures, io.BytesIO(TEXT.encode())]))
+    cutter = hosted_files._Cutter(hosted_files._feature_lines, hosted_files._nothing)
+    assert hosted_files._first_readable({"uris": ["first", "second"], "format": "text"}, cutter)[0] == status
