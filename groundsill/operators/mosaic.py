@@ -108,7 +108,7 @@ def mosaic(regions: DataFrame) -> DataFrame:
     after it, so a task holds 1024 layers of a sheet at most, however many regions pile up on it.
     """
     blocks = region_blocks(regions, repeats=True).selectExpr(
-        f"coalesce(-unix_micros(surveyed_at), {2**63 - 1}) AS age", "* EXCEPT (surveyed_at)"
+        f"coalesce(-unix_micros(surveyed_at), {2**63 - 1}) AS age", "* EXCEPT (surveyed_at, delivery)"
     )
     return (
         blocks.mapInArrow(_visible_layers, from_arrow_schema(_LAYER))

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,9 +19,15 @@ from groundsill.functions.batches import changes, nest, numbers, portions, range
 from groundsill.functions.blocks import BLOCK
 from groundsill.functions.cover import Frames, Runs, covered_runs, reached_runs
 from groundsill.functions.shapes import Shapes
+from groundsill.workspace import materialise
 
 _GEOMETRY = ["rings", "dimension", "frame"]
 _REQUEST = "block_col int, block_row int, runs array<struct<first:int, last:int, share:double>>"
+_AT = f"int(origin + cell div {BLOCK} * stride + cell % {BLOCK})"
+
+# Measured demand is kept in 2^19 buckets of 64 flags, which bounds its broadcast at about 30 MB.
+_BUCKET_BITS = 19
+REQUESTS_PER_COPY = 2_000
 
 
 class Placement(NamedTuple):
@@ -87,23 +93,60 @@ def trace(shapes: DataFrame, placement: Placement | None = None, exact_shares: b
     return shapes.mapInArrow(trace_shapes, StructType([*fields, *StructType.fromDDL(_REQUEST)]))
 
 
+def match_demand(traced: DataFrame, blocks: DataFrame, raster: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Count the requests per block, give both sides their ``n_copies``, and drop blocks without any where they lie.
+
+    Blocks are known by a hash, so a few more may stay or be copied than need to, but never fewer.
+    """
+    digest = f"hash(block_col, block_row, {', '.join(raster)})"
+    flagged = (f"{digest} & {2**_BUCKET_BITS - 1} AS _bucket", f"shiftleft(1L, {digest} >> {_BUCKET_BITS}) AS _flag")
+    requests = materialise(traced)
+    profile = F.broadcast(
+        requests.where("block_row >= 0")
+        .groupBy("block_col", "block_row", *raster)
+        .count()
+        .selectExpr(*flagged, f"int(ceil(count / {REQUESTS_PER_COPY})) AS _n")
+        .groupBy("_bucket")
+        .agg(*map(F.expr, ("bit_or(_flag) AS _wanted", "bit_or(if(_n > 1, _flag, 0)) AS _crowded", "max(_n) AS _n")))
+    )
+    sides = (
+        requests.selectExpr("*", *flagged).join(profile, "_bucket", "left"),
+        blocks.selectExpr("*", *flagged).join(profile, "_bucket").where("_wanted & _flag != 0"),
+    )
+    columns = ("* EXCEPT (_bucket, _flag, _wanted, _crowded, _n)", "if(_crowded & _flag != 0, _n, 1) AS n_copies")
+    return tuple(side.selectExpr(*columns) for side in sides)
+
+
 def join_blocks(requests: DataFrame, blocks: DataFrame, raster: Sequence[str], salt_by: Sequence[str]) -> DataFrame:
     """Give each request its block, if there is one. A negative ``block_row`` asks for none.
 
     ``raster`` names the columns that identify a raster on both sides. Both also have its
     ``n_copies``: each block is repeated that often, and each request picks one copy by a hash of
     its columns ``salt_by``. Should a copy still get too many, adaptive execution splits it further.
+
+    Blocks that come from repeated rows need a ``delivery``. The least one is picked within the join's own shuffle.
     """
+    key = ["block_col", "block_row", *raster, "_copy"]
     lot = F.hash(*salt_by)
     # Requests for no block would all have the same key, so they draw among endless copies.
     copy = F.when(F.col("block_row") < 0, lot).when(F.col("n_copies") > 1, F.pmod(lot, "n_copies")).otherwise(0)
     salted = requests.withColumn("_copy", copy).drop("n_copies")
     copies = blocks.selectExpr("* EXCEPT (n_copies)", "explode(sequence(0, n_copies - 1)) AS _copy")
+    if "delivery" in blocks.columns:
+        arrival = F.rank().over(Window.partitionBy(*key).orderBy("delivery"))
+        copies = copies.withColumn("delivery", arrival).where("delivery = 1").drop("delivery")
     # Decoded pixels are far larger than the files that Spark estimates them by, so they must not be broadcast.
-    return salted.join(copies.hint("merge"), ["block_col", "block_row", *raster, "_copy"], "left").drop("_copy")
+    return salted.join(copies.hint("merge"), key, "left").drop("_copy")
+
 
+def look_up_lists(traced: DataFrame, blocks: DataFrame, raster: Sequence[str]) -> DataFrame:
+    """The traced rows, each with the list ``values`` of the pixels that it reaches in its block."""
+    values = f"flatten(transform(runs, run -> transform(sequence(run.first, run.last), cell -> pixels[{_AT}])))"
+    joined = join_blocks(traced, blocks, raster, salt_by=traced.drop("runs").columns)
+    return joined.select(*traced.drop("runs", "n_copies").columns, F.expr(values).alias("values"))
 
-def look_up(traced: DataFrame, blocks: DataFrame, raster: Sequence[str]) -> DataFrame:
+
+def look_up(traced: DataFrame, blocks: DataFrame, raster: Sequence[str], whole_blocks: bool = False) -> DataFrame:
     """One row per traced shape and pixel, or a single row without a pixel for a shape that has none.
 
     The sides are joined by :func:`join_blocks`. The result adds:
@@ -113,17 +156,24 @@ def look_up(traced: DataFrame, blocks: DataFrame, raster: Sequence[str]) -> Data
     - ``share``, the part of the pixel that the shape covers. Unless it was traced with
       ``exact_shares``, this is 1 for pixels wholly inside a polygon and null on the outline;
     - ``pixels``, ``at`` and ``stride``, with which neighbouring pixels can be looked up.
+
+    With ``whole_blocks``, a block that lies inside the shape is one row without a pixel, and only such
+    rows have the block's ``figures``.
     """
-    at = f"int(origin + cell div {BLOCK} * stride + cell % {BLOCK})"
+    joined = join_blocks(traced, blocks, raster, salt_by=traced.drop("runs").columns)
+    if whole_blocks:
+        is_covered = F.expr(f"runs <=> array(named_struct('first', 0, 'last', {BLOCK**2 - 1}, 'share', 1D))")
+        joined = joined.withColumns(
+            {"figures": F.when(is_covered, F.col("figures")), "runs": F.when(~is_covered, F.col("runs"))}
+        )
     return (
-        join_blocks(traced, blocks, raster, salt_by=traced.drop("runs").columns)
-        .selectExpr("*", "inline_outer(runs)")
+        joined.selectExpr("*", "inline_outer(runs)")
         .selectExpr("*", "explode_outer(sequence(first, last)) AS cell")
         .selectExpr(
             "* EXCEPT (runs, first, last, cell, origin, block_col, block_row)",
             f"if(cell IS NULL, NULL, block_col * {BLOCK} + cell % {BLOCK}) AS pixel_col",
             f"int(block_row * {BLOCK} + cell div {BLOCK}) AS pixel_row",
-            f"{at} AS at",
-            f"double(pixels[{at}]) AS value",
+            f"{_AT} AS at",
+            f"double(pixels[{_AT}]) AS value",
         )
     )

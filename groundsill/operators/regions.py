@@ -12,7 +12,7 @@ from groundsill.functions.grids import TILE
 from groundsill.functions.sql import never_null
 from groundsill.operators.box_join import join_boxes
 from groundsill.operators.histograms import collect_histograms
-from groundsill.operators.pixels import join_blocks, look_up, trace
+from groundsill.operators.pixels import join_blocks, look_up, match_demand, trace
 from groundsill.operators.zonal import elevation_ranges
 from groundsill.sources.regions import proper_extents, region_blocks, sound_headers
 from groundsill.sources.tables import FOOTPRINT, NUMBER_FIRST
@@ -59,10 +59,8 @@ def _pixels(
     placed = meetings.select(
         *FOOTPRINT, "region_id", *carried, "rings", F.lit(POLYGONS).alias("dimension"), raster.alias("frame")
     )
-    blocks = region_blocks(regions, bands).drop("surveyed_at", "extent", "n_cols", "n_rows")
-    # A fine block covers only a few houses, so counting them first wouldn't pay. Adaptive execution splits piles.
-    requests, blocks = (side.withColumn("n_copies", F.lit(1)) for side in (trace(placed), blocks))
-    return look_up(requests, blocks, ["region_id"])
+    blocks = region_blocks(regions, bands, repeats=True).drop("surveyed_at", "extent", "n_cols", "n_rows")
+    return look_up(*match_demand(trace(placed), blocks, ["region_id"]), ["region_id"])
 
 
 def _ground_values(footprints: DataFrame, regions: DataFrame) -> DataFrame:

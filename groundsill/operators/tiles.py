@@ -10,7 +10,7 @@ from groundsill.functions.cover import LINES, POINTS, POLYGONS, grid_runs
 from groundsill.functions.grids import DETAIL_ZOOM, TILE, ZOOMED_TILE, map_tiles
 from groundsill.operators.keying import with_cells, with_pyramid_cells
 from groundsill.operators.tile_assembly import Total, assemble_tiles, draw_in_tiles
-from groundsill.operators.zonal import elevation_ranges, with_error_line
+from groundsill.operators.zonal import elevation_ranges, partitioned_ranges, with_error_line
 from groundsill.sources.map_features import KINDS
 from groundsill.sources.tables import FOOTPRINT, NUMBER_FIRST
 from groundsill.sources.terrain import TerrainSource
@@ -44,7 +44,7 @@ def in_map_tiles(footprints: DataFrame, zoom: int = DETAIL_ZOOM) -> DataFrame:
 
 def with_attributes(rows: DataFrame, footprints: DataFrame, terrain: TerrainSource) -> DataFrame:
     """Add the ``errors`` text and the elevation range of each row's footprint."""
-    attributes = with_error_line(elevation_ranges(footprints, terrain)).select(*FOOTPRINT, *ATTRIBUTES)
+    attributes = with_error_line(partitioned_ranges(footprints, terrain, NUMBER_FIRST))
     return rows.join(attributes.hint("merge"), list(NUMBER_FIRST)).select(*rows.columns, *ATTRIBUTES)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundsill.functions.batches import nest, numbers, portions, ranges, records
+from groundsill.functions.blocks import BLOCK
 from groundsill.functions.cover import LINES, POLYGONS, Frames, reached_runs
 from groundsill.functions.geometry import METRES_PER_DEGREE, box_rings, envelope, planar_area
 from groundsill.functions.grids import DEGREE_TILES, TILE, degree_tile_name, degree_tile_name_sql
@@ -23,7 +24,7 @@ from groundsill.functions.shapes import Shapes
 from groundsill.functions.sql import sql_double
 from groundsill.operators.histograms import collect_histograms
 from groundsill.operators.keying import shape_box, with_cells
-from groundsill.operators.pixels import Placement, look_up, trace
+from groundsill.operators.pixels import Placement, look_up, look_up_lists, trace
 from groundsill.sources.tables import FOOTPRINT
 from groundsill.sources.terrain import Terrain, TerrainSource
 
@@ -82,6 +83,13 @@ def _place_on_tiles(files: np.ndarray, batch: pa.RecordBatch) -> Iterator[pa.Rec
         yield pa.record_batch(rows.columns + added[part].flatten(), names=rows.schema.names + added.type.names)
 
 
+def _traced(
+    shapes: DataFrame, terrain: Terrain, keys: Sequence[str], dimension: str | None = None, exact_shares: bool = False
+) -> DataFrame:
+    placement = Placement(partial(_place_on_tiles, _file_map(terrain)), _PLACED)
+    return trace(shapes.selectExpr(*keys, "rings", f"{dimension or POLYGONS} AS dimension"), placement, exact_shares)
+
+
 def pixels_of(
     shapes: DataFrame, terrain: Terrain, keys: Sequence[str], dimension: str | None = None, exact_shares: bool = False
 ) -> DataFrame:
@@ -89,9 +97,7 @@ def pixels_of(
 
     They also have the degree tile, the ``side`` of its file, and the tiles that the shape is ``lacking``.
     """
-    placement = Placement(partial(_place_on_tiles, _file_map(terrain)), _PLACED)
-    outlines = shapes.selectExpr(*keys, "rings", f"{dimension or POLYGONS} AS dimension")
-    return look_up(trace(outlines, placement, exact_shares), terrain.blocks, TILE)
+    return look_up(_traced(shapes, terrain, keys, dimension, exact_shares), terrain.blocks, TILE)
 
 
 def terrain_pixels(
@@ -139,10 +145,39 @@ def elevation_ranges(
     return zonal_statistics(shapes, source, (_RANGE[0], _N_VOID, *_RANGE[1:]), keys, dimension)
 
 
+def partitioned_ranges(polygons: DataFrame, source: TerrainSource, keys: Sequence[str]) -> DataFrame:
+    """Every polygon's elevation range and list of ``errors``, partitioned by ``keys`` so that a join can follow.
+
+    The range within each block is taken before the shuffle, which then needs no key but these.
+    """
+    terrain = source.under(polygons.select(shape_box()))
+    per_block = look_up_lists(_traced(polygons, terrain, keys), terrain.blocks, TILE)
+    return (
+        per_block.select(*keys, "lacking", F.array_min("values").alias("low"), F.array_max("values").alias("high"))
+        .repartition(*keys)
+        .groupBy(*keys, "lacking")
+        .agg(F.expr("double(min(low)) AS elevation_min"), F.expr("double(max(high)) AS elevation_max"))
+        .select(*keys, "elevation_min", "elevation_max", error_texts().alias("errors"))
+    )
+
+
 def area_summaries(polygons: DataFrame, source: TerrainSource, keys: Sequence[str]) -> DataFrame:
-    """:func:`elevation_ranges` plus the mean and ``n_inside``, the non-void pixels wholly within the polygon."""
-    inside, mean = "count(if(share = 1, value, NULL)) AS n_inside", "avg(value) AS elevation_mean"
-    return zonal_statistics(polygons, source, (_RANGE[0], _N_VOID, inside, *_RANGE[1:], mean), keys)
+    """:func:`elevation_ranges` plus the mean and ``n_inside``, the non-void pixels wholly within the polygon.
+
+    Blocks inside a polygon count by their figures, so the work follows its outline rather than its area.
+    """
+    terrain = source.under(polygons.select(shape_box()))
+    parts = look_up(_traced(polygons, terrain, keys), terrain.blocks, TILE, whole_blocks=True)
+    n_covered = "sum(coalesce(figures.n_data, 0))"
+    summaries = (
+        f"count(value) + {n_covered} AS n_pixels",
+        f"count(pixel_row) - count(value) + {BLOCK**2} * count(figures) - {n_covered} AS n_void",
+        f"count(if(share = 1, value, NULL)) + {n_covered} AS n_inside",
+        "min(coalesce(value, figures.elevation_min)) AS elevation_min",
+        "max(coalesce(value, figures.elevation_max)) AS elevation_max",
+        f"sum(coalesce(value, figures.elevation_sum)) / (count(value) + {n_covered}) AS elevation_mean",
+    )
+    return parts.groupBy(*keys, "lacking").agg(*map(F.expr, summaries), error_texts().alias("errors")).drop("lacking")
 
 
 def elevation_counts(shapes: DataFrame, source: TerrainSource, keys: Sequence[str] = FOOTPRINT) -> DataFrame:

@@ -55,11 +55,11 @@ def region_blocks(regions: DataFrame, bands: Sequence[int] | None = (0,), repeat
     """The chosen bands (None: all) of the sound regions, in blocks laid out like those of the terrain.
 
     Null, NaN, infinite and nodata values become null, and negative zero becomes zero. Each block
-    has its region's header. With ``repeats``, repeated rows aren't removed, which saves a shuffle.
+    has its region's header. With ``repeats``, repeated rows aren't removed, which saves a shuffle;
+    ``delivery`` then tells the blocks of one row from those of its repeats.
     """
-    rasters = regions.where(f"{_PROPER} AND {_COMPLETE}").selectExpr(
-        *_HEADER, "nodata", "posexplode(bands) AS (band, pixels)"
-    )
+    sound = regions.where(f"{_PROPER} AND {_COMPLETE}").withColumn("delivery", F.monotonically_increasing_id())
+    rasters = sound.selectExpr(*_HEADER, "delivery", "nodata", "posexplode(bands) AS (band, pixels)")
     if bands is not None:
         rasters = rasters.where(F.col("band").isin(list(bands)))
     header = rasters.drop("nodata", "pixels").schema.toDDL()

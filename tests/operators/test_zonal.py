@@ -1,15 +1,21 @@
+import gzip
 import random
 from collections import Counter
 from statistics import median
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from groundsill.functions.grids import TILE
 from groundsill.operators import zonal
+from groundsill.operators.keying import shape_box
+from groundsill.operators.pixels import look_up
 from groundsill.plans.dataset import Dataset
 from groundsill.sources import demand
+from groundsill.sources.terrain import TerrainFiles
 from tests.support.model import Model
-from tests.support.odd_tables import house
+from tests.support.odd_tables import box, house, moment
 from tests.support.rows import assert_rows, executed_plan, frame_of, rows_of
 
 
@@ -45,3 +51,16 @@ def test_adaptive_execution_can_split_a_crowded_block_too(spark, odd_tables, cit
     )
     plan = executed_plan(zonal.elevation_ranges(city, Dataset(spark, odd_tables).terrain()))
     assert "SortMergeJoin(skew=true)" in plan and "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_blocks_inside_a_polygon_count_by_their_figures(spark):
+    heights = np.random.default_rng(0).choice([-32768, -5, 70, 900], (321, 321)).astype(">i2")
+    files = frame_of(spark, "terrain_files", [("N00/N00E000.hgt.gz", moment(1), gzip.compress(heights.tobytes()))])
+    county, source = frame_of(spark, "land_zones", [(1, None, [box(0.1, 0.1, 0.8)])]), TerrainFiles(files)
+    per_pixel = ("count(value)", "count(pixel_row) - count(value)", "count(value + share)", "min(value)", "max(value)")
+    expected = zonal.zonal_statistics(county, source, [*per_pixel, "avg(value)"], ["zone_id"])
+    assert_rows(zonal.area_summaries(county, source, ["zone_id"]), rows_of(expected), 1)
+
+    terrain = source.under(county.select(shape_box()))
+    parts = look_up(zonal._traced(county, terrain, ["zone_id"]), terrain.blocks, TILE, whole_blocks=True)
+    assert parts.count() == 257**2 - 9 * 64**2 + 9
