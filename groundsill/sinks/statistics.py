@@ -1,18 +1,26 @@
-"""A stored table of every footprint's elevation range, which is completed as more terrain comes."""
+"""Stored tables of every footprint's elevation range, which are completed as more terrain comes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundsill.functions.grids import degree_tile_name
+from groundsill.functions.geometry import envelope
+from groundsill.functions.grids import DEGREE_TILES, degree_tile_name
+from groundsill.operators.keying import with_cells
 from groundsill.operators.zonal import TILE_MISSING, elevation_ranges
-from groundsill.sinks.tables import KeyedTable
+from groundsill.sinks.sheets import BY_TILE, arranged, filed_by_tile, on_tiles
+from groundsill.sinks.tables import BatchTable, KeyedTable
+from groundsill.skew import without_repeats
+from groundsill.sources.pruning import narrowed
 from groundsill.sources.tables import FOOTPRINT, NUMBER_FIRST
-from groundsill.sources.terrain import TerrainSource
+from groundsill.sources.terrain import TerrainFiles, TerrainSource
 from groundsill.storage import Folder
 from groundsill.workspace import materialise
 
 _COLUMNS = (*FOOTPRINT, "n_pixels", "elevation_min", "elevation_max", "errors")
 
+# A footprint may reach several degree tiles; its statistics are filed under that of its north-west corner.
+_HOME = ("home_sheet", "home_tile")
+
 
 class StatisticsTable:
     """Per footprint ``n_pixels``, the elevation range, the list of ``errors`` and whether it was ``retried``."""
@@ -34,27 +42,51 @@ class StatisticsTable:
         again = materialise(footprints.join(failed, list(FOOTPRINT), "left_semi"))
         self._rows.add(elevation_ranges(again, terrain).selectExpr(*_COLUMNS, "true AS retried"))
 
-    def await_terrain(self, keyed: DataFrame) -> None:
-        """Start without any terrain, given a row per footprint and degree tile. A started table is left alone."""
+
+class ArrivingStatistics:
+    """The elevation ranges of fixed footprints, into which terrain files are merged as they arrive.
+
+    Footprints and statistics are both filed by degree tile, so a batch reads only what lies on its own tiles.
+    """
+
+    def __init__(self, spark: SparkSession, folder: Folder):
+        self._footprints = BatchTable(spark, folder.child("footprints_by_tile"), BY_TILE[:1])
+        self._rows = KeyedTable(spark, folder.child("statistics"), (*NUMBER_FIRST, *_HOME), _HOME[:1])
+
+    def read(self) -> DataFrame:
+        """``n_pixels``, the elevation range and the list of ``errors`` of every footprint."""
+        return self._rows.read().select(*_COLUMNS)
+
+    def await_terrain(self, footprints: DataFrame) -> None:
+        """Start without any terrain. A started table is left alone."""
+        cornered = footprints.withColumn("box", envelope()).select("*", *DEGREE_TILES.holding("box.xmin", "box.ymax"))
+        homed = filed_by_tile(cornered).selectExpr(
+            *FOOTPRINT,
+            "rings",
+            *(f"{name} AS {home}" for name, home in zip(BY_TILE, _HOME)),
+            "floor(box.xmin) != floor(box.xmax) OR ceil(box.ymin) != ceil(box.ymax) AS on_degree_line",
+        )
+        self._footprints.add(arranged(filed_by_tile(with_cells(homed, DEGREE_TILES)), BY_TILE), batch=0)
         errors = F.sort_array(F.collect_list(F.concat(F.lit(TILE_MISSING), degree_tile_name())))
-        waiting = keyed.groupBy(*NUMBER_FIRST).agg(errors.alias("errors"))
+        waiting = self._footprints.read().groupBy(*self._rows.key).agg(errors.alias("errors"))
         nothing = ("0L AS n_pixels", "double(NULL) AS elevation_min", "double(NULL) AS elevation_max")
-        self._rows.add(waiting.selectExpr(*FOOTPRINT, *nothing, "errors", "false AS retried"), batch=0)
+        self._rows.add(arranged(waiting.selectExpr("*", *nothing), _HOME), batch=0)
 
-    def add_terrain(self, footprints: DataFrame, new_terrain: TerrainSource, batch: int) -> None:
-        """Merge the pixels of files that no earlier batch had into the rows of ``footprints``, once per ``batch``.
+    def add_terrain(self, files: TerrainFiles, batch: int) -> None:
+        """Merge the pixels of files that no earlier batch had, once per ``batch``.
 
         A tile stays missing if the stored row and the new files both lack it. Other errors add up.
         """
-        new = elevation_ranges(footprints, new_terrain)
-        both = new.alias("new").join(self.read().alias("old"), list(NUMBER_FIRST))
+        found = on_tiles(self._footprints.read(), files.named)
+        # Only the few footprints on a degree line are filed more than once.
+        affected = found.where("NOT on_degree_line").union(without_repeats(found.where("on_degree_line"), FOOTPRINT))
+        new, old = elevation_ranges(affected, files), narrowed(self._rows.read(), found, _HOME)
         lasting = f"filter(concat(old.errors, new.errors), error -> NOT startswith(error, '{TILE_MISSING}'))"
-        merged = both.selectExpr(
-            *FOOTPRINT,
+        merged = new.alias("new").join(old.alias("old"), list(NUMBER_FIRST)).selectExpr(
+            *self._rows.key,
             "old.n_pixels + new.n_pixels AS n_pixels",
             "least(old.elevation_min, new.elevation_min) AS elevation_min",
             "greatest(old.elevation_max, new.elevation_max) AS elevation_max",
             f"sort_array(array_union(array_intersect(old.errors, new.errors), {lasting})) AS errors",
-            "true AS retried",
         )
-        self._rows.add(merged, batch)
+        self._rows.add(arranged(merged, _HOME), batch)

@@ -3,18 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundsill.functions.geometry import envelope
-from groundsill.functions.grids import DEGREE_TILES
-from groundsill.operators.keying import with_cells
 from groundsill.operators.zonal import with_error_line
 from groundsill.sinks.ingest import outcomes
-from groundsill.sinks.sheets import filed_by_tile, on_tiles
-from groundsill.sinks.statistics import StatisticsTable
+from groundsill.sinks.statistics import ArrivingStatistics
 from groundsill.sinks.tables import BatchTable, KeyedTable
-from groundsill.skew import without_repeats
 from groundsill.sources.geojson import feature_text, judge_features
 from groundsill.sources.hosted_files import line_features
-from groundsill.sources.tables import FOOTPRINT
 from groundsill.sources.terrain import TerrainFiles
 from groundsill.storage import Folder
 from groundsill.streaming.job import StreamJob
@@ -76,31 +70,19 @@ class LineQualityMonitor(StreamJob):
 
 
 class TerrainArrivals(StreamJob):
-    """Adds the pixels of arriving terrain files to the statistics of fixed footprints.
-
-    The footprints are first filed by degree tile, so that a batch reads only those on its own tiles.
-    """
+    """Adds the pixels of arriving terrain files to the statistics of fixed footprints."""
 
     def __init__(self, spark: SparkSession, folder: Folder, footprints: DataFrame):
         super().__init__(spark, folder)
-        self.table = StatisticsTable(spark, folder)
+        self.table = ArrivingStatistics(spark, folder)
         self._footprints = footprints
-        self._by_tile = BatchTable(spark, folder.child("footprints_by_tile"), partition_by=["sheet"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        on_degree_line = F.expr("floor(box.xmin) != floor(box.xmax) OR ceil(box.ymin) != ceil(box.ymax)")
-        marked = self._footprints.withColumn("box", envelope()).withColumn("on_degree_line", on_degree_line)
-        filed = filed_by_tile(with_cells(marked.drop("box"), DEGREE_TILES))
-        self._by_tile.add(filed.hint("rebalance", "sheet").sortWithinPartitions("sheet", "tile"), batch=0)
-        self.table.await_terrain(self._by_tile.read())
+        self.table.await_terrain(self._footprints)
         return stream
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        files = TerrainFiles(rows)
-        found = on_tiles(self._by_tile.read(), files.named)
-        # Only the few footprints on a degree line are filed more than once.
-        affected = found.where("NOT on_degree_line").union(without_repeats(found.where("on_degree_line"), FOOTPRINT))
-        self.table.add_terrain(affected, files, batch)
+        self.table.add_terrain(TerrainFiles(rows), batch)
 
     def result(self) -> DataFrame:
-        return with_error_line(self.table.read()).drop("retried")
+        return with_error_line(self.table.read())

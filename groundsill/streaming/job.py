@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from groundsill.storage import Folder
-from groundsill.workspace import PARTITIONS_SETTING, default_settings, task_count
+from groundsill.workspace import PARTITIONS_SETTING, default_settings, short_lived_results, task_count
 
 # Repeats may come at any distance, so the keys seen can't expire. RocksDB keeps them off the heap.
 _STATE_SETTINGS = {
@@ -41,13 +41,17 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What has been found so far, from the stored tables."""
 
+    def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
+        with short_lived_results():
+            self.write(rows, batch_id + 1)
+
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is passed to Spark, such as ``processingTime="1 minute"``."""
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.folder.child("_checkpoint"))
-            .foreachBatch(lambda rows, batch_id: self.write(rows, batch_id + 1))
+            .foreachBatch(self._run_batch)
         )
         # State partitions are never coalesced, so Spark's default of 200 would swamp a single machine.
         settings = {**_STATE_SETTINGS, PARTITIONS_SETTING: str(task_count(stream.sparkSession))}

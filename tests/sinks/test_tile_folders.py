@@ -15,7 +15,7 @@ from groundsill.sinks.tile_files import write_tiles
 from groundsill.storage import Folder
 from groundsill.workspace import materialise
 from tests.support.odd_tables import box, moment
-from tests.support.rows import assert_rows, frame_of, rows_of
+from tests.support.rows import assert_rows, damaged, executed_plan, frame_of, rows_of
 from tests.support.vector_tiles import tile_files
 
 
@@ -85,3 +85,19 @@ def test_an_edit_touches_only_its_tiles_and_only_once(spark, inputs, tmp_path):
     assert before.keys() - after.keys() == {report[0]}
     assert {path for path, _ in after.items() - before.items()} == {report[2]}
     assert tiles.apply(move).isEmpty() and written_at(tmp_path) == after
+
+
+def test_an_edit_reads_nothing_of_other_towns(spark, inputs, tmp_path):
+    _, terrain = inputs
+    tiles = TileSet(spark, Folder(str(tmp_path)), terrain)
+    tiles.export(frame_of(spark, "footprints", [("/town", 1, [box(2.5, 0.3)])]))
+    tiles.apply(frame_of(spark, "footprint_edits", [(1, "/town", 2, "upsert", [box(2.6, 0.3)], moment(1), moment(1))]))
+    with damaged(file for name in ("features", "places") for file in tmp_path.glob(f"_tables/{name}/**/*.parquet")):
+        for edit_id, x in ((2, 0.1), (3, 0.2)):
+            edit = (edit_id, "/street", 1, "upsert", [box(x, 0.3)], moment(1), moment(1))
+            tiles.apply(frame_of(spark, "footprint_edits", [edit]))
+    assert len(written_at(tmp_path)) == tiles.tiles().count() == 3
+
+
+def test_the_plan_of_the_tiles_has_five_shuffles(inputs):
+    assert executed_plan(building_tiles(building_features(*inputs))).count("Exchange hashpartitioning") == 5
