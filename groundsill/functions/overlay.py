@@ -1,7 +1,8 @@
 """Valid polygons from outlines that cross, touch or run along each other.
 
 Repair, clipping and union are the same task: split the edges wherever they meet, keep those that
-have filled ground on one side only, and walk them into rings.
+have filled ground on one side only, and walk them into rings. Outlines that are tangled more finely
+than doubles can tell give null.
 """
 
 from collections.abc import Callable
@@ -50,8 +51,8 @@ def _split(edges: Edges, weight: np.ndarray, cut: np.ndarray, x: np.ndarray, y:
     return pieces.take(first[total != 0]), total[total != 0]
 
 
-def _arrangement(edges: Edges) -> tuple[Edges, np.ndarray]:
-    """Weighted edges with the same winding everywhere as ``edges``, which meet only at their ends."""
+def _arrangement(edges: Edges) -> tuple[Edges, np.ndarray, np.ndarray]:
+    """Weighted edges that wind like ``edges`` and meet only at their ends, and the shapes for which there are none."""
     cut, x, y = np.empty(0, np.int64), np.empty(0), np.empty(0)
     weight = np.ones(len(edges.shape), np.int64)
     for _ in range(_MAX_SPLIT_PASSES):
@@ -59,10 +60,16 @@ def _arrangement(edges: Edges) -> tuple[Edges, np.ndarray]:
         met = contacts(edges)
         host = edges.take(met.host)
         inner = ((met.x != host.x0) | (met.y != host.y0)) & ((met.x != host.x1) | (met.y != host.y1))
-        if not inner.any():
-            return edges, weight
         cut, x, y = met.host[inner], met.x[inner], met.y[inner]
-    raise ArithmeticError(f"the outlines near ({x[0]}, {y[0]}) are tangled more finely than doubles can tell")
+        if not len(cut):
+            break
+    untangled = ~np.isin(edges.shape, edges.shape[cut])
+    return edges.take(untangled), weight[untangled], edges.shape[cut]
+
+
+def _null_at(values: pa.Array, positions) -> pa.Array:
+    every = np.arange(len(values))
+    return values.take(pa.array(every, mask=np.isin(every, positions))) if len(positions) else values
 
 
 def _winding_on_left(edges: Edges, weight: np.ndarray) -> np.ndarray:
@@ -152,11 +159,11 @@ def _filled(edges: Edges, size: int, is_filled: Callable[[np.ndarray], np.ndarra
     results = []
     for part in portions(np.bincount(edges.shape, minlength=size), _EDGES_AT_ONCE):
         some = edges.take(slice(*np.searchsorted(edges.shape, (part.start, part.stop))))
-        pieces, weight = _arrangement(some._replace(shape=some.shape - part.start))
+        pieces, weight, tangled = _arrangement(some._replace(shape=some.shape - part.start))
         winding = _winding_on_left(pieces, weight)
         left, right = is_filled(winding), is_filled(winding - weight)
         border = pieces.reversed_where(right).take(left != right)
-        results.append(_into_polygons(_trace(border, part.stop - part.start)))
+        results.append(_null_at(_into_polygons(_trace(border, part.stop - part.start)), tangled))
     return pa.concat_arrays(results)
 
 
@@ -171,18 +178,19 @@ def _union_per_group(polygons: pa.Array, group: np.ndarray, size: int) -> pa.Lis
 
 def _united(groups: pa.Array) -> pa.Array:
     """Large groups are united a few at a time, as a pile of n polygons would have n squared crossings."""
-    polygons = groups.flatten()
+    polygons, tangled = groups.flatten(), []
     group, rank = ranges(np.zeros(len(groups), np.int64), lengths(groups))
     while (rank := rank // _UNITED_AT_ONCE).any():
         large = np.isin(group, group[rank > 0])
         opens = changes(group[large], rank[large])
         pieces = _union_per_group(polygons.filter(large), np.cumsum(opens) - 1, opens.sum())
+        tangled.extend(group[large][opens][numbers(pieces.is_null())])
         origin = np.concatenate((np.flatnonzero(~large), np.flatnonzero(large)[opens][owners(lengths(pieces))]))
         order = np.argsort(origin, kind="stable")
         untouched = polygons.filter(~large).cast(pieces.type.value_type)
         polygons = pa.concat_arrays([untouched, pieces.flatten()]).take(order)
         group, rank = group[origin[order]], rank[origin[order]]
-    return _union_per_group(polygons, group, len(groups))
+    return _null_at(_union_per_group(polygons, group, len(groups)), tangled)
 
 
 def enclosed_polygons(rings: str | Column) -> Column:

@@ -36,6 +36,7 @@ _TOTALS = {
     "area": "sum",
     "elevation_min": "min",
     "elevation_max": "max",
+    "tangled": "max",
 }
 
 
@@ -45,7 +46,8 @@ def _totals() -> list[Column]:
 
 def _unite_once(parts: DataFrame, *keys: str) -> DataFrame:
     grouped = spread(parts, *keys).groupBy(*keys).agg(F.expr("flatten(collect_list(pieces)) AS pieces"), *_totals())
-    return grouped.withColumn("pieces", united_polygons("pieces"))
+    outcome = {"pieces": F.coalesce("united", "pieces"), "tangled": F.expr("tangled OR united IS NULL")}
+    return grouped.withColumn("united", united_polygons("pieces")).withColumns(outcome).drop("united")
 
 
 def _unite(parts: DataFrame, fan_in: int) -> DataFrame:
@@ -118,7 +120,8 @@ def dissolve(footprints: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
 
     ``footprints`` also has ``elevation_min`` and ``elevation_max``. A block has its ``leader`` (the
     least key), ``n_members``, its outline as valid ``pieces``, ``union_share`` (their area over
-    that of all members) and its members' elevation range.
+    that of all members) and its members' elevation range. The outline and the share are null for a
+    block whose members can't be untangled.
     """
     described = {
         "id": F.monotonically_increasing_id(),
@@ -126,6 +129,7 @@ def dissolve(footprints: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
         "leader": F.struct(*FOOTPRINT),
         "n_members": F.expr("1L"),
         "area": F.expr("double(NULL)"),
+        "tangled": F.lit(False),
     }
     shapes = footprints.select("*", *centre()).withColumns(described).select("rings", *_TOTALS)
     shapes = _merge_piles(materialise(shapes), fan_in)
@@ -134,4 +138,6 @@ def dissolve(footprints: DataFrame, fan_in: int = FAN_IN) -> DataFrame:
     alone = shapes.join(groups, "id", "left_anti").selectExpr("* EXCEPT (rings)", "array(rings) AS pieces")
     blocks = alone.unionByName(_unite(_as_parts(shapes.join(groups, "id")), fan_in))
     share = F.least(F.when(F.col("n_members") > 1, total_planar_area("pieces") / F.col("area")), F.lit(1.0))
-    return blocks.select("leader", "n_members", "pieces", share.alias("union_share"), "elevation_min", "elevation_max")
+    sound = ~F.col("tangled")
+    outline = F.when(sound, F.col("pieces")).alias("pieces"), F.when(sound, share).alias("union_share")
+    return blocks.select("leader", "n_members", *outline, "elevation_min", "elevation_max")

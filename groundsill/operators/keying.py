@@ -15,8 +15,8 @@ def shape_box(dimension: str | None = None) -> Column:
     return (bounds("flatten(rings)") if dimension else envelope()).alias("box")
 
 
-def cell_span(grid: Grid, box: str = "box") -> Column:
-    """The cells that a box overlaps, as ``struct<first_col, last_col, first_row, last_row>``.
+def cell_span(grid: Grid, box: str = "box", tolerance: float = TOLERANCE) -> Column:
+    """The cells that a box overlaps beyond ``tolerance``, as ``struct<first_col, last_col, first_row, last_row>``.
 
     It is never empty, and it is not limited to the grid.
     """
@@ -25,7 +25,7 @@ def cell_span(grid: Grid, box: str = "box") -> Column:
         ("col", grid.col_sql(f"{box}.xmin"), grid.col_sql(f"{box}.xmax"), grid.cell_width),
         ("row", grid.row_sql(f"{box}.ymax"), grid.row_sql(f"{box}.ymin"), grid.cell_height),
     ):
-        slack = sql_double(TOLERANCE / cell_size)
+        slack = sql_double(tolerance / cell_size)
         first = f"floor({low} + {slack})"
         fields.append(f"'first_{axis}', {first}, 'last_{axis}', greatest({first}, ceil({high} - {slack} - 1))")
     return F.expr(f"named_struct({', '.join(fields)})")
@@ -58,9 +58,10 @@ def explode_spans(rows: DataFrame, spans: str, *extra: str) -> DataFrame:
     return columns.selectExpr("* EXCEPT (_span)", along("row"), *extra)
 
 
-def with_box_cells(rows: DataFrame, grid: Grid, box: str = "box") -> DataFrame:
+def with_box_cells(rows: DataFrame, grid: Grid, box: str = "box", tolerance: float = TOLERANCE) -> DataFrame:
     """Repeat each row for every cell (``tile_col``, ``tile_row``) of the grid that its box overlaps."""
-    return explode_spans(rows.withColumn("_all", cell_span(grid, box)), _spans_sql("_all", grid, 1)).drop("_all")
+    spanned = rows.withColumn("_all", cell_span(grid, box, tolerance))
+    return explode_spans(spanned, _spans_sql("_all", grid, 1)).drop("_all")
 
 
 def _with_cells(shapes: DataFrame, grid: Grid, dimension: str | None, levels: int, *extra: str) -> DataFrame:

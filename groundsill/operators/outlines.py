@@ -1,32 +1,41 @@
 """Measuring, repairing, rasterising and generalising outlines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundsill.functions.cover import LINES, cell_shares, frame
 from groundsill.functions.geometry import (
     METRES_PER_DEGREE,
     bounds,
+    box_within,
     envelope,
+    fingerprint,
     ground_area,
+    mercator_latitude_sql,
     move_points,
     perimeter,
     total_planar_area,
     unless,
 )
-from groundsill.functions.grids import TILE, ZOOMED_TILE
+from groundsill.functions.grids import ZOOMED_TILE, zoom_count
 from groundsill.functions.intersection import shared_areas
 from groundsill.functions.overlay import enclosed_polygons, outlined_squares
 from groundsill.functions.simplify import kept_positions, thinned_inwards
 from groundsill.functions.sql import sql_double
 from groundsill.functions.validity import with_polygon_fault
-from groundsill.operators.keying import with_pyramid_cells
+from groundsill.operators.box_join import join_boxes
+from groundsill.skew import lookup_join, without_repeats
 from groundsill.sources.tables import FOOTPRINT
-from groundsill.workspace import spread
+from groundsill.workspace import materialise, spread
 
-# A map tile is shown 256 screen pixels wide. Generalised buildings are drawn on 2^6 squares across it.
+# A map tile is shown 256 screen pixels wide. Generalised buildings are drawn on 2^7 squares across it.
 _SCREEN_PIXELS = 256
-_SQUARE_BITS = 6
+_SQUARE_BITS = 7
+
+# Built ground is added up in whole millionths of a square, so that the order of the rows plays no part.
+_FULL_SQUARE = 1_000_000
+
+_ZONE_JOIN_CELL = 1 / 16
 
 
 def measure(footprints: DataFrame) -> DataFrame:
@@ -45,10 +54,11 @@ def repair(polygons: DataFrame) -> DataFrame:
     """Replace well-formed ``rings`` by valid ``pieces`` that cover what they surround an odd number of times.
 
     ``area_ratio`` is the share of the bounding box that is left, which tells a bow tie from a sliver.
+    Both are null for a polygon that can't be untangled.
     """
     repaired = polygons.withColumns({"pieces": enclosed_polygons("rings"), "box": bounds("flatten(rings)")})
     ratio = F.try_divide(total_planar_area("pieces"), F.expr("(box.xmax - box.xmin) * (box.ymax - box.ymin)"))
-    return repaired.withColumn("area_ratio", F.coalesce(ratio, F.lit(0.0))).drop("rings", "box")
+    return repaired.withColumn("area_ratio", F.when(F.size("pieces") == 0, 0.0).otherwise(ratio)).drop("rings", "box")
 
 
 def rasterise(footprints: DataFrame, pixels_per_degree: int = 3600) -> DataFrame:
@@ -82,42 +92,83 @@ def thin_lines(features: DataFrame, tolerance_m: float) -> DataFrame:
     return lines.select("feature_id", "member_no", F.size("line").alias("n_points"), kept.alias("kept"))
 
 
+def _built_squares(footprints: DataFrame, min_zoom: int, max_zoom: int) -> DataFrame:
+    """How much of every ``square`` of every map tile is ``built`` on. Piled footprints fill a square only once."""
+    side, n_squares = 1 << _SQUARE_BITS, str(1 << max_zoom + _SQUARE_BITS)
+    projected = footprints.select(move_points("rings", "p.x", mercator_latitude_sql("p.y")).alias("rings"))
+    return (
+        projected.select(F.inline(cell_shares("rings", frame("-180", "180", "360", "360", n_squares, n_squares))))
+        .groupBy("col", "row")
+        .agg(F.expr(f"least(sum(ceil(share * {_FULL_SQUARE})), {_FULL_SQUARE}) AS built"))
+        .selectExpr("*", f"explode(sequence(0, {zoom_count(min_zoom, max_zoom) - 1})) AS up")
+        .selectExpr(
+            f"{max_zoom} - up AS zoom",
+            *(f"int({axis} >> up + {_SQUARE_BITS}) AS tile_{axis}" for axis in ("col", "row")),
+            f"int((row >> up) % {side} * {side} + (col >> up) % {side}) AS square",
+            "built / pow(4, up) AS built",
+        )
+        .groupBy(*ZOOMED_TILE, "square")
+        .agg(F.sum("built").alias("built"))
+    )
+
+
 def square_off(footprints: DataFrame, min_zoom: int, max_zoom: int) -> DataFrame:
     """Built-up ground per map tile, as polygons (numbered ``part``) with right angles only.
 
-    Each footprint claims the squares of four screen pixels that it overlaps, and a tile's claimed
-    squares are outlined together. Neighbours that come too close merge rather than cross, no house
-    vanishes, and a tile has 4096 squares at most, however many footprints crowd it.
+    A tile is cut into squares of two by two screen pixels. As many of them as its footprints would fill
+    are outlined together, the most densely built first. So the area drawn is the built area, rounded up
+    by less than one square per tile. Neighbours that come too close merge rather than cross, lone
+    houses give way to villages, and a tile has 16,384 squares at most, however many footprints crowd it.
     """
     side = 1 << _SQUARE_BITS
-    squares = with_pyramid_cells(footprints.select("rings"), min_zoom + _SQUARE_BITS, max_zoom + _SQUARE_BITS)
     longitude = f"(tile_col + p.x / {side}) / n_tiles * 360 - 180"
     latitude = f"degrees(atan(sinh(pi() * (1 - 2 * (tile_row + p.y / {side}) / n_tiles))))"
+    densest_first = "sort_array(collect_list(struct(-built, square))).square"
+    drawn = f"sort_array(slice({densest_first}, 1, int(ceil(sum(built) / {_FULL_SQUARE}))))"
     return (
-        squares.selectExpr(
-            f"zoom - {_SQUARE_BITS} AS zoom",
-            *(f"shiftright({name}, {_SQUARE_BITS}) AS {name}" for name in TILE),
-            f"tile_row % {side} * {side} + tile_col % {side} AS square",
-        )
-        .distinct()
-        .transform(spread, *reversed(ZOOMED_TILE))
+        spread(_built_squares(footprints, min_zoom, max_zoom), *reversed(ZOOMED_TILE))
         .groupBy(*reversed(ZOOMED_TILE))
-        .agg(F.expr("sort_array(collect_list(square)) AS squares"), F.expr("pow(2, zoom) AS n_tiles"))
+        .agg(F.expr(f"{drawn} AS squares"), F.expr("pow(2, zoom) AS n_tiles"))
         .select("*", F.posexplode(outlined_squares("squares", side)).alias("part", "rings"))
         .select(*ZOOMED_TILE, "part", move_points("rings", longitude, latitude).alias("rings"))
     )
 
 
+def _lies_within(inner: str | Column, outer: str) -> Column:
+    areas = shared_areas(inner, outer)
+    return areas["common"] >= areas["first"] * (1 - 1e-10)
+
+
+def _nested(shapes: DataFrame) -> DataFrame:
+    """Each ``shape`` with the rings, ``inner``, of every other that lies within it."""
+    outer = shapes.withColumn("box", envelope("whole"))
+    inner = outer.selectExpr("shape AS inner_shape", "whole AS inner", "box AS inner_box")
+    pairs = join_boxes(inner, "inner_box", outer, "box", _ZONE_JOIN_CELL, few_right=True)
+    boxed = pairs.where(box_within("inner_box", "box") & F.expr("shape != inner_shape"))
+    return boxed.select("shape", "inner", F.explode(F.array(_lies_within("inner", "whole")))).where("col").drop("col")
+
+
 def thin_polygons(polygons: DataFrame, min_zoom: int, max_zoom: int) -> DataFrame:
-    """Each polygon at every ``zoom``, without the detail that is finer than a screen pixel.
+    """Each polygon at every ``zoom``, without the detail that is finer than ``tolerance_m``, a screen pixel.
 
-    A polygon only ever shrinks, so it can't come to cross a neighbour, and no neighbours need to be
-    compared. Where thinning would break it, it stays as it is.
+    A polygon only ever shrinks, so it can't come to cross one beside it, and equal polygons stay equal.
+    Where thinning would break it, or cut into a polygon that lies within it, the tolerance of the next
+    zoom is tried. If none fits, it stays as it is, with a tolerance of 0.
     """
-    zooms = f"explode(sequence({min_zoom}, {max_zoom})) AS zoom"
-    zoomed = polygons.selectExpr("* EXCEPT (rings)", "rings AS whole", zooms)
+    keyed = polygons.withColumn("shape", fingerprint())
+    shapes = materialise(without_repeats(keyed.selectExpr("shape", "rings AS whole"), ["shape"], first_by=["whole"]))
+    zoomed = spread(shapes.selectExpr("*", f"explode(sequence({min_zoom}, {max_zoom})) AS zoom"), "shape", "zoom")
     pixel_m = F.expr(f"{sql_double(360 * METRES_PER_DEGREE / _SCREEN_PIXELS)} / pow(2, zoom)")
-    thinned = with_polygon_fault(zoomed.withColumn("rings", thinned_inwards("whole", pixel_m)))
-    checked = thinned.withColumn("areas", shared_areas(unless("reason IS NOT NULL", "rings"), "whole"))
-    fits = "reason IS NULL AND areas.common >= areas.first * (1 - 1e-12)"
-    return checked.selectExpr("* EXCEPT (whole, rings, reason, areas)", f"if({fits}, rings, whole) AS rings")
+    tried = with_polygon_fault(zoomed.withColumns({"tolerance_m": pixel_m, "rings": thinned_inwards("whole", pixel_m)}))
+    is_sound = F.isnull("reason") & _lies_within(unless("reason IS NOT NULL", "rings"), "whole")
+    trials = materialise(tried.withColumn("sound", is_sound))
+
+    around = lookup_join(_nested(shapes), trials.where("sound").select("shape", "zoom", "rings"), ["shape"])
+    verdicts = around.select("shape", "zoom", _lies_within("inner", "rings").alias("holds"))
+    holding = verdicts.groupBy("shape", "zoom").agg(F.expr("bool_and(holds) AS holds"))
+    judged = trials.join(holding, ["shape", "zoom"], "left")
+    finer = Window.partitionBy("shape").orderBy("zoom").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    fitting = F.first(F.expr("if(sound AND holds IS NOT false, struct(tolerance_m, rings), NULL)"), ignorenulls=True)
+    best = F.coalesce(fitting.over(finer), F.expr("struct(0D AS tolerance_m, whole AS rings)"))
+    chosen = judged.select("shape", "zoom", best.alias("best")).select("shape", "zoom", "best.*")
+    return lookup_join(keyed.drop("rings"), chosen, ["shape"]).drop("shape")

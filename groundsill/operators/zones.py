@@ -54,7 +54,10 @@ def cut_into_cells(polygons: DataFrame, grid: Grid, key: str) -> DataFrame:
 
 
 def clip_to_tiles(polygons: DataFrame, key: str, zoom: int = DETAIL_ZOOM) -> DataFrame:
-    """Per polygon and map tile, its ``pieces`` there as valid polygons in Mercator metres, and their ``tile_share``."""
+    """Per polygon and map tile, its ``pieces`` there as valid polygons in Mercator metres, and their ``tile_share``.
+
+    Both are null where the outline can't be untangled.
+    """
     grid = replace(map_tiles(zoom), mercator=False)
     projected = polygons.withColumn("rings", move_points("rings", "p.x", mercator_latitude_sql("p.y")))
     filled, scale = F.col("filled"), sql_double(METRES_PER_DEGREE)
@@ -68,7 +71,7 @@ def clip_to_tiles(polygons: DataFrame, key: str, zoom: int = DETAIL_ZOOM) -> Dat
             key,
             *TILE,
             F.expr(f"transform(pieces, piece -> transform(piece, ring -> {in_metres})) AS pieces"),
-            F.when(filled, 1.0).otherwise(share).alias("tile_share"),
+            F.when(filled, 1.0).when(F.isnotnull("pieces"), share).alias("tile_share"),
         )
     )
 
@@ -85,7 +88,8 @@ def zone_memberships(footprints: DataFrame, zones: DataFrame, grid: Grid = JOIN_
         "zone_id", *TILE, "filled", F.col("rings").alias("zone"), zone_box
     )
     zone = F.when(settled, F.array()).when(filled, box_rings("zone_box")).otherwise(F.col("zone"))
-    boxed = with_box_cells(footprints.select(*FOOTPRINT, "rings", envelope().alias("box")), grid)
+    # Even the thinnest sliver beyond a cell's border must meet its cell, or it would count as outside the zone.
+    boxed = with_box_cells(footprints.select(*FOOTPRINT, "rings", envelope().alias("box")), grid, tolerance=0)
     return (
         lookup_join(boxed, zone_cells, TILE)
         .where(boxes_meet("box", "zone_box"))

@@ -101,10 +101,12 @@ def polygon_generalisation(spark: SparkSession, data_dir: str, min_zoom: int = 1
     """Valid, coarser polygons for each lower zoom that never come to cross their neighbours.
 
     The layer ``built_up`` has the footprints, squared off and merged, as numbered parts of each map
-    tile. The layer ``zones`` has every zone without the detail that the zoom can't show.
+    tile. The layer ``zones`` has every zone without the detail that the zoom can't show; its
+    ``tolerance_m`` is 0 if it had to stay as it is. Zones are neither merged nor squared off: they overlap
+    and are told apart by name, and steps along a long, slanted border would add points instead of saving them.
     """
     data = Dataset(spark, data_dir)
     built_up = square_off(data.footprints(all_cores=True), min_zoom, max_zoom).withColumn("layer", F.lit("built_up"))
     zones = thin_polygons(data.zones(), min_zoom, max_zoom).withColumn("layer", F.lit("zones"))
     both = built_up.unionByName(zones, allowMissingColumns=True)
-    return both.select("layer", *ZOOMED_TILE, "part", "zone_id", "rings")
+    return both.select("layer", *ZOOMED_TILE, "part", "zone_id", "tolerance_m", "rings")

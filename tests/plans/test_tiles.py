@@ -165,22 +165,24 @@ def test_line_simplification(spark, tables, model):
 
 def test_polygon_generalisation(spark, tables, model):
     layers = grouped((row[0], row[1:]) for row in rows_of(plans.polygon_generalisation(spark, tables, 11, 12)))
-    squares = {square for rings in model.footprints.values() for square in map_tiles(rings, 18)}
-    claimed = Counter(
-        ancestor(square[1:], zoom, zoom + 6)
-        for zoom in (11, 12)
-        for square in {ancestor(finest, zoom + 6, 18) for finest in squares}
-    )
+    finest, built = Counter(), Counter()
+    for rings in model.footprints.values():
+        finest.update(exact.polygon_cells(exact.exactly(moved(rings, lambda x, y: on_map(x, y, 19)))))
+    for (square, area), zoom in product(finest.items(), (11, 12)):
+        if 0 <= min(square) and max(square) < 2**19:
+            built[ancestor(square, zoom, 19)] += min(area, 1) / 4 ** (12 - zoom)
     built_up = grouped((row[:3], row[-1]) for row in layers.get("built_up", []))
-    assert built_up.keys() == claimed.keys()
+    assert {tile for tile, area in built.items() if area > 1e-6} <= built_up.keys() <= built.keys()
     for (zoom, *tile), parts in built_up.items():
-        parts = [moved(part, lambda x, y: tuple(round(v) for v in on_map(x, y, zoom + 6))) for part in parts]
+        parts = [moved(part, lambda x, y: tuple(round(v) for v in on_map(x, y, zoom + 7))) for part in parts]
         assert all(exact.is_valid(exact.exactly(part)) for part in parts)
-        assert sum(map(exact.area, parts)) == claimed[zoom, *tile]
+        assert -0.01 < sum(map(exact.area, parts)) - built[zoom, *tile] < 1.01
         assert all(len(points) == 1 for a, b in combinations(parts, 2) for points in exact.contacts(a, b))
 
-    assert sorted((row[4], row[0]) for row in layers.get("zones", [])) == sorted(product(model.zones, (11, 12)))
-    for *_, zone_id, rings in layers.get("zones", []):
+    zones = layers.get("zones", [])
+    assert sorted((row[4], row[0]) for row in zones) == sorted(product(model.zones, (11, 12)))
+    for *_, zone_id, tolerance_m, rings in zones:
         whole = model.zones[zone_id]
         assert exact.is_valid(exact.exactly(rings)) and all(set(a) <= set(b) for a, b in zip(rings, whole, strict=True))
         assert exact.area_where([rings, whole], lambda inside: inside == [True, False]) < 1e-9 * exact.area(whole)
+        assert tolerance_m > 0 or list(map(set, rings)) == list(map(set, whole))
