@@ -5,6 +5,7 @@ meets a few cells anywhere, also at the poles and across the date line.
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
@@ -18,7 +19,7 @@ from groundsill.functions.geometry import EARTH_RADIUS, METRES_PER_DEGREE, centr
 from groundsill.functions.grids import place_order
 from groundsill.functions.sql import never_null, sql_double
 from groundsill.operators.components import connected_components
-from groundsill.skew import balanced_join, with_group_leader
+from groundsill.skew import balanced_join, broadcast_if_small, with_group_leader
 from groundsill.sources.tables import FOOTPRINT, NUMBER_FIRST
 from groundsill.workspace import materialise, task_count
 
@@ -31,6 +32,9 @@ _CHORD = f"sqrt({' + '.join(f'(_{axis} - _near_{axis}) * (_{axis} - _near_{axis}
 _FINEST_CELL = 2.0**-26
 _CURVE_NEIGHBOURS = 8
 
+# Which levels are searched is noted per district of these heights in degrees, each for the levels up to its own.
+_DISTRICTS = (2.0**-6, 2.0**-2, 4.0)
+
 
 def _in_space(rows: DataFrame, prefix: str = "") -> DataFrame:
     """Add the position in metres from the earth's middle, which ``_CHORD`` needs."""
@@ -53,18 +57,17 @@ def _cell(x: str, n_cells: str) -> str:
     return f"floor(({x} + 180) / 360 * {n_cells})"
 
 
-def _candidates(probes: DataFrame, targets: DataFrame, reach_m: str, heights: Sequence[float]) -> DataFrame:
-    """Each probe (``x``, ``y``) with at least the targets (``near_x``, ``near_y``) within its reach.
+def _height(heights: Sequence[float]) -> str:
+    return f"array({', '.join(map(sql_double, heights))})[level]"
 
-    A probe searches the grid whose cell height in degrees is ``heights[level]``.
-    """
-    height = f"array({', '.join(map(sql_double, heights))})[level]"
+
+def _searched_cells(probes: DataFrame, reach_m: str, heights: Sequence[float]) -> DataFrame:
+    """Repeat each probe (``x``, ``y``) for every ``_band`` and ``_cell`` of its ``level`` that is within its reach."""
     reach = f"(({reach_m}) / {sql_double(METRES_PER_DEGREE)} + 1e-11)"
     sideways = "if(abs(y) + _reach >= 90, 180, degrees(asin(sin(radians(_reach)) / cos(radians(y)))))"
     first, last = _cell("x - _sideways", "_n"), _cell("x + _sideways", "_n")
-    searching = (
-        _in_space(probes)
-        .selectExpr("*", f"{reach} AS _reach", f"{height} AS _height")
+    return (
+        probes.selectExpr("*", f"{reach} AS _reach", f"{_height(heights)} AS _height")
         .selectExpr(
             "*",
             f"{sideways} AS _sideways",
@@ -74,16 +77,44 @@ def _candidates(probes: DataFrame, targets: DataFrame, reach_m: str, heights: Se
         .selectExpr("*", f"explode(sequence({first}, least({last}, {first} + _n - 1))) AS _step")
         .selectExpr("* EXCEPT (_reach, _height, _sideways, _n, _step)", "pmod(_step, _n) AS _cell")
     )
-    waiting = (
-        _in_space(targets, "near_")
-        .selectExpr("*", f"explode(sequence(0, {len(heights) - 1})) AS level")
-        .selectExpr("*", f"{_band('near_y', height)} AS _band")
-        .selectExpr("*", f"{_cells_in_band('_band', height)} AS _n")
+
+
+def _holding_cell(targets: DataFrame, heights: Sequence[float]) -> DataFrame:
+    """Add the ``_band`` and ``_cell`` of its ``level`` that hold each target (``near_x``, ``near_y``)."""
+    return (
+        targets.selectExpr("*", f"{_band('near_y', _height(heights))} AS _band")
+        .selectExpr("*", f"{_cells_in_band('_band', _height(heights))} AS _n")
         .selectExpr("* EXCEPT (_n)", never_null(f"pmod({_cell('near_x', '_n')}, _n)") + " AS _cell")
     )
+
+
+def _candidates(probes: DataFrame, targets: DataFrame, reach_m: str, heights: Sequence[float]) -> DataFrame:
+    """Each probe with at least the targets of its ``level`` that are within its reach.
+
+    A probe searches the grid whose cell height in degrees is ``heights[level]``.
+    """
+    searching = _searched_cells(_in_space(probes), reach_m, heights)
+    waiting = _holding_cell(_in_space(targets, "near_"), heights)
     return balanced_join(searching, waiting, ["_cell", "_band", "level"], strata=["level"])
 
 
+def on_searched_levels(targets: DataFrame, probes: DataFrame, heights: Sequence[float]) -> DataFrame:
+    """Repeat each target for just each ``level`` on which a probe's ``radius_m`` reaches into its district."""
+    tiers = [min(bisect_left(_DISTRICTS, height), len(_DISTRICTS) - 1) for height in heights]
+    district = ["_cell", "_band", "level"]
+    by_tier = probes.withColumns({"own": F.col("level"), "level": F.get(F.lit(tiers), "level")})
+    reached = _searched_cells(by_tier, "radius_m", _DISTRICTS)
+    searched = materialise(reached.groupBy(*district).agg(F.expr("bit_or(shiftleft(1, own)) AS _more")))
+    marked, measured = targets.withColumn("_levels", F.lit(0)), broadcast_if_small(searched)
+    for tier in sorted(set(tiers)):
+        # The globe has fewer than 700,000 of the larger districts.
+        own = (F.broadcast(searched) if tier else measured).where(F.col("level") == tier)
+        placed = _holding_cell(marked.withColumn("level", F.lit(tier)), _DISTRICTS).join(own, district, "left")
+        marked = placed.select(*targets.columns, F.expr("_levels | coalesce(_more, 0) AS _levels"))
+    levels = f"filter(sequence(0, {len(heights) - 1}), level -> getbit(_levels, level) = 1)"
+    return materialise(marked).selectExpr("* EXCEPT (_levels)", f"explode({levels}) AS level")
+
+
 def _gather_clumps(sites: DataFrame, size: float, alike: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """(targets, the sites within clumps). A target is a site, or those of a clump's sites that are ``alike``."""
     squared = sites.selectExpr("*", f"struct(floor(x / {sql_double(size)}), floor(y / {sql_double(size)})) AS clump")
@@ -114,7 +145,7 @@ def surroundings(sites: DataFrame, radius_m: float, alike: Sequence[str]) -> Dat
     targets, clumped = _gather_clumps(sites.selectExpr("x", "y", *alike, "0 AS parent"), size, alike)
     reach = radius_m if clumped is None else radius_m + 0.75 * size * METRES_PER_DEGREE
     heights = [2 * reach / METRES_PER_DEGREE]
-    pairs = _candidates(sites.selectExpr("*", "0 AS level"), targets, sql_double(reach), heights)
+    pairs = _candidates(*(side.selectExpr("*", "0 AS level") for side in (sites, targets)), sql_double(reach), heights)
     limit = sql_double(2 * EARTH_RADIUS * math.sin(min(radius_m / EARTH_RADIUS, math.pi) / 2))
     near_alike, found = [f"near_{name}" for name in alike], []
     while True:
@@ -199,7 +230,8 @@ def nearest(footprints: DataFrame, k: int) -> DataFrame:
     probes = materialise(probes.withColumn("scale", F.expr(scale)))
     # Each scale is four times the one before, so there are 18 at most.
     scales = sorted(probes.agg(F.collect_set("scale")).first()[0]) or [0]
-    level = F.array_position(F.lit(scales), F.col("scale")).cast("int") - 1
+    searching = probes.withColumn("level", F.array_position(F.lit(scales), F.col("scale")).cast("int") - 1)
+    heights = [_FINEST_CELL * 4**scale for scale in scales]
 
     # Of many copies at one place, which all have the least radius, only the first few can be anyone's neighbours.
     copy = F.row_number().over(Window.partitionBy("x", "y").orderBy(*FOOTPRINT))
@@ -209,7 +241,7 @@ def nearest(footprints: DataFrame, k: int) -> DataFrame:
 
     nearest_first = Window.partitionBy(*NUMBER_FIRST).orderBy("distance_m", "near_file", "near_idx")
     return (
-        _candidates(probes.withColumn("level", level), targets, "radius_m", [_FINEST_CELL * 4**s for s in scales])
+        _candidates(searching, on_searched_levels(targets, searching, heights), "radius_m", heights)
         .where(f"{_CHORD} <= radius_m AND (idx != near_idx OR file != near_file)")
         .withColumn("distance_m", F.expr(distance_sql("x", "y", "near_x", "near_y")))
         .select(*FOOTPRINT, F.row_number().over(nearest_first).alias("rank"), "near_file", "near_idx", "distance_m")

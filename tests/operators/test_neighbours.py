@@ -4,7 +4,7 @@ import pytest
 from groundsill.operators import neighbours
 from tests.support.model import distance, groups_of
 from tests.support.odd_tables import STEP, box
-from tests.support.rows import assert_rows, frame_of
+from tests.support.rows import assert_rows, frame_of, rows_of
 
 # Degrees in 50 m along the equator.
 LINK = 50 / 111_319.4908
@@ -40,3 +40,11 @@ def test_clumps_are_one_settlement_only_if_two_of_their_members_are_linked(spark
     found = neighbours.settlements(frame_of(spark, "footprints", houses), 50).select("idx", "leader.idx", "n_members")
     assert len(groups) == 2
     assert_rows(found.toDF("idx", "root", "n"), [(idx, group[0], len(group)) for group in groups for idx in group], 1)
+
+
+def test_targets_go_only_to_the_levels_that_are_searched_near_them(spark):
+    searches = [(0.0, 1.0, 10.0, 0), (50.0, 1.0, 100.0, 1), (50.0, 1.0, 1e4, 2), (179.0, 1.0, 5e5, 3)]
+    probes = spark.createDataFrame(searches, "x double, y double, radius_m double, level int")
+    targets = spark.createDataFrame([(x, 1.0) for x in (0.0, 50.0, 100.0, -178.0)], "near_x double, near_y double")
+    levelled = neighbours.on_searched_levels(targets, probes, [2.0**-12, 2.0**-10, 2.0**-2, 16.0])
+    assert sorted(rows_of(levelled.select("near_x", "level"))) == [(-178, 3), (0, 0), (50, 1), (50, 2)]
