@@ -75,6 +75,8 @@ def odd_tables(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

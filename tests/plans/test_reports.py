@@ -4,6 +4,7 @@ from statistics import fmean
 
 import numpy as np
 
+from groundsill.operators.reports import sample_by_status
 from groundsill.plans import reports as plans
 from tests.support.model import grouped, joint_span
 from tests.support.rows import assert_rows, rows_of
@@ -50,3 +51,11 @@ def test_review_sample(spark, tables, model):
     statuses = {row[:2]: status(model.summaries[row[:2]]) for row in rows}
     assert_rows(rows, [(*key, name, sizes[key[0], name]) for key, name in statuses.items()], 2)
     assert Counter((row[0], row[2]) for row in rows) == {group: min(size, 10) for group, size in sizes.items()}
+
+
+def test_the_draw_is_even_and_the_same_in_any_row_order(spark):
+    columns = ("string(id % 30) AS file", "id div 30 AS idx", "1D AS elevation_min", "array() AS errors")
+    ranges = spark.range(3_000).selectExpr(*columns)
+    first, second = (sorted(rows_of(sample_by_status(r, 10, 0))) for r in (ranges, ranges.repartition(7).sort("idx")))
+    assert first == second and len(first) == 300
+    assert 0.35 <= fmean(idx < 50 for _, idx, *_ in first) <= 0.65
