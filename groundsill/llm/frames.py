@@ -31,14 +31,18 @@ def in_portions(values: pa.Array) -> Iterator[slice]:
 def with_computed(rows: DataFrame, source: Column, columns: str, new_kernel: Callable[[], Kernel]) -> DataFrame:
     """Add the ``columns``, given as DDL, that a kernel computes from strings or lists; no row moves.
 
-    Every task calls ``new_kernel`` once. Only ``source`` crosses into Python. Columns of ``rows``
-    that have one of the new names are replaced.
+    A Python worker calls ``new_kernel`` once for all its tasks. Only ``source`` crosses into Python.
+    Columns of ``rows`` that have one of the new names are replaced.
     """
     schema = StructType.fromDDL(columns)
     arrow_type = to_arrow_type(schema)
+    # Each worker has its own copy of a broadcast value, and keeps it just while its tasks need it.
+    worker_slot = rows.sparkSession.sparkContext.broadcast([])
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kernel = new_kernel()
+        if not worker_slot.value:
+            worker_slot.value.append(new_kernel())
+        [kernel] = worker_slot.value
         for values in batches:
             for part in in_portions(values):
                 found = kernel(values[part])

@@ -8,6 +8,8 @@ which is cut into sequences. So only the very last sequence is ever padded.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -28,6 +30,10 @@ _BUCKET_BITS = 10
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _KEY_BITS = 60
 
+# The punctuation that is split off the end of a word before the word is looked up.
+_MARKS = b".,;:!?"
+_WORDS_AT_ONCE = 512
+
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint,"
     " curve_key bigint, ids binary"
@@ -74,16 +80,25 @@ def _tokeniser(
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = not allow_special
 
-    def encode_each(units: list[str]) -> list[bytes]:
-        encoding = tokenizer.encode(units, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(units))
-        return numbers(cut_bytes(np.array(encoding.ids, id_type), offsets(counts) * id_type.itemsize)).tolist()
+    def encode_words(words: list[str]) -> Iterator[bytes]:
+        # One line of many words is encoded much faster than each of them alone.
+        for some in batched(words, _WORDS_AT_ONCE):
+            encoding = tokenizer.encode(" ".join(some), add_special_tokens=False)
+            starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+            bounds = np.searchsorted(starts, offsets(np.fromiter(map(len, some), np.int64) + 1))
+            yield from numbers(cut_bytes(np.array(encoding.ids, id_type), bounds * id_type.itemsize))
+
+    memo = Memo(encode_words)
 
-    memo = Memo(encode_each)
+    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if wordwise:
+            words = Words(texts, marks=_MARKS)
+            return memo.joined(words.strings(), words.bounds)
+        encodings = (tokenizer.encode(text or "", add_special_tokens=False) for text in texts.to_pylist())
+        return flat_bytes(pa.array([np.array(encoding.ids, id_type).tobytes() for encoding in encodings]))
 
     def kernel(texts: pa.Array) -> dict[str, object]:
-        units = Words(texts) if wordwise else Words(texts, separators=b"")
-        data, bounds = memo.joined(units.strings(), units.bounds)
+        data, bounds = encode(texts)
         bounds = bounds // id_type.itemsize
         ids, counts = np.insert(data.view(id_type), bounds[1:], end_id), np.diff(bounds) + 1
         return {
@@ -145,8 +160,9 @@ def pack_documents(
     32-bit numbers. :func:`assemble_sequences` joins them.
 
     ``tokenizer_file`` is a JSON file of the tokenizers library on the machine that submits the job. Set
-    ``wordwise`` if that tokenizer drops white space: each distinct word is then encoded once per task,
-    which is several times faster. The strings of special tokens are ordinary text, unless ``allow_special``.
+    ``wordwise`` if that tokenizer drops white space and splits punctuation from letters: each distinct word
+    is then encoded once per worker, which is several times faster. The strings of special tokens are
+    ordinary text, unless ``allow_special``.
 
     A null text is empty, so it is ``end_id`` alone. Equal keys are ordered by ``doc_id``, null first. A
     repeated row is packed as often as it comes. Further columns are ignored. The result doesn't depend

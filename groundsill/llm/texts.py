@@ -1,17 +1,19 @@
 """Numpy views of a batch of texts: their bytes, their words, and token ids that are computed once per word."""
 
+import string
 from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from groundsill.functions.batches import offsets, owners
+from groundsill.functions.batches import numbers, offsets, owners
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
-# What a remembered word costs besides its characters and ids, and what all of them may cost in one task.
+# What a remembered word costs besides its characters and ids, and what all of them may cost in one worker.
 _ENTRY_BYTES = 140
-_MEMO_BYTES = 96 << 20
+_MEMO_BYTES = 128 << 20
 
 
 def among(data: np.ndarray, members: bytes) -> np.ndarray:
@@ -42,15 +44,18 @@ class Words:
     """The runs of characters between ASCII ``separators`` in a batch of texts, numbered through the batch.
 
     ``starts`` and ``ends`` are byte positions in ``data``. Text i has the words ``bounds[i]`` up to
-    ``bounds[i + 1]``, and ``owner`` gives the text of every word.
+    ``bounds[i + 1]``, and ``owner`` gives the text of every word. One of the ``marks`` begins a new word
+    where it follows an ASCII letter.
     """
 
-    def __init__(self, texts: pa.Array, separators: bytes = WHITE_SPACE):
+    def __init__(self, texts: pa.Array, separators: bytes = WHITE_SPACE, marks: bytes = b""):
         self.data, self.text_bounds = flat_bytes(texts)
         self._inside = ~among(self.data, separators)
         joined = np.zeros(len(self.data) + 1, bool)
         joined[1:-1] = self._inside[1:] & self._inside[:-1]
         joined[self.text_bounds] = False
+        if marks:
+            joined[1:-1] &= ~(among(self.data[1:], marks) & among(self.data[:-1], string.ascii_letters.encode()))
         self.starts = np.flatnonzero(self._inside & ~joined[:-1])
         self.ends = np.flatnonzero(self._inside & ~joined[1:]) + 1
         self.bounds = np.searchsorted(self.starts, self.text_bounds)
@@ -88,11 +93,12 @@ class Memo:
         if self._size > self._capacity:
             self._known, self._size = {}, 0
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if new := [word for word in distinct if word not in self._known]:
+        distinct = numbers(coded.dictionary)
+        table = pa.array(list(map(self._known.get, distinct)), pa.large_binary())
+        if new := distinct[numbers(table.is_null())].tolist():
             encoded = list(self._encode(new))
             self._known.update(zip(new, encoded, strict=True))
             self._size += _ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, encoded))
-        table = pa.array([self._known[word] for word in distinct], pa.large_binary())
+            table = pc.replace_with_mask(table, table.is_null(), pa.array(encoded, table.type))
         data, starts = flat_bytes(table.take(coded.indices))
         return data, starts[bounds]

@@ -5,13 +5,18 @@ from collections import Counter
 from itertools import groupby, pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from groundsill.llm.packing import assemble_sequences, hilbert_keys, pack_documents
+from groundsill.llm.packing import _tokeniser, assemble_sequences, hilbert_keys, pack_documents
 from tests.llm.samples import ODD_TEXTS, WORDS, documents, prose
 
+FRAGMENTS = [*"aZ7.,!'s \n\xa0\u0301éİΣ😀", "<|endoftext|>"]
+
 
 def ids_of(row):
     return struct.unpack(f"<{len(row.ids) // 4}I", row.ids)
@@ -54,6 +59,19 @@ def test_full_sequences_give_back_every_document(spark, tokenizer_dir, name, end
     assert all(first.curve_key <= second.curve_key for first, second in pairwise(pieces))
 
 
+@pytest.fixture(scope="module")
+def kernels(tokenizer_dir):
+    definition = (tokenizer_dir / "word_bpe_49k.json").read_text(encoding="utf-8")
+    return [_tokeniser(definition, np.dtype("<u2"), 1, 4, wordwise, allow_special=True) for wordwise in (True, False)]
+
+
+@given(texts=st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1, max_size=4))
+@settings(deadline=None, max_examples=400)
+def test_encoding_word_by_word_changes_no_id(kernels, texts):
+    by_word, whole = (pa.table(kernel(pa.array(texts))) for kernel in kernels)
+    assert by_word == whole
+
+
 def test_documents_of_a_topic_become_neighbours_however_they_are_partitioned(spark, tokenizer_dir):
     table = documents(spark, [prose(400, seed, WORDS[seed % 6 :: 100]) for seed in range(120)])
     first, second = (
