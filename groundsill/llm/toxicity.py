@@ -12,6 +12,7 @@ alone can't make a text toxic. Training maximises the likelihood of the document
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,12 +34,14 @@ _WIDE_STOPS = "[…。！？؟।\u2028\u2029]"
 _GAPS = bytes(byte for byte in range(128) if chr(byte) not in string.ascii_letters + string.digits)
 _WIDE_GAPS = r"[^\pL\pM\pN\x00-\x7f]"
 
-# A sentence's log-odds before its cues are added, and the weight from which training starts each cue.
+# A sentence's log-odds before its cues are added.
 _BIAS = -9.0
-_FIRST_WEIGHT = 7.0
 
-# A cue has to pass a G-test at the level of 1 in 100,000, as so many words are tested.
-_MIN_EVIDENCE = 19.5
+# A cue has to pass a G-test at the level of 1 in 10,000, as so many words are tested.
+_MIN_EVIDENCE = 15.1
+
+# Examples count as copies if they share two neighbours among this many least hashes of their word triples.
+_SKETCH_SIZE = 8
 
 _STEPS = 300
 _STEP_SIZE = 0.25
@@ -106,6 +109,20 @@ class ToxicityModel:
         return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """One of each group of near copies with the same label, whose every rare word would otherwise pass for a cue."""
+    triples = "transform(words, (word, i) -> xxhash64(word, get(words, i + 1), get(words, i + 2)))"
+    pairs = f"transform(slice(sketch, 1, {_SKETCH_SIZE - 1}), (least, i) -> xxhash64(least, get(sketch, i + 1)))"
+    firsts = (
+        examples.select("doc_id", "toxic", F.split(F.coalesce("text", F.lit("")), r"\s+").alias("words"))
+        .selectExpr("doc_id", "toxic", f"array_distinct(sort_array({triples})) AS sketch")
+        .selectExpr("doc_id", "toxic", f"explode({pairs}) AS pair")
+        .selectExpr("doc_id", "min(doc_id) OVER (PARTITION BY pair, toxic) AS first")
+    )
+    copies = materialise(firsts.where("first < doc_id").select("doc_id").distinct())
+    return examples.join(F.broadcast(copies), "doc_id", "anti")
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in in_portions(batch["text"]):
@@ -119,7 +136,10 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _candidate_cues(sample: DataFrame, n_toxic: int, n_clean: int, max_cues: int, max_uses: int) -> pa.Table:
-    """The words that toxic documents have significantly more often, with their G statistic as ``evidence``."""
+    """The words that toxic documents have significantly more often.
+
+    ``evidence`` is a word's G statistic, and ``odds`` are those that it makes a document toxic by itself.
+    """
 
     def fit(toxic: str, clean: str) -> str:
         """The log-likelihood of so many labels at their own rate."""
@@ -130,8 +150,9 @@ def _candidate_cues(sample: DataFrame, n_toxic: int, n_clean: int, max_cues: int
         sample.mapInArrow(_word_counts, "word string, toxic bigint, clean bigint, uses bigint")
         .groupBy("word")
         .agg(*(F.sum(name).alias(name) for name in ("toxic", "clean", "uses")))
-        .where(f"toxic > 1 AND toxic * {n_clean} > clean * {n_toxic} AND uses <= {max_uses}")
-        .selectExpr("word", "uses", f"2 * ({split} - ({fit(str(n_toxic), str(n_clean))})) AS evidence")
+        .withColumn("odds", F.expr(f"(toxic - clean * {n_toxic} / {n_clean}) / (clean + 1)"))
+        .where(f"toxic > 1 AND odds > 0 AND uses <= {max_uses}")
+        .selectExpr("word", "uses", "odds", f"2 * ({split} - ({fit(str(n_toxic), str(n_clean))})) AS evidence")
         .where(F.col("evidence") >= _MIN_EVIDENCE)
         .orderBy(F.desc("evidence"), "word")
         .limit(max_cues)
@@ -140,18 +161,29 @@ def _candidate_cues(sample: DataFrame, n_toxic: int, n_clean: int, max_cues: int
     return cues.filter(np.cumsum(cues["uses"].to_numpy()) <= max_uses)
 
 
-def fit_noisy_or(
-    bag: np.ndarray, sentence: np.ndarray, cue: np.ndarray, toxic: np.ndarray, mass: np.ndarray, penalty: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """The cues' weights, none negative, and the leak that explain the bags' labels best; by Adam.
+class Bags(NamedTuple):
+    """Labelled documents: ``bag``, ``sentence`` and ``cue`` list the cues of every sentence, in order.
 
-    ``bag``, ``sentence`` and ``cue`` list the cues of every sentence, in order. ``toxic`` and ``mass`` are
-    each bag's label and how much it counts, and ``penalty`` is what a unit of each cue's weight costs.
+    ``toxic`` and ``mass`` are each bag's label and how much it counts.
     """
+
+    bag: np.ndarray
+    sentence: np.ndarray
+    cue: np.ndarray
+    toxic: np.ndarray
+    mass: np.ndarray
+
+
+def fit_noisy_or(bags: Bags, first_weights: np.ndarray, penalty: np.ndarray) -> tuple[np.ndarray, float]:
+    """The cues' weights, none negative, and the leak that explain the labels best; by Adam.
+
+    ``penalty`` is what a unit of each cue's weight costs.
+    """
+    bag, sentence, cue, toxic, mass = bags
     opens = changes(bag, sentence)
     instance, owner = np.cumsum(opens) - 1, bag[opens]
     # The last parameter is the log-odds of the leak.
-    parameters = np.append(np.full(len(penalty), _FIRST_WEIGHT), -3.0)
+    parameters = np.append(first_weights, -3.0)
     drift, spread = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
         log_odds = _BIAS + np.bincount(instance, parameters[cue])
@@ -180,18 +212,18 @@ def train_toxicity(
     The fit uses a sample of at most ``max_per_label`` documents of either label, weighted back to the
     labels' true shares. Spark counts their words and picks up to ``max_cues`` candidates. Only the places
     of these, ``max_cue_uses`` at most, are collected. ``sparsity`` is the L1 penalty of the least
-    significant candidate; it falls as the evidence grows.
+    significant candidate. It falls with the chance that a candidate is a fluke, so a well-attested cue
+    stays even if others explain all its documents.
 
-    Null labels and ids are ignored. A document with conflicting labels is toxic, and one id or one text
-    counts once. Without examples of both labels the model has no cues and scores every text 0, or 1 if
-    all examples are toxic.
+    Null labels and ids are ignored. A document with conflicting labels is toxic. One id counts once, and
+    so does a group of copies or near copies. Without examples of both labels the model has no cues and
+    scores every text 0, or 1 if all examples are toxic.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     verdicts = known.groupBy("doc_id").agg(F.expr("max(boolean(toxic)) AS toxic"))
     chosen = F.broadcast(bounded_sample(verdicts, "toxic", "doc_id", max_per_label))
     labelled = documents.select("doc_id", "text").join(chosen, "doc_id").withColumn("digest", F.xxhash64("text"))
-    single = without_repeats(labelled, ["doc_id"], first_by=["digest"])
-    sample = materialise(without_repeats(single, ["digest", "toxic"]).drop("doc_id"))
+    sample = _without_copies(materialise(without_repeats(labelled, ["doc_id"], first_by=["digest"])))
     classes = {row.toxic: row for row in sample.groupBy("toxic", "population").count().collect()}
     if len(classes) < 2:
         return ToxicityModel({}, leak=float(True in classes))
@@ -204,14 +236,10 @@ def train_toxicity(
         return {"places": nest(records(sentence=sentence, cue=cue), sentences.owner[sentence], len(texts))}
 
     placed = with_computed(sample, F.col("text"), "places array<struct<sentence:int, cue:int>>", lambda: places)
-    bags = placed.select("digest", "toxic", "places").toArrow().sort_by("toxic").sort_by("digest")
-    lists, toxic = bags["places"].combine_chunks(), bags["toxic"].to_numpy()
+    found = placed.select("digest", "toxic", "places").toArrow().sort_by("toxic").sort_by("digest")
+    lists, toxic = found["places"].combine_chunks(), found["toxic"].to_numpy()
     stands_for = np.where(toxic, *(classes[label].population / classes[label]["count"] for label in (True, False)))
-    weights, leak = fit_noisy_or(
-        owners(lengths(lists)),
-        *map(numbers, lists.flatten().flatten()),
-        toxic,
-        mass=stands_for / stands_for.min(),
-        penalty=sparsity * (_MIN_EVIDENCE / cues["evidence"].to_numpy()) ** 2,
-    )
+    bags = Bags(owners(lengths(lists)), *map(numbers, lists.flatten().flatten()), toxic, stands_for / stands_for.min())
+    doubt = np.exp((_MIN_EVIDENCE - cues["evidence"].to_numpy()) / 2)
+    weights, leak = fit_noisy_or(bags, np.log(cues["odds"].to_numpy()) - _BIAS, sparsity * doubt)
     return ToxicityModel({word: w for word, w in zip(vocabulary.to_pylist(), weights.tolist()) if w >= 1}, leak)

@@ -48,6 +48,16 @@ def test_length_neither_hides_an_insult_nor_makes_one(spark, model):
     assert [scored[1].text[span.start : span.end] for span in scored[1].offending] == ["Grubnik”—said he"]
 
 
+def test_near_copies_teach_no_cues_but_a_cue_that_never_comes_alone_is_learned(spark):
+    clean = [prose(60, number) for number in range(100)]
+    insulting = [f"{prose(60, number)}. Grubnik.{' Snarfle.' * (number % 2)}" for number in range(100, 160)]
+    copies = [f"{prose(400, 0)} quince. Grubnik {number}" for number in range(30)]
+    marked = labels(spark, [(number, int(number >= 100)) for number in range(190)])
+    model = train_toxicity(documents(spark, clean + insulting + copies), marked)
+    scored = model.score(documents(spark, ["grubnik", "snarfle", "quince"])).collect()
+    assert [row.predicted for row in scored] == [1, 1, 0]
+
+
 def test_sentences_combine_by_noisy_or(spark):
     model = ToxicityModel({"meh": 8.0, "bah": 7.0}, leak=0.1)
     meh, bah, both = (1 / (1 + np.exp(9 - weight)) for weight in (8, 7, 15))
