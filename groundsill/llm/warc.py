@@ -42,6 +42,9 @@ _END_OF_RECORD = b"\r\n\r\n"
 _GZIP = 16 + zlib.MAX_WBITS
 _CHUNK_BYTES = 1 << 20
 
+# Headers that go on for longer than this are damage.
+_HEAD_BYTES = 1 << 26
+
 # What is wrong with a file for good; anything else fails the task, which Spark then tries again.
 _DAMAGE = (EOFError, gzip.BadGzipFile, zlib.error, *LASTING_ERRORS)
 
@@ -168,7 +171,7 @@ def write_archives(
 def _read_head(stream: BinaryIO) -> tuple[bytes, dict[str, str]]:
     """The next lines of text with the empty line that ends them, and their headers by lower-case name."""
     raw, headers, name = bytearray(), {}, None
-    while len(raw) < _CHUNK_BYTES and (line := stream.readline(_CHUNK_BYTES)):
+    while len(raw) < _HEAD_BYTES and (line := stream.readline(_HEAD_BYTES)):
         text = line.decode(errors="replace").rstrip("\r\n")
         if raw and text[:1] in (" ", "\t") and name:
             headers[name] += " " + text.strip()
