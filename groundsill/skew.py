@@ -22,8 +22,9 @@ ROWS_PER_PART = 50_000
 PAIRS_PER_PART = 1_000_000
 _MAX_SALTS = 4096
 
-# No more than this many bytes of rows are ever broadcast.
+# No more than this many bytes of rows are ever broadcast, counting what each takes in a hash table.
 BROADCAST_BYTES = 1 << 26
+_HASHED_ROW_BYTES = 48
 
 
 def _size_sql(value: str, data_type: DataType) -> str:
@@ -43,7 +44,7 @@ def _size_sql(value: str, data_type: DataType) -> str:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure materialised rows, as Spark's own estimate knows nothing of what was decoded or exploded."""
     size = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in rows.schema)
-    return (rows.agg(F.expr(f"sum({size})")).first()[0] or 0) <= BROADCAST_BYTES
+    return (rows.agg(F.expr(f"sum({_HASHED_ROW_BYTES} + {size})")).first()[0] or 0) <= BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
