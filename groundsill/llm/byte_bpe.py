@@ -152,3 +152,12 @@ class ByteBpe:
         A null list is empty. ``decoded`` is null if an id is null or not in the vocabulary.
         """
         return with_computed(encoded, F.col("ids"), "decoded binary", self.decoder)
+
+    def round_trip(self, documents: DataFrame) -> DataFrame:
+        """:meth:`encode` and then :meth:`decode`, in one Python worker per task instead of two."""
+
+        def new_kernel() -> Kernel:
+            encode, decode = self.encoder(), self.decoder()
+            return lambda texts: (encoded := encode(texts)) | decode(encoded["ids"])
+
+        return with_computed(documents, F.col("text"), "ids array<int>, decoded binary", new_kernel)

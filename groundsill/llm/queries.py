@@ -138,7 +138,7 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with the multilingual byte vocabulary, decode it again, and give digests of both."""
     codec = ByteBpe.from_rank_file(_vocabulary("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
-    return codec.decode(codec.encode(read_corpus_table(spark, data_dir, "documents"))).selectExpr(
+    return codec.round_trip(read_corpus_table(spark, data_dir, "documents")).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(concat_ws(',', cast(ids AS array<string>)), 256) AS ids_sha256",
