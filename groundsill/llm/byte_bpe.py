@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
@@ -144,14 +143,14 @@ class ByteBpe:
         A null text is empty and has no ids. Every row is encoded on its own. Other columns stay,
         unless they are named ``ids``.
         """
-        return with_computed(documents, F.col("text"), "ids array<int>", self.encoder)
+        return with_computed(documents, "text", "ids array<int>", self.encoder)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add the bytes that ``ids`` stand for as ``decoded``, which replaces a column of that name.
 
         A null list is empty. ``decoded`` is null if an id is null or not in the vocabulary.
         """
-        return with_computed(encoded, F.col("ids"), "decoded binary", self.decoder)
+        return with_computed(encoded, "ids", "decoded binary", self.decoder)
 
     def round_trip(self, documents: DataFrame) -> DataFrame:
         """:meth:`encode` and then :meth:`decode`, in one Python worker per task instead of two."""
@@ -160,4 +159,4 @@ class ByteBpe:
             encode, decode = self.encoder(), self.decoder()
             return lambda texts: (encoded := encode(texts)) | decode(encoded["ids"])
 
-        return with_computed(documents, F.col("text"), "ids array<int>, decoded binary", new_kernel)
+        return with_computed(documents, "text", "ids array<int>, decoded binary", new_kernel)

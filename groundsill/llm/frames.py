@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from groundsill.functions.batches import lengths, numbers, portions, records
 from groundsill.skew import broadcast_if_small, without_repeats
@@ -17,6 +17,9 @@ from groundsill.workspace import materialise, new_folder, task_count
 _PORTION_BYTES = 1 << 21
 _ROW_BYTES = 1 << 10
 
+# A sample is drawn in strata of about this many rows, so that no task has to rank a whole class.
+_STRATUM_ROWS = 100
+
 # Makes named arrays with an element for each value of a batch.
 Kernel = Callable[[pa.Array], dict[str, object]]
 
@@ -28,12 +31,14 @@ def in_portions(values: pa.Array) -> Iterator[slice]:
     return portions(sizes + _ROW_BYTES, _PORTION_BYTES)
 
 
-def with_computed(rows: DataFrame, source: Column, columns: str, new_kernel: Callable[[], Kernel]) -> DataFrame:
-    """Add the ``columns``, given as DDL, that a kernel computes from strings or lists; no row moves.
+def with_computed(rows: DataFrame, source: str, columns: str, new_kernel: Callable[[], Kernel]) -> DataFrame:
+    """Add the ``columns``, given as DDL, that a kernel computes from a column of texts or lists; no row moves.
 
-    A Python worker calls ``new_kernel`` once for all its tasks. Only ``source`` crosses into Python.
-    Columns of ``rows`` that have one of the new names are replaced.
+    A Python worker calls ``new_kernel`` once for all its tasks. Only ``source`` crosses into Python, where
+    bytes that aren't UTF-8 arrive as U+FFFD. Columns of ``rows`` that have one of the new names are replaced.
     """
+    is_list = isinstance(rows.select(source).schema[0].dataType, ArrayType)
+    values = F.col(source) if is_list else F.make_valid_utf8(source)
     schema = StructType.fromDDL(columns)
     arrow_type = to_arrow_type(schema)
     # Each worker has its own copy of a broadcast value, and keeps it just while its tasks need it.
@@ -43,14 +48,14 @@ def with_computed(rows: DataFrame, source: Column, columns: str, new_kernel: Cal
         if not worker_slot.value:
             worker_slot.value.append(new_kernel())
         [kernel] = worker_slot.value
-        for values in batches:
-            for part in in_portions(values):
-                found = kernel(values[part])
+        for batch in batches:
+            for part in in_portions(batch):
+                found = kernel(batch[part])
                 yield records(**{field.name: found[field.name] for field in arrow_type}).cast(arrow_type)
 
     others = [f"`{name.replace('`', '``')}`" for name in rows.columns if name.lower() not in schema.names]
     # Behind a generator, a later filter on the new columns can't make Spark run the kernel a second time.
-    return rows.select(*others, F.inline(F.array(F.arrow_udf(compute, schema)(source))))
+    return rows.select(*others, F.inline(F.array(F.arrow_udf(compute, schema)(values))))
 
 
 def salt(rows: DataFrame, *columns: str) -> Column:
@@ -70,9 +75,10 @@ def bounded_sample(rows: DataFrame, label: str, key: str, limit: int) -> DataFra
         .withColumn("draw", F.xxhash64(key))
         .where(F.col("draw") / 2.0**64 + 0.5 <= 1.5 * limit / F.col("population"))
     )
-    place = F.row_number().over(Window.partitionBy(label).orderBy("draw"))
+    n_strata = max(1, limit // _STRATUM_ROWS)
+    place = F.row_number().over(Window.partitionBy(label, F.pmod("draw", F.lit(n_strata))).orderBy("draw"))
     ranked = without_repeats(drawn, ["draw", label]).withColumn("place", place)
-    return ranked.where(F.col("place") <= limit).drop("draw", "place")
+    return ranked.where(F.col("place") <= limit // n_strata).drop("draw", "place")
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:

@@ -123,7 +123,7 @@ class LanguageModel:
         def kernel(texts: pa.Array) -> dict[str, object]:
             return dict(zip(("family", "lang_pred", "score"), zip(*map(self.identify, texts.to_pylist()))))
 
-        return with_computed(documents, F.col("text"), "family string, lang_pred string, score double", lambda: kernel)
+        return with_computed(documents, "text", "family string, lang_pred string, score double", lambda: kernel)
 
 
 def _feature_lists(texts: pa.Array) -> dict[str, object]:
@@ -156,7 +156,7 @@ def train_languages(
     sample = bounded_sample(documents.select("lang", "text"), "lang", "text", max_per_language)
     keyed = spread(sample.withColumn("digest", F.xxhash64("text")), "digest")
     columns = "buckets array<smallint>, values array<float>"
-    featured = with_computed(keyed, F.col("text"), columns, lambda: _feature_lists)
+    featured = with_computed(keyed, "text", columns, lambda: _feature_lists)
     examples = materialise(featured.where("size(buckets) > 0").select("lang", "digest", "buckets", "values"))
 
     family_of = {code: family for family, codes in families.items() for code in codes.split()}

@@ -173,7 +173,7 @@ def pack_documents(
     id_type = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
     tokenised = with_computed(
         documents.select(F.col("doc_id").cast("bigint"), "text"),
-        F.col("text"),
+        "text",
         "doc_tokens bigint, curve_key bigint, ids binary",
         partial(_tokeniser, definition, id_type, end_id, dimensions, wordwise, allow_special),
     )

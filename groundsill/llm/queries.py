@@ -97,8 +97,10 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
 
     folder = Folder(output or new_folder(spark, "archives"))
     streams = write_archives(read_corpus_table(spark, data_dir, "pages"), folder.sub("streams"))
-    records = read_records(read_index(normalise_archives(streams, folder.sub("seekable"))))
-    headers = F.col("headers")
+    seekable = normalise_archives(streams, folder.sub("seekable"))
+    if damaged := seekable.where("error IS NOT NULL").first():
+        raise OSError(f"{damaged.source} was just written and can't be read back: {damaged.error}")
+    records, headers = read_records(read_index(seekable)), F.col("headers")
     is_revisit = headers["warc-type"] == "revisit"
     size = F.when(is_revisit, F.col("http_headers")["content-length"].cast("bigint")).otherwise(F.length("payload"))
     stated = F.substring_index(headers["warc-payload-digest"], ":", -1)

@@ -159,5 +159,5 @@ def judge_repetition(
     n_words = F.col("n_words")
     failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_window_percent * n_words)
     within = (F.col("covered_fraction") <= max_covered_fraction) & (F.col("longest_repeat") <= max_longest_repeat)
-    measured = with_computed(documents, F.col("text"), _MEASURES, lambda: kernel)
+    measured = with_computed(documents, "text", _MEASURES, lambda: kernel)
     return measured.withColumns({"base_failed": failed, "kept": ~failed & within})

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from groundsill.functions.batches import least_connected, numbers
 from groundsill.llm.frames import salt, with_computed
 from groundsill.operators.components import connected_components
-from groundsill.skew import with_group_leader, without_repeats
+from groundsill.skew import broadcast_if_small, with_group_leader, without_repeats
 from groundsill.workspace import materialise, spread
 
 SEED = 42
@@ -60,7 +60,7 @@ def with_fingerprint(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -
         encoded = texts.cast(pa.large_binary()).to_pylist()
         return {"fingerprint": [fingerprint(text or b"", shingle_words) for text in encoded]}
 
-    return with_computed(documents, F.col("text"), "fingerprint bigint", lambda: kernel)
+    return with_computed(documents, "text", "fingerprint bigint", lambda: kernel)
 
 
 def shard_masks(n_fingerprints: int, radius: int, shard_size: int) -> list[int]:
@@ -112,7 +112,8 @@ def tile_pairs(fingerprints: DataFrame, radius: int, tile_size: int, shard_size:
     members = fingerprints.select("fingerprint", F.explode(masks).alias("mask")).selectExpr(
         "*", "fingerprint & mask AS shard", "bit_count(fingerprint) AS ones"
     )
-    widths = materialise(members.groupBy(*level).agg(F.ceil(F.count("*") / tile_size).alias("n_tiles")))
+    n_tiles = F.ceil(F.count("*") / tile_size).alias("n_tiles")
+    widths = broadcast_if_small(materialise(members.groupBy(*level).agg(n_tiles)))
     tiles = materialise(
         members.join(widths, level)
         .groupBy(*level, F.expr("pmod(xxhash64(fingerprint), n_tiles) AS tile"))
@@ -166,9 +167,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """Keep one row of each group of :func:`near_duplicates`, with all its columns: that with the least ``doc_id``.
 
-    Of several rows with that id, a hash of all their columns picks one. The texts are shuffled once.
+    Of several rows with that id, a hash of the whole row picks one. The texts are shuffled once.
     """
-    identity = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", F.xxhash64("*").alias("digest"))
+    digest = F.xxhash64("text", F.struct("*").dropFields("text").cast("string"))
+    identity = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", digest.alias("digest"))
     keyed = documents.select(identity.alias("identity"), "text", F.struct("*").alias("row"))
     prints = with_fingerprint(keyed, shingle_words).select("identity", "fingerprint")
     leaders = fingerprint_groups(materialise(prints), radius).groupBy("group").agg(F.min("identity").alias("identity"))

@@ -105,7 +105,7 @@ class ToxicityModel:
             offending = records(start=start, end=end, score=chance[blamed])
             return {"score": score, "offending": nest(offending, owner[blamed], len(texts))}
 
-        scored = with_computed(documents, F.col("text"), _SCORES, lambda: kernel)
+        scored = with_computed(documents, "text", _SCORES, lambda: kernel)
         return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
@@ -222,7 +222,8 @@ def train_toxicity(
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     verdicts = known.groupBy("doc_id").agg(F.expr("max(boolean(toxic)) AS toxic"))
     chosen = F.broadcast(bounded_sample(verdicts, "toxic", "doc_id", max_per_label))
-    labelled = documents.select("doc_id", "text").join(chosen, "doc_id").withColumn("digest", F.xxhash64("text"))
+    joined = documents.select("doc_id", "text").join(chosen, "doc_id")
+    labelled = joined.withColumns({"text": F.make_valid_utf8("text"), "digest": F.xxhash64("text")})
     sample = _without_copies(materialise(without_repeats(labelled, ["doc_id"], first_by=["digest"])))
     classes = {row.toxic: row for row in sample.groupBy("toxic", "population").count().collect()}
     if len(classes) < 2:
@@ -235,7 +236,7 @@ def train_toxicity(
         sentence, cue = sentences.cues(vocabulary)
         return {"places": nest(records(sentence=sentence, cue=cue), sentences.owner[sentence], len(texts))}
 
-    placed = with_computed(sample, F.col("text"), "places array<struct<sentence:int, cue:int>>", lambda: places)
+    placed = with_computed(sample, "text", "places array<struct<sentence:int, cue:int>>", lambda: places)
     found = placed.select("digest", "toxic", "places").toArrow().sort_by("toxic").sort_by("digest")
     lists, toxic = found["places"].combine_chunks(), found["toxic"].to_numpy()
     stands_for = np.where(toxic, *(classes[label].population / classes[label]["count"] for label in (True, False)))

@@ -35,16 +35,21 @@ def test_a_memo_encodes_each_word_once_until_it_is_full():
 
 def test_a_filter_on_computed_columns_runs_the_kernel_once_and_moves_no_row(spark):
     rows = documents(spark, ["a", "bcd"]).withColumns({"SIZE": F.lit("clash"), "odd `name.": F.lit(1)})
-    sized = with_computed(rows, F.col("text"), "size int", lambda: lambda texts: {"size": pc.utf8_length(texts)})
+    sized = with_computed(rows, "text", "size int", lambda: lambda texts: {"size": pc.utf8_length(texts)})
     long = sized.where("size > 1")
     assert [row.asDict() for row in long.collect()] == [{"doc_id": 1, "text": "bcd", "odd `name.": 1, "size": 3}]
     plan = long._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
+def test_bytes_that_are_no_text_reach_a_kernel_as_replacement_characters(spark):
+    rows = spark.sql("SELECT string(X'61FF62') AS text")
+    assert with_computed(rows, "text", "seen string", lambda: lambda texts: {"seen": texts}).first().seen == "a\ufffdb"
+
+
 def test_a_sample_is_bounded_per_label_and_independent_of_partitioning(spark):
     rows = spark.range(3_000).selectExpr("id % 2000 AS key", "if(id < 7, 'rare', if(id > 9, 'usual', NULL)) AS label")
-    sample = sorted(bounded_sample(rows, "label", "key", 100).select("label", "key").collect())
+    sample = sorted(bounded_sample(rows, "label", "key", 300).select("label", "key").collect())
     assert [key for label, key in sample if label == "rare"] == list(range(7))
-    assert 80 <= len(set(sample)) == len(sample) <= 107
-    assert sorted(bounded_sample(rows.repartition(7), "label", "key", 100).select("label", "key").collect()) == sample
+    assert 250 <= len(set(sample)) == len(sample) <= 307
+    assert sorted(bounded_sample(rows.repartition(7), "label", "key", 300).select("label", "key").collect()) == sample

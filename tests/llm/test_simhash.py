@@ -101,7 +101,7 @@ def corpus(spark):
     texts = [*ODD_TEXTS, long, long + " more", long.upper().replace("É", "é"), prose(60, 6), prose(60, 7)]
     rows = [(100 - number, text) for number, text in enumerate(texts)]
     rows += [rows[-1], (rows[-1][0], prose(60, 8)), (None, long), (None, prose(60, 9)), (None, prose(60, 9))]
-    clashing = dict.fromkeys(["fingerprint", "group", "salt", "identity", "row", "_copy"], F.lit("x"))
+    clashing = dict.fromkeys(["fingerprint", "group", "salt", "identity", "row", "_copy"], F.expr("map(1, 2)"))
     return spark.createDataFrame(rows, "doc_id bigint, text string").withColumns(clashing)
 
 
@@ -121,7 +121,7 @@ def test_one_row_of_each_group_stays(corpus):
         min((row for row in rows if plain_fingerprint(row.text) in group), key=lambda row: row.doc_id or 10**6)
         for group in plain_groups(plain_fingerprint(row.text) for row in rows)
     ]
-    assert kept.columns == corpus.columns and Counter(kept.collect()) == Counter(expected)
+    assert kept.columns == corpus.columns and sorted(map(repr, kept.collect())) == sorted(map(repr, expected))
     assert len(expected) == len(rows) - 7
 
 
