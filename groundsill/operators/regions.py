@@ -14,7 +14,7 @@ from groundsill.operators.box_join import join_boxes
 from groundsill.operators.histograms import collect_histograms
 from groundsill.operators.pixels import join_blocks, look_up, match_demand, trace
 from groundsill.operators.zonal import elevation_ranges
-from groundsill.sources.regions import proper_extents, region_blocks, sound_headers
+from groundsill.sources.regions import plausible_headers, proper_extents, region_blocks, sound_headers
 from groundsill.sources.tables import FOOTPRINT, NUMBER_FIRST
 from groundsill.sources.terrain import TerrainSource
 from groundsill.workspace import materialise
@@ -47,7 +47,7 @@ def regions_per_footprint(footprints: DataFrame, regions: DataFrame) -> DataFram
 
 def _meetings(footprints: DataFrame, regions: DataFrame) -> DataFrame:
     boxed = footprints.select(*FOOTPRINT, "rings", envelope().alias("box"))
-    return join_boxes(boxed, "box", sound_headers(regions), "extent", _JOIN_CELL, few_right=True)
+    return join_boxes(boxed, "box", plausible_headers(regions), "extent", _JOIN_CELL, few_right=True)
 
 
 def _pixels(
@@ -60,13 +60,16 @@ def _pixels(
         *FOOTPRINT, "region_id", *carried, "rings", F.lit(POLYGONS).alias("dimension"), raster.alias("frame")
     )
     blocks = region_blocks(regions, bands, repeats=True).drop("surveyed_at", "extent", "n_cols", "n_rows")
-    return look_up(*match_demand(trace(placed), blocks, ["region_id"]), ["region_id"])
+    # A footprint that reaches no pixel asks for the first block, just to learn whether the region is sound.
+    requests = trace(placed).withColumns({name: F.greatest(name, F.lit(0)) for name in ("block_col", "block_row")})
+    return look_up(*match_demand(requests, blocks, ["region_id"]), ["region_id"])
 
 
 def _ground_values(footprints: DataFrame, regions: DataFrame) -> DataFrame:
     """Band-0 values under the footprints, and one more row for every footprint so that none goes missing."""
-    pixels = _pixels(_meetings(footprints, regions), regions, [0]).selectExpr(*FOOTPRINT, "value", "true AS met")
-    return pixels.unionByName(footprints.selectExpr(*FOOTPRINT, "double(NULL) AS value", "false AS met"))
+    pixels = _pixels(_meetings(footprints, regions), regions, [0])
+    values = pixels.selectExpr(*FOOTPRINT, "value", "stride IS NOT NULL AS met")
+    return values.unionByName(footprints.selectExpr(*FOOTPRINT, "double(NULL) AS value", "false AS met"))
 
 
 def _errors(met: Column) -> Column:

@@ -18,6 +18,9 @@ _COMPLETE = (
 _EXTENT = "struct(xmin, ymin, xmax, ymax) AS extent"
 _HEADER = ("region_id", "surveyed_at", _EXTENT, "n_cols", "n_rows")
 
+# A region that claims more pixels along a side is believed only once its bands have been seen.
+_PLAUSIBLE_SIDE = 2048
+
 
 def proper_extents(regions: DataFrame) -> DataFrame:
     """``region_id`` and ``extent`` of each region whose extent is finite and has an area."""
@@ -29,6 +32,14 @@ def sound_headers(regions: DataFrame) -> DataFrame:
     return regions.where(f"{_PROPER} AND {_COMPLETE}").selectExpr(*_HEADER).distinct()
 
 
+def plausible_headers(regions: DataFrame) -> DataFrame:
+    """At least the :func:`sound_headers`, mostly without reading pixels. The others show by having no blocks."""
+    is_small = F.expr(f"n_cols <= {_PLAUSIBLE_SIDE} AND n_rows <= {_PLAUSIBLE_SIDE}")
+    claimed = regions.where(is_small).where(f"{_PROPER} AND n_cols > 0 AND n_rows > 0")
+    proven = regions.where(~is_small).where(f"{_PROPER} AND {_COMPLETE}")
+    return claimed.selectExpr(*_HEADER).union(proven.selectExpr(*_HEADER)).distinct()
+
+
 def _cut_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         n_cols, n_rows = (numbers(batch[name]).astype(np.int64) for name in ("n_cols", "n_rows"))
