@@ -3,17 +3,24 @@
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that its predecessor kept. All but the last
 return the columns of the ``documents`` table; further columns of ``docs`` are dropped, whatever their
 names. An empty input gives an empty result, and nulls in ``lang``, ``source`` and ``n_chars`` stay.
+
+    spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundsill.llm.frames import stored
+from groundsill.llm.packing import assemble_sequences
 from groundsill.llm.pseudonyms import pseudonymise
 from groundsill.llm.queries import pseudonym_key, toxicity_model, training_pieces
 from groundsill.llm.repetition import judge_repetition
 from groundsill.llm.simhash import drop_near_duplicates
 from groundsill.llm.tables import conformed, read_corpus_table
+from groundsill.storage import Folder
+from groundsill.workspace import check_output
 
 
 def _documents(rows: DataFrame) -> DataFrame:
@@ -62,3 +69,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline and write its sequences, padded with id 0, as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", type=Folder, help="a new folder or bucket prefix")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    check_output(spark, options.output, fresh=True)
+    assemble_sequences(run(spark, options.tables), pad_id=0).write.parquet(options.output.uri, mode="append")
+
+
+if __name__ == "__main__":
+    main()
