@@ -1,13 +1,14 @@
 """Language identification in two steps: first the family, then the language within it.
 
-Both steps are tournaments of one-versus-one linear support vector machines over hashed character
-n-grams. A machine within a family sees only its own two languages, so it weighs just what tells
-these close relatives apart. Every machine is trained in a Spark task of its own.
+Both steps use linear support vector machines over hashed character n-grams. Each family has one against
+the rest. Within a family there is one for each two languages, which weighs just what tells these close
+relatives apart. The machines are trained side by side, in Spark tasks.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import combinations
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,9 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _MAX_EPOCHS = 30
 _TOLERANCE = 0.02
 
+# A side of a machine that has more languages learns from only as many examples as these have.
+_LANGUAGES_PER_SIDE = 8
+
 # A machine is taken to be 95% sure on its margin.
 _LOG_ODDS_AT_MARGIN = 3.0
 
@@ -69,7 +73,7 @@ def fit_svm(examples: list[tuple[np.ndarray, np.ndarray]], signs: np.ndarray, co
     for _ in range(_MAX_EPOCHS):
         before = duals.copy()
         for index in random.permutation(len(examples)):
-            (buckets, values), sign = examples[index], signs[index]
+            buckets, values, sign = examples[index][0].astype(np.intp), examples[index][1], signs[index]
             duals[index] = min(max(before[index] + 1 - sign * (weights[buckets] @ values), 0), cost)
             if change := duals[index] - before[index]:
                 weights[buckets] += change * sign * values
@@ -78,8 +82,26 @@ def fit_svm(examples: list[tuple[np.ndarray, np.ndarray]], signs: np.ndarray, co
     return weights.astype(np.float32)
 
 
+def _confidence(margin: float) -> float:
+    return float(0.5 + 0.5 * np.tanh(_LOG_ODDS_AT_MARGIN * margin / 2))
+
+
+@dataclass(frozen=True)
+class OneVersusRest:
+    """One machine for each of the ``entrants``: the columns of ``weights``."""
+
+    entrants: list[str]
+    weights: np.ndarray
+
+    def winner(self, buckets: np.ndarray, values: np.ndarray) -> tuple[str, float]:
+        """The entrant with the greatest margin, and how sure its lead is."""
+        margins = values @ self.weights.take(buckets, 0)
+        best = margins.argmax()
+        return self.entrants[best], _confidence((margins[best] - np.delete(margins, best).max(initial=-np.inf)) / 2)
+
+
 @dataclass(frozen=True)
-class Tournament:
+class OneVersusOne:
     """One machine for each two ``entrants``: the columns of ``weights``, in the order of their combinations."""
 
     entrants: list[str]
@@ -93,15 +115,15 @@ class Tournament:
             margins[second].append(-margin)
         closest = {entrant: min(own, default=np.inf) for entrant, own in margins.items()}
         best = max(self.entrants, key=lambda entrant: (sum(m > 0 for m in margins[entrant]), closest[entrant]))
-        return best, float(0.5 + 0.5 * np.tanh(_LOG_ODDS_AT_MARGIN * closest[best] / 2))
+        return best, _confidence(closest[best])
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The tournament of the families, and that of the languages within each."""
+    """The machines of the families, and those of the languages within each."""
 
-    families: Tournament
-    within: dict[str, Tournament]
+    families: OneVersusRest
+    within: dict[str, OneVersusOne]
 
     def identify(self, text: str | None) -> tuple[str, str, float]:
         """(family, language, confidence) of one text."""
@@ -135,14 +157,22 @@ def _fit_duels(examples: DataFrame, duels: list[tuple[list[str], list[str]]], co
 
     def fit(duel: pa.Table) -> pa.Table:
         duel = duel.sort_by([("digest", "ascending"), ("lang", "ascending")])
-        rows = [(numbers(b.values).astype(np.intp), numbers(v.values)) for b, v in zip(duel["buckets"], duel["values"])]
+        rows = [(numbers(b.values), numbers(v.values)) for b, v in zip(duel["buckets"], duel["values"])]
         return pa.table({"duel": duel["duel"][:1], "weights": [fit_svm(rows, duel["sign"].to_numpy(), cost)]})
 
-    entries = [(k, lang, sign) for k, sides in enumerate(duels) for side, sign in zip(sides, (1, -1)) for lang in side]
-    sides = examples.sparkSession.createDataFrame(entries, "duel int, lang string, sign int")
-    dealt = spread(examples.join(F.broadcast(sides), "lang"), "duel")
-    fitted = dealt.groupBy("duel").applyInArrow(fit, "duel int, weights array<float>").toArrow().sort_by("duel")
-    return numbers(fitted["weights"].combine_chunks().flatten()).reshape(len(duels), 1 << _FEATURE_BITS).T
+    entries = [
+        (number, lang, sign, ceil(len(side) / _LANGUAGES_PER_SIDE))
+        for number, duel in enumerate(duels)
+        for side, sign in zip(duel, (1, -1))
+        for lang in side
+    ]
+    sides = examples.sparkSession.createDataFrame(entries, "duel int, lang string, sign int, one_in int")
+    dealt = spread(examples.join(F.broadcast(sides), "lang").where("digest % one_in = 0"), "duel")
+    fitted = dealt.groupBy("duel").applyInArrow(fit, "duel int, weights array<float>").toArrow()
+    weights = np.zeros((1 << _FEATURE_BITS, len(duels)), np.float32)
+    for number, own in zip(fitted["duel"].to_pylist(), fitted["weights"]):
+        weights[:, number] = own.values
+    return weights
 
 
 def train_languages(
@@ -165,9 +195,9 @@ def train_languages(
     for family, lang in sorted((family_of.get(lang, lang), lang) for lang in learned):
         members.setdefault(family, []).append(lang)
 
-    fields = [members, *({lang: [lang] for lang in langs} for langs in members.values())]
-    duels = [list(combinations(field.values(), 2)) for field in fields]
+    against_rest = [(langs, [lang for lang in learned if lang not in langs]) for langs in members.values()]
+    duels = [against_rest, *([([a], [b]) for a, b in combinations(langs, 2)] for langs in members.values())]
     weights = _fit_duels(examples, [duel for some in duels for duel in some], cost)
-    shares = np.split(weights, np.cumsum([len(some) for some in duels])[:-1], axis=1)
-    top, *lower = (Tournament(list(field), np.ascontiguousarray(own)) for field, own in zip(fields, shares))
-    return LanguageModel(top, dict(zip(members, lower)))
+    top, *lower = map(np.ascontiguousarray, np.split(weights, np.cumsum([len(some) for some in duels])[:-1], axis=1))
+    within = {family: OneVersusOne(langs, own) for (family, langs), own in zip(members.items(), lower)}
+    return LanguageModel(OneVersusRest(list(members), top), within)

@@ -1,10 +1,12 @@
 """Language identification on invented languages, of which relatives share most of their syllables."""
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from groundsill.llm.language import Tournament, fit_svm, gram_features, train_languages
+from groundsill.llm.language import OneVersusOne, OneVersusRest, fit_svm, gram_features, train_languages
 from tests.llm.samples import ODD_TEXTS, documents, prose, vocabulary
 
 NORTH, SOUTH = "sk ard orn vik hel gru tor und", "ia lo mar ena ci vo lu sa"
@@ -37,7 +39,7 @@ def test_held_out_texts_get_their_family_and_language(spark, model):
     assert np.mean([row.lang_pred == row.lang for row in predicted]) >= 0.98
 
 
-def test_machines_exist_only_between_families_and_between_relatives(model):
+def test_there_is_a_machine_for_each_family_and_each_two_relatives(model):
     assert (model.families.entrants, model.families.weights.shape[1]) == (["germanic", "romance", "xx"], 3)
     machines = {family: own.weights.shape[1] for family, own in model.within.items()}
     assert machines == {"germanic": 3, "romance": 1, "xx": 0}
@@ -57,6 +59,15 @@ def test_odd_and_repeated_rows_with_clashing_columns(spark, model):
     assert model.predict(rows.limit(0)).count() == 0
 
 
+def test_many_unrelated_languages_need_one_machine_each(spark):
+    syllables = [consonant + vowel for consonant in "bdfgklmnprstvz" for vowel in "aeiou"]
+    words = {f"x{k}": vocabulary(" ".join(random.Random(k).sample(syllables, 12)), 500) for k in range(24)}
+    rows = [(lang, prose(40, seed, own)) for lang, own in words.items() for seed in range(20)]
+    model = train_languages(corpus(spark, [], rows))
+    assert model.families.weights.shape[1] == 24
+    assert [model.identify(prose(40, 99, own))[1] for own in words.values()] == list(words)
+
+
 def test_no_language_and_a_single_one(spark):
     assert train_languages(corpus(spark, [])).identify("text") == ("und", "und", 0)
     assert train_languages(corpus(spark, [], [("fr", "oui")])).identify("text") == ("romance", "fr", 1)
@@ -68,5 +79,6 @@ def test_a_machine_puts_separable_examples_on_its_margin():
     assert [weights[buckets] @ values for buckets, values in examples] == pytest.approx([1, 1, -1, -1], abs=0.05)
 
 
-def test_a_tie_goes_to_the_first_name():
-    assert Tournament(["a", "b", "c"], np.zeros((2**14, 3))).winner(*gram_features("text")) == ("a", 0.5)
+@pytest.mark.parametrize("machines", [OneVersusOne, OneVersusRest])
+def test_a_tie_goes_to_the_first_name(machines):
+    assert machines(["a", "b", "c"], np.zeros((2**14, 3))).winner(*gram_features("text")) == ("a", 0.5)
