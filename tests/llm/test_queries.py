@@ -162,3 +162,9 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark, fo
 
 def test_the_pipeline_on_empty_tables(spark, tmp_path, tokenizer_dir):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, n_rows=0)).count() == 0
+
+
+def test_the_script_writes_sequences_of_which_only_the_last_is_padded(spark, tmp_path, tokenizer_dir):
+    corpus_pipeline.main([write_tables(tmp_path, n_rows=40), str(tmp_path / "sequences")])
+    *full, last = spark.read.parquet(str(tmp_path / "sequences")).orderBy("sequence_id").collect()
+    assert full and all(row.n_tokens == len(row.ids) / 4 == 2048 for row in full) and last.sequence_id == len(full)

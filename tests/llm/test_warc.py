@@ -7,9 +7,11 @@ import json
 import random
 import zlib
 from collections import Counter
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from groundsill.llm.warc import normalise_archive, normalise_archives, read_index, read_records, write_archives
@@ -106,3 +108,19 @@ def test_pages_survive_the_round_trip(spark, tmp_path, monkeypatch, min_revisit_
 def test_no_pages_make_no_archive(spark, tmp_path):
     streams = write_archives(spark.createDataFrame([], PAGES), Folder(str(tmp_path)))
     assert read_records(read_index(normalise_archives(streams, Folder(str(tmp_path))))).count() == 0
+
+
+def test_tasks_that_die_after_writing_leave_the_same_files(spark, tmp_path):
+    class Unreliable(Folder):
+        def put(self, path, chunks):
+            super().put(path, chunks)
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("a made-up loss of the executor")
+
+    def files(kind):
+        pages = spark.range(50).selectExpr("id AS page_id", "'url' AS url", "string(id % 7) AS html")
+        streams = write_archives(pages, kind(str(tmp_path / "streams")), captured_at=datetime(2024, 3, 1, tzinfo=UTC))
+        assert read_index(normalise_archives(streams, kind(str(tmp_path / "out")))).count() == 50
+        return {file: file.read_bytes() for file in tmp_path.rglob("*.gz")}
+
+    assert files(Folder) == files(Unreliable)
