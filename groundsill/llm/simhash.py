@@ -120,10 +120,8 @@ def tile_pairs(fingerprints: DataFrame, radius: int, tile_size: int, shard_size:
         .agg(F.collect_list("fingerprint").alias("right"))
     )
     visits = (
-        tiles.selectExpr(
-            "mask", "shard", "ones AS own_ones", "tile AS own_tile", "`right` AS `left`",
-            f"explode(sequence(ones, ones + {radius})) AS ones",
-        )
+        tiles.withColumnsRenamed({"ones": "own_ones", "tile": "own_tile", "right": "left"})
+        .withColumn("ones", F.expr(f"explode(sequence(own_ones, own_ones + {radius}))"))
         .join(widths, level)
         .withColumn("tile", F.expr("explode(sequence(if(ones = own_ones, own_tile, 0), n_tiles - 1))"))
     )
@@ -150,6 +148,11 @@ def fingerprint_groups(
     return salted.join(groups, ["fingerprint", "salt"]).drop("salt")
 
 
+def _held(prints: DataFrame) -> DataFrame:
+    """Materialised without the texts. Their ``origin`` lets a salt split even a crowd of rows with one id."""
+    return materialise(prints.drop("text").withColumn("origin", F.spark_partition_id()))
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` for every row of ``documents``.
 
@@ -158,9 +161,9 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
     and link like any other. A repeated row comes back as often as it went in. A null ``doc_id`` is
     never the least, unless its group has no other. Further columns are ignored.
     """
-    prints = with_fingerprint(documents.select("doc_id", "text"), shingle_words).drop("text")
-    grouped = fingerprint_groups(materialise(prints), radius).withColumn("nameless", F.isnull("doc_id"))
-    led = with_group_leader(materialise(grouped), "group", ["nameless", "doc_id"])
+    prints = _held(with_fingerprint(documents.select("doc_id", "text"), shingle_words))
+    grouped = fingerprint_groups(prints, radius).withColumn("nameless", F.isnull("doc_id"))
+    led = with_group_leader(materialise(grouped), "group", ["nameless", "doc_id", "origin"])
     return led.selectExpr("doc_id", "fingerprint", "leader.doc_id AS component_id")
 
 
@@ -172,6 +175,6 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORD
     digest = F.xxhash64("text", F.struct("*").dropFields("text").cast("string"))
     identity = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", digest.alias("digest"))
     keyed = documents.select(identity.alias("identity"), "text", F.struct("*").alias("row"))
-    prints = with_fingerprint(keyed, shingle_words).select("identity", "fingerprint")
-    leaders = fingerprint_groups(materialise(prints), radius).groupBy("group").agg(F.min("identity").alias("identity"))
+    prints = _held(with_fingerprint(keyed.drop("row"), shingle_words))
+    leaders = fingerprint_groups(prints, radius).groupBy("group").agg(F.min("identity").alias("identity"))
     return without_repeats(keyed.drop("text"), ["identity"]).join(leaders, "identity", "semi").select("row.*")
