@@ -1,7 +1,7 @@
 """Rebuild conversations from the event log of a chat service, and render them for training.
 
 A log has the columns of ``EVENTS``. Every event addresses a message by ``turn``, its place in the
-conversation, and ``message_id``, which tells messages of one turn apart. ``seq`` orders the events:
+conversation, and ``message_id``, which orders the messages of one turn. ``seq`` orders the events:
 
 - ``open`` starts a message with its ``role`` and perhaps some ``text``.
 - ``delta`` appends streamed ``text``.
@@ -24,12 +24,13 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from groundsill.functions.batches import batches_of
 from groundsill.llm.frames import in_portions
 
-EVENTS = "conv_id bigint, seq bigint, turn bigint, message_id bigint, kind string, role string, text string"
+EVENTS = "conv_id bigint, seq bigint, turn bigint, message_id string, kind string, role string, text string"
 
 # The control strings around a turn of each usual role. Any other role is spelled out between the first two of its own.
 TEMPLATE = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("<s>", "</s>")}
 OTHER_ROLE = ("[ROLE]", "[TEXT]", "[/ROLE]")
 TRAINED_ROLE = "assistant"
+TURNS_PER_PART = 256
 
 _CONTROLS = [*(control for pair in TEMPLATE.values() for control in pair), *OTHER_ROLE]
 _ANY_CONTROL = re.compile(f"({'|'.join(map(re.escape, _CONTROLS))})")
@@ -108,7 +109,7 @@ def _format_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     return batches_of(rows, _RENDERED, size_of=lambda row: 64 + len(row[3]))
 
 
-def format_conversations(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
+def format_conversations(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Fold a log into final messages and render them, with one shuffle.
 
     There is a row for each ``conv_id`` and ``part``, which is ``floor(turn / turns_per_part)``; so a usual
@@ -117,7 +118,7 @@ def format_conversations(events: DataFrame, turns_per_part: int = 256) -> DataFr
 
     Repeated events count once. Events with the same ``seq`` apply in the order open, delta, edit,
     regenerate, delete, and then by their text. Unknown kinds are ignored, as are further columns. A
-    null ``seq`` comes first, a null ``turn`` or ``message_id`` is 0, a null ``role`` or ``text`` is empty,
+    null ``seq`` comes first, a null ``turn`` is 0, a null ``message_id``, ``role`` or ``text`` is empty,
     and the rows with a null ``conv_id`` are one conversation. A message that was never opened has the
     empty role.
     """
@@ -128,10 +129,10 @@ def format_conversations(events: DataFrame, turns_per_part: int = 256) -> DataFr
         "seq",
         "array_position(array('open', 'delta', 'edit', 'regenerate', 'delete'), kind) AS precedence",
         "coalesce(turn, 0) AS turn",
-        "coalesce(message_id, 0) AS message_id",
+        "coalesce(string(message_id), '') AS message_id",
         "kind",
         "coalesce(role, '') AS role",
-        "coalesce(text, '') AS text",
+        "coalesce(make_valid_utf8(text), '') AS text",
     )
     log = keyed.repartition("conv_id", "part").sortWithinPartitions(*order)
     return log.mapInArrow(_format_parts, from_arrow_schema(_RENDERED))
