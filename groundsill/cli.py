@@ -22,7 +22,8 @@ Options = argparse.Namespace
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("groundsill").getOrCreate()
+    cleaning = {"spark.cleaner.referenceTracking.cleanCheckpoints": True}
+    return SparkSession.builder.appName("groundsill").config(map=cleaning).getOrCreate()
 
 
 def _terrain_files(spark: SparkSession, options: Options) -> TerrainFiles:
