@@ -10,16 +10,16 @@ from tests.support.rows import executed_plan, frame_of, rows_of
 
 
 @pytest.fixture
-def survey(spark):
+def raster(spark):
     """Sixteen blocks, delivered twice."""
     return frame_of(spark, "raster_regions", [(1, moment(1), 0, 0, 0.01, 0.01, 256, 256, None, [[5.0] * 256**2])] * 2)
 
 
-def test_a_pile_on_one_block_is_shared_and_pixels_cross_one_exchange(spark, survey, configure, monkeypatch):
+def test_a_pile_on_one_block_is_shared_and_pixels_cross_one_exchange(spark, raster, configure, monkeypatch):
     configure({"spark.sql.adaptive.enabled": False})
     monkeypatch.setattr(pixels, "REQUESTS_PER_COPY", 50)
     pile = frame_of(spark, "footprints", [("", idx, [box(0.001, 0.001, 1e-6)]) for idx in range(2_000)])
-    found = regions._pixels(regions._meetings(pile, survey), survey, [0]).select("idx", "value", F.spark_partition_id())
+    found = regions._pixels(regions._meetings(pile, raster), raster, [0]).select("idx", "value", F.spark_partition_id())
     rows = rows_of(found)
     assert sorted(row[:2] for row in rows) == [(idx, 5) for idx in range(2_000)]
     assert max(Counter(task for *_, task in rows).values()) < len(rows) / 2
@@ -27,7 +27,7 @@ def test_a_pile_on_one_block_is_shared_and_pixels_cross_one_exchange(spark, surv
     assert sum("_copy" in line for line in shuffles) == 2 and not any("band" in line for line in shuffles)
 
 
-def test_blocks_without_a_request_are_dropped_where_they_lie(spark, survey):
+def test_blocks_without_a_request_are_dropped_where_they_lie(spark, raster):
     request = spark.sql("SELECT 1L AS region_id, 2 AS block_col, 3 AS block_row")
-    _, blocks = pixels.match_demand(request, region_blocks(survey, repeats=True), ["region_id"])
+    _, blocks = pixels.match_demand(request, region_blocks(raster, repeats=True), ["region_id"])
     assert rows_of(blocks.select("block_col", "block_row", "n_copies")) == [(2, 3, 1)] * 2
