@@ -27,6 +27,7 @@ from groundsill.operators.keying import shape_box, with_cells
 from groundsill.operators.pixels import Placement, look_up, look_up_lists, trace
 from groundsill.sources.tables import FOOTPRINT
 from groundsill.sources.terrain import Terrain, TerrainSource
+from groundsill.workspace import spread
 
 TILE_MISSING, TILE_UNREADABLE = "TILE_MISSING:", "TILE_UNREADABLE:"
 ERROR_SEPARATOR = ", "
@@ -154,7 +155,7 @@ def partitioned_ranges(polygons: DataFrame, source: TerrainSource, keys: Sequenc
     per_block = look_up_lists(_traced(polygons, terrain, keys), terrain.blocks, TILE)
     return (
         per_block.select(*keys, "lacking", F.array_min("values").alias("low"), F.array_max("values").alias("high"))
-        .repartition(*keys)
+        .transform(spread, *keys)
         .groupBy(*keys, "lacking")
         .agg(F.expr("double(min(low)) AS elevation_min"), F.expr("double(max(high)) AS elevation_max"))
         .select(*keys, "elevation_min", "elevation_max", error_texts().alias("errors"))

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from groundsill.functions.batches import Columns, batch_from, each_row
 from groundsill.sources.geojson import FEATURE_LINE, FEATURE_START, LINE_BREAKS, feature_text
-from groundsill.sources.pruning import narrowed
+from groundsill.sources.pruning import MAX_LISTED, one_of
 from groundsill.sources.unpack import CHUNK, NoCollection, Unreadable, as_text, collection_elements
 from groundsill.storage import LASTING_ERRORS, READ_ERRORS, open_uri, patiently
 from groundsill.workspace import spread
@@ -81,8 +81,10 @@ def chosen_files(load_list: DataFrame) -> DataFrame:
 
 def stored_files(chosen: DataFrame, source_files: DataFrame) -> DataFrame:
     """The chosen files as they stand in a table of contents. Their names go into its scan, if they aren't too many."""
-    named = narrowed(source_files.select("file", "content"), chosen, ["file"])
-    return named.join(chosen.select("file"), "file", "left_semi")
+    contents, names = source_files.select("file", "content"), chosen.select("file")
+    if len(listed := names.take(MAX_LISTED + 1)) > MAX_LISTED:
+        return contents.join(names, "file", "left_semi")
+    return contents.where(one_of("file", (row.file for row in listed)))
 
 
 def _verified_pieces(origin: Callable[[], BinaryIO], form: str, cutter: _Cutter) -> Iterable[pa.StringArray]:
