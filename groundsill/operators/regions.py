@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from groundsill.functions.blocks import BLOCK
 from groundsill.functions.cover import POLYGONS, frame
-from groundsill.functions.geometry import box_within, envelope
+from groundsill.functions.geometry import box_within, envelope, ground_area
 from groundsill.functions.grids import TILE
 from groundsill.functions.sql import never_null
 from groundsill.operators.box_join import join_boxes
 from groundsill.operators.histograms import collect_histograms
 from groundsill.operators.pixels import join_blocks, look_up, match_demand, trace
 from groundsill.operators.zonal import elevation_ranges
-from groundsill.sources.regions import plausible_headers, proper_extents, region_blocks, sound_headers
+from groundsill.sources.regions import height_blocks, plausible_headers, proper_extents, region_blocks, sound_headers
 from groundsill.sources.tables import FOOTPRINT, NUMBER_FIRST
 from groundsill.sources.terrain import TerrainSource
 from groundsill.workspace import materialise
@@ -53,13 +53,17 @@ def _meetings(footprints: DataFrame, regions: DataFrame) -> DataFrame:
 def _pixels(
     meetings: DataFrame, regions: DataFrame, bands: Sequence[int] | None, carried: Sequence[str] = ()
 ) -> DataFrame:
+    return _pixels_in(meetings, region_blocks(regions, bands, repeats=True), carried)
+
+
+def _pixels_in(meetings: DataFrame, blocks: DataFrame, carried: Sequence[str]) -> DataFrame:
     raster = frame(
         "extent.xmin", "extent.ymax", "extent.xmax - extent.xmin", "extent.ymax - extent.ymin", "n_cols", "n_rows"
     )
     placed = meetings.select(
         *FOOTPRINT, "region_id", *carried, "rings", F.lit(POLYGONS).alias("dimension"), raster.alias("frame")
     )
-    blocks = region_blocks(regions, bands, repeats=True).drop("surveyed_at", "extent", "n_cols", "n_rows")
+    blocks = blocks.drop("surveyed_at", "extent", "n_cols", "n_rows")
     # A footprint that reaches no pixel asks for the first block, just to learn whether the region is sound.
     requests = trace(placed).withColumns({name: F.greatest(name, F.lit(0)) for name in ("block_col", "block_row")})
     return look_up(*match_demand(requests, blocks, ["region_id"]), ["region_id"])
@@ -138,6 +142,27 @@ def best_source_ranges(footprints: DataFrame, regions: DataFrame, terrain: Terra
     )
 
 
+def heights_and_volumes(footprints: DataFrame, regions: DataFrame) -> DataFrame:
+    """Each footprint's median ``height_m`` over its ``n_pixels`` of the latest ``surveyed_at``, and its ``volume_m3``.
+
+    Regions of the same time all count, and a null time is the oldest. Without pixels, all but their count is null.
+    """
+    meetings = _meetings(footprints, regions).withColumn("area_m2", ground_area())
+    per_time = (
+        _pixels_in(meetings, height_blocks(regions), ["surveyed_at", "area_m2"])
+        .where("value IS NOT NULL")
+        .groupBy(*NUMBER_FIRST, "surveyed_at", "area_m2")
+        .agg(F.expr("count(*) AS n_pixels"), F.expr("median(value) AS height_m"))
+    )
+    offers = per_time.unionByName(footprints.selectExpr(*FOOTPRINT, "0L AS n_pixels"), allowMissingColumns=True)
+    latest_first = Window.partitionBy(*NUMBER_FIRST).orderBy(F.desc_nulls_last("surveyed_at"), F.desc("n_pixels"))
+    return (
+        offers.withColumn("choice", F.row_number().over(latest_first))
+        .where("choice = 1")
+        .selectExpr(*FOOTPRINT, "surveyed_at", "n_pixels", "height_m", "height_m * area_m2 AS volume_m3")
+    )
+
+
 def _data_midpoints(regions: DataFrame) -> DataFrame:
     """``region_id``, ``value`` and the midpoint (``x``, ``y``) of every data pixel of band 0."""
     col, row = f"(block_col * {BLOCK} + cell % stride + 0.5D)", f"(block_row * {BLOCK} + cell div stride + 0.5D)"

@@ -56,3 +56,9 @@ def region_terrain_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the coarse terrain is from each region: bias, root mean square and greatest difference."""
     data = Dataset(spark, data_dir)
     return regions.terrain_differences(data.regions(), data.terrain())
+
+
+def building_heights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every footprint's height above the ground and its volume, from the newest regions with roofs and ground."""
+    data = Dataset(spark, data_dir)
+    return regions.heights_and_volumes(data.footprints(), data.regions())

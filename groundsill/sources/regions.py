@@ -62,6 +62,16 @@ def _cut_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield rows.append_column("pixels", lists)
 
 
+def _deliveries(regions: DataFrame) -> DataFrame:
+    return regions.where(f"{_PROPER} AND {_COMPLETE}").withColumn("delivery", F.monotonically_increasing_id())
+
+
+def _in_blocks(rasters: DataFrame) -> DataFrame:
+    header, pixels = (some.schema.toDDL() for some in (rasters.drop("nodata", "pixels"), rasters.select("pixels")))
+    blocks = rasters.mapInArrow(_cut_regions, f"{header}, block_col int, block_row int, stride int, {pixels}")
+    return blocks.withColumn("origin", F.lit(0))
+
+
 def region_blocks(regions: DataFrame, bands: Sequence[int] | None = (0,), repeats: bool = False) -> DataFrame:
     """The chosen bands (None: all) of the sound regions, in blocks laid out like those of the terrain.
 
@@ -69,13 +79,14 @@ def region_blocks(regions: DataFrame, bands: Sequence[int] | None = (0,), repeat
     has its region's header. With ``repeats``, repeated rows aren't removed, which saves a shuffle;
     ``delivery`` then tells the blocks of one row from those of its repeats.
     """
-    sound = regions.where(f"{_PROPER} AND {_COMPLETE}").withColumn("delivery", F.monotonically_increasing_id())
-    rasters = sound.selectExpr(*_HEADER, "delivery", "nodata", "posexplode(bands) AS (band, pixels)")
-    if bands is not None:
-        rasters = rasters.where(F.col("band").isin(list(bands)))
-    header = rasters.drop("nodata", "pixels").schema.toDDL()
-    schema = f"{header}, block_col int, block_row int, stride int, pixels array<float>"
-    blocks = rasters.mapInArrow(_cut_regions, schema)
-    if not repeats:
-        blocks = without_repeats(blocks, ["region_id", "band", "block_col", "block_row"])
-    return blocks.withColumn("origin", F.lit(0))
+    rasters = _deliveries(regions).selectExpr(*_HEADER, "delivery", "nodata", "posexplode(bands) AS (band, pixels)")
+    blocks = _in_blocks(rasters if bands is None else rasters.where(F.col("band").isin(list(bands))))
+    return blocks if repeats else without_repeats(blocks, ["region_id", "band", "block_col", "block_row"])
+
+
+def height_blocks(regions: DataFrame) -> DataFrame:
+    """Like :func:`region_blocks` with repeats, for the roofs (band 1) minus the ground (band 0), as doubles."""
+    height = "if(ground <=> nodata OR roof <=> nodata, NULL, double(roof) - double(ground))"
+    heights = f"zip_with(bands[0], bands[1], (ground, roof) -> {height}) AS pixels"
+    with_roofs = _deliveries(regions.where("size(bands) > 1"))
+    return _in_blocks(with_roofs.selectExpr(*_HEADER, "delivery", "double(NULL) AS nodata", heights))

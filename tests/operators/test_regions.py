@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from groundsill.operators import pixels, regions
 from groundsill.sources.regions import region_blocks
+from tests.support.model import ground_area
 from tests.support.odd_tables import box, moment
-from tests.support.rows import executed_plan, frame_of, rows_of
+from tests.support.rows import assert_rows, executed_plan, frame_of, rows_of
 
 
 @pytest.fixture
@@ -31,3 +32,24 @@ def test_blocks_without_a_request_are_dropped_where_they_lie(spark, raster):
     request = spark.sql("SELECT 1L AS region_id, 2 AS block_col, 3 AS block_row")
     _, blocks = pixels.match_demand(request, region_blocks(raster, repeats=True), ["region_id"])
     assert rows_of(blocks.select("block_col", "block_row", "n_copies")) == [(2, 3, 1)] * 2
+
+
+def test_heights_come_from_all_the_latest_regions_that_have_roof_and_ground(spark):
+    def region(region_id, time, *bands):
+        return region_id, time, 0, 0, 4, 1, 4, 1, -9.0, list(bands)
+
+    delivered = [
+        region(1, None, [0, 0, 2**24, None], [50, 50, 0.5, 1]),
+        *[region(2, moment(2), [1, 1, -9, 1], [2, 4, 9, float("nan")])] * 2,
+        region(3, moment(2), [0, 0, 0, float("inf")], [6, 20, -9, 1]),
+        region(4, moment(3), [7] * 4),
+        region(5, moment(3), [7] * 4, [8] * 4, [9]),
+    ]
+    outlines = [[box(0.5, 0.25, 1, 0.5)], [box(2.25, 0.25, 0.5)], [box(3.25, 0.25, 0.5)]]
+    houses = frame_of(spark, "footprints", [("", idx, rings) for idx, rings in enumerate(outlines)])
+    expected = [
+        ("", 0, moment(2), 4, 4.5, 4.5 * ground_area(outlines[0])),
+        ("", 1, None, 1, 0.5 - 2**24, (0.5 - 2**24) * ground_area(outlines[1])),
+        ("", 2, None, 0, None, None),
+    ]
+    assert_rows(regions.heights_and_volumes(houses, frame_of(spark, "raster_regions", delivered)), expected, 2)
