@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundsill.functions.grids import degree_tile_name
+from groundsill.operators.contours import contour_figures, contour_lines
 from groundsill.operators.flood import flood
 from groundsill.operators.terrain_products import fill_voids, overviews, raster_tiles, seam_report, tile_needs
 from groundsill.plans.dataset import Dataset
@@ -56,3 +57,9 @@ def connected_flood(spark: SparkSession, data_dir: str, output: str | None = Non
     flooded = flood(data.terrain(), data.footprints(), level_m)
     store(flooded.footprints, folder, "flooded_footprints")
     return flooded.tiles
+
+
+def terrain_contours(spark: SparkSession, data_dir: str, output: str | None = None, interval_m: int = 50) -> DataFrame:
+    """Store the terrain's contour lines with their points, and return their figures per file and level."""
+    folder = output_folder(spark, output, "contours")
+    return contour_figures(store(contour_lines(Dataset(spark, data_dir).terrain(), interval_m), folder, "lines"))
