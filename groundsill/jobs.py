@@ -6,6 +6,7 @@ from groundsill.functions.grids import DETAIL_ZOOM
 from groundsill.operators.tiles import ELEVATION_TOTALS, building_features, building_tiles
 from groundsill.operators.zonal import terrain_summaries
 from groundsill.sinks.tables import store
+from groundsill.sinks.tile_audit import audit_tiles
 from groundsill.sinks.tile_files import mark_complete, write_bundles, write_tiles
 from groundsill.sources.tables import NUMBER_FIRST
 from groundsill.sources.terrain import TerrainSource
@@ -31,6 +32,11 @@ def export_tiles(
     return written.select("path", "n_features", *ELEVATION_TOTALS)
 
 
+def audit_export(footprints: DataFrame, terrain: TerrainSource, folder: Folder, zoom: int = DETAIL_ZOOM) -> DataFrame:
+    """Tell which gzipped tiles of a folder are missing, corrupt, surplus or stale, against a fresh export."""
+    return audit_tiles(folder, building_tiles(building_features(footprints, terrain, zoom), totals={}))
+
+
 def export_bundles(
     footprints: DataFrame, terrain: TerrainSource, folder: Folder, zoom: int = DETAIL_ZOOM, public: bool = False
 ) -> DataFrame:

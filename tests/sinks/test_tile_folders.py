@@ -6,6 +6,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from groundsill.jobs import audit_export, export_tiles
 from groundsill.operators.tiles import building_features, building_tiles
 from groundsill.plans.dataset import Dataset
 from groundsill.sinks import editable
@@ -101,3 +102,21 @@ def test_an_edit_reads_nothing_of_other_towns(spark, inputs, tmp_path):
 
 def test_the_plan_of_the_tiles_has_five_shuffles(inputs):
     assert executed_plan(building_tiles(building_features(*inputs))).count("Exchange hashpartitioning") == 5
+
+
+def test_an_audit_finds_every_kind_of_fault_and_changes_nothing(spark, inputs, tmp_path):
+    footprints, terrain = inputs
+    export_tiles(footprints, terrain, Folder(str(tmp_path)))
+    (tmp_path / max(written_at(tmp_path))).write_bytes(b"made-up damage")
+    before = written_at(tmp_path, "*")
+    outlines = [box(0.1 * 1, 0.3)[::-1], *(box(0.1 * idx, 0.3) for idx in (2, 2, 4, 5, 6))]
+    current = frame_of(spark, "footprints", [("/new", idx, [ring]) for idx, ring in enumerate(outlines)])
+    assert [row[1:] for row in sorted(rows_of(audit_export(current, terrain, Folder(str(tmp_path)))))] == [
+        ("ok", 1, 1, 1),
+        ("stale", 1, 2, 1),
+        ("surplus", 1, 0, 0),
+        ("ok", 1, 1, 1),
+        ("corrupt", None, 1, 0),
+        ("missing", None, 1, 0),
+    ]
+    assert written_at(tmp_path, "*") == before
