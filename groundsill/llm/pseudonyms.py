@@ -24,6 +24,15 @@ _FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), (17, 4297)
 # Telephone country codes have three digits, but for these of one and two.
 _COUNTRY_CODE = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
+# The countries whose IBANs end in a full group of four, by the count of groups after the check digits.
+_IBAN_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    7: "LC",
+}
+
 # A character of a mailbox name is replaced by another of its alphabet, in the same case.
 _ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
 _NAME_SYMBOL = f"[{''.join(_ALPHABETS)}{''.join(_ALPHABETS[1:]).upper()}]"
@@ -104,7 +113,8 @@ def _luhn_digit(body: Column) -> Column:
 
 
 def _card() -> Format:
-    """The first digit, which names the network, stays."""
+    """The first digit, which names the network, stays. A year before four more groups is no part of the number."""
+    in_groups = "|".join(rf"(?!(?:19|20)\d\d(?:{gap}\d{{4}}){{4}}\b)\d{{4}}(?:{gap}\d{{4}}){{3}}" for gap in " -")
 
     def body(match: Column) -> Column:
         return F.regexp_replace(match, r"\D|\d$", "")
@@ -115,7 +125,7 @@ def _card() -> Format:
 
     return Format(
         "card",
-        r"\d{16}|[2-6]\d{12,18}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}",
+        r"\d{16}|[2-6]\d{12,18}|3\d{3}[ -]\d{6}[ -]\d{4,5}|" + in_groups,
         read=lambda match: _decimal(F.substring(body(match), 2, 19)),
         write=write,
         valid=lambda match: _luhn_digit(body(match)) == F.substring(match, -1, 1).cast("int"),
@@ -123,7 +133,9 @@ def _card() -> Format:
 
 
 def _iban() -> Format:
-    """The country and the account's letters stay."""
+    """The country and the account's letters stay. Only the country tells a full last group from what follows it."""
+    full = "|".join(rf"(?:{countries})\d\d(?: [A-Z\d]{{4}}){{{n}}}" for n, countries in _IBAN_GROUPS.items())
+    other = r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7} (?=[A-Z]{0,3}\d)[A-Z\d]{1,4})"
 
     def check_digits(match: Column) -> Column:
         moved = F.concat(F.substring(match, 5, 64), F.substring(match, 1, 2), F.lit("00"))
@@ -136,7 +148,7 @@ def _iban() -> Format:
 
     return Format(
         "iban",
-        r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7} (?=[A-Z]{0,3}\d)[A-Z\d]{1,4})",
+        rf"(?=[A-Z]{{2}}\d)(?:{full}|{other})",
         read=lambda match: _decimal(F.substring(match, 5, 64)),
         write=write,
         valid=lambda match: (check_digits(match) == F.substring(match, 3, 2)) & match.rlike(r"^.{4}.*\d"),

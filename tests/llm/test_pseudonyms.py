@@ -113,3 +113,16 @@ def test_a_very_long_text_is_treated_whole(spark):
 def test_an_empty_key_is_refused(spark):
     with pytest.raises(ValueError):
         changed(spark, [], key="")
+
+
+def test_a_number_beside_a_value_in_groups_does_not_hide_it(spark):
+    cases = {
+        "ES91 2100 0418 4502 0005 1332": "pay {} 100 EUR",
+        "BE68 5390 0754 7034": "{} 2024",
+        "AT61 1904 3002 3457 3201": "{} 7 times",
+        "4111 1111 1111 1111": "since 2024 {} 123",
+        "5555-5555-5555-4444": "1999-{}",
+    }
+    rows = changed(spark, [*cases, *(around.format(value) for value, around in cases.items())])
+    for (value, around), alone, beside in zip(cases.items(), rows, rows[len(cases) :]):
+        assert alone.text != value and beside.text == around.format(alone.text)
