@@ -19,6 +19,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from groundsill.functions.batches import batches_of
@@ -26,6 +27,9 @@ from groundsill.llm.frames import in_portions
 
 EVENTS = "conv_id bigint, seq bigint, turn bigint, message_id string, kind string, role string, text string"
 
+# The kinds of events, in the order in which those with the same ``seq`` apply.
+KINDS = ("open", "delta", "edit", "regenerate", "delete")
+
 # The control strings around a turn of each usual role. Any other role is spelled out between the first two of its own.
 TEMPLATE = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("<s>", "</s>")}
 OTHER_ROLE = ("[ROLE]", "[TEXT]", "[/ROLE]")
@@ -119,20 +123,20 @@ def format_conversations(events: DataFrame, turns_per_part: int = TURNS_PER_PART
     Repeated events count once. Events with the same ``seq`` apply in the order open, delta, edit,
     regenerate, delete, and then by their text. Unknown kinds are ignored, as are further columns. A
     null ``seq`` comes first, a null ``turn`` is 0, a null ``message_id``, ``role`` or ``text`` is empty,
-    and the rows with a null ``conv_id`` are one conversation. A message that was never opened has the
-    empty role.
+    and the rows with a null ``conv_id`` are one conversation. Only the ``role`` of an ``open`` is read, so a
+    message that was never opened has the empty one.
     """
     order = ["conv_id", "part", "seq", "precedence", "turn", "message_id", "role", "text"]
     keyed = events.selectExpr(
         "bigint(conv_id) AS conv_id",
-        f"floor(coalesce(turn, 0) / {turns_per_part}) AS part",
         "seq",
-        "array_position(array('open', 'delta', 'edit', 'regenerate', 'delete'), kind) AS precedence",
+        f"int(array_position(array{KINDS}, kind)) AS precedence",
         "coalesce(turn, 0) AS turn",
         "coalesce(string(message_id), '') AS message_id",
-        "kind",
-        "coalesce(role, '') AS role",
+        "if(kind = 'open', coalesce(role, ''), '') AS role",
         "coalesce(make_valid_utf8(text), '') AS text",
     )
-    log = keyed.repartition("conv_id", "part").sortWithinPartitions(*order)
+    # Deltas are short, so what can be derived again after the shuffle doesn't travel with them.
+    part, kind = F.floor(F.col("turn") / turns_per_part), F.expr(f"get(array{KINDS}, precedence - 1)")
+    log = keyed.repartition("conv_id", part).withColumns({"part": part, "kind": kind}).sortWithinPartitions(*order)
     return log.mapInArrow(_format_parts, from_arrow_schema(_RENDERED))
