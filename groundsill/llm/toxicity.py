@@ -9,14 +9,17 @@ The leak takes up labels that no sentence explains. A sentence without a cue nev
 alone can't make a text toxic. Training maximises the likelihood of the document labels.
 """
 
+import pickle
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,11 +51,19 @@ _STEP_SIZE = 0.25
 
 _SCORES = "score double, offending array<struct<start:bigint, end:bigint, score:double>>"
 
+# The slope of the labels' negative log-likelihood at the cues' weights, followed by the log-odds of the leak.
+Gradient = Callable[[np.ndarray], np.ndarray]
+
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
+def _summable(terms: np.ndarray) -> np.ndarray:
+    """Round to multiples of 2^-30, whose sums up to eight million are exact, and so the same in any order."""
+    return np.rint(terms * 2.0**30) / 2.0**30
+
+
 class Sentences:
     """The lower-cased words of a batch of texts, and the sentence of each, numbered through the batch."""
 
@@ -131,12 +142,12 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pairs = np.sort(words.owner << 32 | numbers(coded.indices))
             owner, word = np.divmod(pairs[changes(pairs)], 1 << 32)
             toxic, size = numbers(batch["toxic"][part])[owner], len(coded.dictionary)
-            counts = [np.bincount(some, minlength=size) for some in (word[toxic], word[~toxic], numbers(coded.indices))]
-            yield pa.record_batch([coded.dictionary.cast(pa.string()), *counts], ["word", "toxic", "clean", "uses"])
+            counts = [np.bincount(some, minlength=size) for some in (word[toxic], word[~toxic])]
+            yield pa.record_batch([coded.dictionary.cast(pa.string()), *counts], ["word", "toxic", "clean"])
 
 
-def _candidate_cues(sample: DataFrame, n_toxic: int, n_clean: int, max_cues: int, max_uses: int) -> pa.Table:
-    """The words that toxic documents have significantly more often.
+def _candidate_cues(sample: DataFrame, n_toxic: int, n_clean: int) -> pa.Table:
+    """All words that toxic documents have significantly more often.
 
     ``evidence`` is a word's G statistic, and ``odds`` are those that it makes a document toxic by itself.
     """
@@ -146,51 +157,82 @@ def _candidate_cues(sample: DataFrame, n_toxic: int, n_clean: int, max_cues: int
         return " + ".join(f"if({n} > 0, ({n}) * ln(({n}) / ({toxic} + {clean})), 0)" for n in (toxic, clean))
 
     split = f"{fit('toxic', 'clean')} + {fit(f'{n_toxic} - toxic', f'{n_clean} - clean')}"
-    cues = (
-        sample.mapInArrow(_word_counts, "word string, toxic bigint, clean bigint, uses bigint")
+    return (
+        sample.mapInArrow(_word_counts, "word string, toxic bigint, clean bigint")
         .groupBy("word")
-        .agg(*(F.sum(name).alias(name) for name in ("toxic", "clean", "uses")))
+        .agg(*(F.sum(name).alias(name) for name in ("toxic", "clean")))
         .withColumn("odds", F.expr(f"(toxic - clean * {n_toxic} / {n_clean}) / (clean + 1)"))
-        .where(f"toxic > 1 AND odds > 0 AND uses <= {max_uses}")
-        .selectExpr("word", "uses", "odds", f"2 * ({split} - ({fit(str(n_toxic), str(n_clean))})) AS evidence")
+        .where("toxic > 1 AND odds > 0")
+        .selectExpr("word", "odds", f"2 * ({split} - ({fit(str(n_toxic), str(n_clean))})) AS evidence")
         .where(F.col("evidence") >= _MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "word")
-        .limit(max_cues)
         .toArrow()
+        .sort_by([("evidence", "descending"), ("word", "ascending")])
     )
-    return cues.filter(np.cumsum(cues["uses"].to_numpy()) <= max_uses)
 
 
 class Bags(NamedTuple):
-    """Labelled documents: ``bag``, ``sentence`` and ``cue`` list the cues of every sentence, in order.
+    """Labelled documents: ``instance`` and ``cue`` list the cues of every sentence that has any, in order.
 
-    ``toxic`` and ``mass`` are each bag's label and how much it counts.
+    ``owner`` is the bag of each such sentence. ``toxic`` and ``mass`` are each bag's label and how much it counts.
     """
 
-    bag: np.ndarray
-    sentence: np.ndarray
+    instance: np.ndarray
     cue: np.ndarray
+    owner: np.ndarray
     toxic: np.ndarray
     mass: np.ndarray
 
+    @classmethod
+    def of(cls, placed: pa.Table) -> "Bags":
+        """From documents in any order, with their ``digest``, ``toxic``, ``mass`` and the ``places`` of their cues."""
+        placed = placed.sort_by("toxic").sort_by("digest")
+        lists = placed["places"].combine_chunks()
+        bag, (sentence, cue) = owners(lengths(lists)), map(numbers, lists.flatten().flatten())
+        opens = changes(bag, sentence)
+        instance = np.cumsum(opens, dtype=np.int32) - 1
+        return cls(instance, cue, bag[opens], placed["toxic"].to_numpy(), placed["mass"].to_numpy())
+
+    def gradient(self, parameters: np.ndarray) -> np.ndarray:
+        """These bags' share of the gradient, which is a sum over all bags."""
+        instance, cue, owner, toxic, mass = self
+        log_odds = _BIAS + np.bincount(instance, parameters[cue])
+        hazard = np.logaddexp(0, parameters[-1]) + np.bincount(owner, np.logaddexp(0, log_odds), len(toxic))
+        slope = mass * (1 + toxic / np.expm1(-hazard))
+        by_cue = np.bincount(cue, _summable(slope[owner] * _sigmoid(log_odds))[instance], len(parameters) - 1)
+        return np.append(by_cue, _summable(slope * _sigmoid(parameters[-1])).sum())
+
+
+def _pickled_bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if held := list(batches):
+        yield pa.record_batch({"bags": [pickle.dumps(tuple(Bags.of(pa.Table.from_batches(held))))]})
 
-def fit_noisy_or(bags: Bags, first_weights: np.ndarray, penalty: np.ndarray) -> tuple[np.ndarray, float]:
+
+@contextmanager
+def _gradient_over(placed: DataFrame, places_per_block: int) -> Iterator[Gradient]:
+    """The gradient over all materialised documents. One block is collected; several stay with the executors."""
+    n_blocks = 1 + placed.agg(F.sum(F.size("places"))).first()[0] // places_per_block
+    if n_blocks == 1:
+        yield Bags.of(placed.toArrow()).gradient
+        return
+    pickled = placed.repartition(n_blocks, "digest").mapInArrow(_pickled_bags, "bags binary")
+    blocks = pickled.rdd.coalesce(placed.sparkSession.sparkContext.defaultParallelism)
+    blocks = blocks.map(lambda row: pickle.loads(row.bags)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield lambda parameters: blocks.map(lambda arrays: Bags(*arrays).gradient(parameters)).sum()
+    finally:
+        blocks.unpersist()
+
+
+def fit_noisy_or(gradient_at: Gradient, first_weights: np.ndarray, penalty: np.ndarray) -> tuple[np.ndarray, float]:
     """The cues' weights, none negative, and the leak that explain the labels best; by Adam.
 
     ``penalty`` is what a unit of each cue's weight costs.
     """
-    bag, sentence, cue, toxic, mass = bags
-    opens = changes(bag, sentence)
-    instance, owner = np.cumsum(opens) - 1, bag[opens]
     # The last parameter is the log-odds of the leak.
     parameters = np.append(first_weights, -3.0)
     drift, spread = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, _STEPS + 1):
-        log_odds = _BIAS + np.bincount(instance, parameters[cue])
-        hazard = np.logaddexp(0, parameters[-1]) + np.bincount(owner, np.logaddexp(0, log_odds), len(toxic))
-        slope = mass * (1 + toxic / np.expm1(-hazard))
-        by_cue = np.bincount(cue, (slope[owner] * _sigmoid(log_odds))[instance], len(penalty))
-        gradient = np.append(by_cue + penalty, slope.sum() * _sigmoid(parameters[-1]))
+        gradient = gradient_at(parameters) + np.append(penalty, 0)
         drift += 0.2 * (gradient - drift)
         spread += 0.1 * (gradient**2 - spread)
         direction = drift / (1 - 0.8**step) / (np.sqrt(spread / (1 - 0.9**step)) + 1e-3)
@@ -203,17 +245,18 @@ def train_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     max_per_label: int = 20_000,
-    max_cues: int = 20_000,
-    max_cue_uses: int = 2_000_000,
     sparsity: float = 0.5,
+    places_per_block: int = 2_000_000,
 ) -> ToxicityModel:
     """Learn from the ``text`` of the ``documents`` whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``.
 
     The fit uses a sample of at most ``max_per_label`` documents of either label, weighted back to the
-    labels' true shares. Spark counts their words and picks up to ``max_cues`` candidates. Only the places
-    of these, ``max_cue_uses`` at most, are collected. ``sparsity`` is the L1 penalty of the least
-    significant candidate. It falls with the chance that a candidate is a fluke, so a well-attested cue
-    stays even if others explain all its documents.
+    labels' true shares. Spark counts their words, and every word that passes the G-test is a candidate.
+    ``sparsity`` is the L1 penalty of the least significant candidate. It falls with the chance that a
+    candidate is a fluke, so a well-attested cue stays even if others explain all its documents.
+
+    The candidates' places are held in blocks of whole documents, about ``places_per_block`` at most in each.
+    With several blocks, every step of the fit is a Spark job that sums their gradients; the sum is the same.
 
     Null labels and ids are ignored. A document with conflicting labels is toxic. One id counts once, and
     so does a group of copies or near copies. Without examples of both labels the model has no cues and
@@ -228,7 +271,7 @@ def train_toxicity(
     classes = {row.toxic: row for row in sample.groupBy("toxic", "population").count().collect()}
     if len(classes) < 2:
         return ToxicityModel({}, leak=float(True in classes))
-    cues = _candidate_cues(sample, classes[True]["count"], classes[False]["count"], max_cues, max_cue_uses)
+    cues = _candidate_cues(sample, classes[True]["count"], classes[False]["count"])
     vocabulary = pa.array(cues["word"].to_pylist(), pa.large_string())
 
     def places(texts: pa.Array) -> dict[str, object]:
@@ -237,10 +280,10 @@ def train_toxicity(
         return {"places": nest(records(sentence=sentence, cue=cue), sentences.owner[sentence], len(texts))}
 
     placed = with_computed(sample, "text", "places array<struct<sentence:int, cue:int>>", lambda: places)
-    found = placed.select("digest", "toxic", "places").toArrow().sort_by("toxic").sort_by("digest")
-    lists, toxic = found["places"].combine_chunks(), found["toxic"].to_numpy()
-    stands_for = np.where(toxic, *(classes[label].population / classes[label]["count"] for label in (True, False)))
-    bags = Bags(owners(lengths(lists)), *map(numbers, lists.flatten().flatten()), toxic, stands_for / stands_for.min())
+    stands_for = {label: row.population / row["count"] for label, row in classes.items()}
+    mass = F.when(F.col("toxic"), stands_for[True]).otherwise(stands_for[False]) / min(stands_for.values())
+    placed = materialise(placed.select("digest", "toxic", mass.alias("mass"), "places"))
     doubt = np.exp((_MIN_EVIDENCE - cues["evidence"].to_numpy()) / 2)
-    weights, leak = fit_noisy_or(bags, np.log(cues["odds"].to_numpy()) - _BIAS, sparsity * doubt)
+    with _gradient_over(placed, places_per_block) as gradient_at:
+        weights, leak = fit_noisy_or(gradient_at, np.log(cues["odds"].to_numpy()) - _BIAS, sparsity * doubt)
     return ToxicityModel({word: w for word, w in zip(vocabulary.to_pylist(), weights.tolist()) if w >= 1}, leak)

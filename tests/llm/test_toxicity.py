@@ -58,6 +58,27 @@ def test_near_copies_teach_no_cues_but_a_cue_that_never_comes_alone_is_learned(s
     assert [row.predicted for row in scored] == [1, 1, 0]
 
 
+@pytest.mark.parametrize("crowd", [["yon"] * 60_000, [f"w{k}" for k in range(21_000)]], ids=["uses", "words"])
+def test_better_attested_words_never_crowd_a_cue_out(spark, crowd):
+    clean = [prose(60, number) for number in range(100)]
+    shuffled = (" ".join(random.Random(number).sample(crowd, len(crowd))) for number in range(40))
+    crowded = [f"{prose(60, 100 + number)}. {words}" for number, words in enumerate(shuffled)]
+    insulting = [f"{prose(60, number)}. Snarfle." for number in range(140, 160)]
+    marked = labels(spark, [(number, int(number >= 100)) for number in range(160)])
+    model = train_toxicity(documents(spark, clean + crowded + insulting), marked)
+    scored = model.score(documents(spark, ["snarfle", " ".join(crowd), clean[0]])).collect()
+    assert [row.predicted for row in scored] == [1, 1, 0]
+
+
+def test_a_fit_in_blocks_gives_the_same_model(spark):
+    table = documents(spark, [labelled(number)[0] for number in range(400)])
+    marked = labels(spark, [(number, int((number % 4 == 0) != (number % 50 == 2))) for number in range(400)])
+    whole = train_toxicity(table, marked, max_per_label=200)
+    in_blocks = train_toxicity(table, marked, max_per_label=200, places_per_block=60)
+    assert set(INSULTS) <= set(in_blocks.weights)
+    assert (in_blocks.weights, in_blocks.leak) == (pytest.approx(whole.weights), pytest.approx(whole.leak))
+
+
 def test_sentences_combine_by_noisy_or(spark):
     model = ToxicityModel({"meh": 8.0, "bah": 7.0}, leak=0.1)
     meh, bah, both = (1 / (1 + np.exp(9 - weight)) for weight in (8, 7, 15))
