@@ -9,7 +9,7 @@ conversation, and ``message_id``, which orders the messages of one turn. ``seq``
 - ``regenerate`` discards an answer; the deltas that follow stream the new one.
 - ``delete`` removes the message, until it is opened again.
 
-A long conversation is handled in parts of a bounded number of turns, so no task ever holds it whole.
+A long conversation is handled in parts of a bounded number of messages, so no task ever holds it whole.
 """
 
 import re
@@ -18,12 +18,14 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from groundsill.functions.batches import batches_of
 from groundsill.llm.frames import in_portions
+from groundsill.skew import broadcast_if_small
+from groundsill.workspace import materialise
 
 EVENTS = "conv_id bigint, seq bigint, turn bigint, message_id string, kind string, role string, text string"
 
@@ -43,6 +45,8 @@ _ANY_CONTROL = re.compile(f"({'|'.join(map(re.escape, _CONTROLS))})")
 _HEAD = "|".join(rf"{re.escape(control[0])}(?=\\*{re.escape(control[1:])})" for control in _CONTROLS)
 _TO_ESCAPE, _ESCAPED = re.compile(f"({_HEAD})"), re.compile(rf"({_HEAD})\\")
 
+_FOLDED = pa.schema({"conv_id": pa.int64(), "precedence": pa.int32(), "role": pa.string(), "text": pa.string()})
+
 _RENDERED = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -106,27 +110,68 @@ def parse(rendered: str) -> Iterator[Message]:
             yield role_of[control], unescape(text)
 
 
-def _format_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _in_sequence(log: DataFrame, *group: str) -> DataFrame:
+    """Name the events' kinds, and sort each ``group`` of a partition in the order in which its events apply."""
+    order = dict.fromkeys([*group, "seq", "precedence", "turn", "message_id", "role", "text"])
+    return log.withColumn("kind", F.expr(f"get(array{KINDS}, precedence - 1)")).sortWithinPartitions(*order)
+
+
+def _folded(batches: Iterator[pa.RecordBatch], *group: str) -> Iterator[tuple[tuple, list[Message]]]:
     events = (event for batch in batches for part in in_portions(batch["text"]) for event in batch[part].to_pylist())
-    parts = ((key, fold(own)) for key, own in groupby(events, itemgetter("conv_id", "part")))
-    rows = ((*key, len(messages), *render(messages)) for key, messages in parts)
+    return ((key, fold(own)) for key, own in groupby(events, itemgetter(*group)))
+
+
+def _fold_messages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    opened, deleted = (1 + KINDS.index(kind) for kind in ("open", "delete"))
+    messages = _folded(batches, "conv_id", "turn", "message_id")
+    rows = ((key[0], opened, *final[0]) if final else (key[0], deleted, "", "") for key, final in messages)
+    return batches_of(rows, _FOLDED, size_of=lambda row: 64 + len(row[3]))
+
+
+def _format_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = ((*key, len(messages), *render(messages)) for key, messages in _folded(batches, "conv_id", "part"))
     return batches_of(rows, _RENDERED, size_of=lambda row: 64 + len(row[3]))
 
 
+def _renumbered(log: DataFrame) -> DataFrame:
+    """A log with the same outcome and one event per message, whose ``turn`` counts the messages before it.
+
+    Ranges of messages are folded and counted apart, and only the ranges' counts meet in one task.
+    """
+    message = ["conv_id", "turn", "message_id"]
+    ranged = _in_sequence(log.repartitionByRange(*message), *message)
+    folded = ranged.mapInArrow(_fold_messages, from_arrow_schema(_FOLDED))
+    folded = materialise(folded.withColumns({"range": F.spark_partition_id(), "row": F.monotonically_increasing_id()}))
+    counts = folded.groupBy("conv_id", "range").agg(F.count("*").alias("size"), F.min("row").alias("first"))
+    shift = F.sum("size").over(Window.partitionBy("conv_id").orderBy("range")) - F.col("size") - F.col("first")
+    shifts = materialise(counts.select("conv_id", "range", shift).toDF("own_id", "own_range", "shift"))
+    placed = folded.join(broadcast_if_small(shifts), F.expr("conv_id <=> own_id AND range = own_range"))
+    return placed.selectExpr(*_FOLDED.names, "0L AS seq", "row + shift AS turn", "'' AS message_id")
+
+
+def _formatted(log: DataFrame, part: Column) -> DataFrame:
+    parts = _in_sequence(log.repartition("conv_id", part).withColumn("part", part), "conv_id", "part")
+    return parts.mapInArrow(_format_parts, from_arrow_schema(_RENDERED))
+
+
 def format_conversations(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """Fold a log into final messages and render them, with one shuffle.
+    """Fold a log into final messages and render them.
 
-    There is a row for each ``conv_id`` and ``part``, which is ``floor(turn / turns_per_part)``; so a usual
+    There is a row for each ``conv_id`` and ``part``. Parts count from 0, and each takes the next
+    ``turns_per_part`` messages that events address, deleted ones too, whatever their ``turn``; so a usual
     conversation is one row, and the ``text`` of a longer one is that of its parts in a row. ``loss_spans``
     are the ranges of code points, from 0, of the assistant's texts; ``n_turns`` counts the messages.
 
+    The log is read more than once, first to count each conversation's events. A conversation with no more
+    events than a part has messages is shuffled once; any other is first folded message by message.
+
     Repeated events count once. Events with the same ``seq`` apply in the order open, delta, edit,
     regenerate, delete, and then by their text. Unknown kinds are ignored, as are further columns. A
     null ``seq`` comes first, a null ``turn`` is 0, a null ``message_id``, ``role`` or ``text`` is empty,
     and the rows with a null ``conv_id`` are one conversation. Only the ``role`` of an ``open`` is read, so a
     message that was never opened has the empty one.
     """
-    order = ["conv_id", "part", "seq", "precedence", "turn", "message_id", "role", "text"]
+    # Deltas are short, so what can be derived again after the shuffle doesn't travel with them.
     keyed = events.selectExpr(
         "bigint(conv_id) AS conv_id",
         "seq",
@@ -136,7 +181,10 @@ def format_conversations(events: DataFrame, turns_per_part: int = TURNS_PER_PART
         "if(kind = 'open', coalesce(role, ''), '') AS role",
         "coalesce(make_valid_utf8(text), '') AS text",
     )
-    # Deltas are short, so what can be derived again after the shuffle doesn't travel with them.
-    part, kind = F.floor(F.col("turn") / turns_per_part), F.expr(f"get(array{KINDS}, precedence - 1)")
-    log = keyed.repartition("conv_id", part).withColumns({"part": part, "kind": kind}).sortWithinPartitions(*order)
-    return log.mapInArrow(_format_parts, from_arrow_schema(_RENDERED))
+    sizes = keyed.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ones = materialise(sizes.where(F.col("count") > turns_per_part).select("long_id"))
+    if long_ones.isEmpty():
+        return _formatted(keyed, F.lit(0))
+    long_ones = broadcast_if_small(long_ones)
+    short, long = (keyed.join(long_ones, F.expr("conv_id <=> long_id"), how) for how in ("anti", "semi"))
+    return _formatted(short, F.lit(0)).union(_formatted(_renumbered(long), F.floor(F.col("turn") / turns_per_part)))
