@@ -66,19 +66,20 @@ def salt(rows: DataFrame, *columns: str) -> Column:
 def bounded_sample(rows: DataFrame, label: str, key: str, limit: int) -> DataFrame:
     """At most ``limit`` rows of each non-null ``label``, with distinct ``key``, drawn by a hash of that key.
 
-    Each row gets its ``population``, the number of rows with its label. A large class is thinned
-    where it lies, so only little more than the sample is shuffled.
+    Each row gets its ``population``, the number of rows with its label. A large class is thinned where it
+    lies, going by its number of distinct keys, so only the keys' hashes and little more than the sample are shuffled.
     """
-    populations = materialise(rows.groupBy(label).agg(F.count("*").alias("population")))
+    counts = F.count("*").alias("population"), F.count_distinct(F.xxhash64(key)).alias("n_keys")
+    populations = materialise(rows.groupBy(label).agg(*counts))
     drawn = (
         rows.join(broadcast_if_small(populations), label)
         .withColumn("draw", F.xxhash64(key))
-        .where(F.col("draw") / 2.0**64 + 0.5 <= 1.5 * limit / F.col("population"))
+        .where(F.col("draw") / 2.0**64 + 0.5 <= 1.5 * limit / F.col("n_keys"))
     )
     n_strata = max(1, limit // _STRATUM_ROWS)
     place = F.row_number().over(Window.partitionBy(label, F.pmod("draw", F.lit(n_strata))).orderBy("draw"))
     ranked = without_repeats(drawn, ["draw", label]).withColumn("place", place)
-    return ranked.where(F.col("place") <= limit // n_strata).drop("draw", "place")
+    return ranked.where(F.col("place") <= limit // n_strata).drop("n_keys", "draw", "place")
 
 
 def stored(rows: DataFrame, label: str) -> DataFrame:

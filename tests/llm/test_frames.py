@@ -53,3 +53,11 @@ def test_a_sample_is_bounded_per_label_and_independent_of_partitioning(spark):
     assert [key for label, key in sample if label == "rare"] == list(range(7))
     assert 250 <= len(set(sample)) == len(sample) <= 307
     assert sorted(bounded_sample(rows.repartition(7), "label", "key", 300).select("label", "key").collect()) == sample
+
+
+def test_copies_of_one_key_do_not_shrink_a_sample(spark):
+    rows = spark.range(20_000).selectExpr("string(if(id < 2000, id, 0)) AS key", "'usual' AS label")
+    crowded, plain = (bounded_sample(some, "label", "key", 300).collect() for some in (rows, rows.distinct()))
+    assert len(crowded) == 300
+    assert {row.key for row in crowded} == {row.key for row in plain}
+    assert {row.population for row in crowded} == {20_000}
