@@ -1,10 +1,12 @@
 import math
+from unittest.mock import Mock
 
 import pytest
 
 from groundsill.functions import overlay
+from groundsill.operators import outlines
 from groundsill.operators.dissolve import dissolve
-from groundsill.operators.outlines import repair, thin_polygons
+from groundsill.operators.outlines import repair, square_off, thin_polygons
 from tests.support import exact
 from tests.support.odd_tables import box, closed
 from tests.support.rows import frame_of, rows_of
@@ -51,3 +53,19 @@ def test_outlines_that_stay_tangled_are_reported_and_the_others_are_done(spark,
     blocks = dissolve(houses.selectExpr("*", "0D AS elevation_min", "0D AS elevation_max"))
     reported = blocks.selectExpr("leader.idx", "n_members", "size(pieces)", "union_share")
     assert sorted(rows_of(reported)) == [(0, 2, None, None), (2, 2, 1, 1)]
+
+
+def test_more_footprints_are_squared_off_by_more_tasks_with_the_same_result(spark, monkeypatch):
+    houses = frame_of(spark, "footprints", [("", idx, [box(idx * 7e-4, 0.3, 5e-4)]) for idx in range(60)])
+    expected = sorted(rows_of(square_off(houses, 10, 14)))
+    monkeypatch.setattr(outlines, "_FOOTPRINTS_PER_TASK", 10)
+    squared = square_off(houses, 10, 14)
+    assert squared.rdd.getNumPartitions() == 6 and sorted(rows_of(squared)) == expected
+
+
+def test_nested_zones_are_found_without_repeating_their_rings_for_every_cell(spark, monkeypatch):
+    join = Mock(wraps=outlines.join_boxes)
+    monkeypatch.setattr(outlines, "join_boxes", join)
+    thin_polygons(frame_of(spark, "land_zones", [(1, None, disc(0, 0.5)), (2, None, disc(0, 0.1))]), 14, 14)
+    left, _, right, *_ = join.call_args.args
+    assert not [kind for _, kind in left.dtypes + right.dtypes if "array" in kind]
