@@ -5,9 +5,18 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from groundsill.functions.batches import changes, numbers, offsets, ranges, records, stab
+from groundsill.functions.batches import changes, lengths, nest, numbers, offsets, owners, portions, ranges, records, stab
 from groundsill.functions.geometry import RINGS
-from groundsill.functions.shapes import Edges, Shapes, contacts, edges_above, mean_positive_part
+from groundsill.functions.shapes import (
+    POINTS_AT_ONCE,
+    Edges,
+    Shapes,
+    contacts,
+    count_points,
+    edges_above,
+    mean_positive_part,
+    portionwise,
+)
 
 # The spacing of doubles near 180 degrees. A strip this thin is rounding, not ground.
 _HAIRLINE = 3e-14
@@ -92,20 +101,32 @@ def _east_of(shapes: Shapes, limits: np.ndarray) -> Shapes:
     return Shapes(x[point], y[point], ring, shapes.shape_of_ring[kept], shapes.size)
 
 
+def _clipped(rings: pa.Array, box: pa.Array) -> pa.Array:
+    shapes = Shapes.from_arrow(rings)
+    xmin, ymin, xmax, ymax = map(numbers, box.flatten())
+    for limits in (xmin, ymin, -xmax, -ymax):
+        shapes = _east_of(shapes, limits)
+        shapes = shapes._replace(x=shapes.y, y=-shapes.x)
+    return shapes.to_arrow()
+
+
 def clip_to_box(rings: str | Column, box: str | Column) -> Column:
     """The part of a polygon within a box.
 
     It has the right area and cells, but separate parts stay joined along the box's border;
     :func:`groundsill.functions.overlay.enclosed_polygons` makes valid polygons of it.
     """
+    return F.arrow_udf(portionwise(_clipped), RINGS)(rings, box)
+
+
+def clip_to_boxes(rings: str | Column, boxes: str | Column) -> Column:
+    """:func:`clip_to_box` for each of an array of boxes. The polygon crosses into Python only once."""
 
-    @F.arrow_udf(RINGS)
-    def clipped(rings: pa.Array, box: pa.Array) -> pa.Array:
-        shapes = Shapes.from_arrow(rings)
-        xmin, ymin, xmax, ymax = map(numbers, box.flatten())
-        for limits in (xmin, ymin, -xmax, -ymax):
-            shapes = _east_of(shapes, limits)
-            shapes = shapes._replace(x=shapes.y, y=-shapes.x)
-        return shapes.to_arrow()
+    @F.arrow_udf(f"array<{RINGS}>")
+    def clipped_to_each(rings: pa.Array, boxes: pa.Array) -> pa.Array:
+        polygon, box = owners(lengths(boxes)), boxes.flatten()
+        parts = list(portions(count_points(rings)[polygon], POINTS_AT_ONCE)) or [slice(0)]
+        clipped = [_clipped(rings.take(polygon[part]), box[part]) for part in parts]
+        return nest(pa.concat_arrays(clipped), polygon, len(rings))
 
-    return clipped(rings, box)
+    return clipped_to_each(rings, boxes)

@@ -20,10 +20,10 @@ from groundsill.functions.geometry import (
     unless,
 )
 from groundsill.functions.grids import DETAIL_ZOOM, TILE, Grid, map_tiles
-from groundsill.functions.intersection import clip_to_box, rounding_area, shared_areas
+from groundsill.functions.intersection import clip_to_box, clip_to_boxes, rounding_area, shared_areas
 from groundsill.functions.overlay import enclosed_polygons
 from groundsill.functions.sql import sql_double
-from groundsill.operators.keying import explode_spans, with_box_cells
+from groundsill.operators.keying import cell_span, explode_spans, with_box_cells
 from groundsill.operators.zonal import elevation_ranges
 from groundsill.skew import lookup_join
 from groundsill.sources.tables import FOOTPRINT, NUMBER_FIRST
@@ -41,10 +41,14 @@ def cut_into_cells(polygons: DataFrame, grid: Grid, key: str) -> DataFrame:
     in that ``cell``, or empty if the cell is ``filled``. Polygons are first cut into rows, which
     are dealt out to all tasks; filled cells then need no geometry work at all.
     """
+    first, last = "greatest(span.first_row, 0)", f"least(span.last_row, {grid.n_rows - 1})"
+    rows = f"if({first} <= {last}, sequence(int({first}), int({last})), array())"
+    row_boxes = F.expr(f"transform({rows}, r -> {replace(grid, n_cols=1).extent_sql('0', 'r')})")
     strips = (
-        with_box_cells(polygons.select(key, "rings", envelope().alias("box")), replace(grid, n_cols=1))
-        .select(key, "tile_row", clip_to_box("rings", replace(grid, n_cols=1).extent()).alias("rings"))
-        .transform(spread, key, "tile_row")
+        polygons.select(key, "rings", envelope().alias("box"))
+        .withColumn("span", cell_span(grid))
+        .select(key, F.posexplode(clip_to_boxes("rings", row_boxes)).alias("strip", "rings"))
+        .transform(spread, key, "strip")
         .select(key, "rings", grid_runs(F.col("rings"), F.lit(POLYGONS), grid).alias("spans"))
     )
     cells = explode_spans(strips, "spans", "_span.inside AS filled").select(
