@@ -54,6 +54,7 @@ def shared_areas(a: str | Column, b: str | Column) -> Column:
     """The planar areas ``first`` and ``second`` of two polygons, concave or with holes, and the ``common`` one."""
 
     @F.arrow_udf("struct<first:double, second:double, common:double>")
+    @portionwise
     def common_area(a: pa.Array, b: pa.Array) -> pa.Array:
         first, second = Shapes.from_arrow(a), Shapes.from_arrow(b)
         return records(first=first.areas(), second=second.areas(), common=_common_areas(first, second))

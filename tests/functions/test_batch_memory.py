@@ -45,3 +45,9 @@ def test_a_large_polygon_is_clipped_to_many_boxes_or_to_none_in_little_memory(di
     clipped, peak = with_peak_mb(intersection.clip_to_boxes, discs[:2], boxes)
     assert Shapes.from_arrow(clipped[1].values).areas() == pytest.approx([np.pi / 4] * N_DISCS, rel=1e-4) and peak < 25
     assert intersection.clip_to_boxes(discs[:1], boxes[:1]).to_pylist() == [[]]
+
+
+def test_houses_are_measured_against_many_large_zones_in_little_memory(discs):
+    house = [[{"x": x / 8, "y": y / 8} for x, y in ((0, 0), (1, 0), (1, 1), (0, 1), (0, 0))]]
+    areas, peak = with_peak_mb(intersection.shared_areas, pa.array([house] * N_DISCS), discs)
+    assert areas.field("common").to_pylist() == pytest.approx([1 / 64] * N_DISCS) and peak < 25

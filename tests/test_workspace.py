@@ -2,6 +2,7 @@ import sys
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from groundsill import workspace
@@ -47,3 +48,11 @@ def test_buckets_that_cannot_be_written_as_asked_are_refused(spark, monkeypatch)
         workspace.check_output(spark, Folder("s3://made-up-maps/v1"))
     with pytest.raises(ValueError, match="can't be made public"):
         workspace.check_output(spark, Folder("gs://made-up-maps/v1"), public=True)
+
+
+def test_wide_rows_of_an_intermediate_result_reach_python_in_small_batches(spark):
+    wide = spark.range(40, numPartitions=1).selectExpr("repeat(string(id % 10), 500000)")
+    sizes = wide.mapInArrow(lambda batches: (pa.record_batch({"n": [len(batch)]}) for batch in batches), "n bigint")
+    counts = [row.n for row in workspace.materialise(sizes).collect()]
+    assert sum(counts) == 40 and max(counts) <= 10
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
