@@ -120,3 +120,11 @@ def test_an_audit_finds_every_kind_of_fault_and_changes_nothing(spark, inputs, t
         ("missing", None, 1, 0),
     ]
     assert written_at(tmp_path, "*") == before
+
+
+def test_the_files_of_a_tile_sets_tables_do_not_multiply_with_towns_or_pages(spark, inputs, tmp_path):
+    _, terrain = inputs
+    houses = [("/land", 10_000 * town, [box(0.3 + 1.5 * town, 0.3)]) for town in range(100)]
+    TileSet(spark, Folder(str(tmp_path)), terrain).export(frame_of(spark, "footprints", houses))
+    assert len(written_at(tmp_path)) == 100
+    assert all(len(written_at(tmp_path / "_tables" / name, "*.parquet")) < 40 for name in ("features", "places"))
