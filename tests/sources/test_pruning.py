@@ -1,12 +1,14 @@
 """That the keys which a job needs reach its scans."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
 from groundsill.operators.keying import shape_box
 from groundsill.operators.zonal import elevation_ranges
 from groundsill.plans.dataset import Dataset
+from groundsill.sinks.tables import BatchTable
 from groundsill.sinks.terrain_store import TerrainStore
 from groundsill.sources import pruning, terrain
 from groundsill.sources.hosted_files import stored_files
@@ -58,6 +60,12 @@ def test_only_demanded_strips_of_stored_terrain_are_scanned(spark, odd_tables, h
     assert "EqualTo(strip," in pushed(blocks) and blocks.count() == 1
 
 
+def test_stored_terrain_is_not_listed_again_for_every_look_up(spark, odd_tables, house, tmp_path, monkeypatch):
+    store = TerrainStore.ingest(Dataset(spark, odd_tables).terrain(), Folder(str(tmp_path)))
+    monkeypatch.setattr(BatchTable, "read", Mock(side_effect=AssertionError("listed again")))
+    assert store.under(house.select(shape_box())).blocks.count() == 1
+
+
 def test_terrain_that_cannot_be_opened_becomes_the_error_of_its_footprints(spark, house, tmp_path):
     for uri in (tmp_path.as_uri(), (tmp_path / "vanished").as_uri()):
         files = terrain.TerrainFiles(spark.sql(f"SELECT 'N00/N00E000.hgt.gz' AS path, '{uri}' AS uri"))
