@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from groundsill.functions.grids import tile_path
 from groundsill.sinks.tile_files import existing_tiles
 from groundsill.storage import READ_ERRORS, Folder, patiently
-from groundsill.workspace import spread
+from groundsill.workspace import materialise, spread
 
 # Field numbers and drawing commands of the vector tile format.
 _LAYER = 3
@@ -93,9 +93,10 @@ def _digested(tiles: DataFrame, column: str, payload_of: Callable, is_found: boo
 
     @F.arrow_udf("array<binary>")
     def decode(values: pa.Array) -> pa.Array:
-        return pa.array(map(digests, values.to_pylist()), pa.list_(pa.binary()))
+        return pa.concat_arrays([pa.array([digests(value.as_py())], pa.list_(pa.binary())) for value in values])
 
-    decoded = tiles.select("path", decode(column).alias("digests"))
+    # Computed here, the payloads reach Python a few megabytes at a time, and each file is read only once.
+    decoded = materialise(tiles.select("path", decode(column).alias("digests")))
     return decoded.selectExpr(
         "path", f"{is_found} AS is_found", "digests IS NULL AS corrupt", "explode_outer(digests) AS digest"
     )

@@ -104,6 +104,13 @@ def test_the_plan_of_the_tiles_has_five_shuffles(inputs):
     assert executed_plan(building_tiles(building_features(*inputs))).count("Exchange hashpartitioning") == 5
 
 
+def test_an_audit_keeps_digests_and_does_not_decode_the_tiles_again(inputs, tmp_path):
+    export_tiles(*inputs, Folder(str(tmp_path)))
+    audit = audit_export(*inputs, Folder(str(tmp_path)))
+    with damaged(tmp_path.rglob("*.mvt")):
+        assert rows_of(audit.select("status")) == [("ok",)] * 5
+
+
 def test_an_audit_finds_every_kind_of_fault_and_changes_nothing(spark, inputs, tmp_path):
     footprints, terrain = inputs
     export_tiles(footprints, terrain, Folder(str(tmp_path)))
