@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
-from groundsill.functions.batches import lengths, numbers, portions, records
+from groundsill.functions.batches import lengths, numbers, portions, records, release_memory
 from groundsill.skew import broadcast_if_small, without_repeats
-from groundsill.workspace import materialise, new_folder, task_count
+from groundsill.workspace import SMALL_BATCHES, default_settings, materialise, new_folder, task_count
 
 # A kernel is given about this many bytes at a time, and at most 2,048 rows. A longer value is never cut.
 _PORTION_BYTES = 1 << 21
@@ -52,6 +52,8 @@ def with_computed(rows: DataFrame, source: str, columns: str, new_kernel: Callab
             for part in in_portions(batch):
                 found = kernel(batch[part])
                 yield records(**{field.name: found[field.name] for field in arrow_type}).cast(arrow_type)
+        batch = found = None
+        release_memory()
 
     others = [f"`{name.replace('`', '``')}`" for name in rows.columns if name.lower() not in schema.names]
     # Behind a generator, a later filter on the new columns can't make Spark run the kernel a second time.
@@ -85,5 +87,6 @@ def bounded_sample(rows: DataFrame, label: str, key: str, limit: int) -> DataFra
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` as Parquet into the shared folder and read them back, so that later steps can prune columns."""
     folder = new_folder(rows.sparkSession, label)
-    rows.write.parquet(folder, compression="zstd")
+    with default_settings(rows.sparkSession, SMALL_BATCHES):
+        rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -11,7 +11,8 @@ from groundsill.functions.batches import numbers, offsets, owners
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
-# What a remembered word costs besides its characters and ids, and what all of them may cost in one worker.
+# What a remembered word is charged besides its characters and ids, and what all of them may be in one worker.
+# Every look-up passes over all words, so the charge limits their number; each takes only 16 bytes of offsets.
 _ENTRY_BYTES = 140
 _MEMO_BYTES = 128 << 20
 
@@ -80,25 +81,33 @@ class Words:
 class Memo:
     """Remembers what a slow ``encode`` makes of each word, as most words of a corpus come again and again.
 
-    ``encode`` turns a list of words into their bytes. When the memo is full it starts afresh.
+    ``encode`` turns a list of words into their bytes. When the memo is full it starts afresh. It is kept in
+    two Arrow arrays, as every Python worker has one, busy or idle, and a dict takes several times the room.
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], capacity: int = _MEMO_BYTES):
         self._encode, self._capacity = encode, capacity
-        self._known: dict[str, bytes] = {}
-        self._size = 0
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words, self._encoded, self._size = pa.array([], pa.large_string()), pa.array([], pa.large_binary()), 0
 
     def joined(self, words: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all ``words`` in a row, and the byte positions that the word ``bounds`` come to."""
         if self._size > self._capacity:
-            self._known, self._size = {}, 0
+            self._forget()
         coded = words.dictionary_encode()
-        distinct = numbers(coded.dictionary)
-        table = pa.array(list(map(self._known.get, distinct)), pa.large_binary())
-        if new := distinct[numbers(table.is_null())].tolist():
+        distinct = coded.dictionary.cast(pa.large_string())
+        # Only the batch's words go into a hash table, not the many remembered ones.
+        match = pc.index_in(self._words, distinct)
+        place = np.full(len(distinct), -1)
+        place[numbers(match.drop_null())] = np.flatnonzero(numbers(match.is_valid()))
+        unknown = distinct.filter(place < 0)
+        if new := numbers(unknown).tolist():
             encoded = list(self._encode(new))
-            self._known.update(zip(new, encoded, strict=True))
+            place[place < 0] = len(self._words) + np.arange(len(encoded))
+            self._words = pa.concat_arrays([self._words, unknown])
+            self._encoded = pa.concat_arrays([self._encoded, pa.array(encoded, pa.large_binary())])
             self._size += _ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, encoded))
-            table = pc.replace_with_mask(table, table.is_null(), pa.array(encoded, table.type))
-        data, starts = flat_bytes(table.take(coded.indices))
+        data, starts = flat_bytes(self._encoded.take(place).take(coded.indices))
         return data, starts[bounds]

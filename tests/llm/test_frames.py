@@ -1,11 +1,13 @@
 """The steps that the operators share."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
-from groundsill.llm.frames import bounded_sample, with_computed
+from groundsill.llm.frames import bounded_sample, stored, with_computed
 from groundsill.llm.texts import Memo, Words
 from tests.llm.samples import ODD_TEXTS, documents
 
@@ -33,6 +35,25 @@ def test_a_memo_encodes_each_word_once_until_it_is_full():
     assert asked == ["a", "bb", "c", "a"]
 
 
+def test_a_remembered_word_takes_little_more_room_than_its_bytes():
+    words = pa.array([f"w{number}" for number in range(100_000)])
+    memo = Memo(lambda new: [word[-4:].encode() for word in new])
+    memo.joined(words[:1], np.array([0, 1]))
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    memo.joined(words, np.array([0, len(words)]))
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert held < 40 * len(words)
+
+
+def test_long_texts_reach_python_in_small_batches_while_they_are_stored(spark):
+    texts = spark.range(40, numPartitions=1).selectExpr("repeat(string(id % 10), 500000)")
+    sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"n": [len(batch)]}) for batch in batches), "n bigint")
+    counts = [row.n for row in stored(sizes, "sizes").collect()]
+    assert sum(counts) == 40 and max(counts) <= 10
+
+
 def test_a_filter_on_computed_columns_runs_the_kernel_once_and_moves_no_row(spark):
     rows = documents(spark, ["a", "bcd"]).withColumns({"SIZE": F.lit("clash"), "odd `name.": F.lit(1)})
     sized = with_computed(rows, "text", "size int", lambda: lambda texts: {"size": pc.utf8_length(texts)})
