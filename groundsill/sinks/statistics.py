@@ -1,10 +1,12 @@
 """Stored tables of every footprint's elevation range, which are completed as more terrain comes."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundsill.functions.geometry import envelope
-from groundsill.functions.grids import DEGREE_TILES, degree_tile_name
+from groundsill.functions.grids import DEGREE_TILES, TILE, degree_tile_name
 from groundsill.operators.keying import with_cells
 from groundsill.operators.zonal import TILE_MISSING, elevation_ranges
 from groundsill.sinks.sheets import BY_TILE, arranged, filed_by_tile, on_tiles
@@ -21,6 +23,10 @@ _COLUMNS = (*FOOTPRINT, "n_pixels", "elevation_min", "elevation_max", "errors")
 # A footprint may reach several degree tiles; its statistics are filed under that of its north-west corner.
 _HOME = ("home_sheet", "home_tile")
 
+# Within a sheet, the footprints on a degree line lie together, so that Parquet's page index finds them by themselves.
+_LINES_APART = ("sheet", "on_degree_line", "tile")
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1_000}
+
 
 class StatisticsTable:
     """Per footprint ``n_pixels``, the elevation range, the list of ``errors`` and whether it was ``retried``."""
@@ -50,9 +56,14 @@ class ArrivingStatistics:
     """
 
     def __init__(self, spark: SparkSession, folder: Folder):
-        self._footprints = BatchTable(spark, folder.child("footprints_by_tile"), BY_TILE[:1])
+        self._footprints = BatchTable(spark, folder.child("footprints_by_tile"), BY_TILE[:1], **_SMALL_PAGES)
         self._rows = KeyedTable(spark, folder.child("statistics"), (*NUMBER_FIRST, *_HOME), _HOME[:1])
 
+    @cached_property
+    def _filed(self) -> DataFrame:
+        """The stored footprints. They never change, so their files are listed only once."""
+        return self._footprints.read()
+
     def read(self) -> DataFrame:
         """``n_pixels``, the elevation range and the list of ``errors`` of every footprint."""
         return self._rows.read().select(*_COLUMNS)
@@ -66,9 +77,12 @@ class ArrivingStatistics:
             *(f"{name} AS {home}" for name, home in zip(BY_TILE, _HOME)),
             "floor(box.xmin) != floor(box.xmax) OR ceil(box.ymin) != ceil(box.ymax) AS on_degree_line",
         )
-        self._footprints.add(arranged(filed_by_tile(with_cells(homed, DEGREE_TILES)), BY_TILE), batch=0)
+        # A sliver within touching distance of a line may be filed beyond it.
+        on_line = F.expr("on_degree_line OR tile != home_tile")
+        filed = filed_by_tile(with_cells(homed, DEGREE_TILES)).withColumn("on_degree_line", on_line)
+        self._footprints.add(arranged(filed, _LINES_APART), batch=0)
         errors = F.sort_array(F.collect_list(F.concat(F.lit(TILE_MISSING), degree_tile_name())))
-        waiting = self._footprints.read().groupBy(*self._rows.key).agg(errors.alias("errors"))
+        waiting = self._filed.groupBy(*self._rows.key).agg(errors.alias("errors"))
         nothing = ("0L AS n_pixels", "double(NULL) AS elevation_min", "double(NULL) AS elevation_max")
         self._rows.add(arranged(waiting.selectExpr("*", *nothing), _HOME), batch=0)
 
@@ -77,10 +91,13 @@ class ArrivingStatistics:
 
         A tile stays missing if the stored row and the new files both lack it. Other errors add up.
         """
-        found = on_tiles(self._footprints.read(), files.named)
-        # Only the few footprints on a degree line are filed more than once.
-        affected = found.where("NOT on_degree_line").union(without_repeats(found.where("on_degree_line"), FOOTPRINT))
-        new, old = elevation_ranges(affected, files), narrowed(self._rows.read(), found, _HOME)
+        tiles = materialise(files.named.select(*TILE))
+        found = on_tiles(self._filed, tiles)
+        # Only the few footprints on a degree line are filed more than once, or have their home on another tile.
+        on_lines = materialise(without_repeats(found.where("on_degree_line"), FOOTPRINT))
+        homes = on_lines.select(*_HOME).union(filed_by_tile(tiles).select(*BY_TILE))
+        affected = found.where("NOT on_degree_line").union(on_lines)
+        new, old = elevation_ranges(affected, files), narrowed(self._rows.read(), homes, _HOME)
         lasting = f"filter(concat(old.errors, new.errors), error -> NOT startswith(error, '{TILE_MISSING}'))"
         merged = new.alias("new").join(old.alias("old"), list(NUMBER_FIRST)).selectExpr(
             *self._rows.key,

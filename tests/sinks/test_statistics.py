@@ -2,10 +2,16 @@ from groundsill.plans.dataset import Dataset
 from groundsill.sinks.statistics import ArrivingStatistics
 from groundsill.sources.terrain import TerrainFiles
 from groundsill.storage import Folder
-from tests.support.odd_tables import box
+from tests.support.costs import counted
+from tests.support.odd_tables import STEP, box, drawn, moment, packed_terrain
 from tests.support.rows import damaged, frame_of, rows_of
 
 
+def flat_terrain(spark, **elevations) -> TerrainFiles:
+    files = [(f"{tile[:3]}/{tile}.hgt.gz", moment(1), packed_terrain([[m] * 3] * 3)) for tile, m in elevations.items()]
+    return TerrainFiles(frame_of(spark, "terrain_files", files))
+
+
 def test_arriving_terrain_reads_nothing_of_far_away_tiles(spark, odd_tables, tmp_path):
     table = ArrivingStatistics(spark, Folder(str(tmp_path)))
     table.await_terrain(frame_of(spark, "footprints", [("/a", 1, [box(0.3, 0.3)]), ("/a", 2, [box(-179.5, 89.5)])]))
@@ -15,3 +21,39 @@ def test_arriving_terrain_reads_nothing_of_far_away_tiles(spark, odd_tables, tmp
         table.add_terrain(TerrainFiles(arrival), batch=1)
     assert len(far_away) == 2
     assert sorted(rows_of(table.read().select("idx", "errors"))) == [(1, []), (2, ["TILE_MISSING:N89W180"])]
+
+
+def test_a_batch_reads_its_footprints_only_for_the_demand_and_the_pixels(spark, tmp_path):
+    houses = [("/a", idx, [box(0.1 + idx * 1e-5, 0.3)]) for idx in range(8_000)]
+    table = ArrivingStatistics(spark, Folder(str(tmp_path)))
+    table.await_terrain(frame_of(spark, "footprints", [("/a", -1, [box(-STEP, 0.3, 2 * STEP)]), *houses]))
+    arrival = flat_terrain(spark, N00E000=5)
+    with counted(spark) as costs:
+        table.add_terrain(arrival, batch=1)
+    # Two passes over the footprints, and one over their statistics.
+    assert len(houses) < costs["rows_read"] < 3.5 * len(houses)
+
+
+def test_odd_footprints_and_those_whose_home_tile_never_arrives_are_merged(spark, tmp_path):
+    house, across = [box(0.3, 0.3)], [box(-STEP, 0.3, 2 * STEP)]
+    around_corner = [drawn(0, 0, [(-3, -2), (2, -2), (2, 3), (1, 3), (1, -1), (-3, -1)])]
+    footprints = [
+        *[("/twice", 1, house), ("/twice", 2, across)] * 2,
+        (None, 3, house),
+        ("/unnumbered", None, across),
+        ("/empty", 4, []),
+        ("/corner", 5, around_corner),
+        ("/sliver", 6, [box(5 - 2e-12, 0.3, 1e-12, STEP)]),
+    ]
+    table = ArrivingStatistics(spark, Folder(str(tmp_path)))
+    table.await_terrain(frame_of(spark, "footprints", footprints))
+    for batch, arrival in enumerate(({"N00E000": 5, "N00E005": 6}, {}, {"S01E000": 7}), 1):
+        table.add_terrain(flat_terrain(spark, **arrival), batch)
+    assert sorted(rows_of(table.read()), key=lambda row: row[1] or 0) == [
+        ("/unnumbered", None, 0, None, None, ["TILE_MISSING:N00E000", "TILE_MISSING:N00W001"]),
+        ("/twice", 1, 2, 5, 5, []),
+        ("/twice", 2, 1, 5, 5, ["TILE_MISSING:N00W001"]),
+        (None, 3, 0, None, None, ["TILE_MISSING:N00E000"]),
+        ("/corner", 5, 2, 5, 7, ["TILE_MISSING:S01W001"]),
+        ("/sliver", 6, 0, None, None, []),
+    ]
