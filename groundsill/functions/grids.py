nearest_footprints: find most neighbours among the sorted rows

Symptom: The search shuffled seven times as much as it read.
Evidence: 44 MB of footprints made 304 MB of shuffle. 217 MB fed the grid join, which got every footprint about three times as a probe and five times as a target, although the sort had already put its neighbours beside it.
Fix: A footprint whose search circle lies within its batch of sorted rows gets its neighbours there. Only the rest go through the join, with a tighter radius. Distances and ranks are computed as before.
Effect: at 1 GB of input CPU 586 -> 518 s, shuffle 3.72 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 2162 -> 1488 s, shuffle 24.17 -> 7.40 GB, spill 0.00 -> 0.00 GB, read 5.33 -> 5.33 GB, longest task 33 -> 7 s, peak JVM execution memory of a task 554 -> 336 MB; with hot keys, at 1 GB of input CPU 664 -> 554 s, shuffle 3.72 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -19,6 +19,9 @@ MAX_ZOOM = 30
 # The zoom at which footprints are published.
 DETAIL_ZOOM = 15
 
+# The resolution of the grid whose cells ``place_order`` numbers.
+PLACES_PER_DEGREE = (2**MAX_ZOOM - 1) / 360
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -141,7 +144,13 @@ def z_order(col: str = "tile_col", row: str = "tile_row") -> Column:
     return F.expr(f"bigint(conv(bin({col}), 4, 10)) + 2 * bigint(conv(bin({row}), 4, 10))")
 
 
+def z_orders(cols: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """:func:`z_order`, for use inside tasks."""
+    col_bits, row_bits = (sum((keys & 1 << bit) << bit for bit in range(MAX_ZOOM)) for keys in (cols, rows))
+    return col_bits + 2 * row_bits
+
+
 def place_order(x: str = "x", y: str = "y") -> Column:
     """A 60-bit sort key that keeps near points together."""
-    steps = sql_double((2**MAX_ZOOM - 1) / 360)
+    steps = sql_double(PLACES_PER_DEGREE)
     return z_order(f"floor(({x} + 180) * {steps})", f"floor((90 - {y}) * {steps})")

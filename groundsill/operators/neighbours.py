@@ -11,12 +11,13 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from groundsill.functions.batches import numbers
+from groundsill.functions.batches import nest, numbers, portions, ranges
 from groundsill.functions.geometry import EARTH_RADIUS, METRES_PER_DEGREE, centre, distance_sql
-from groundsill.functions.grids import place_order
+from groundsill.functions.grids import PLACES_PER_DEGREE, place_order, z_orders
 from groundsill.functions.sql import never_null, sql_double
 from groundsill.operators.components import connected_components
 from groundsill.skew import balanced_join, broadcast_if_small, with_group_leader
@@ -32,6 +33,10 @@ _CHORD = f"sqrt({' + '.join(f'(_{axis} - _near_{axis}) * (_{axis} - _near_{axis}
 _FINEST_CELL = 2.0**-26
 _CURVE_NEIGHBOURS = 8
 
+# A search within a batch that ends in more ties than this is left to the join, which thins out piles of copies.
+_MAX_TIED = 8
+_COMPARED_AT_ONCE = 100_000
+
 # Which levels are searched is noted per district of these heights in degrees, each for the levels up to its own.
 _DISTRICTS = (2.0**-6, 2.0**-2, 4.0)
 
@@ -199,35 +204,125 @@ def settlements(footprints: DataFrame, link_m: float) -> DataFrame:
     return with_group_leader(members, "settlement", FOOTPRINT)
 
 
+def _unit_vectors(batch: pa.RecordBatch) -> np.ndarray:
+    x, y = np.radians(numbers(batch["x"])), np.radians(numbers(batch["y"]))
+    return np.column_stack((np.cos(y) * np.cos(x), np.cos(y) * np.sin(x), np.sin(y)))
+
+
+def _arc_metres(unit_chord: np.ndarray) -> np.ndarray:
+    return 2 * EARTH_RADIUS * np.arcsin(np.minimum(unit_chord / 2, 1))
+
+
+def _with_margin(metres: np.ndarray) -> np.ndarray:
+    """A little more than a distance, however it is rounded."""
+    return metres * (1 + 1e-7) + 1e-6
+
+
 def _with_search_radius(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """Adds a distance within which ``k`` other rows are sure to lie, judging by the rows just before and after."""
     window, before = max(k, _CURVE_NEIGHBOURS), np.empty((0, 3))
     for batch in batches:
-        x, y = np.radians(numbers(batch["x"])), np.radians(numbers(batch["y"]))
-        points = np.vstack((before, np.column_stack((np.cos(y) * np.cos(x), np.cos(y) * np.sin(x), np.sin(y)))))
+        points = np.vstack((before, _unit_vectors(batch)))
         chords = np.full((2 * window, len(points)), 2.0)
         for step in range(1, window + 1):
             chords[step - 1, step:] = chords[-step, :-step] = np.linalg.norm(points[step:] - points[:-step], axis=1)
         chord = np.partition(chords, k - 1, axis=0)[k - 1, len(before) :]
-        radius = 2 * EARTH_RADIUS * np.arcsin(np.minimum(chord / 2, 1))
         before = points[-window:]
-        yield batch.append_column("radius_m", pa.array(radius * (1 + 1e-7) + 1e-6))
+        yield batch.append_column("radius_m", pa.array(_with_margin(_arc_metres(chord))))
+
+
+def _search_boxes(rows: pa.RecordBatch, radius_m: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The box around each circle on the grid of ``place``: (has one, first and last column, first and last row).
+
+    A circle has none if it crosses the date line or a pole, or is too small for the grid, as in a pile of copies.
+    """
+    x, y, reach = numbers(rows["x"]), numbers(rows["y"]), radius_m / METRES_PER_DEGREE + 1e-11
+    sideways = np.degrees(np.arcsin(np.clip(np.sin(np.radians(reach)) / np.cos(np.radians(y)), 0, 1)))
+    has_box = (abs(x) + sideways < 180) & (abs(y) + reach < 90) & (reach * PLACES_PER_DEGREE > 1)
+    sides = np.where(has_box, [[x - sideways + 180, x + sideways + 180], [90 - y - reach, 90 - y + reach]], 0)
+    return has_box, *(sides * PLACES_PER_DEGREE).astype(np.int64)
+
+
+def _ranges_in_reach(batch: pa.RecordBatch, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per row, (first, count) of four ranges of the batch that hold all its centres within ``radius_m``.
+
+    A box lies in two by two squares of the Z-order curve, and each square is one stretch of the sorted ``places``.
+    """
+    has_box, cols, rows = _search_boxes(batch, numbers(batch["radius_m"]))
+    side = 1 << np.ceil(np.log2(np.maximum(cols[1] - cols[0], rows[1] - rows[0]) + 1)).astype(np.int64)
+    corners = z_orders((cols - cols % side)[None], (rows - rows % side)[:, None])
+    squares = np.sort(corners.reshape(4, -1).T)
+    first, end = np.searchsorted(places, [squares, squares + side[:, None] ** 2])
+    is_distinct = np.diff(squares, prepend=-1) > 0
+    return first, np.where(has_box[:, None] & is_distinct, end - first, 0)
+
+
+def _are_others(a: pa.RecordBatch, b: pa.RecordBatch) -> np.ndarray:
+    """Whether the keys differ, row by row, as SQL would tell."""
+    return numbers(pc.or_kleene(*(pc.not_equal(a[key], b[key]) for key in FOOTPRINT)).fill_null(False))
+
+
+def _search_in_batch(batch: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
+    """Narrows ``radius_m`` to the ``k`` nearest others in a batch that is sorted by ``place``.
+
+    They are added as ``near``, with any ties, unless another batch might hold nearer ones; then ``near`` is empty.
+    """
+    places, axes = numbers(batch["place"].fill_null(-1)), _unit_vectors(batch).T.copy()
+    centres = batch.select([*FOOTPRINT, "x", "y"])
+    targets = centres.rename_columns([f"near_{name}" for name in centres.schema.names]).to_struct_array()
+    first, counts = _ranges_in_reach(batch, places)
+    for part in portions(counts.sum(axis=1), _COMPARED_AT_ONCE):
+        rows, radius = centres[part], numbers(batch["radius_m"][part]).copy()
+        square, other = ranges(first[part].ravel(), counts[part].ravel())
+        own = square // 4
+        chord = np.sqrt(sum((axis[part][own] - axis[other]) ** 2 for axis in axes))
+        pairs = np.flatnonzero(EARTH_RADIUS * chord <= radius[own])
+        pairs = pairs[_are_others(rows.take(own[pairs]), centres.take(other[pairs]))]
+        pairs = pairs[np.lexsort((chord[pairs], own[pairs]))]
+        own, other, metres = own[pairs], other[pairs], _arc_metres(chord[pairs])
+
+        is_kth = np.arange(len(own)) - np.searchsorted(own, own) == k - 1
+        np.minimum.at(radius, own[is_kth], _with_margin(metres[is_kth]))
+        is_near = metres <= radius[own]
+
+        # No place within a box comes before that of its first corner, or after that of its last.
+        has_box, *box = _search_boxes(rows, radius)
+        least, greatest = z_orders(*box)
+        is_settled = has_box & (places[0] < least) & (greatest < places[-1])
+        is_settled &= np.bincount(own[is_near], minlength=len(rows)) <= k + _MAX_TIED
+        kept = is_near & is_settled[own]
+        near = nest(targets.take(other[kept]), own[kept], len(rows))
+        yield rows.append_column("radius_m", pa.array(radius)).append_column("near", near)
+
+
+def _search_along_curve(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    for batch in _with_search_radius(batches, k):
+        yield from _search_in_batch(batch, k)
 
 
 def nearest(footprints: DataFrame, k: int) -> DataFrame:
     """Each footprint's ``k`` nearest others, however far away: ``rank, near_file, near_idx, distance_m``.
 
-    Sorting along the Z-order curve gives every footprint a radius that holds ``k`` others. One join
-    then searches exactly that radius, on a grid that suits its size. Only a few footprints per cell
+    Sorting along the Z-order curve gives every footprint a radius that holds ``k`` others. Most such
+    circles lie within one batch of the sorted rows, and are searched there. For the rest, one join
+    searches exactly that radius, on a grid that suits its size. Only a few footprints per cell
     can have a radius much larger than the cell, so a city isn't searched from all the countryside.
     """
-    centres = footprints.select(*FOOTPRINT, *centre()).withColumn("place", place_order())
-    along_curve = ["place", "x", "y", *NUMBER_FIRST]
-    stretches = centres.repartitionByRange(task_count(footprints.sparkSession), *along_curve)
-    ordered = stretches.sortWithinPartitions(*along_curve).drop("place")
+    centres = footprints.select(*FOOTPRINT, *centre())
+    placed, along_curve = centres.withColumn("place", place_order()), ["place", "x", "y", *NUMBER_FIRST]
+    stretches = placed.repartitionByRange(task_count(footprints.sparkSession), *along_curve)
+    ordered = stretches.sortWithinPartitions(*along_curve)
+    as_target = [f"{name} AS near_{name}" for name in centres.columns]
+    added = f"radius_m double, near array<{centres.selectExpr(*as_target).schema.simpleString()}>"
     scale = f"int(greatest(ceil(log(4, radius_m / {sql_double(_FINEST_CELL * METRES_PER_DEGREE)})), 0))"
-    probes = ordered.mapInArrow(partial(_with_search_radius, k=k), f"{ordered.schema.toDDL()}, radius_m double")
-    probes = materialise(probes.withColumn("scale", F.expr(scale)))
+    searched = ordered.mapInArrow(partial(_search_along_curve, k=k), f"{centres.schema.toDDL()}, {added}")
+    searched = materialise(searched.withColumn("scale", F.expr(scale)))
+    probes = materialise(searched.where("size(near) = 0").drop("near"))
+    settled = searched.selectExpr(*centres.columns, "inline(near)")
+    if not probes.where("x > 180 OR y < -90").isEmpty():
+        # A centre beyond the edge of the map is sorted far from its neighbours, so no batch can be sure.
+        probes, settled = searched.drop("near"), settled.limit(0)
+
     # Each scale is four times the one before, so there are 18 at most.
     scales = sorted(probes.agg(F.collect_set("scale")).first()[0]) or [0]
     searching = probes.withColumn("level", F.array_position(F.lit(scales), F.col("scale")).cast("int") - 1)
@@ -236,13 +331,14 @@ def nearest(footprints: DataFrame, k: int) -> DataFrame:
     # Of many copies at one place, which all have the least radius, only the first few can be anyone's neighbours.
     copy = F.row_number().over(Window.partitionBy("x", "y").orderBy(*FOOTPRINT))
     first_copies = probes.where("scale = 0").withColumn("copy", copy).where(f"copy <= {k + 1}").drop("copy")
-    targets = probes.where("scale > 0").unionByName(first_copies)
-    targets = targets.selectExpr(*(f"{name} AS near_{name}" for name in (*FOOTPRINT, "x", "y")))
+    targets = searched.drop("near").where("scale > 0").unionByName(first_copies).selectExpr(*as_target)
 
     nearest_first = Window.partitionBy(*NUMBER_FIRST).orderBy("distance_m", "near_file", "near_idx")
     return (
         _candidates(searching, on_searched_levels(targets, searching, heights), "radius_m", heights)
         .where(f"{_CHORD} <= radius_m AND (idx != near_idx OR file != near_file)")
+        .select(*settled.columns)
+        .union(settled)
         .withColumn("distance_m", F.expr(distance_sql("x", "y", "near_x", "near_y")))
         .select(*FOOTPRINT, F.row_number().over(nearest_first).alias("rank"), "near_file", "near_idx", "distance_m")
         .where(f"rank <= {k}")

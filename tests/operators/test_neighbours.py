@@ -1,8 +1,11 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from groundsill.operators import neighbours
-from tests.support.model import distance, groups_of
+from tests.support.costs import counted
+from tests.support.model import distance, grouped, groups_of
 from tests.support.odd_tables import STEP, box
 from tests.support.rows import assert_rows, frame_of, rows_of
 
@@ -48,3 +51,56 @@ def test_targets_go_only_to_the_levels_that_are_searched_near_them(spark):
     targets = spark.createDataFrame([(x, 1.0) for x in (0.0, 50.0, 100.0, -178.0)], "near_x double, near_y double")
     levelled = neighbours.on_searched_levels(targets, probes, [2.0**-12, 2.0**-10, 2.0**-2, 16.0])
     assert sorted(rows_of(levelled.select("near_x", "level"))) == [(-178, 3), (0, 0), (50, 1), (50, 2)]
+
+
+def town(size: int) -> list[tuple]:
+    """(file, idx, x, y) of centres that thin out towards the countryside."""
+    places = (20.3, 60.2) + 0.01 * np.random.default_rng(2).standard_t(3, (size, 2))
+    return [("/town", idx, x, y) for idx, (x, y) in enumerate(places.tolist())]
+
+
+def houses_at(sites) -> list[tuple]:
+    return [(file, idx, [box(x - STEP / 2, y - STEP / 2)]) for file, idx, x, y in sites]
+
+
+def nearest_of_all(sites, k: int) -> list[tuple]:
+    """By brute force. Rows that share a key share one ranking; a row that comes more than ``k`` times has none."""
+    centres, repeats, found = np.array([site[2:] for site in sites]), Counter(sites), []
+    for site in (site for site in sites if repeats[site] <= k):
+        metres = distance(site[2:], centres.T)
+        others = (other for other in np.argsort(metres, kind="stable")[: k + 2] if sites[other][:2] != site[:2])
+        found += [(site[:2], (*sites[other][:2], metres[other])) for other in others]
+    rankings = {key: sorted(near, key=lambda row: row[2])[:k] for key, near in grouped(found).items()}
+    return [(*key, rank, *row) for key, near in rankings.items() for rank, row in enumerate(near, 1)]
+
+
+def test_most_neighbours_are_found_without_the_join(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 10_000})
+    sites = town(4_000)
+    with counted(spark) as costs:
+        found = rows_of(neighbours.nearest(frame_of(spark, "footprints", houses_at(sites)), 3))
+    assert_rows(found, nearest_of_all(sites, 3), 3, tolerance=1e-6)
+    # Sorting takes one row for each footprint, and ranking three.
+    assert 4 * len(sites) <= costs["rows_shuffled"] < 9 * len(sites)
+
+
+@pytest.mark.parametrize(("k", "beyond_the_map"), [(1, []), (12, []), (3, [("/wrapped", 1, 380.3, 60.2)])])
+def test_nearest_with_null_keys_repeated_keys_piles_and_empty_rings(spark, k, beyond_the_map):
+    sites = [
+        *town(600),
+        (None, -1, 20.301, 60.201),
+        ("/unnumbered", None, 20.302, 60.199),
+        *[("/twice", 1, 20.299, 60.202)] * 2,
+        *(("/moved", 1, x, 60.198) for x in (20.29, 20.31)),
+        *(("/pile", idx, 20.305, 60.205) for idx in range(30)),
+        *(("/date-line", idx, x, 0.5) for idx, x in enumerate((179.999, -179.998))),
+        *beyond_the_map,
+    ]
+    footprints = frame_of(spark, "footprints", [*houses_at(sites), ("/empty", 1, []), ("/empty", 2, None)])
+    assert_rows(neighbours.nearest(footprints, k), nearest_of_all(sites, k), 3, tolerance=1e-6)
+
+
+@pytest.mark.parametrize("size", [0, 1, 3])
+def test_nearest_keeps_all_others_if_there_are_too_few(spark, size):
+    footprints = frame_of(spark, "footprints", houses_at(town(3))).where(f"idx < {size}")
+    assert_rows(neighbours.nearest(footprints, 3), nearest_of_all(town(3)[:size], 3), 3, tolerance=1e-6)
